@@ -1,0 +1,116 @@
+"""The continuous ledger job: four streaming queries, each reading the new rows of the table before it."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+from datetime import datetime
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from weirflow.functions.times import audit_time
+from weirflow.operators.merge import DEFAULT_BUCKETS, KeyedTable
+from weirflow.plans.ledger import layers
+from weirflow.sources import json_lines
+from weirflow.sources.tables import Table
+from weirflow.streaming.runner import RunReport, StreamOptions, finish, finish_all
+from weirflow.streaming.sinks import aggregate_sink, append_sink
+
+# Members whose type is known, so that it does not depend on what the first files happened to hold.
+DECLARED_FIELDS = {**layers.CORE_FIELDS, "memo": "string", "quantity": "bigint", "posted": "boolean"}
+
+_ADDED_COLUMNS = ("ingested_at", "event_date", "is_high_value")
+_DAYS_SIDE_BY_SIDE = 32
+
+
+def summary_table(table: Table, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+    """The stored summary. One day lies in a small share of the buckets, so a merge leaves most days alone."""
+    stripes = math.ceil(buckets / _DAYS_SIDE_BY_SIDE)
+    return KeyedTable(table, layers.SUMMARY_KEYS, buckets, ["event_date", f"pmod(xxhash64(customer_id), {stripes})"])
+
+
+@dataclass
+class LedgerJob:
+    """Turns the JSON-lines files that land in ``input_folder`` into four tables in ``namespace``.
+
+    Attributes:
+        schema_location: Where the schema inferred at the first start is kept for all later ones.
+        namespace: A folder or catalog schema for the tables ``raw``, ``base``, ``staging`` and ``summary``.
+        clock: A fixed ingestion time, for repeatable runs.
+        strict: Fail on an unreadable amount or time instead of treating it as missing.
+    """
+
+    spark: SparkSession
+    input_folder: str
+    schema_location: str
+    namespace: str
+    options: StreamOptions
+    clock: datetime | None = None
+    strict: bool = False
+    summary_buckets: int = DEFAULT_BUCKETS
+
+    def run(self) -> list[RunReport]:
+        """Run all layers: side by side until stopped or, without a trigger, one after the other."""
+        starts = (self.start_raw, self.start_base, self.start_staging, self.start_summary)
+        if self.options.trigger is None:
+            return [finish(start()) for start in starts]
+        return finish_all(*(start() for start in starts))
+
+    def start_raw(self) -> StreamingQuery:
+        """Append every JSON object of each newly landed file to the raw table."""
+        return append_sink(self._raw_rows, self.raw, "ledger_raw", self.options)
+
+    def start_base(self) -> StreamingQuery:
+        """Append the new raw rows that have a transaction id to the base table, typed."""
+        return append_sink(self._base_rows, self.base, "ledger_base", self.options)
+
+    def start_staging(self) -> StreamingQuery:
+        """Append the new base rows that have a customer to the staging table, with their features."""
+        return append_sink(self._staging_rows, self.staging, "ledger_staging", self.options)
+
+    def start_summary(self) -> StreamingQuery:
+        """Update the customer-day summary with the new staging rows."""
+        return aggregate_sink(self._summary_rows, self.summary, "ledger_summary", self.options)
+
+    @property
+    def raw(self) -> Table:
+        """The raw table."""
+        return Table.within(self.spark, self.namespace, "raw", self._raw_rows.schema)
+
+    @property
+    def base(self) -> Table:
+        """The base table."""
+        return Table.within(self.spark, self.namespace, "base", self._base_rows.schema)
+
+    @property
+    def staging(self) -> Table:
+        """The staging table."""
+        return Table.within(self.spark, self.namespace, "staging", self._staging_rows.schema)
+
+    @property
+    def summary(self) -> KeyedTable:
+        """The summary table."""
+        table = Table.within(self.spark, self.namespace, "summary", self._summary_rows.schema)
+        return summary_table(table, self.summary_buckets)
+
+    @cached_property
+    def _raw_rows(self) -> DataFrame:
+        landed = json_lines.read_lines(self.spark, self.input_folder)
+        schema = json_lines.stored_schema(landed, Table(self.spark, self.schema_location))
+        types = json_lines.column_types(schema, DECLARED_FIELDS, _ADDED_COLUMNS)
+        lines = json_lines.stream_lines(self.spark, self.input_folder, self.options.max_batch_bytes)
+        return json_lines.parse_records(lines, types).withColumn("ingested_at", audit_time(self.clock))
+
+    @cached_property
+    def _base_rows(self) -> DataFrame:
+        return layers.base_layer(self.raw.stream(self.options.max_batch_bytes), "quality", self.strict)
+
+    @cached_property
+    def _staging_rows(self) -> DataFrame:
+        return layers.staging_layer(self.base.stream(self.options.max_batch_bytes), "quality")
+
+    @cached_property
+    def _summary_rows(self) -> DataFrame:
+        return layers.summary_layer(self.staging.stream(self.options.max_batch_bytes), "quality")
