@@ -6,6 +6,8 @@ costs it the whole array. Parsing through ``VARIANT`` has none of these faults.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,19 +34,29 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, shape: str) -> DataFrame:
+def with_json_object(
+    rows: DataFrame, name: str, text: Column, shape: str, rewrite: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """Add the column ``name``: ``text`` as ``shape``, or null unless it is exactly one JSON object.
 
-    ``shape`` is a struct or map type; members that do not fit it are null, each on its own. The parser
-    stops after the first value and ignores what follows, so the text is parsed as the first element
-    of an array and accepted only if the second element is the checksum that was put after it.
+    ``shape`` is a struct or map type; members that do not fit it are null, each on its own. ``rewrite``
+    may edit the text before it is parsed.
+
+    The parser stops after the first value and ignores what follows. So the text is parsed as the first
+    element of an array, and accepted only if the second element is the checksum that was put after it.
     """
-    checksum = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-    parsed = computed_once(rows, _parsed=F.try_parse_json(F.try_validate_utf8(wrapped)), _checksum=checksum)
-    is_whole = F.try_variant_get("_parsed", "$[1]", "bigint") == F.col("_checksum")
+    source = F.col("_text")
+    checksum = F.xxhash64(source)
+    wrapped = F.concat(F.lit("["), rewrite(source) if rewrite else source, F.lit(","), checksum, F.lit("]"))
+    parsed = computed_once(computed_once(rows, _text=text), _parsed=F.when(_is_utf8(source), F.try_parse_json(wrapped)))
+    is_whole = F.try_variant_get("_parsed", "$[1]", "bigint") == checksum
     members = F.when(is_whole, F.try_variant_get("_parsed", "$[0]", shape))
-    return computed_once(parsed, **{name: members}).drop("_parsed", "_checksum")
+    return computed_once(parsed, **{name: members}).drop("_text", "_parsed")
+
+
+def _is_utf8(text: Column) -> Column:
+    """Only valid UTF-8 survives the trip through a Java string, which is far faster than ``is_valid_utf8``."""
+    return F.format_string("%s", text) == text
 
 
 def json_type(value: Column) -> Column:

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from weirflow.workspace import materialize
 
 
-def fit_probability(examples: DataFrame, features: Sequence[str], label: str, penalty: float) -> Column | None:
+def fit_probability(
+    examples: DataFrame, features: Sequence[str], label: str, penalty: float, digits: int = 12
+) -> Column | None:
     """An expression over ``features`` for the chance that ``label`` is true; ``None`` unless both labels occur.
 
     The model minimises mean log loss plus ``penalty`` times the sum of the squared weights, on unscaled
     features and with a free intercept. Equal examples are counted first, so each iteration reads fewer.
+    The weights are kept to ``digits`` decimals; with few, the order of floating-point sums does not show.
     """
     counted = materialize(examples.groupBy(*features, label).agg(F.count("*").alias("_copies")), "examples")
     if counted.select(label).distinct().count() < 2:
@@ -31,5 +34,6 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str, pe
         tol=1e-12,
         maxIter=200,
     ).fit(vectors.withColumn(label, F.col(label).cast("double")))
-    margin = sum((F.col(name) * float(w) for name, w in zip(features, model.coefficients)), F.lit(model.intercept))
+    intercept, *weights = (round(float(value), digits) for value in (model.intercept, *model.coefficients))
+    margin = sum((F.col(name) * weight for name, weight in zip(features, weights)), F.lit(intercept))
     return 1 / (1 + F.exp(-margin))

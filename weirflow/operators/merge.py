@@ -8,7 +8,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from weirflow.operators.dedup import latest_by_key
 from weirflow.session import parallelism
@@ -17,6 +16,8 @@ from weirflow.sources.tables import Table, estimated_bytes
 DEFAULT_BUCKETS = 256
 
 _BUCKET_BYTES = 64 << 20
+_STAGING = "_merge/staged"
+_STAGED_WHOLE = "_complete"
 
 
 class DuplicateKeyError(ValueError):
@@ -47,14 +48,15 @@ def buckets_for(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table with one row per key, partitioned into hash buckets.
+    """A Parquet table with one row per key, partitioned into hash buckets. It takes one writer at a time.
 
     A merge rewrites only the buckets that it touches. ``cluster_by`` lists SQL expressions over the keys
     whose equal values share a bucket; choose them so that keys that change together lie together. Like
     ``buckets``, it is fixed for the life of the table.
 
-    Repeating a merge changes nothing. Buckets are swapped one by one when all tasks are done, so a
-    reader that runs during that moment can see some buckets before the merge and some after it.
+    Spark swaps partitions one by one, so a reader can see a merge half done, and a job that stops just
+    then would lose a bucket. The new buckets are therefore staged first, and the next merge begins by
+    finishing an interrupted swap. Repeating a merge changes nothing.
     """
 
     table: Table
@@ -78,6 +80,10 @@ class KeyedTable:
             raise ValueError(f"{self.table.location} is not partitioned into {self.buckets} buckets.")
         return stored.where(f"{self.bucket_column} IN ({','.join(map(str, buckets))})")
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, one per key, the whole content of the table."""
+        self.table.replace(self._placed(rows).repartition(self.buckets, self.bucket_column), self.bucket_column)
+
     def upsert(self, source: DataFrame) -> None:
         """Replace matching rows, insert new keys and keep the rest. A source that repeats a key is refused."""
         require_unique(source, self.keys)
@@ -89,22 +95,40 @@ class KeyedTable:
         A matching stored row stays only if its ``order_by`` is greater. The first non-empty source
         creates the table, and an empty one leaves it untouched.
         """
-        cluster = [F.expr(part) for part in self.cluster_by] or self.keys
-        placed = source.withColumn(self.bucket_column, F.pmod(F.xxhash64(*cluster), F.lit(self.buckets)).cast("int"))
-        placed.persist()
+        self._finish_interrupted_swap()
+        placed = self._placed(source).persist()
         try:
-            touched = [row[0] for row in placed.select(self.bucket_column).distinct().collect()]
-            if touched:
-                self.table.replace_partitions(self._merged(placed, touched, order_by), self.bucket_column)
+            touched = [bucket for (bucket,) in placed.select(self.bucket_column).distinct().collect()]
+            if touched and self.table.exists():
+                self._stage_and_swap(self._merged(placed, touched, order_by))
+            elif touched:
+                self.table.replace_partitions(placed.repartition(len(touched), self.bucket_column), self.bucket_column)
             return touched
         finally:
             placed.unpersist()
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        cluster = [F.expr(part) for part in self.cluster_by] or self.keys
+        return rows.withColumn(self.bucket_column, F.pmod(F.xxhash64(*cluster), F.lit(self.buckets)).cast("int"))
+
     def _merged(self, source: DataFrame, touched: list[int], order_by: Sequence[str]) -> DataFrame:
         """The new content of the touched buckets. One shuffle serves both the merge and the file layout."""
-        if not self.table.exists():
-            return source.repartition(len(touched), self.bucket_column)
         stored = self.read_buckets(touched).withColumn("_is_source", F.lit(False))
         both = source.withColumn("_is_source", F.lit(True)).unionByName(stored)
         by_bucket = both.repartition(len(touched), self.bucket_column)
         return latest_by_key(by_bucket, [self.bucket_column, *self.keys], [*order_by, "_is_source"]).drop("_is_source")
+
+    def _stage_and_swap(self, buckets: DataFrame) -> None:
+        staging = self.table.folder().child(_STAGING)
+        staged = Table(buckets.sparkSession, staging.location).replace(buckets)
+        marker = staging.child(_STAGED_WHOLE)
+        marker.make_folder()
+        self.table.replace_partitions(staged, self.bucket_column)
+        marker.remove()
+        staging.remove()
+
+    def _finish_interrupted_swap(self) -> None:
+        if self.table.is_path or self.table.exists():
+            staging = self.table.folder().child(_STAGING)
+            if staging.child(_STAGED_WHOLE).exists() and staging.has_data():
+                self.table.replace_partitions(Table(self.table.spark, staging.location).read(), self.bucket_column)

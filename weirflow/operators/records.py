@@ -27,15 +27,27 @@ def transform_records(
 ) -> DataFrame:
     """Replace each row, given as a dict, with the record that ``function`` returns for it.
 
-    ``schema`` describes the returned records and defaults to the input's. Rows travel in Arrow batches
-    and never through pandas, which would turn a 64-bit column with nulls into floats. Where column
-    expressions can do the work, they are much faster.
+    ``schema`` describes the returned records and defaults to the input's. Rows travel as Arrow batches,
+    because a pandas frame would turn a 64-bit column with nulls into floats. Where column expressions
+    can do the work, they are much faster.
     """
     output = StructType.fromDDL(schema) if isinstance(schema, str) else schema or rows.schema
     arrow_schema = to_arrow_schema(output)
 
     def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([function(record) for record in batch.to_pylist()], arrow_schema)
+            yield pa.RecordBatch.from_pylist([function(record) for record in _records(batch)], arrow_schema)
 
     return rows.mapInArrow(transform, output)
+
+
+def _records(batch: pa.RecordBatch) -> Iterator[dict[str, Any]]:
+    names = batch.schema.names
+    return (dict(zip(names, values)) for values in zip(*map(_values, batch.columns)))
+
+
+def _values(column: pa.Array) -> list[Any]:
+    # to_pylist would look up the time zone anew for every value.
+    if pa.types.is_timestamp(column.type):
+        return column.to_pandas(timestamp_as_object=True).tolist()
+    return column.to_pylist()

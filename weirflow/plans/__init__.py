@@ -2,7 +2,8 @@
 
 In each package, the topic modules map DataFrames to DataFrames or start streaming queries. ``queries``
 applies them to a data folder, as functions of ``(spark, data_dir)``, and ``sql`` states the same results
-independently in DuckDB SQL, which the tests compare them with.
+independently in DuckDB SQL, which the tests compare them with. A query that writes a table takes its
+location as ``target``; without one, the table lasts as long as the application.
 """
 
 from datetime import UTC, datetime

@@ -19,6 +19,8 @@ from weirflow.workspace import materialize
 
 MAX_INFLIGHT_MESSAGES = 10_000
 
+_NEVER_US = 2**63 - 1
+
 
 def id_acks(acks: DataFrame) -> DataFrame:
     """The acks that name an event."""
@@ -131,7 +133,8 @@ def reconcile_by_lsn(events: DataFrame, acks: DataFrame) -> DataFrame:
     )
     waiting = counted.where(~is_ack).select(*position, F.col("events").alias("acks"), F.col("id").alias("event_seq"))
     matched = counted.where(is_ack).join(waiting, [*position, "acks"], "left")
-    status = F.when(F.col("event_seq").isNotNull(), "applied").when(F.col("events") > 0, "duplicate").otherwise("unknown")
+    surplus = F.when(F.col("events") > 0, "duplicate").otherwise("unknown")
+    status = F.when(F.col("event_seq").isNotNull(), "applied").otherwise(surplus)
     return matched.select(F.col("id").alias("ack_seq"), *position, status.alias("ack_status"), "event_seq")
 
 
@@ -149,8 +152,9 @@ def inflight_peaks(
             F.lit(direction > 0).alias("is_arrival"),
         )
 
+    movements = F.array(movement("arrival_ts", 1), movement("first_acked_at", -1))
     instants = (
-        tracked.select("slot", "record_size", F.inline(F.array(movement("arrival_ts", 1), movement("first_acked_at", -1))))
+        tracked.select("slot", "record_size", F.inline(movements))
         .where(F.col("at_us").isNotNull())
         .groupBy("slot", "at_us")
         .agg(
@@ -167,3 +171,30 @@ def inflight_peaks(
         .agg(F.max("messages_in_flight").alias("peak_messages"), F.max("bytes_in_flight").alias("peak_bytes"))
     )
     return peaks.withColumn("over_limit", (F.col("peak_messages") > max_messages) | (F.col("peak_bytes") > max_bytes))
+
+
+def feedback(requests: DataFrame, events: DataFrame, acks: DataFrame) -> DataFrame:
+    """For each of the ``reply_requests``, the frontier to report at that moment, and how far behind that is.
+
+    An event counts as released from the moment when it and all earlier ones have arrived and been acked.
+    """
+    acked = events.select(*EVENT_KEY, "lsn", "arrival_ts").join(first_ack_times(acks), EVENT_KEY, "left")
+    settled_us = F.when(F.col("first_acked_at").isNotNull(), F.unix_micros(F.greatest("first_acked_at", "arrival_ts")))
+    settled = acked.select(*EVENT_KEY, "lsn", F.coalesce(settled_us, F.lit(_NEVER_US)).alias("settled_us"))
+    releases = with_running(settled, ["slot"], ["seq"], {"at_us": running_max(F.col("settled_us"))})
+    steps = releases.where(F.col("at_us") < _NEVER_US).groupBy("slot", "at_us").agg(F.max("lsn").alias("lsn"))
+    asked = requests.withColumns({"at_us": F.unix_micros("arrival_ts"), "is_request": F.lit(1)})
+    answered = with_running(
+        asked.unionByName(steps, allowMissingColumns=True).fillna(0, ["is_request", "seq"]),
+        ["slot"],
+        ["at_us", "is_request", "seq"],
+        {"released_lsn": running_max(F.col("lsn"))},
+    )
+    flushed = F.greatest("released_lsn", F.lit(0))
+    return answered.where(F.col("is_request") == 1).select(
+        *EVENT_KEY,
+        "arrival_ts",
+        "head_lsn",
+        flushed.alias("flushed_lsn"),
+        F.try_subtract("head_lsn", flushed).alias("unflushed_bytes"),
+    )

@@ -6,7 +6,7 @@ entries: ``columns`` (the new values), ``identity`` (the former key) and ``pk``
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ from weirflow.plans.cdc.frames import EVENT_KEY
 CHANGE_KINDS = {"I": "insert", "U": "update", "D": "delete"}
 UNKNOWN_TABLE = "unknown.unknown"
 
+# The members that ``table_name`` and ``change_kind`` read.
+HEADER = "action: string, schema: variant, table: variant"
+
 _TEXT_MEMBERS = ("lsn", "timestamp", "schema", "table")
 _OUTLINE = """
     action: variant, lsn: variant, timestamp: variant, schema: variant, table: variant,
@@ -26,10 +29,9 @@ _OUTLINE = """
 """
 
 
-def with_envelope(events: DataFrame, members: str, text: Column | None = None) -> DataFrame:
+def with_envelope(events: DataFrame, members: str, rewrite: Callable[[Column], Column] | None = None) -> DataFrame:
     """Add the struct ``envelope`` with the ``members`` (DDL) that are needed; null if there is no JSON object."""
-    text = F.col("payload").cast("string") if text is None else text
-    return with_json_object(events, "envelope", text, f"struct<{members}>")
+    return with_json_object(events, "envelope", F.col("payload").cast("string"), f"struct<{members}>", rewrite)
 
 
 def table_name() -> Column:
@@ -46,7 +48,7 @@ def change_kind() -> Column:
 
 def changes(events: DataFrame, tables: Sequence[str] | None = None) -> DataFrame:
     """The inserts, updates and deletes, with ``table_name`` and ``change_kind``; optionally of some tables."""
-    parsed = with_envelope(events, "action: string, schema: variant, table: variant")
+    parsed = with_envelope(events, HEADER)
     named = parsed.withColumns({"table_name": table_name(), "change_kind": change_kind()}).drop("envelope")
     found = named.where(F.col("change_kind").isNotNull())
     return found if tables is None else found.where(F.col("table_name").isin(*tables))

@@ -56,12 +56,12 @@ class Forwarder:
     @property
     def ledger(self) -> Table:
         """One row per forwarded event."""
-        return self._table("ledger").with_schema(StructType.fromDDL(_LEDGER_SCHEMA))
+        return self.table("ledger").with_schema(StructType.fromDDL(_LEDGER_SCHEMA))
 
     @property
     def frontiers(self) -> Table:
         """One row per slot and micro-batch."""
-        return self._table("frontiers").with_schema(StructType.fromDDL(_FRONTIER_SCHEMA))
+        return self.table("frontiers").with_schema(StructType.fromDDL(_FRONTIER_SCHEMA))
 
     def start(self, frame_stream: DataFrame, options: StreamOptions, name: str = "cdc_forward") -> StreamingQuery:
         """Start forwarding. A slot's frames must not come in a later micro-batch than one with a higher ``seq``.
@@ -70,12 +70,13 @@ class Forwarder:
         """
         return batch_sink(frame_stream, self._forward, name, options)
 
-    def _table(self, name: str) -> Table:
+    def table(self, name: str) -> Table:
+        """One of the tables that the job keeps."""
         return Table.within(self.spark, self.namespace, name)
 
     def _forward(self, batch: DataFrame, batch_id: int) -> None:
         sent = publish(frames.events(batch), self.sink, self.keys, self.limits, self.retry, batch_id)
-        settled = delivery.final_attempts(append_batch(self._table("attempts"), sent, batch_id), self.retry)
+        settled = delivery.final_attempts(append_batch(self.table("attempts"), sent, batch_id), self.retry)
         dropped = settled.where(F.col("outcome") == "dropped").select(*delivery.DEAD_LETTER_COLUMNS)
         earlier = stored_batch(self.frontiers, batch_id - 1)
         *_, entries = concurrently(
@@ -89,7 +90,7 @@ class Forwarder:
         self._acknowledge(append_batch(self.ledger, entries, batch_id), earlier, batch_id)
 
     def _set_aside(self, table: str, rows: DataFrame, reason: str, batch_id: int) -> None:
-        counts = append_batch(self._table(table), rows, batch_id).groupBy(reason).count().collect()
+        counts = append_batch(self.table(table), rows, batch_id).groupBy(reason).count().collect()
         if counts:
             logger.warning("Micro-batch %d added to %s: %s", batch_id, table, dict(counts))
 

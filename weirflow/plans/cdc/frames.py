@@ -36,6 +36,10 @@ def _is_keepalive() -> Column:
     return _has_tag(_KEEPALIVE_TAG) & (F.octet_length("frame") == _KEEPALIVE_BYTES)
 
 
+def _asks_for_reply() -> Column:
+    return F.substring("frame", _KEEPALIVE_BYTES, 1) != F.lit(b"\x00")
+
+
 def _integer(index: int) -> Column:
     return read_int64(F.col("frame"), 1 + 8 * index)
 
@@ -72,7 +76,7 @@ def decode(frames: DataFrame) -> DataFrame:
         F.when(data, _integer(0)).alias("wal_start"),
         F.when(data, _integer(1)).when(keepalive, _integer(0)).alias("wal_end"),
         F.when(is_timestamp, F.timestamp_micros(clock + _CLOCK_EPOCH_US)).alias("server_time"),
-        F.when(keepalive, F.substring("frame", _KEEPALIVE_BYTES, 1) != F.lit(b"\x00")).alias("reply_requested"),
+        F.when(keepalive, _asks_for_reply()).alias("reply_requested"),
         F.when(data, _payload()).alias("payload"),
     )
 
@@ -87,6 +91,12 @@ def events(frames: DataFrame) -> DataFrame:
     return frames.where(_is_data()).withColumns({"lsn": _integer(1), "payload": _payload()}).drop("frame")
 
 
+def reply_requests(frames: DataFrame) -> DataFrame:
+    """The keepalives that ask for the confirmed position, with the end of the log as ``head_lsn``."""
+    asking = frames.where(_is_keepalive() & _asks_for_reply())
+    return asking.select(*EVENT_KEY, "arrival_ts", _integer(0).alias("head_lsn"))
+
+
 def without_replays(log: DataFrame) -> DataFrame:
     """The first copy of each record, with its ``copy_count``. Copies share slot, lsn and payload."""
     records = log.groupBy("slot", "lsn", payload_digest()).agg(

@@ -43,11 +43,12 @@ def versions(events: DataFrame) -> DataFrame:
     """One row per insert or update: which version of its row it made, and how long and why that held."""
     touches = _touches(_original_changes(events, row_text=rows.row_text()))
     ending = F.when(_writes_values(), "replaced").when(F.col("change_kind") == "delete", "deleted").otherwise("moved")
+    next_touch = min_after(F.struct(*LOG_ORDER, ending.alias("ending")))
     chained = with_running(
         touches.select(*SOURCE_ROW, *LOG_ORDER, "change_kind", "row_text"),
         SOURCE_ROW,
         LOG_ORDER,
-        {"version_no": running_count(_writes_values()), "next": min_after(F.struct(*LOG_ORDER, ending.alias("ending")))},
+        {"version_no": running_count(_writes_values()), "next": next_touch},
     )
     return chained.where(_writes_values()).select(
         *EVENT_KEY,
@@ -67,8 +68,7 @@ def patched_columns(events: DataFrame) -> DataFrame:
     Anything but an update in place wipes the row. That is recorded as a write to a nameless column, and
     a column survives if its last write is not older than the last wipe.
     """
-    cells = F.transform(rows.row_image(), lambda entry: F.struct(entry["name"], entry["text"]))
-    touches = _touches(_original_changes(events, cells=cells.cast("array<struct<name:string,text:string>>")))
+    touches = _touches(_original_changes(events, cells=rows.image_cells()))
     in_place = (F.col("change_kind") == "update") & F.col("moved_from").isNull()
     written = F.when(_writes_values(), F.col("cells")).otherwise(F.array())
     writes = touches.select(

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from weirflow.operators import packing
 from weirflow.operators.merge import KeyedTable, buckets_for
@@ -22,10 +20,10 @@ from weirflow.plans.cdc.typed_replicas import TypedReplicas
 from weirflow.session import parallelism
 from weirflow.sources.inputs import input_table, load
 from weirflow.sources.replay import Replay, releases
-from weirflow.sources.tables import no_rows, quoted, use_all_cores
+from weirflow.sources.tables import use_all_cores
 from weirflow.streaming.runner import StreamOptions, finish
 from weirflow.streaming.sinks import aggregate_sink
-from weirflow.workspace import working_folder, working_table
+from weirflow.workspace import output_table, working_folder, working_table
 
 CAPTURED_TABLES = ("public.orders", "billing.accounts")
 STATIC_KEY = "all-changes"
@@ -111,6 +109,11 @@ def row_image(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.unfold(_events_to_parse(spark, data_dir))
 
 
+def source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns and types that each source table's changes carry, for noticing when its schema changes."""
+    return rows.column_profile(_events_to_parse(spark, data_dir))
+
+
 def partition_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's routing key and record size."""
     return _records(spark, data_dir).select(*EVENT_KEY, "partition_key", "key_source", "is_hashed", "record_size")
@@ -121,15 +124,13 @@ def fallback_keys(spark: SparkSession, data_dir: str, static_value: str = STATIC
     return routing.fallback_keys(_events_to_parse(spark, data_dir), static_value)
 
 
-def oversize_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def oversize_split(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the records in a partition per size route; those over a budget keep their payloads there."""
     routed = routing.with_size_route(_records(spark, data_dir))
     set_apart = [F.when(F.col("route") != "regular", F.col(name)).alias(name) for name in ("partition_key", "payload")]
     columns = [*EVENT_KEY, "lsn", "record_size", "route"]
     stored = routed.select(*columns, *set_apart)
-    routes = working_table(spark, "size-routes", stored.schema)
-    routes.replace_partitions(stored, "route")
-    return routes.read_or_empty().select(*columns)
+    return output_table(spark, target).replace(stored, partition_by="route").select(*columns)
 
 
 def hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,6 +183,12 @@ def frontier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return acks.frontier_history(_events(spark, data_dir), _acks(spark, data_dir))
 
 
+def keepalive_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The position to confirm at each keepalive that asks for one, which traces each slot's lag over time."""
+    captured = _frames(spark, data_dir)
+    return acks.feedback(frames.reply_requests(captured), frames.events(captured), _acks(spark, data_dir))
+
+
 def reconcile_id_acks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ack by id, labelled applied, duplicate or unknown."""
     return acks.reconcile_by_id(_events(spark, data_dir), _acks(spark, data_dir))
@@ -213,18 +220,18 @@ def delivery_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select(*EVENT_KEY, "outcome", "drop_reason", "final_attempt", "settled_at")
 
 
-def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letters(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store every undeliverable record with its payload and the reason, and return that table."""
     letters = delivery.dead_letters(_events(spark, data_dir), _attempts(spark, data_dir))
-    target = working_table(spark, "dead-letters", letters.schema)
-    delivery.store_dead_letters(letters, target)
-    return target.read()
+    table = output_table(spark, target, letters.schema)
+    delivery.store_dead_letters(letters, table)
+    return table.read()
 
 
-def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_redrive(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the records that ran out of retries to a resend table, and return it without the payloads."""
     queue = delivery.redrive(_events(spark, data_dir), _attempts(spark, data_dir))
-    return working_table(spark, "resend").replace(queue).drop("payload")
+    return output_table(spark, target).replace(queue).drop("payload")
 
 
 def ack_safety_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,26 +275,17 @@ def replica_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return replicas.damage(_events_to_parse(spark, data_dir), delivery.deliveries(_attempts(spark, data_dir)))
 
 
-def consolidate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def consolidate_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the current orders of all databases to one typed table."""
-    return working_table(spark, "orders").replace(replicas.consolidated_orders(_events_to_parse(spark, data_dir)))
+    return output_table(spark, target).replace(replicas.consolidated_orders(_events_to_parse(spark, data_dir)))
 
 
 def typed_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the change log into a typed table per source table, and list the rows of all of them.
-
-    The tables differ in their columns, so each row is given as JSON, with its table's ``row_type``.
-    """
+    """Stream the change log into a typed table per source table, and list the rows of all of them."""
     options = StreamOptions.catch_up(spark)
     tables = TypedReplicas(spark, working_folder(spark, "typed-replicas"), buckets_for(_frames(spark, data_dir)))
     finish(tables.follow(_event_stream(spark, data_dir, options), options))
-    listing = StructType.fromDDL("table_name string, slot string, row_key string, lsn bigint, row_type string, row_json string")
-    listed = []
-    for name, table in tables.read_all().items():
-        values = table.drop("_slot", "_row_key", "_lsn")
-        row = F.to_json(F.struct(*(table[quoted(column)] for column in values.columns)), {"timeZone": "UTC"})
-        listed.append(table.select(F.lit(name), "_slot", "_row_key", "_lsn", F.lit(values.schema.simpleString()), row))
-    return reduce(DataFrame.union, listed, no_rows(spark, listing))
+    return tables.listing()
 
 
 def patch_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,9 +293,9 @@ def patch_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.patched_columns(_events_to_parse(spark, data_dir))
 
 
-def row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the table of every source row's versions, with the log positions between which each held."""
-    return working_table(spark, "row-history").replace(history.versions(_events_to_parse(spark, data_dir)))
+    return output_table(spark, target).replace(history.versions(_events_to_parse(spark, data_dir)))
 
 
 def sequence_check(spark: SparkSession, data_dir: str) -> DataFrame:

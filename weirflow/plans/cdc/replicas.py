@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from weirflow.functions.json_values import as_boolean, as_integer, as_string, computed_once
+from weirflow.functions.json_values import as_boolean, as_integer, as_string
 from weirflow.functions.numbers import read_decimal
 from weirflow.operators.dedup import latest_by_key
 from weirflow.operators.merge import DEFAULT_BUCKETS, KeyedTable
@@ -99,17 +99,14 @@ def damage(events: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def consolidated_orders(events: DataFrame) -> DataFrame:
     """The current orders of all databases as one typed table. A value of the wrong JSON type gives null."""
-    names = ("id", "customer_id", "status", "total", "paid", "note")
-    changes = computed_once(
-        rows.keyed_changes(events, ORDERS_TABLE), **{name: rows.image_entry(F.lit(name)) for name in names}
-    )
-    order = F.struct(
-        as_integer(F.col("id.value")).alias("id"),
-        as_integer(F.col("customer_id.value")).alias("customer_id"),
-        as_string(F.col("status.value")).alias("status"),
-        F.when(rows.is_number(F.col("total.value")), read_decimal(F.col("total.text"))).alias("total"),
-        as_boolean(F.col("paid.value")).alias("paid"),
-        as_string(F.col("note.value")).alias("note"),
-    )
-    current = last_effects(effects(changes, "order", order)).where(F.col("order").isNotNull())
-    return current.select("slot", "row_key", "order.*", "lsn")
+    readers = {
+        "id": as_integer,
+        "customer_id": as_integer,
+        "status": as_string,
+        "total": lambda value: read_decimal(rows.number_literal(value)),
+        "paid": as_boolean,
+        "note": as_string,
+    }
+    order = F.struct(*(read(rows.image_entry(F.lit(name))["value"]).alias(name) for name, read in readers.items()))
+    latest = last_effects(effects(rows.keyed_changes(events, ORDERS_TABLE), "order", order))
+    return latest.where(F.col("order").isNotNull()).select("slot", "row_key", "order.*", "lsn")

@@ -49,23 +49,23 @@ def retriable(code: Column, message: Column) -> Column:
 
 @dataclass(frozen=True)
 class RetryPolicy:
-    """``max_attempts`` counts the first try. The wait doubles from ``base_delay_ms`` up to ``max_delay_ms``."""
+    """``max_attempts`` counts the first try. The wait doubles from ``backoff_ms`` up to ``max_backoff_ms``."""
 
     max_attempts: int = 3
-    base_delay_ms: int = 100
-    max_delay_ms: int = 5_000
+    backoff_ms: int = 100
+    max_backoff_ms: int = 5_000
 
     def __post_init__(self) -> None:
         if self.max_attempts < 1:
             raise ValueError("max_attempts must be at least 1.")
-        if self.base_delay_ms < 0 or self.max_delay_ms < 0:
+        if self.backoff_ms < 0 or self.max_backoff_ms < 0:
             raise ValueError("Retry delays cannot be negative.")
 
     def wait_seconds(self, failed_attempt: int) -> float:
         """How long to wait after a failed attempt, jittered so that tasks do not retry in step."""
-        return min(self.max_delay_ms, self.base_delay_ms << (failed_attempt - 1)) * random.uniform(*JITTER) / 1000
+        return min(self.max_backoff_ms, self.backoff_ms << (failed_attempt - 1)) * random.uniform(*JITTER) / 1000
 
     def wait_bounds_us(self, failed_attempt: Column) -> list[Column]:
         """The least and the most that ``wait_seconds`` can give, in microseconds."""
-        delay_us = 1000 * F.least(F.lit(self.max_delay_ms), self.base_delay_ms * F.pow(2, failed_attempt - 1.0))
+        delay_us = 1000 * F.least(F.lit(self.max_backoff_ms), self.backoff_ms * F.pow(2, failed_attempt - 1.0))
         return [F.round(delay_us * factor).cast("bigint") for factor in JITTER]

@@ -60,6 +60,12 @@ def _with_table_name(events: DataFrame) -> DataFrame:
     return parsed.withColumn("table_name", envelopes.table_name())
 
 
+def _routed_part(entry: Column) -> Column:
+    """A key entry's own value if it has one, else that of the row image."""
+    own_value = F.when(~F.is_variant_null(entry["value"]), entry["value"])
+    return rows.key_part(entry["name"], F.coalesce(own_value, rows.image_entry(entry["name"])["value"]))
+
+
 def with_routing(events: DataFrame, policy: KeyPolicy = KeyPolicy()) -> DataFrame:
     """Add ``partition_key``, its ``key_source``, whether it ``is_hashed``, and the ``record_size``.
 
@@ -67,11 +73,7 @@ def with_routing(events: DataFrame, policy: KeyPolicy = KeyPolicy()) -> DataFram
     still routes. The size is that of the payload and the key together, in bytes.
     """
     if policy.mode == "primary_key":
-        parts = F.transform(
-            "pk",
-            lambda part: rows.key_part(part["name"], F.coalesce(part["text"], rows.image_entry(part["name"])["text"])),
-        )
-        described = computed_once(rows.with_entries(events), _parts=F.array_join(parts, "|"))
+        described = computed_once(rows.with_entries(events), _parts=F.concat_ws("|", F.transform("pk", _routed_part)))
     else:
         described = _with_table_name(events).withColumn("_parts", F.lit(""))
     has_primary_key = (F.col("_parts") != "") & (F.col("table_name") != envelopes.UNKNOWN_TABLE)

@@ -9,105 +9,109 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.functions.json_values import as_boolean, as_string, computed_once, json_type
+from weirflow.functions.json_values import as_string, computed_once, json_type
 from weirflow.functions.numbers import plain_decimal
 from weirflow.plans.cdc import envelopes
 from weirflow.plans.cdc.frames import EVENT_KEY
 
 SOURCE_ROW = ["slot", "table_name", "row_key"]
 
-_LISTS = ("pk", "identity", "columns")
-_MEMBERS = "action: string, schema: variant, table: variant, " + ", ".join(
-    f"{name}: array<struct<name: variant, type: string, value: variant>>" for name in _LISTS
-)
-
 # The parser turns a number with an exponent or over 38 digits into a double, which would lose digits.
 # Such a value is first wrapped, as text, in an object of its own.
 _INEXACT_VALUE = r'"value"\s*:\s*(?=-?(?:[\d.]{39}|[\d.]++[eE]))(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
-_WRAPPED_VALUE = '"value":{"number_literal":"$1"}'
+_WRAPPER_START = '{"number_literal":"'
 
 
-def _number_literal(value: Column) -> Column:
-    return F.try_variant_get(value, "$.number_literal", "string")
+def _protect_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, _INEXACT_VALUE, f'"value":{_WRAPPER_START}$1"}}')
 
 
-def _value_text(value: Column) -> Column:
-    """Strings as they are, numbers as plain decimals, booleans as True and False, nested values as JSON."""
-    text = value.cast("string")
-    return (
-        F.when(_number_literal(value).isNotNull(), plain_decimal(_number_literal(value)))
-        .when(text.isin("true", "false") & as_boolean(value).isNotNull(), F.initcap(text))
-        .otherwise(text)
-    )
+def with_entries(events: DataFrame, keep: Column | None = None, with_types: bool = False) -> DataFrame:
+    """Add ``table_name``, ``change_kind`` and what this module's expressions need, for the events to ``keep``.
 
+    ``pk`` holds the key's entries in order. ``entries`` holds those of ``columns`` and ``identity``
+    last first, so the first of a name counts. ``entry_names`` is null for those that do not count at
+    all: the ones without a string name or without a ``value`` member. An explicit null is a value.
+    """
+    element = "name: variant, value: variant" + (", type: string" if with_types else "")
+    lists = ", ".join(f"{name}: array<struct<{element}>>" for name in ("pk", "identity", "columns"))
+    parsed = envelopes.with_envelope(events, f"{envelopes.HEADER}, {lists}", _protect_numbers)
+    named = parsed.withColumns({"table_name": envelopes.table_name(), "change_kind": envelopes.change_kind()})
+    pk, identity, columns = (F.coalesce(F.col("envelope")[name], F.array()) for name in ("pk", "identity", "columns"))
+    key_entries = F.transform(pk, lambda entry: entry.withField("name", as_string(entry["name"])))
+    entries = F.reverse(F.concat(identity, columns))
+    return computed_once(
+        named if keep is None else named.where(keep),
+        pk=F.filter(key_entries, lambda entry: entry["name"].isNotNull()),
+        entries=entries,
+        entry_names=F.transform(entries, lambda entry: F.when(entry["value"].isNotNull(), as_string(entry["name"]))),
+        new_entries=F.array_size(columns),
+    ).drop("envelope")
+
+
+def _place(name: Column) -> Column:
+    return (F.array_position("entry_names", name) - 1).cast("int")
 
-def _entries(elements: Column) -> Column:
-    """The elements that are objects with a string name, last first, each with its value as ``text``."""
-    described = F.transform(
-        F.coalesce(F.reverse(elements), F.array()),
-        lambda element: F.struct(
-            as_string(element["name"]).alias("name"),
-            element["type"].alias("type"),
-            element["value"].alias("value"),
-            _value_text(element["value"]).alias("text"),
-        ),
-    )
-    return F.filter(described, lambda entry: entry["name"].isNotNull())
 
+def image_entry(name: Column) -> Column:
+    """The row image's entry for a column name, or null."""
+    return F.get("entries", _place(name))
 
-def _with_value(entries: Column) -> Column:
-    """An explicit null is a value; an entry without a ``value`` member says nothing."""
-    return F.filter(entries, lambda entry: entry["value"].isNotNull())
 
+def _former_entry(name: Column) -> Column:
+    identity_names = F.slice("entry_names", F.col("new_entries") + 1, F.array_size("entry_names"))
+    position = F.nullif(F.array_position(identity_names, name), F.lit(0))
+    return F.get("entries", (F.col("new_entries") + position - 1).cast("int"))
 
-def with_entries(events: DataFrame, keep: Column | None = None) -> DataFrame:
-    """Add ``table_name``, ``change_kind`` and the entries, for the events that meet ``keep``.
 
-    ``pk`` is in key order. ``old_values`` (from ``identity``) and ``new_values`` (from ``columns``) are
-    in reverse, so the first entry of a name is the one that counts.
-    """
-    exact = F.regexp_replace(F.try_validate_utf8(F.col("payload").cast("string")), _INEXACT_VALUE, _WRAPPED_VALUE)
-    parsed = envelopes.with_envelope(events, _MEMBERS, exact).withColumns(
-        {"table_name": envelopes.table_name(), "change_kind": envelopes.change_kind()}
-    )
-    lists = F.transform(F.array(*(F.col("envelope")[name] for name in _LISTS)), _entries)
-    listed = computed_once(parsed if keep is None else parsed.where(keep), _lists=lists)
-    pk, identity, columns = (F.col("_lists")[index] for index in range(len(_LISTS)))
-    described = computed_once(listed, pk=F.reverse(pk), old_values=_with_value(identity), new_values=_with_value(columns))
-    return described.drop("envelope", "_lists")
+def image_names() -> Column:
+    """The column names of the row image, sorted."""
+    return F.sort_array(F.array_except("entry_names", F.array(F.lit(None))))
 
 
-def _first_named(entries: str, name: Column) -> Column:
-    return F.get(entries, (F.array_position(F.col(entries)["name"], name) - 1).cast("int"))
+def value_text(value: Column) -> Column:
+    """Strings as they are, numbers as plain decimals, booleans as True and False, nested values as JSON."""
+    is_not_string = F.schema_of_variant(value) != "STRING"
 
+    def spelled(text: Column) -> Column:
+        literal = F.split_part(text, F.lit('"'), F.lit(4))
+        return (
+            F.when(text.isin("true", "false") & is_not_string, F.translate(text, "tf", "TF"))
+            .when(text.startswith(_WRAPPER_START) & is_not_string, plain_decimal(literal))
+            .otherwise(text)
+        )
 
-def image_entry(name: Column) -> Column:
-    """The row image's entry for a column name, or null."""
-    return F.coalesce(_first_named("new_values", name), _first_named("old_values", name))
+    # Mapping over a single element gives the text a name, so that the cast is done once.
+    return F.transform(F.array(value.cast("string")), spelled)[0]
 
 
-def row_image() -> Column:
-    """The row image's entries, sorted by name."""
-    names = F.array_union(F.col("new_values.name"), F.col("old_values.name"))
-    return F.transform(F.sort_array(names), image_entry)
+def number_literal(value: Column) -> Column:
+    """An entry's value as text if it is a JSON number, else null."""
+    is_plain = json_type(value).isin("integer", "number")
+    return F.when(is_plain, value.cast("string")).otherwise(F.try_variant_get(value, "$.number_literal", "string"))
 
 
-def row_text() -> Column:
-    """The row image as ``name=value`` pairs joined by ``|``; a null value gives the name alone."""
-    return F.array_join(F.transform(row_image(), lambda entry: F.concat_ws("=", entry["name"], entry["text"])), "|")
+def image_text(name: Column) -> Column:
+    """The row image's value for a column name, as text."""
+    return value_text(image_entry(name)["value"])
+
 
+def image_cells() -> Column:
+    """The row image as an array of ``name`` and ``text``."""
+    return F.transform(image_names(), lambda name: F.struct(name.alias("name"), image_text(name).alias("text")))
 
-def is_number(value: Column) -> Column:
-    """Whether an entry's value is a JSON number."""
-    return json_type(value).isin("integer", "number") | _number_literal(value).isNotNull()
+
+def row_text() -> Column:
+    """The row image as ``name=value`` pairs joined by ``|``; a null value gives the name alone."""
+    return F.array_join(F.transform(image_names(), lambda name: F.concat_ws("=", name, image_text(name))), "|")
 
 
-def key_part(name: Column, text: Column) -> Column:
+def key_part(name: Column, value: Column) -> Column:
     """``name=value``, or null without a value."""
-    return F.concat(name, F.lit("="), text)
+    return F.concat(name, F.lit("="), value_text(value))
 
 
-def keyed_changes(events: DataFrame, table_name: str | None = None) -> DataFrame:
+def keyed_changes(events: DataFrame, table_name: str | None = None, with_types: bool = False) -> DataFrame:
     """The changes whose whole primary key is known, with ``row_key``; optionally of one table.
 
     ``moved_from`` is the former key of an update that changed the key, and otherwise null.
@@ -115,11 +119,10 @@ def keyed_changes(events: DataFrame, table_name: str | None = None) -> DataFrame
     is_wanted = F.col("change_kind").isNotNull()
     if table_name is not None:
         is_wanted &= F.col("table_name") == table_name
-    names = F.col("pk.name")
-    old_parts = F.transform(names, lambda name: key_part(name, _first_named("old_values", name)["text"]))
+    old_parts = F.transform("pk.name", lambda name: key_part(name, _former_entry(name)["value"]))
     parts = computed_once(
-        with_entries(events, is_wanted),
-        _parts=F.transform(names, lambda name: key_part(name, image_entry(name)["text"])),
+        with_entries(events, is_wanted, with_types),
+        _parts=F.transform("pk.name", lambda name: key_part(name, image_entry(name)["value"])),
         _old_parts=F.when(F.col("change_kind") == "update", old_parts),
     )
     row_key, old_key = (_whole_key(F.col(name)) for name in ("_parts", "_old_parts"))
@@ -129,21 +132,28 @@ def keyed_changes(events: DataFrame, table_name: str | None = None) -> DataFrame
 
 def _whole_key(parts: Column) -> Column:
     # Nulls sort first, so the lowest part exists only if there are parts and none is missing.
-    return F.when(F.get(F.sort_array(parts), 0).isNotNull(), F.array_join(parts, "|"))
+    return F.when(F.get(F.sort_array(parts), 0).isNotNull(), F.concat_ws("|", parts))
 
 
 def unfold(events: DataFrame) -> DataFrame:
     """One row per event and column of its row image, saying which list the value was taken from."""
-    entries = with_entries(events).select(
-        *EVENT_KEY,
-        "table_name",
-        F.col("new_values.name").alias("new_names"),
-        F.inline_outer(row_image()),
-    )
-    return entries.where(F.col("name").isNotNull()).select(
-        *EVENT_KEY,
-        "table_name",
-        F.col("name").alias("column_name"),
-        F.col("text").alias("column_value"),
-        F.when(F.array_contains("new_names", F.col("name")), "columns").otherwise("identity").alias("taken_from"),
+
+    def cell(name: Column) -> Column:
+        source = F.when(_place(name) < F.col("new_entries"), "columns").otherwise("identity")
+        return F.struct(name.alias("column_name"), image_text(name).alias("column_value"), source.alias("taken_from"))
+
+    return with_entries(events).select(*EVENT_KEY, "table_name", F.inline(F.transform(image_names(), cell)))
+
+
+def column_profile(events: DataFrame) -> DataFrame:
+    """Per source table, column and declared type: how the changes fill it, and when it was first and last seen."""
+    changes = with_entries(events, F.col("change_kind").isNotNull(), with_types=True)
+    cells = changes.select("table_name", "arrival_ts", F.inline(F.transform(image_names(), image_entry)))
+    column = [F.col("name").cast("string").alias("column_name"), F.col("type").alias("declared_type")]
+    return cells.groupBy("table_name", *column).agg(
+        F.count("*").alias("value_count"),
+        F.count_if(F.is_variant_null("value")).alias("null_count"),
+        F.max(F.octet_length(as_string(F.col("value")))).cast("bigint").alias("longest_string_bytes"),
+        F.min("arrival_ts").alias("first_seen"),
+        F.max("arrival_ts").alias("last_seen"),
     )

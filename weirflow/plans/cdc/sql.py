@@ -120,7 +120,8 @@ tries AS (
 
 OUTCOMES = f"""{RECORDS}, {TRIES},
 outcomes AS (
-    SELECT slot, seq, lsn, CASE failed WHEN true THEN 'dropped' WHEN false THEN 'delivered' ELSE 'pending' END AS outcome,
+    SELECT slot, seq, lsn,
+        CASE failed WHEN true THEN 'dropped' WHEN false THEN 'delivered' ELSE 'pending' END AS outcome,
         drop_reason, attempt AS final_attempt, attempted_at AS settled_at, error_code, error_message
     FROM log LEFT JOIN (
         SELECT * FROM tries WHERE NOT failed OR NOT retriable OR attempt >= 3
@@ -222,6 +223,14 @@ SELECT slot, seq, table_name, name AS column_name, images.text AS column_value,
 FROM images JOIN envelopes USING (slot, seq)
 """
 
+SOURCE_COLUMNS = f"""{_ROW_IMAGES}
+SELECT table_name, name AS column_name, {read.member("element", "type")} AS declared_type, count(*) AS value_count,
+    count(*) FILTER (value_type = 'NULL') AS null_count,
+    max(strlen(images.text)) FILTER (value_type = 'VARCHAR') AS longest_string_bytes,
+    min(arrival_ts) AS first_seen, max(arrival_ts) AS last_seen
+FROM images JOIN envelopes USING (slot, seq) WHERE action IN ('I', 'U', 'D') GROUP BY ALL
+"""
+
 PARTITION_KEYS = f"{RECORDS} SELECT slot, seq, partition_key, key_source, is_hashed, record_size FROM records"
 
 FALLBACK_KEYS = f"""{_EVENTS}
@@ -291,6 +300,24 @@ JOIN publish_acks USING (slot, ack_seq)
 QUALIFY frontier_lsn > previous_lsn
 """
 
+KEEPALIVE_FEEDBACK = f"""{_EVENTS}, {_FIRST_ACKS},
+requests AS (
+    SELECT slot, seq, arrival_ts, wal_end AS head_lsn
+    FROM ({DECODED_FRAMES}) JOIN replication_frames USING (slot, seq) WHERE reply_requested
+),
+gaps AS (
+    SELECT *, (
+        SELECT min(seq) FROM log LEFT JOIN first_acks USING (slot, seq)
+        WHERE log.slot = r.slot AND (first_acked_at <= r.arrival_ts AND log.arrival_ts <= r.arrival_ts) IS NOT TRUE
+    ) AS gap
+    FROM requests r
+)
+SELECT g.slot, g.seq, g.arrival_ts, head_lsn, greatest(0, max(lsn)) AS flushed_lsn,
+    head_lsn - greatest(0, max(lsn)) AS unflushed_bytes
+FROM gaps g LEFT JOIN log ON log.slot = g.slot AND (log.seq < gap) IS NOT FALSE
+GROUP BY g.slot, g.seq, g.arrival_ts, head_lsn
+"""
+
 ID_ACK_STATUSES = f"""{_EVENTS}
 SELECT ack_seq, slot, seq,
     CASE WHEN log.lsn IS NULL THEN 'unknown'
@@ -411,7 +438,8 @@ FROM {_replica("table_name = 'public.orders'")} JOIN images USING (slot, seq) GR
 
 PATCHED_COLUMNS = f"""{_EFFECTS},
 lives AS (
-    SELECT *, count(*) FILTER (action != 'U' OR is_move) OVER ({_BY_SOURCE_ROW}) AS life FROM effects WHERE NOT is_replay
+    SELECT *, count(*) FILTER (action != 'U' OR is_move) OVER ({_BY_SOURCE_ROW}) AS life
+    FROM effects WHERE NOT is_replay
 ),
 last_life AS (SELECT * FROM lives QUALIFY life = max(life) OVER (PARTITION BY slot, table_name, row_key))
 SELECT slot, table_name, row_key, name AS column_name, text AS column_value, lsn AS set_lsn

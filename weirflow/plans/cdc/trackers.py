@@ -76,6 +76,7 @@ def current_frontiers(target: Table) -> DataFrame:
 
 def change_volume(events: DataFrame) -> DataFrame:
     """Changes by kind, and their bytes, per slot, source table and day. As a stream it drops nothing as late."""
-    counts = [F.count_if(F.col("change_kind") == kind).alias(f"{kind}_count") for kind in envelopes.CHANGE_KINDS.values()]
+    kinds = envelopes.CHANGE_KINDS.values()
+    counts = [F.count_if(F.col("change_kind") == kind).alias(f"{kind}_count") for kind in kinds]
     days = envelopes.changes(events).groupBy("slot", "table_name", utc_date("arrival_ts").alias("arrival_date"))
     return days.agg(*counts, F.sum(frames.payload_bytes()).alias("payload_bytes"))

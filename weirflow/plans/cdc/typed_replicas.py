@@ -23,7 +23,7 @@ from weirflow.functions.times import read_time
 from weirflow.operators.merge import DEFAULT_BUCKETS, KeyedTable
 from weirflow.plans.cdc import replicas, rows
 from weirflow.session import concurrently
-from weirflow.sources.tables import Table, quoted
+from weirflow.sources.tables import Table, no_rows, quoted
 from weirflow.streaming.runner import StreamOptions
 from weirflow.streaming.sinks import batch_sink
 from weirflow.workspace import materialize, working_folder
@@ -52,6 +52,12 @@ _BOOKKEEPING = {
     "_rescued": "map<string,string>",
 }
 _CATALOG_SCHEMA = "table_name string, column_name string, spark_type string"
+_LISTING_SCHEMA = "table_name string, slot string, row_key string, lsn bigint, row_type string, row_json string"
+_EXACT_TIMES = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 Columns = Mapping[str, str]
 
@@ -64,11 +70,16 @@ def spark_type(declared: Column) -> Column:
     return F.coalesce(known[declared], sized, F.lit("string"))
 
 
+def _declared_cell(name: Column) -> Column:
+    declared = rows.image_entry(name)["type"]
+    return F.struct(name.alias("name"), declared.alias("type"), rows.image_text(name).alias("text"))
+
+
 def _typed_value(text: Column, column_type: str) -> Column:
     if column_type == "timestamp":
         return read_time(text)
     if scale := re.fullmatch(r"decimal\(\d+,(\d+)\)", column_type):
-        # A cast would round away the digits beyond the scale.
+        # A cast would silently lose the digits beyond the scale.
         return F.when(~text.rlike(rf"\.\d{{{scale[1]}}}\d*[1-9]|[eE]"), text.try_cast(column_type))
     return text.try_cast(column_type)
 
@@ -90,8 +101,8 @@ class TypedReplicas:
 
         The events are parsed once and stored by table, so each merge reads only its own rows.
         """
-        image = F.transform(rows.row_image(), lambda entry: entry.dropFields("value"))
-        latest = replicas.last_effects(replicas.effects(rows.keyed_changes(events), "image", image))
+        image = F.transform(rows.image_names(), _declared_cell)
+        latest = replicas.last_effects(replicas.effects(rows.keyed_changes(events, with_types=True), "image", image))
         folder = working_folder(self.spark, "by-table")
         by_table = latest.withColumn("table_hash", F.xxhash64("table_name"))
         by_table.write.mode("append").partitionBy("table_hash").parquet(folder)
@@ -116,6 +127,16 @@ class TypedReplicas:
             for name, columns in self.catalog().items()
         }
 
+    def listing(self) -> DataFrame:
+        """The rows of all tables together. As their columns differ, each row is JSON, with its ``row_type``."""
+        listed = no_rows(self.spark, StructType.fromDDL(_LISTING_SCHEMA))
+        identity = ("_slot", "_row_key", "_lsn")
+        for name, table in self.read_all().items():
+            row_type = table.drop(*identity).schema
+            row = F.to_json(F.struct(*map(quoted, row_type.names)), _EXACT_TIMES)
+            listed = listed.union(table.select(F.lit(name), *identity, F.lit(row_type.simpleString()), row))
+        return listed
+
     @property
     def _catalog(self) -> Table:
         return Table(self.spark, f"{self.folder}/catalog", StructType.fromDDL(_CATALOG_SCHEMA))
@@ -144,7 +165,8 @@ class TypedReplicas:
             self._catalog.append(additions)
 
     def _merge(self, effects: DataFrame, table_name: str, columns: Columns) -> None:
-        own = effects.where((F.col("table_hash") == F.xxhash64(F.lit(table_name))) & (F.col("table_name") == table_name))
+        partition = effects.where(F.col("table_hash") == F.xxhash64(F.lit(table_name)))
+        own = partition.where(F.col("table_name") == table_name)
         texts = F.col("_texts")
         values = {name: _typed_value(texts[name], column_type) for name, column_type in columns.items()}
         held = F.array(F.lit(None).cast("string"), *(F.when(value.isNotNull(), name) for name, value in values.items()))

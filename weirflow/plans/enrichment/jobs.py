@@ -89,7 +89,9 @@ class EnrichmentJob:
     timing: Timing = Timing()
     clock: datetime | None = None
 
-    def start_upsert(self, target: Table, buckets: int = DEFAULT_BUCKETS, name: str = "enrich_upsert") -> StreamingQuery:
+    def start_upsert(
+        self, target: Table, buckets: int = DEFAULT_BUCKETS, name: str = "enrich_upsert"
+    ) -> StreamingQuery:
         """Keep one row per ``event_id`` in ``target``: the greatest by ``joins.PREFERENCE``.
 
         The target also stores the fact's ``arrived_at``, so that the choice holds across micro-batches.

@@ -70,8 +70,11 @@ def join_attributions(facts: DataFrame, attributions: DataFrame, timing: Timing
 
 
 def all_matches(facts: DataFrame, sessions: DataFrame, attributions: DataFrame, timing: Timing = Timing()) -> DataFrame:
-    """One row per fact, matching session and matching attribution."""
-    return join_attributions(join_sessions(facts, sessions, timing), attributions, timing)
+    """One row per fact, matching session and matching attribution.
+
+    Sessions come last: a busy user's facts fan out the most, and that is then neither shuffled nor stored.
+    """
+    return join_sessions(join_attributions(facts, attributions, timing), sessions, timing)
 
 
 def preferred_matches(

@@ -11,7 +11,7 @@ from weirflow.sources.inputs import input_table, load
 from weirflow.sources.replay import Replay, even_cuts, releases, slice_count
 from weirflow.streaming.runner import StreamOptions, finish
 from weirflow.streaming.sinks import append_sink
-from weirflow.workspace import working_table
+from weirflow.workspace import output_table, working_table
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +43,12 @@ def dimension_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.with_dimensions(_facts(spark, data_dir).select(*joins.FACT_COLUMNS), *_dimensions(spark, data_dir))
 
 
-def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild the enriched table in one batch, including the rows that came too late for the stream."""
     facts, sessions, attributions = _streams(spark, data_dir)
     matches = joins.all_matches(facts, sessions, attributions)
     enriched = joins.stamped(joins.with_dimensions(matches, *_dimensions(spark, data_dir), keys_like=facts), AS_OF)
-    return working_table(spark, "enriched").replace(enriched.select(*joins.ENRICHED_COLUMNS))
+    return output_table(spark, target).replace(enriched.select(*joins.ENRICHED_COLUMNS))
 
 
 def dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:

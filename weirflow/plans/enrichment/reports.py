@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +64,7 @@ def match_rates(
         "with_customer": F.col("has_customer"),
         "with_product": F.col("has_product"),
     }
-    found["with_all"] = found["with_session"] & found["with_attribution"] & found["with_customer"] & found["with_product"]
+    found["with_all"] = reduce(and_, found.values())
     return (
         _match_counts(narrow, sessions, attributions, timing)
         .groupBy(utc_date("event_ts").alias("event_date"))

@@ -17,7 +17,7 @@ REPORTS_PER_HOUR = 720
 WARNING_HORIZON = 6
 
 _RISK_PENALTY = 1e-4
-_RISK_DIGITS = 4
+_WEIGHT_DIGITS = 2
 
 
 def state_growth(reports: DataFrame, horizon: int = REPORTS_PER_HOUR) -> DataFrame:
@@ -65,8 +65,8 @@ def early_warning(
     """For each quiet report from ``learn_before`` on, the risk that its run alerts within ``horizon`` reports.
 
     ``alert_soon`` says whether it did. The model sees nothing logged from ``learn_before`` on, not even
-    as a label, and a report's features come from that report and its run's earlier ones. Risks are
-    rounded so that the order of floating-point sums does not show in them.
+    as a label, and a report's features come from that report and its run's earlier ones. With nothing
+    to learn from, the risk is how near the report is to either limit.
     """
     is_past = F.col("logged_at") < learn_before
     history = _with_alert_history(reports, is_past, limits)
@@ -77,15 +77,11 @@ def early_warning(
 
     quiet = history.where(~_alerts(limits)).withColumns(features)
     examples = quiet.where(is_past).withColumn("label", alerts_within_horizon("next_past_alert_no"))
-    risk = fit_probability(examples, list(features), "label", _RISK_PENALTY)
+    risk = fit_probability(examples, list(features), "label", _RISK_PENALTY, _WEIGHT_DIGITS)
     if risk is None:
         risk = F.greatest("streak_share", "latency_share")
-    return quiet.where(~is_past).select(
-        "log_id",
-        "run_id",
-        alerts_within_horizon("next_alert_no").alias("alert_soon"),
-        F.round(risk, _RISK_DIGITS).alias("risk"),
-    )
+    alert_soon = alerts_within_horizon("next_alert_no")
+    return quiet.where(~is_past).select("log_id", "run_id", alert_soon.alias("alert_soon"), risk.alias("risk"))
 
 
 def _alerts(limits: AlertLimits) -> Column:
@@ -93,7 +89,8 @@ def _alerts(limits: AlertLimits) -> Column:
 
 
 def _log_duration() -> Column:
-    return F.log1p(F.greatest("trigger_execution_ms", F.lit(0)))
+    """As a decimal, so that its running sum is the same wherever a run is cut."""
+    return F.log1p(F.greatest("trigger_execution_ms", F.lit(0))).cast("decimal(8,6)")
 
 
 def _with_alert_history(reports: DataFrame, is_past: Column, limits: AlertLimits) -> DataFrame:
@@ -120,7 +117,7 @@ def _warning_features(limits: AlertLimits) -> dict[str, Column]:
         "streak_share": metrics.streak_length() / limits.max_streak,
         "latency_share": F.greatest("trigger_execution_ms", F.lit(0)) / limits.max_trigger_ms,
         "load": F.coalesce(F.tanh(load), F.lit(0.0)),
-        "slowdown": _log_duration() - F.col("log_duration_sum") / report_no,
+        "slowdown": (_log_duration() - F.col("log_duration_sum") / report_no).cast("double"),
         "behind_share": F.col("behind_reports") / report_no,
         "alert_recency": F.coalesce(1 / (report_no - F.col("last_alert_no")), F.lit(0.0)),
     }

@@ -39,7 +39,7 @@ def progress_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event log through the streaming monitor, and return the metrics table that it writes."""
-    replay = Replay(load(spark, data_dir, "listener_events"), "log_id")
+    replay = Replay(_events(spark, data_dir), "log_id")
     health = working_table(spark, "health", StructType.fromDDL(metrics.HEALTH_SCHEMA))
     alerts = working_table(spark, "alerts")
     options = StreamOptions.replay(spark)

@@ -19,7 +19,7 @@ from weirflow.sources.replay import Replay, releases
 from weirflow.sources.tables import use_all_cores
 from weirflow.streaming.runner import StreamOptions, finish
 from weirflow.streaming.sinks import aggregate_sink, append_batch, append_sink, batch_sink
-from weirflow.workspace import materialize, working_table
+from weirflow.workspace import materialize, output_table, working_table
 
 logger = logging.getLogger(__name__)
 
@@ -51,32 +51,34 @@ def base_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read_or_empty()
 
 
-def staging_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_features(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the staging table: transactions with a customer, their date and a high-value flag."""
     quality = Observation()
     rows = _staged(_lines(spark, data_dir), quality).select("line_id", *_TRANSACTION, "event_date", "is_high_value")
-    staging = working_table(spark, "staging").replace(rows)
+    staging = output_table(spark, target).replace(rows)
     logger.info("Staging rules: %s", quality.get)
     return staging
 
 
-def summary_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_full_refresh(
+    spark: SparkSession, data_dir: str, target: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Rebuild the customer-day summary table from the whole history, whatever it held before."""
-    quality = Observation()
-    rows = layers.summary_layer(_staged(_lines(spark, data_dir)), quality)
-    summary = working_table(spark, "summary").replace(rows)
+    lines, quality = _lines(spark, data_dir), Observation()
+    rows = layers.summary_layer(_staged(lines), quality)
+    summary = summary_table(output_table(spark, target, rows.schema), buckets or buckets_for(lines))
+    summary.replace(rows)
     logger.info("Summary rules: %s", quality.get)
-    return summary
+    return summary.read()
 
 
 def summary_restatement(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Store the summary as of ``cutoff``, merge the later lines into it, and show what the merge changed."""
-    landing = load(spark, data_dir, "erp_landing")
-    lines = use_all_cores(landing, "line_id")
+    lines = _lines(spark, data_dir)
     is_earlier = F.col("landed_at") < cutoff
     earlier = layers.summary_layer(_staged(lines.where(is_earlier)))
-    summary = summary_table(working_table(spark, "summary", earlier.schema), buckets_for(landing))
-    summary.merge(earlier)
+    summary = summary_table(working_table(spark, "summary", earlier.schema), buckets_for(lines))
+    summary.replace(earlier)
     additions = layers.summary_layer(_staged(lines.where(~is_earlier)))
     restated = materialize(layers.restate(summary.read(), additions), "restated")
     summary.merge(restated.select(*earlier.columns))
@@ -85,7 +87,7 @@ def summary_restatement(spark: SparkSession, data_dir: str, cutoff: datetime = C
 
 def summary_watermarked(spark: SparkSession, data_dir: str, close_after: str = "48 hours") -> DataFrame:
     """Build the summary from the lines in landing order with bounded state, logging how many came too late."""
-    lines = load(spark, data_dir, "erp_landing")
+    lines = _lines(spark, data_dir)
     replay = Replay(lines, "landed_at")
     raw = layers.raw_layer(replay.inbox.stream()).withColumn("ingested_at", F.col("landed_at"))
     staging = layers.staging_layer(layers.base_layer(raw)).observe("intake", F.count("*").alias("staged_lines"))
@@ -119,9 +121,9 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read_or_empty()
 
 
-def schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the type of every member of the landed JSON and store the schema for later runs."""
-    return json_lines.stored_schema(_lines(spark, data_dir), working_table(spark, "schema"))
+def schema_infer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Infer the type of every member of the landed JSON and store the schema; a later run reuses it."""
+    return json_lines.stored_schema(_lines(spark, data_dir), output_table(spark, target))
 
 
 def schema_drift(spark: SparkSession, data_dir: str, cutoff: datetime = SCHEMA_CUTOFF) -> DataFrame:
@@ -136,9 +138,9 @@ def expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.expectation_report(_lines(spark, data_dir), clock=AS_OF)
 
 
-def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write every line that does not reach staging to a quarantine table, with the reason."""
-    return working_table(spark, "quarantine").replace(audits.rejected_lines(_lines(spark, data_dir)))
+    return output_table(spark, target).replace(audits.rejected_lines(_lines(spark, data_dir)))
 
 
 def cast_failures(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -22,9 +22,9 @@ def staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.staging_layer(layers.base_layer(load(spark, data_dir, "raw_payments")))
 
 
-def summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all payment layers and return the totals of successful payments per currency."""
-    return jobs.rebuild_layers(load(spark, data_dir, "raw_payments"), working_folder(spark, "payments"))
+def summary_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write all payment layers to the namespace ``target``, and return the successful totals per currency."""
+    return jobs.rebuild_layers(load(spark, data_dir, "raw_payments"), target or working_folder(spark, "payments"))
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,18 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.location = location
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def child(self, name: str) -> SharedPath:
+        """The path ``name`` below this one."""
+        return SharedPath(self._spark, f"{self.location.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._files.exists(self._path)
+
     def uri(self) -> str:
         """The location with its scheme spelled out."""
         return self._files.makeQualified(self._path).toUri().toString()
@@ -23,7 +32,7 @@ class SharedPath:
 
     def has_data(self) -> bool:
         """Whether anything is here apart from Spark's hidden bookkeeping files."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return False
         entries = self._files.listStatusIterator(self._path)
         while entries.hasNext():

@@ -49,17 +49,17 @@ class Replay:
     def __init__(self, rows: DataFrame, order: str, cuts: Sequence[int] | None = None) -> None:
         cuts = even_cuts(rows, order, slice_count(rows)) if cuts is None else cuts
         self.slices = len(cuts) + 1
-        self._spark = rows.sparkSession
-        self._folder = working_folder(self._spark, "replay")
-        self.inbox = Table(self._spark, f"{self._folder}/released-*", rows.schema)
+        folder = working_folder(rows.sparkSession, "replay")
+        self._folder = SharedPath(rows.sparkSession, folder)
+        self.inbox = Table(rows.sparkSession, f"{folder}/released-*", rows.schema)
         sliced = rows.withColumn(_SLICE, range_number([_as_integer(rows, order)], [(cut,) for cut in cuts]))
-        sliced.write.partitionBy(_SLICE).parquet(f"{self._folder}/waiting")
+        sliced.write.partitionBy(_SLICE).parquet(f"{folder}/waiting")
 
     def release(self, index: int) -> None:
         """Move a slice into the inbox."""
-        waiting = SharedPath(self._spark, f"{self._folder}/waiting/{_SLICE}={index}")
+        waiting = self._folder.child(f"waiting/{_SLICE}={index}")
         if waiting.has_data():
-            waiting.move_to(SharedPath(self._spark, f"{self._folder}/released-{index}"))
+            waiting.move_to(self._folder.child(f"released-{index}"))
 
 
 def releases(*replays: Replay) -> Iterator[bool]:

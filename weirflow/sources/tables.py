@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weirflow.session import overriding
 from weirflow.sources.filesystem import SharedPath
 
 # Spark does not cut files into splits smaller than this, so a smaller table leaves cores idle.
@@ -37,11 +39,16 @@ class Table:
         """Whether the location is a path and not a catalog name."""
         return "/" in self.location
 
+    def folder(self) -> SharedPath:
+        """Where the table's files are. A catalog table has to exist for that to be known."""
+        if self.is_path:
+            return SharedPath(self.spark, self.location)
+        description = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": self.location}).first()
+        return SharedPath(self.spark, json.loads(description[0])["location"])
+
     def exists(self) -> bool:
         """Whether the table has been written."""
-        if self.is_path:
-            return SharedPath(self.spark, self.location).has_data()
-        return self.spark.catalog.tableExists(self.location)
+        return self.folder().has_data() if self.is_path else self.spark.catalog.tableExists(self.location)
 
     def read(self, with_partitions: bool = False) -> DataFrame:
         """The rows that the table holds now; ``with_partitions`` adds partition columns that ``schema`` omits."""
@@ -65,15 +72,16 @@ class Table:
         if not self.is_path:
             return self._declared_columns(reader.table(self.location))
         location = self.location
-        if SharedPath(self.spark, location).is_file():
+        if self.folder().is_file():
             # A file stream must watch a folder or a pattern; this pattern matches only the one file.
             folder, name = location.rsplit("/", 1)
             location = f"{folder}/{{{name}}}"
         return self._declared_columns(reader.schema(self.schema or self.read().schema).parquet(location))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
-        self._save(rows.write.mode("overwrite"))
+        writer = rows.write.mode("overwrite")
+        self._save(writer.partitionBy(partition_by) if partition_by else writer)
         return self.with_schema(rows.schema).read()
 
     def append(self, rows: DataFrame) -> None:
@@ -81,23 +89,20 @@ class Table:
         self._save(rows.write.mode("append"))
 
     def replace_partitions(self, rows: DataFrame, column: str) -> None:
-        """Replace the partitions, by ``column``, that ``rows`` fall into, and keep the others.
-
-        Old files go only when all tasks have finished, so ``rows`` may be computed from this table.
-        """
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column)
+        """Replace the partitions, by ``column``, that ``rows`` fall into, and keep the others."""
         if self.is_path or not self.exists():
-            self._save(writer)
-        else:
+            self._save(rows.write.mode("overwrite").partitionBy(column), overwrite_mode="dynamic")
+            return
+        with overriding(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             rows.select(*map(quoted, self.spark.table(self.location).columns)).write.insertInto(self.location, True)
 
     def with_schema(self, schema: StructType | None) -> Table:
         """The same table, read with ``schema``."""
         return Table(self.spark, self.location, schema)
 
-    def _save(self, writer: DataFrameWriter) -> None:
+    def _save(self, writer: DataFrameWriter, overwrite_mode: str = "static") -> None:
         if self.is_path:
-            writer.parquet(self.location)
+            writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.location)
         else:
             writer.format("parquet").saveAsTable(self.location)
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import threading
 from collections import Counter
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from weirflow.session import overriding, parallelism
 from weirflow.sources.tables import Table
@@ -36,8 +37,8 @@ class StreamOptions:
     Attributes:
         checkpoint: Shared folder; each query of the job keeps its progress in a subfolder of its name.
         trigger: Time between micro-batches, or ``None`` to process what has arrived and then stop.
-        idle_batches: Whether to run a micro-batch without new input when the watermark has moved. Without
-            them, rows that an outer join holds back wait for the next input.
+        idle_batches: Whether a micro-batch that moves the watermark is followed by one without input.
+            If not, the rows that an outer join holds back wait for the next input.
         max_batch_bytes: Roughly the most input that one micro-batch reads from each source.
         state_partitions: Tasks per stateful operator, fixed at the first start. Defaults to the session's.
     """
@@ -85,7 +86,8 @@ class RunReport:
 
     Attributes:
         batches: Micro-batches completed.
-        late_rows: Rows that stateful operators dropped for being behind the watermark.
+        late_rows: Rows that stateful operators dropped for being behind the watermark, as those see
+            them: a right row that an interval join places in two time cells counts twice.
         counts: The query's observed metrics, such as failures per quality rule, summed over the run.
     """
 
@@ -95,18 +97,23 @@ class RunReport:
     counts: Counter[str] = field(default_factory=Counter)
     _last_batch_id: int = field(default=-1, repr=False)
 
-    def include(self, progress: StreamingQueryProgress) -> None:
+    def include(self, progress: dict[str, Any]) -> None:
         """Add a progress report, unless it was seen before or comes from a trigger without work."""
-        if progress.batchId <= self._last_batch_id or "addBatch" not in progress.durationMs:
+        if progress["batchId"] <= self._last_batch_id or "addBatch" not in progress["durationMs"]:
             return
-        self._last_batch_id = progress.batchId
+        self._last_batch_id = progress["batchId"]
         self.batches += 1
-        self.late_rows += sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-        for metrics in progress.observedMetrics.values():
-            self.counts.update(metrics.asDict())
+        self.late_rows += sum(operator["numRowsDroppedByWatermark"] for operator in progress["stateOperators"])
+        for metrics in progress.get("observedMetrics", {}).values():
+            self.counts.update(metrics)
         logger.info("%s", self)
 
 
+def recent_progress(query: StreamingQuery) -> list[dict[str, Any]]:
+    """The query's latest progress reports. ``recentProgress`` would fetch each of their fields on its own."""
+    return [json.loads(progress.json()) for progress in query._jsq.recentProgress()]
+
+
 def finish_all(*queries: StreamingQuery) -> list[RunReport]:
     """Wait until all queries have ended and report on each. If one fails, stop the others and raise."""
     reports = [RunReport(query.name) for query in queries]
@@ -116,7 +123,7 @@ def finish_all(*queries: StreamingQuery) -> list[RunReport]:
             query, report = running.pop(0)
             if not query.awaitTermination(_POLL_SECONDS):
                 running.append((query, report))
-            for progress in query.recentProgress:
+            for progress in recent_progress(query):
                 report.include(progress)
     finally:
         for query in queries:

@@ -30,7 +30,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def working_folder(spark: SparkSession, label: str) -> str:
     """Create a new folder that lasts until the enclosing ``working_scope`` or the application ends."""
-    folder = SharedPath(spark, f"{_shared_root(spark).rstrip('/')}/weirflow-{label}-{uuid.uuid4().hex}")
+    folder = SharedPath(spark, _shared_root(spark)).child(f"weirflow-{label}-{uuid.uuid4().hex}")
     folder.make_folder()
     scope = _scoped_folders.get()
     if scope is None:
@@ -45,6 +45,11 @@ def working_table(spark: SparkSession, label: str, schema: StructType | None = N
     return Table(spark, working_folder(spark, label), schema)
 
 
+def output_table(spark: SparkSession, location: str | None, schema: StructType | None = None) -> Table:
+    """The table at ``location``, or a working table if the caller has no use for it beyond this application."""
+    return Table(spark, location or working_folder(spark, "output"), schema)
+
+
 @contextmanager
 def working_scope() -> Iterator[None]:
     """Remove the working folders made inside the block, so that a long-running stream leaves none behind."""
