@@ -17,6 +17,9 @@ from weirflow.operators.skew import MIN_PIECE_ROWS_SETTING
 from weirflow.session import build_session, overriding
 from weirflow.streaming.runner import StreamOptions
 
+# The tests are many and tiny, so the optimising compiler would cost more than it saves.
+SHORT_RUN_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -26,6 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": SHORT_RUN_JVM_OPTIONS,
         MIN_PIECE_ROWS_SETTING: "2",
     }
     session = build_session("weirflow tests", "local[*]", settings)

@@ -13,18 +13,15 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from weirflow.session import overriding, parallelism
+from weirflow.sources.filesystem import SharedPath
 from weirflow.sources.tables import Table
 from weirflow.workspace import working_folder
 
 logger = logging.getLogger(__name__)
 
-# Used unless the session chooses otherwise: state off the heap, checkpointed as a log of changes.
-_STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STREAMING = "spark.sql.streaming"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_RENAMING_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 _CATCH_UP_BYTES_PER_TASK = 128 << 20
 _POLL_SECONDS = 10
 _starting = threading.Lock()
@@ -67,17 +64,30 @@ def start_query(
     """Start ``writer`` as the query ``name``. It takes a copy of the settings; the session keeps its own."""
     trigger = {"availableNow": True} if options.trigger is None else {"processingTime": options.trigger}
     writer = writer.queryName(name).option("checkpointLocation", f"{options.checkpoint}/{name}").trigger(**trigger)
-    with _starting:
-        settings = {
-            **{key: spark.conf.get(key, default) for key, default in _STATE_STORE_DEFAULTS.items()},
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(options.idle_batches).lower(),
-            "spark.sql.shuffle.partitions": str(options.state_partitions or parallelism(spark)),
-        }
-        with overriding(spark, settings):
-            if target is None:
-                return writer.start()
-            writer = writer.format("parquet")
-            return writer.start(target.location) if target.is_path else writer.toTable(target.location)
+    with _starting, overriding(spark, _query_settings(spark, options)):
+        if target is None:
+            return writer.start()
+        writer = writer.format("parquet")
+        return writer.start(target.location) if target.is_path else writer.toTable(target.location)
+
+
+def _query_settings(spark: SparkSession, options: StreamOptions) -> dict[str, str]:
+    """The options as Spark settings, with defaults for the state store where the session has no choice of its own."""
+    provider = f"{_STREAMING}.stateStore.providerClass"
+    defaults = {provider: _ROCKSDB}
+    if spark.conf.get(provider, _ROCKSDB) == _ROCKSDB:
+        # Checkpoint only the changes, and keep a join's state in one store per partition instead of four.
+        defaults[f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+        defaults[f"{_STREAMING}.join.stateFormatVersion"] = "3"
+    if SharedPath(spark, options.checkpoint).uri().startswith("file:"):
+        # A mounted file system renames atomically, and Hadoop already checksums its files. Spark's
+        # general way would start a dozen shell commands for each checkpoint file there.
+        defaults[f"{_STREAMING}.checkpointFileManagerClass"] = _RENAMING_FILE_MANAGER
+        defaults[f"{_STREAMING}.checkpoint.fileChecksum.enabled"] = "false"
+    return {key: spark.conf.get(key, default) for key, default in defaults.items()} | {
+        f"{_STREAMING}.noDataMicroBatches.enabled": str(options.idle_batches).lower(),
+        "spark.sql.shuffle.partitions": str(options.state_partitions or parallelism(spark)),
+    }
 
 
 @dataclass
