@@ -1,9 +1,9 @@
-"""The frontier under acknowledgements that come out of order, twice, early or never."""
+"""The frontier under acknowledgements that come out of order, twice, early or never; and the slot trackers."""
 
 import random
 
-from tests.support import Feed, at, events_of, frame_of, rows_of
-from weirflow.plans.cdc import acks, trackers
+from tests.support import Feed, at, change, data_frame, events_of, frame_of, rows_of
+from weirflow.plans.cdc import acks, frames, trackers
 from weirflow.sources.tables import Table
 from weirflow.streaming.runner import finish
 
@@ -56,3 +56,15 @@ def test_the_tracker_equals_a_recount_after_every_restart_and_forgets_released_e
 
     remembered = spark.read.parquet(f"{once.checkpoint}/ack_frontier_pending/even").dropna()
     assert remembered.count() == sum(pending for _, _, _, pending, _ in expected)
+
+
+def test_change_volume_adds_up_across_a_restart(spark, tmp_path, once):
+    feed, target = Feed(spark, tmp_path / "in", "replication_frames"), Table(spark, f"{tmp_path}/volume")
+    payload = change("I", {"id": 1})
+
+    for seq, second in enumerate((86_400, 0, 86_401)):
+        feed.add((seq, "a", at(second), data_frame(seq, payload)))
+        finish(trackers.start_volume_tracker(frames.events(feed.table.stream()), target, once))
+
+    days = trackers.volume_table(target).read().select("arrival_date", "insert_count", "payload_bytes")
+    assert rows_of(days) == [(at(0).date(), 1, len(payload)), (at(86_400).date(), 2, 2 * len(payload))]

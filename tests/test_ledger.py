@@ -9,14 +9,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import Feed, at, frame_of, rows_of, sql_rows
-from weirflow.operators.dedup import first_sightings
 from weirflow.operators.expectations import Expectation
 from weirflow.plans.ledger import audits, layers, queries, sql
-from weirflow.plans.ledger.job import LedgerJob
+from weirflow.plans.ledger.jobs import LedgerJob, add_to_summary, start_dedup, summary_table
 from weirflow.sources import json_lines
 from weirflow.sources.tables import Table
 from weirflow.streaming.runner import finish
-from weirflow.streaming.sinks import batch_sink
 
 
 def line(transaction_id, customer_id, amount, event_time=None, **others):
@@ -90,15 +88,30 @@ def test_the_report_takes_other_rules(spark):
     assert rows_of(counts) == [("quiet", 1, 1), ("small", 3, 1), ("tiny", 2, 1)]
 
 
-def test_resent_rows_are_dropped_after_a_restart_and_corrections_are_not(spark, tmp_path, once):
-    feed, seen = Feed(spark, tmp_path / "in", "id string, amount double"), []
+def test_resent_transactions_are_dropped_after_a_restart_and_corrections_are_not(spark, tmp_path, once):
+    schema = "transaction_id string, amount double, customer_id string, event_time timestamp"
+    feed, target = Feed(spark, tmp_path / "in", schema), Table(spark, f"{tmp_path}/out")
 
     for rows in ([("a", 0.0), ("a", 0.0), ("b", None)], [("a", -0.0), ("b", None), ("a", 2.0)]):
-        feed.add(*rows)
-        unseen = first_sightings(feed.table.stream())
-        finish(batch_sink(unseen, lambda batch, _: seen.append(rows_of(batch)), "dedup", once, "update"))
+        feed.add(*((*row, None, at(0)) for row in rows))
+        finish(start_dedup(feed.table.stream(), target, once))
 
-    assert seen == [[("a", 0.0), ("b", None)], [("a", 2.0)]]
+    stored = target.read().select("micro_batch", "transaction_id", "amount")
+    assert rows_of(stored) == [(0, "a", 0.0), (0, "b", None), (1, "a", 2.0)]
+
+
+def test_adding_to_the_summary_keeps_its_other_rows(spark, tmp_path):
+    def staged(*bodies):
+        return layers.staging_layer(layers.base_layer(layers.raw_layer(landed(spark, *bodies), at(0))))
+
+    summary = summary_table(Table(spark, f"{tmp_path}/summary"), buckets=2)
+
+    add_to_summary(staged(line(1, "a", 1), line(2, "b", 2)), summary)
+    restated = add_to_summary(staged(line(3, "b", None)), summary)
+
+    assert rows_of(restated.select("customer_id", "merge_action", "previous_count")) == [("b", "updated", 1)]
+    stored = summary.read().select("customer_id", "transaction_count", "total_amount")
+    assert rows_of(stored) == [("a", 1, 1.0), ("b", 2, 2.0)]
 
 
 def test_the_watermarked_summary_drops_only_late_lines(spark, data_dir, duck):

@@ -27,7 +27,7 @@ from weirflow.plans.enrichment.jobs import Dimensions, EnrichmentJob
 from weirflow.plans.enrichment.joins import Timing
 from weirflow.plans.health.metrics import AlertLimits
 from weirflow.plans.health.monitor import start_monitor
-from weirflow.plans.ledger.job import LedgerJob
+from weirflow.plans.ledger.jobs import LedgerJob, start_dedup
 from weirflow.plans.payments import jobs as payments
 from weirflow.session import build_session
 from weirflow.sources.tables import Table
@@ -47,6 +47,11 @@ def ledger_layers(spark: SparkSession, args: argparse.Namespace) -> None:
     LedgerJob(spark, *locations, args.options, strict=args.strict, summary_buckets=args.buckets).run()
 
 
+def ledger_dedup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the base table's transactions without the resent ones."""
+    finish(start_dedup(_stream(spark, args.base, args), Table(spark, args.target), args.options))
+
+
 def payment_layers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the payment layers and the totals per currency."""
     payments.rebuild_layers(Table(spark, args.payments).read(), args.namespace)
@@ -99,6 +104,12 @@ def cdc_frontier(spark: SparkSession, args: argparse.Namespace) -> None:
     finish(trackers.start_frontier_tracker(events, acks, Table(spark, args.target), args.options))
 
 
+def cdc_volume(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep daily counts and bytes of changes per slot and source table."""
+    events = frames.events(_stream(spark, args.frames, args))
+    finish(trackers.start_volume_tracker(events, Table(spark, args.target), args.options))
+
+
 def cdc_apply(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one replica of all source tables current."""
     replica = Replica(Table(spark, args.target), args.buckets)
@@ -160,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     landing = ("input-folder FOLDER", "schema-location", namespace)
     ledger = command(ledger_layers, *landing, keyed=True, options=StreamOptions)
     ledger.add_argument("--strict", action="store_true", help="fail on an unreadable amount or time")
+    command(ledger_dedup, "base", "target", options=StreamOptions)
     command(payment_layers, "payments", namespace)
     command(payment_totals, "payments", namespace, keyed=True, options=StreamOptions)
 
@@ -181,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
         help="called with the session and --sink to make the sink; the default writes to a folder of shards",
     )
     command(cdc_frontier, "frames", "acks", "target", options=StreamOptions)
+    command(cdc_volume, "frames", "target", options=StreamOptions)
     command(cdc_apply, "frames", "target", keyed=True, options=StreamOptions)
     command(cdc_typed_replicas, "frames", "folder FOLDER", keyed=True, options=StreamOptions)
 

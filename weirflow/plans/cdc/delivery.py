@@ -70,30 +70,42 @@ def backoff_audit(attempts: DataFrame, retry: RetryPolicy = RetryPolicy()) -> Da
     )
 
 
+def _judged_final(attempts: DataFrame, retry: RetryPolicy) -> DataFrame:
+    judged = attempts.withColumns({"failed": has_failed(), "retriable": _is_retriable()})
+    final = judged.where(~F.col("failed") | (F.col("attempt") >= retry.max_attempts) | ~F.col("retriable"))
+    return final.withColumnsRenamed({"attempt": "final_attempt", "attempted_at": "settled_at"})
+
+
+def _with_outcome(final: DataFrame) -> DataFrame:
+    failed = F.col("failed")
+    cause = F.when(F.col("retriable"), "retry_exhausted").otherwise("non_retriable")
+    scope = F.when(F.col("call_failed"), "_exception").otherwise("_record_error")
+    outcome = F.when(failed, "dropped").otherwise("delivered")
+    return final.withColumns({"outcome": outcome, "drop_reason": F.when(failed, F.concat(cause, scope))})
+
+
 def final_attempts(attempts: DataFrame, retry: RetryPolicy = RetryPolicy()) -> DataFrame:
     """The attempts after which no other is due, with the ``outcome`` and ``drop_reason`` that they give."""
-    cause = F.when(_is_retriable(), "retry_exhausted").otherwise("non_retriable")
-    scope = F.when(F.col("call_failed"), "_exception").otherwise("_record_error")
-    return (
-        attempts.where(~has_failed() | (F.col("attempt") >= retry.max_attempts) | ~_is_retriable())
-        .withColumn("outcome", F.when(has_failed(), "dropped").otherwise("delivered"))
-        .withColumn("drop_reason", F.when(has_failed(), F.concat(cause, scope)))
-        .withColumnsRenamed({"attempt": "final_attempt", "attempted_at": "settled_at"})
-    )
+    return _with_outcome(_judged_final(attempts, retry))
 
 
 def decisions(attempts: DataFrame, retry: RetryPolicy = RetryPolicy()) -> DataFrame:
-    """For each settled event, its first final attempt. Whatever was tried after that is ignored."""
-    decision = F.struct("final_attempt", "settled_at", "outcome", "drop_reason", "error_code", "error_message")
-    first = final_attempts(attempts, retry).groupBy(*EVENT_KEY).agg(F.min(decision).alias("decision"))
-    return first.select(*EVENT_KEY, "decision.*")
+    """For each settled event, the first of its ``final_attempts``. Whatever was tried after that is ignored.
+
+    Each column is its own aggregate, so that a query which needs no error text gets a hash aggregation.
+    """
+    details = ("settled_at", "failed", "retriable", "call_failed", "error_code", "error_message")
+    first = (
+        _judged_final(attempts, retry)
+        .groupBy(*EVENT_KEY)
+        .agg(*(F.min_by(name, "final_attempt").alias(name) for name in ("final_attempt", *details)))
+    )
+    return _with_outcome(first)
 
 
 def deliveries(attempts: DataFrame, retry: RetryPolicy = RetryPolicy()) -> DataFrame:
-    """The ``settled_at`` of each delivered event. Leaving out the texts lets this be a hash aggregation."""
-    delivered_at = F.when(F.col("outcome") == "delivered", F.col("settled_at"))
-    settled = final_attempts(attempts, retry).groupBy(*EVENT_KEY)
-    return settled.agg(F.min_by(delivered_at, "final_attempt").alias("settled_at")).dropna(subset="settled_at")
+    """The ``settled_at`` of each delivered event."""
+    return decisions(attempts, retry).where(~F.col("failed")).select(*EVENT_KEY, "settled_at")
 
 
 def with_outcomes(events: DataFrame, attempts: DataFrame, retry: RetryPolicy = RetryPolicy()) -> DataFrame:

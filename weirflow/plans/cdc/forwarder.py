@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from weirflow.operators.lookup import lookup
 from weirflow.operators.packing import BatchLimits
@@ -56,12 +55,12 @@ class Forwarder:
     @property
     def ledger(self) -> Table:
         """One row per forwarded event."""
-        return self.table("ledger").with_schema(StructType.fromDDL(_LEDGER_SCHEMA))
+        return self.table("ledger").with_schema(_LEDGER_SCHEMA)
 
     @property
     def frontiers(self) -> Table:
         """One row per slot and micro-batch."""
-        return self.table("frontiers").with_schema(StructType.fromDDL(_FRONTIER_SCHEMA))
+        return self.table("frontiers").with_schema(_FRONTIER_SCHEMA)
 
     def start(self, frame_stream: DataFrame, options: StreamOptions, name: str = "cdc_forward") -> StreamingQuery:
         """Start forwarding. A slot's frames must not come in a later micro-batch than one with a higher ``seq``.

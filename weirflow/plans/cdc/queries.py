@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirflow.operators import packing
-from weirflow.operators.merge import KeyedTable, buckets_for
+from weirflow.operators.merge import buckets_for
 from weirflow.plans import CUTOFF
 from weirflow.plans.cdc import acks, delivery, envelopes, frames, history, replicas, routing, rows, trackers
 from weirflow.plans.cdc.failure_model import score_first_tries
@@ -17,12 +17,10 @@ from weirflow.plans.cdc.folder_sink import FolderSink, key_positions
 from weirflow.plans.cdc.frames import EVENT_KEY
 from weirflow.plans.cdc.publisher import publish
 from weirflow.plans.cdc.typed_replicas import TypedReplicas
-from weirflow.session import parallelism
 from weirflow.sources.inputs import input_table, load
 from weirflow.sources.replay import Replay, releases
 from weirflow.sources.tables import use_all_cores
 from weirflow.streaming.runner import StreamOptions, finish
-from weirflow.streaming.sinks import aggregate_sink
 from weirflow.workspace import output_table, working_folder, working_table
 
 CAPTURED_TABLES = ("public.orders", "billing.accounts")
@@ -311,8 +309,6 @@ def key_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_change_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change log into daily counts and bytes per slot and source table."""
     options = StreamOptions.catch_up(spark)
-    volume = trackers.change_volume(_event_stream(spark, data_dir, options))
-    table = working_table(spark, "change-volume", volume.schema)
-    target = KeyedTable(table, ["slot", "table_name", "arrival_date"], parallelism(spark), ["arrival_date"])
-    finish(aggregate_sink(volume, target, "change_volume", options))
-    return target.read()
+    target = working_table(spark, "change-volume")
+    finish(trackers.start_volume_tracker(_event_stream(spark, data_dir, options), target, options))
+    return trackers.volume_table(target).read()

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from weirflow.functions.json_values import as_boolean, as_integer, as_string
 from weirflow.functions.numbers import read_decimal
@@ -55,7 +54,7 @@ class Replica:
     """
 
     def __init__(self, table: Table, buckets: int = DEFAULT_BUCKETS) -> None:
-        self._stored = KeyedTable(table.with_schema(StructType.fromDDL(_REPLICA_SCHEMA)), SOURCE_ROW, buckets)
+        self._stored = KeyedTable(table.with_schema(_REPLICA_SCHEMA), SOURCE_ROW, buckets)
 
     def read(self) -> DataFrame:
         """The rows that exist, each with the ``lsn`` of its last change."""

@@ -5,21 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from weirflow.functions.times import utc_date
 from weirflow.operators.dedup import latest_by_key
 from weirflow.operators.lookup import lookup
+from weirflow.operators.merge import KeyedTable
 from weirflow.plans.cdc import acks, envelopes, frames
 from weirflow.sources.tables import Table
 from weirflow.streaming.runner import StreamOptions
-from weirflow.streaming.sinks import MICRO_BATCH, append_batch, batch_sink, stored_batch
+from weirflow.streaming.sinks import MICRO_BATCH, aggregate_sink, append_batch, batch_sink, stored_batch
 from weirflow.streaming.state import CarriedState
 
 _FRONTIER_SCHEMA = (
     "slot string, event_count bigint, frontier_lsn bigint, pending_count bigint, "
     "first_unacked_seq bigint, last_seq bigint"
 )
+_VOLUME_SCHEMA = (
+    "slot string, table_name string, arrival_date date, insert_count bigint, update_count bigint, "
+    "delete_count bigint, payload_bytes bigint"
+)
 _MARK_SCHEMA = "slot string, seq bigint, lsn bigint, is_acked boolean"
 
 
@@ -32,7 +36,7 @@ def start_frontier_tracker(
     before their event. Only the events from a slot's first gap on, and the acks that are ahead of its
     events, are remembered. They are kept in a table because one lost ack makes them grow without bound.
     """
-    frontiers = target.with_schema(StructType.fromDDL(_FRONTIER_SCHEMA))
+    frontiers = target.with_schema(_FRONTIER_SCHEMA)
     open_marks = CarriedState(f"{options.checkpoint}/{name}_pending", _MARK_SCHEMA)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
@@ -70,7 +74,7 @@ def _continued(current: DataFrame, earlier: DataFrame) -> DataFrame:
 
 def current_frontiers(target: Table) -> DataFrame:
     """The latest row of each slot in the table that ``start_frontier_tracker`` writes."""
-    history = target.with_schema(StructType.fromDDL(f"{_FRONTIER_SCHEMA}, {MICRO_BATCH} bigint")).read_or_empty()
+    history = target.with_schema(f"{_FRONTIER_SCHEMA}, {MICRO_BATCH} bigint").read_or_empty()
     return latest_by_key(history, ["slot"], [MICRO_BATCH]).drop("last_seq", MICRO_BATCH)
 
 
@@ -80,3 +84,15 @@ def change_volume(events: DataFrame) -> DataFrame:
     counts = [F.count_if(F.col("change_kind") == kind).alias(f"{kind}_count") for kind in kinds]
     days = envelopes.changes(events).groupBy("slot", "table_name", utc_date("arrival_ts").alias("arrival_date"))
     return days.agg(*counts, F.sum(frames.payload_bytes()).alias("payload_bytes"))
+
+
+def volume_table(table: Table) -> KeyedTable:
+    """The stored ``change_volume``. A day's rows are few and lie together, so a merge rewrites only its days."""
+    return KeyedTable(table.with_schema(_VOLUME_SCHEMA), ["slot", "table_name", "arrival_date"], 16, ["arrival_date"])
+
+
+def start_volume_tracker(
+    event_stream: DataFrame, target: Table, options: StreamOptions, name: str = "change_volume"
+) -> StreamingQuery:
+    """Keep the ``volume_table`` at ``target`` current."""
+    return aggregate_sink(change_volume(event_stream), volume_table(target), name, options)

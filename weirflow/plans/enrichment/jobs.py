@@ -6,7 +6,8 @@ for every micro-batch, so they stay out of the state and a replaced snapshot tak
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirflow.operators.dedup import latest_by_key
+from weirflow.operators.lookup import fits_broadcast
 from weirflow.operators.merge import DEFAULT_BUCKETS, KeyedTable
 from weirflow.plans.enrichment import joins
 from weirflow.plans.enrichment.joins import Timing
 from weirflow.plans.health.monitor import HealthLogger
 from weirflow.sources.tables import Table
 from weirflow.streaming.runner import RunReport, StreamOptions, finish
-from weirflow.streaming.sinks import BatchHandler, append_batch, batch_sink
+from weirflow.streaming.sinks import append_batch, batch_sink
 
 APPEND_COLUMNS = [
     *joins.FACT_COLUMNS,
@@ -48,18 +50,17 @@ class Dimensions:
     customers: Table
     products: Table
 
-    def then(self, write: BatchHandler, prepare: Callable[[DataFrame], DataFrame] | None = None) -> BatchHandler:
-        """A micro-batch handler that prepares the rows, adds the attributes of the moment and writes them."""
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            # A large dimension makes the lookup sample the rows, and the stream's state must advance only once.
-            rows = (prepare(batch) if prepare else batch).persist()
-            try:
-                write(joins.with_dimensions(rows, self.customers.read(), self.products.read()), batch_id)
-            finally:
-                rows.unpersist()
-
-        return handle
+    @contextmanager
+    def added_to(self, batch: DataFrame) -> Iterator[DataFrame]:
+        """The rows of a micro-batch with the attributes of the moment, to be written within the block."""
+        snapshots = (self.customers.read(), self.products.read())
+        if not all(map(fits_broadcast, snapshots)):
+            # The lookups will sample the rows for hot keys, which must not run the stream's joins again.
+            batch.persist()
+        try:
+            yield joins.with_dimensions(batch, *snapshots)
+        finally:
+            batch.unpersist()
 
 
 def start_dimension_append(
@@ -68,9 +69,10 @@ def start_dimension_append(
     """Append ``columns`` of the stream's rows, each with the dimension snapshots of its micro-batch."""
 
     def append(rows: DataFrame, batch_id: int) -> None:
-        append_batch(target, rows.select(*columns), batch_id)
+        with dimensions.added_to(rows) as enriched:
+            append_batch(target, enriched.select(*columns), batch_id)
 
-    return batch_sink(stream, dimensions.then(append), name, options)
+    return batch_sink(stream, append, name, options)
 
 
 @dataclass(frozen=True)
@@ -98,13 +100,12 @@ class EnrichmentJob:
         """
         events = KeyedTable(target, ["event_id"], buckets, [_NEIGHBOURING_EVENTS])
 
-        def preferred(rows: DataFrame) -> DataFrame:
-            return latest_by_key(rows.where(F.col("event_id").isNotNull()), events.keys, joins.PREFERENCE)
-
-        def merge(rows: DataFrame, _batch_id: int) -> None:
-            events.merge(rows.select(*joins.ENRICHED_COLUMNS, "arrived_at"), joins.PREFERENCE)
+        def merge(matches: DataFrame, _batch_id: int) -> None:
+            preferred = latest_by_key(matches.where(F.col("event_id").isNotNull()), events.keys, joins.PREFERENCE)
+            with self.dimensions.added_to(preferred) as enriched:
+                events.merge(enriched.select(*joins.ENRICHED_COLUMNS, "arrived_at"), joins.PREFERENCE)
 
-        return batch_sink(self._matches("arrived_at"), self.dimensions.then(merge, preferred), name, self.options)
+        return batch_sink(self._matches("arrived_at"), merge, name, self.options)
 
     def start_append(self, target: Table, name: str = "enrich_append") -> StreamingQuery:
         """Append one row per fact, matching session and matching attribution to ``target``."""

@@ -20,13 +20,18 @@ _RISK_PENALTY = 1e-4
 _WEIGHT_DIGITS = 2
 
 
+def _slope(y: Column | str, x: Column | str) -> Column:
+    """The least-squares slope. For a constant ``y`` it is exactly 0, not a floating-point residue with a sign."""
+    return F.when(F.min(y) == F.max(y), 0.0).otherwise(F.regr_slope(y, x))
+
+
 def state_growth(reports: DataFrame, horizon: int = REPORTS_PER_HOUR) -> DataFrame:
     """Per run, the least-squares trend of its state size, and where that leads ``horizon`` reports on."""
     sizes = reports.select("run_id", "log_id", "state_rows_total")
     numbered = with_running(sizes, ["run_id"], ["log_id"], {"report_no": running_count()})
     trends = numbered.groupBy("run_id").agg(
         F.count("*").alias("report_count"),
-        F.regr_slope("state_rows_total", "report_no").alias("rows_per_report"),
+        _slope("state_rows_total", "report_no").alias("rows_per_report"),
         F.avg("state_rows_total").alias("mean_rows"),
     )
     slope = F.col("rows_per_report")
@@ -49,7 +54,7 @@ def trigger_capacity(reports: DataFrame, limits: AlertLimits = AlertLimits()) ->
         .agg(
             F.count("*").alias("report_count"),
             F.regr_intercept(duration, rows).alias("overhead_ms"),
-            F.regr_slope(duration, rows).alias("ms_per_row"),
+            _slope(duration, rows).alias("ms_per_row"),
             (F.min(rows) < F.max(rows)).alias("sizes_vary"),
         )
     )

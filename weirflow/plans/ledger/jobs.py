@@ -1,4 +1,4 @@
-"""The continuous ledger job: four streaming queries, each reading the new rows of the table before it."""
+"""The jobs that keep ledger tables current."""
 
 from __future__ import annotations
 
@@ -8,33 +8,42 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirflow.functions.times import audit_time
+from weirflow.operators.dedup import first_sightings
 from weirflow.operators.merge import DEFAULT_BUCKETS, KeyedTable
 from weirflow.plans.ledger import layers
 from weirflow.sources import json_lines
 from weirflow.sources.tables import Table
 from weirflow.streaming.runner import RunReport, StreamOptions, finish, finish_all
-from weirflow.streaming.sinks import aggregate_sink, append_sink
+from weirflow.streaming.sinks import aggregate_sink, append_batch, append_sink, batch_sink
+from weirflow.workspace import materialize
 
 # Members whose type is known, so that it does not depend on what the first files happened to hold.
 DECLARED_FIELDS = {**layers.CORE_FIELDS, "memo": "string", "quantity": "bigint", "posted": "boolean"}
 
+_SUMMARY_SCHEMA = (
+    "customer_id string, event_date date, transaction_count bigint, total_amount double, "
+    "last_transaction_at timestamp, has_high_value_txn boolean"
+)
 _ADDED_COLUMNS = ("ingested_at", "event_date", "is_high_value")
 _DAYS_SIDE_BY_SIDE = 32
 
 
 def summary_table(table: Table, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
     """The stored summary. One day lies in a small share of the buckets, so a merge leaves most days alone."""
-    stripes = math.ceil(buckets / _DAYS_SIDE_BY_SIDE)
-    return KeyedTable(table, layers.SUMMARY_KEYS, buckets, ["event_date", f"pmod(xxhash64(customer_id), {stripes})"])
+    cluster_by = ["event_date", f"pmod(xxhash64(customer_id), {math.ceil(buckets / _DAYS_SIDE_BY_SIDE)})"]
+    return KeyedTable(table.with_schema(_SUMMARY_SCHEMA), layers.SUMMARY_KEYS, buckets, cluster_by)
 
 
 @dataclass
 class LedgerJob:
     """Turns the JSON-lines files that land in ``input_folder`` into four tables in ``namespace``.
 
+    Each layer is a streaming query of its own that reads only the new rows of the table before it.
+
     Attributes:
         schema_location: Where the schema inferred at the first start is kept for all later ones.
         namespace: A folder or catalog schema for the tables ``raw``, ``base``, ``staging`` and ``summary``.
@@ -72,7 +81,8 @@ class LedgerJob:
 
     def start_summary(self) -> StreamingQuery:
         """Update the customer-day summary with the new staging rows."""
-        return aggregate_sink(self._summary_rows, self.summary, "ledger_summary", self.options)
+        days = layers.summary_layer(self.staging.stream(self.options.max_batch_bytes), "quality")
+        return aggregate_sink(days, self.summary, "ledger_summary", self.options)
 
     @property
     def raw(self) -> Table:
@@ -92,8 +102,7 @@ class LedgerJob:
     @property
     def summary(self) -> KeyedTable:
         """The summary table."""
-        table = Table.within(self.spark, self.namespace, "summary", self._summary_rows.schema)
-        return summary_table(table, self.summary_buckets)
+        return summary_table(Table.within(self.spark, self.namespace, "summary"), self.summary_buckets)
 
     @cached_property
     def _raw_rows(self) -> DataFrame:
@@ -111,6 +120,27 @@ class LedgerJob:
     def _staging_rows(self) -> DataFrame:
         return layers.staging_layer(self.base.stream(self.options.max_batch_bytes), "quality")
 
-    @cached_property
-    def _summary_rows(self) -> DataFrame:
-        return layers.summary_layer(self.staging.stream(self.options.max_batch_bytes), "quality")
+
+def start_dedup(base: DataFrame, target: Table, options: StreamOptions, name: str = "ledger_dedup") -> StreamingQuery:
+    """Append each version of a transaction once, however much later it is resent. Corrections pass."""
+
+    def append(unseen: DataFrame, batch_id: int) -> None:
+        append_batch(target, unseen, batch_id)
+
+    return batch_sink(first_sightings(base.select(*layers.TRANSACTION_COLUMNS)), append, name, options, "update")
+
+
+def start_closing_summary(
+    staging: DataFrame, summary: KeyedTable, close_after: str, options: StreamOptions, name: str = "closing_summary"
+) -> StreamingQuery:
+    """Keep the summary with bounded state. The run's ``staged_lines`` counts late transactions too."""
+    counted = staging.observe("intake", F.count("*").alias("staged_lines"))
+    return aggregate_sink(layers.closing_summary_layer(counted, close_after), summary, name, options)
+
+
+def add_to_summary(staging: DataFrame, summary: KeyedTable) -> DataFrame:
+    """Add transactions that the stored summary does not cover yet, and return the rows that this restates."""
+    additions = layers.summary_layer(staging)
+    restated = materialize(layers.restate(summary.read(), additions), "restated")
+    summary.merge(restated.select(*additions.columns))
+    return restated

@@ -31,6 +31,7 @@ BASE_RULES = (
 STAGING_RULES = (Expectation("non_null_customer_id", "customer_id IS NOT NULL", "drop"),)
 SUMMARY_RULES = (Expectation("event_date_present", "event_date IS NOT NULL", "warn"),)
 
+TRANSACTION_COLUMNS = ["transaction_id", "customer_id", "amount", "event_time"]
 SUMMARY_KEYS = ["customer_id", "event_date"]
 
 

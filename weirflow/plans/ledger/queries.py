@@ -8,25 +8,22 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from weirflow.operators.dedup import first_sightings
 from weirflow.operators.merge import buckets_for
 from weirflow.plans import AS_OF, CUTOFF
-from weirflow.plans.ledger import audits, layers
-from weirflow.plans.ledger.job import summary_table
+from weirflow.plans.ledger import audits, jobs, layers
+from weirflow.plans.ledger.layers import TRANSACTION_COLUMNS
 from weirflow.sources import json_lines
 from weirflow.sources.inputs import input_table, load
 from weirflow.sources.replay import Replay, releases
 from weirflow.sources.tables import use_all_cores
 from weirflow.streaming.runner import StreamOptions, finish
-from weirflow.streaming.sinks import aggregate_sink, append_batch, append_sink, batch_sink
-from weirflow.workspace import materialize, output_table, working_table
+from weirflow.streaming.sinks import append_sink
+from weirflow.workspace import output_table, working_table
 
 logger = logging.getLogger(__name__)
 
 SCHEMA_CUTOFF = datetime(2024, 1, 8, tzinfo=UTC)
 
-_TRANSACTION = ["transaction_id", "customer_id", "amount", "event_time"]
-
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(load(spark, data_dir, "erp_landing"), "line_id")
@@ -45,7 +42,7 @@ def base_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the lines into a base table of typed transactions, counting the failures of its rules."""
     options = StreamOptions.catch_up(spark)
     base = layers.base_layer(layers.raw_layer(_line_stream(spark, data_dir, options), AS_OF), "quality")
-    rows = base.select("line_id", *_TRANSACTION, "currency", "ingested_at")
+    rows = base.select("line_id", *TRANSACTION_COLUMNS, "currency", "ingested_at")
     target = working_table(spark, "base", rows.schema)
     finish(append_sink(rows, target, "ledger_base", options))
     return target.read_or_empty()
@@ -54,7 +51,8 @@ def base_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_features(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the staging table: transactions with a customer, their date and a high-value flag."""
     quality = Observation()
-    rows = _staged(_lines(spark, data_dir), quality).select("line_id", *_TRANSACTION, "event_date", "is_high_value")
+    staged = _staged(_lines(spark, data_dir), quality)
+    rows = staged.select("line_id", *TRANSACTION_COLUMNS, "event_date", "is_high_value")
     staging = output_table(spark, target).replace(rows)
     logger.info("Staging rules: %s", quality.get)
     return staging
@@ -65,9 +63,8 @@ def summary_full_refresh(
 ) -> DataFrame:
     """Rebuild the customer-day summary table from the whole history, whatever it held before."""
     lines, quality = _lines(spark, data_dir), Observation()
-    rows = layers.summary_layer(_staged(lines), quality)
-    summary = summary_table(output_table(spark, target, rows.schema), buckets or buckets_for(lines))
-    summary.replace(rows)
+    summary = jobs.summary_table(output_table(spark, target), buckets or buckets_for(lines))
+    summary.replace(layers.summary_layer(_staged(lines), quality))
     logger.info("Summary rules: %s", quality.get)
     return summary.read()
 
@@ -76,13 +73,9 @@ def summary_restatement(spark: SparkSession, data_dir: str, cutoff: datetime = C
     """Store the summary as of ``cutoff``, merge the later lines into it, and show what the merge changed."""
     lines = _lines(spark, data_dir)
     is_earlier = F.col("landed_at") < cutoff
-    earlier = layers.summary_layer(_staged(lines.where(is_earlier)))
-    summary = summary_table(working_table(spark, "summary", earlier.schema), buckets_for(lines))
-    summary.replace(earlier)
-    additions = layers.summary_layer(_staged(lines.where(~is_earlier)))
-    restated = materialize(layers.restate(summary.read(), additions), "restated")
-    summary.merge(restated.select(*earlier.columns))
-    return restated
+    summary = jobs.summary_table(working_table(spark, "summary"), buckets_for(lines))
+    summary.replace(layers.summary_layer(_staged(lines.where(is_earlier))))
+    return jobs.add_to_summary(_staged(lines.where(~is_earlier)), summary)
 
 
 def summary_watermarked(spark: SparkSession, data_dir: str, close_after: str = "48 hours") -> DataFrame:
@@ -90,11 +83,10 @@ def summary_watermarked(spark: SparkSession, data_dir: str, close_after: str = "
     lines = _lines(spark, data_dir)
     replay = Replay(lines, "landed_at")
     raw = layers.raw_layer(replay.inbox.stream()).withColumn("ingested_at", F.col("landed_at"))
-    staging = layers.staging_layer(layers.base_layer(raw)).observe("intake", F.count("*").alias("staged_lines"))
-    days = layers.closing_summary_layer(staging, close_after)
-    target = summary_table(working_table(spark, "summary", days.schema), buckets_for(lines))
+    staging = layers.staging_layer(layers.base_layer(raw))
+    target = jobs.summary_table(working_table(spark, "summary"), buckets_for(lines))
     options = StreamOptions.replay(spark)
-    reports = [finish(aggregate_sink(days, target, "ledger_summary", options)) for _ in releases(replay)]
+    reports = [finish(jobs.start_closing_summary(staging, target, close_after, options)) for _ in releases(replay)]
     summary = target.read()
     staged = sum(report.counts["staged_lines"] for report in reports)
     counted = summary.agg(F.sum("transaction_count")).first()[0] or 0
@@ -111,13 +103,8 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transactions into a table, dropping resent ones however late, but keeping corrections."""
     options = StreamOptions.catch_up(spark)
     base = layers.base_layer(layers.raw_layer(_line_stream(spark, data_dir, options), AS_OF))
-    unseen = first_sightings(base.select(*_TRANSACTION))
-    target = working_table(spark, "transactions", unseen.schema)
-
-    def append(rows: DataFrame, batch_id: int) -> None:
-        append_batch(target, rows, batch_id)
-
-    finish(batch_sink(unseen, append, "ledger_dedup", options, "update"))
+    target = working_table(spark, "transactions", base.select(*TRANSACTION_COLUMNS).schema)
+    finish(jobs.start_dedup(base, target, options))
     return target.read_or_empty()
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from weirflow.sources.tables import Table
 from weirflow.streaming.runner import StreamOptions
 from weirflow.streaming.sinks import batch_sink
 
-STATUS_TOTALS_SCHEMA = "currency string, status string, payment_count bigint, total_amount decimal(28,2)"
+_STATUS_TOTALS_SCHEMA = "currency string, status string, payment_count bigint, total_amount decimal(28,2)"
 
 
 def rebuild_layers(records: DataFrame, namespace: str) -> DataFrame:
@@ -25,6 +25,11 @@ def rebuild_layers(records: DataFrame, namespace: str) -> DataFrame:
     return Table.within(spark, namespace, "summary").replace(layers.summary_layer(staging))
 
 
+def status_totals(spark: SparkSession, namespace: str) -> Table:
+    """The table that ``start_status_totals`` keeps."""
+    return Table.within(spark, namespace, "status_totals").with_schema(_STATUS_TOTALS_SCHEMA)
+
+
 def start_status_totals(
     records: DataFrame, namespace: str, options: StreamOptions, buckets: int = DEFAULT_BUCKETS
 ) -> StreamingQuery:
@@ -37,7 +42,6 @@ def start_status_totals(
     spark = records.sparkSession
     current = KeyedTable(Table.within(spark, namespace, "current"), ["payment_id"], buckets)
     bucket_totals = Table.within(spark, namespace, "bucket_totals")
-    status_totals = Table.within(spark, namespace, "status_totals")
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         touched = current.merge(layers.current_records(batch), layers.RECEIPT_ORDER)
@@ -45,7 +49,7 @@ def start_status_totals(
             payments = current.read_buckets(touched).withColumnRenamed("amount", "total_amount")
             per_bucket = _totals(payments.withColumn("payment_count", F.lit(1)), current.bucket_column)
             bucket_totals.replace_partitions(per_bucket.repartition(current.bucket_column), current.bucket_column)
-            status_totals.replace(_totals(bucket_totals.read()))
+            status_totals(spark, namespace).replace(_totals(bucket_totals.read()))
 
     identified = records.where(F.col("payment_id").isNotNull()).select(
         "payment_id", *layers.RECEIPT_ORDER, "currency", "status", read_decimal(F.col("amount")).alias("amount")

@@ -6,13 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from weirflow.operators import merge
 from weirflow.plans import CUTOFF
 from weirflow.plans.payments import jobs, layers
 from weirflow.sources.inputs import input_table, load
-from weirflow.sources.tables import Table
 from weirflow.streaming.runner import StreamOptions, finish
 from weirflow.workspace import materialize, working_folder, working_table
 
@@ -55,5 +53,4 @@ def stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     namespace = working_folder(spark, "payments")
     buckets = merge.buckets_for(records.read())
     finish(jobs.start_status_totals(records.stream(options.max_batch_bytes), namespace, options, buckets))
-    schema = StructType.fromDDL(jobs.STATUS_TOTALS_SCHEMA)
-    return Table.within(spark, namespace, "status_totals", schema).read_or_empty()
+    return jobs.status_totals(spark, namespace).read_or_empty()

@@ -96,9 +96,9 @@ class Table:
         with overriding(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             rows.select(*map(quoted, self.spark.table(self.location).columns)).write.insertInto(self.location, True)
 
-    def with_schema(self, schema: StructType | None) -> Table:
-        """The same table, read with ``schema``."""
-        return Table(self.spark, self.location, schema)
+    def with_schema(self, schema: StructType | str) -> Table:
+        """The same table, read with ``schema``, which may be given as DDL."""
+        return Table(self.spark, self.location, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def _save(self, writer: DataFrameWriter, overwrite_mode: str = "static") -> None:
         if self.is_path:

@@ -113,7 +113,9 @@ class RunReport:
             return
         self._last_batch_id = progress["batchId"]
         self.batches += 1
-        self.late_rows += sum(operator["numRowsDroppedByWatermark"] for operator in progress["stateOperators"])
+        if late := sum(operator["numRowsDroppedByWatermark"] for operator in progress["stateOperators"]):
+            self.late_rows += late
+            logger.warning("%s dropped %d late rows in micro-batch %d.", self.name, late, progress["batchId"])
         for metrics in progress.get("observedMetrics", {}).values():
             self.counts.update(metrics)
         logger.info("%s", self)
