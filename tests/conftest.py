@@ -23,16 +23,17 @@ SHORT_RUN_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session that splits even tiny groups, and whose time zone would expose any reliance on UTC."""
+    """A session that retries tasks, splits even tiny groups, and whose zone would expose any reliance on UTC."""
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "2",
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": SHORT_RUN_JVM_OPTIONS,
         MIN_PIECE_ROWS_SETTING: "2",
     }
-    session = build_session("weirflow tests", "local[*]", settings)
+    session = build_session("weirflow tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

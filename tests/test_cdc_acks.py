@@ -27,15 +27,15 @@ def test_acks_in_reverse_advance_only_with_the_last(spark):
 
 
 def test_acknowledged_events_behind_a_gap_are_pending(spark):
-    marks = acks.marks(events_of(spark, (100, b""), (200, b""), (300, b"")), acks_of(spark, 3, 1))
+    frontiers = acks.frontiers(events_of(spark, (100, b""), (200, b""), (300, b"")), acks_of(spark, 3, 1))
 
-    assert rows_of(acks.frontiers(acks.pair_up(marks)).drop("last_seq")) == [("a", 3, 100, 2, 2)]
+    assert rows_of(frontiers) == [("a", 3, 100, 2, 2)]
 
 
-def test_the_tracker_equals_a_recount_after_every_restart_and_forgets_released_events(spark, tmp_path, once):
+def test_the_tracker_equals_a_recount_after_every_restart_and_forgets_acknowledged_events(spark, tmp_path, once):
     rng = random.Random(3)
     events = [(rng.choice("aab") if seq else "idle", seq, seq * 10 - rng.randrange(30)) for seq in range(30)]
-    acked = [(slot, seq) for slot, seq, _ in events if seq != 25] + [("a", -1), ("no events", 1)]
+    acked = [(slot, seq) for slot, seq, _ in events if seq != 15] + [("a", -1), ("no events", 1)]
     acked.sort(key=lambda ack: ack[1] + rng.randrange(-12, 12))
     event_feed = Feed(spark, tmp_path / "events", "slot string, seq bigint, lsn bigint")
     ack_feed, target = Feed(spark, tmp_path / "acks", "slot string, seq bigint"), Table(spark, f"{tmp_path}/frontiers")
@@ -54,8 +54,9 @@ def test_the_tracker_equals_a_recount_after_every_restart_and_forgets_released_e
         expected = list(recount(events[:end], acked[:end]))
         assert rows_of(trackers.current_frontiers(target)) == expected
 
-    remembered = spark.read.parquet(f"{once.checkpoint}/ack_frontier_pending/even").dropna()
-    assert remembered.count() == sum(pending for _, _, _, pending, _ in expected)
+    remembered = spark.read.parquet(f"{once.checkpoint}/ack_frontier_pending/even").where("events > 0")
+    one_run_per_slot, the_gap_and_the_run_after_it = len(expected), 2
+    assert remembered.count() == one_run_per_slot + the_gap_and_the_run_after_it
 
 
 def test_change_volume_adds_up_across_a_restart(spark, tmp_path, once):

@@ -2,6 +2,8 @@
 
 import hashlib
 import json
+import subprocess
+import sys
 import uuid
 from collections import Counter
 from contextlib import contextmanager
@@ -9,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import TaskContext, cloudpickle
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from weirflow.operators.packing import BatchLimits
 from weirflow.plans.cdc import delivery, failure_model, frames, queries, retries, sql
 from weirflow.plans.cdc.folder_sink import FolderSink
 from weirflow.plans.cdc.forwarder import Forwarder
-from weirflow.plans.cdc.publisher import Failure, Lane, Sink, publish
+from weirflow.plans.cdc.publisher import Failure, Sink, publish
 from weirflow.plans.cdc.retries import RetryPolicy
 from weirflow.plans.cdc.routing import KeyPolicy
 from weirflow.session import ship_with_tasks
@@ -166,19 +169,34 @@ def test_shards_hold_every_payload_with_each_key_together_and_in_order(spark, da
     assert {shard for _, shard in placements} == set(range(16))
 
 
-def test_a_lost_task_leaves_nothing_in_the_folder_sink_and_a_repeated_one_no_copy(spark, tmp_path):
-    sink = FolderSink(spark, f"{tmp_path}/my shards")
-    record = {"slot": "a", "seq": 1, "lsn": 1, "partition_key": "k", "payload": b"x", "record_size": 2}
+class DyingSink(FolderSink):
+    """On a task's first try, dies before its files are complete or, in every other lane, just after."""
 
-    with pytest.raises(InterruptedError), sink.open(Lane(0, 0)) as send:
-        send([record | {"record_size": 2**30}], 1)
-        raise InterruptedError
-    assert sink.read(spark).isEmpty()
-    for _ in range(2):
-        with sink.open(Lane(0, 0)) as send:
-            send([record], 1)
+    @contextmanager
+    def open(self, lane):
+        is_first_try = TaskContext.get().attemptNumber() == 0
+        with super().open(lane) as send:
+            yield send
+            if is_first_try and lane.number % 2:
+                raise InterruptedError
+        if is_first_try:
+            raise InterruptedError
+
+
+def test_lost_tasks_neither_lose_nor_repeat_records_in_the_folder_sink(spark, tmp_path):
+    sink = DyingSink(spark, f"{tmp_path}/my shards", shards=2)
+    events = events_of(spark, *((lsn, b"x") for lsn in range(20)))
+
+    attempts = Table(spark, f"{tmp_path}/attempts").replace(publish(events, sink))
+
+    assert rows_of(sink.read(spark).select("seq")) == rows_of(attempts.select("seq")) == rows_of(events.select("seq"))
+
+
+def test_executors_need_no_installed_copy_of_the_library(spark, tmp_path):
+    shipped = cloudpickle.dumps((FolderSink(spark, str(tmp_path)), BatchLimits(), RetryPolicy()))
+    unpack = "import pickle, sys; sys.modules['weirflow'] = None; pickle.load(sys.stdin.buffer)"
 
-    assert rows_of(sink.read(spark).select("seq", "payload")) == [(1, b"x")]
+    subprocess.run([sys.executable, "-c", unpack], input=shipped, check=True)
 
 
 def test_storing_dead_letters_again_adds_nothing(spark, data_dir, duck, tmp_path):

@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from weirflow.functions.numbers import floor_divide
 from weirflow.operators.running import running_count, with_running
-from weirflow.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 _HANDOVERS = "group string, block bigint, next_offset array<int>, batches array<int>"
 _ENTRIES = "group string, block bigint, offset bigint, batches_before bigint"

@@ -10,10 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from weirflow.session import ship_with_tasks
-
-ship_with_tasks(__name__)
-
 RecordFunction = Callable[[dict[str, Any]], Mapping[str, Any]]
 
 

@@ -45,36 +45,34 @@ def falling_positions(events: DataFrame, initial_lsn: int = 0) -> DataFrame:
 
 
 def marks(events: DataFrame, acks: DataFrame) -> DataFrame:
-    """Events and id acks as rows of one kind: an event has an ``lsn``, and an ack ``is_acked``."""
-    registered = events.select(*EVENT_KEY, "lsn", F.lit(False).alias("is_acked"))
-    acknowledged = id_acks(acks).select(*EVENT_KEY, F.lit(True).alias("is_acked"))
+    """Events and id acks as rows of one kind, each standing for a number of ``events``: one, or none."""
+    registered = events.select(*EVENT_KEY, "lsn", F.lit(1).alias("events"), F.lit(False).alias("is_acked"))
+    acknowledged = id_acks(acks).select(*EVENT_KEY, F.lit(0).alias("events"), F.lit(True).alias("is_acked"))
     return registered.unionByName(acknowledged, allowMissingColumns=True)
 
 
 def pair_up(all_marks: DataFrame) -> DataFrame:
-    """A working table with one mark per event. A row without ``lsn`` is an ack whose event is not there."""
-    paired = all_marks.groupBy(*EVENT_KEY).agg(F.max("lsn").alias("lsn"), F.max("is_acked").alias("is_acked"))
-    return materialize(paired, "marks")
+    """One mark per event, combined with its acks. One with no ``events`` is an ack whose event is not there."""
+    return all_marks.groupBy(*EVENT_KEY).agg(*(F.max(name).alias(name) for name in ("lsn", "events", "is_acked")))
 
 
-def frontiers(paired: DataFrame, initial_lsn: int = 0) -> DataFrame:
-    """Each slot's frontier, from ``pair_up``. Acknowledged events behind the first gap count as pending.
+def frontiers(events: DataFrame, acks: DataFrame, initial_lsn: int = 0) -> DataFrame:
+    """Each slot's frontier. Acknowledged events behind the first gap count as pending.
 
     This takes two aggregations, one for the gap and one around it, and sorts nothing.
     """
-    events = paired.where(F.col("lsn").isNotNull())
-    gaps = events.where(~F.col("is_acked")).groupBy("slot").agg(F.min("seq").alias("first_unacked_seq"))
+    paired = materialize(pair_up(marks(events, acks)).where(F.col("events") > 0), "marks")
+    gaps = paired.where(~F.col("is_acked")).groupBy("slot").agg(F.min("seq").alias("first_unacked_seq"))
     is_pending = F.col("seq") >= F.col("first_unacked_seq")
     released_lsn = F.when(is_pending, None).otherwise(F.col("lsn"))
     return (
-        lookup(events, materialize(gaps, "gaps"), ["slot"])
+        lookup(paired, materialize(gaps, "gaps"), ["slot"])
         .groupBy("slot")
         .agg(
             F.count("*").alias("event_count"),
             F.greatest(F.max(released_lsn), F.lit(initial_lsn)).alias("frontier_lsn"),
             F.count_if(is_pending).alias("pending_count"),
             F.min("first_unacked_seq").alias("first_unacked_seq"),
-            F.max("seq").alias("last_seq"),
         )
     )
 

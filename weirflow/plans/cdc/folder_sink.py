@@ -17,12 +17,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from weirflow.operators.running import running_count, with_running
 from weirflow.plans.cdc.frames import EVENT_KEY, payload_digest
 from weirflow.plans.cdc.publisher import Lane, Record, Send, Sink
-from weirflow.session import ship_with_tasks
 from weirflow.sources.filesystem import SharedPath
 from weirflow.sources.tables import Table
 
-ship_with_tasks(__name__)
-
 SHARD_ORDER = ["batch_id", "lane", "offset"]
 
 _STORED = pa.schema(

@@ -161,8 +161,7 @@ def lsn_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ack_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log position that each slot can safely confirm."""
-    marks = acks.marks(_events(spark, data_dir), _acks(spark, data_dir))
-    return acks.frontiers(acks.pair_up(marks)).drop("last_seq")
+    return acks.frontiers(_events(spark, data_dir), _acks(spark, data_dir))
 
 
 def stream_ack_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +253,7 @@ def publish_failure_model(spark: SparkSession, data_dir: str, learn_before: date
 
 def apply_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change log into an empty replica, and return its rows."""
-    options = StreamOptions.catch_up(spark)
+    options = StreamOptions.catch_up(_frames(spark, data_dir))
     replica = replicas.Replica(working_table(spark, "replica"), buckets_for(_frames(spark, data_dir)))
     finish(replica.follow(_event_stream(spark, data_dir, options), options))
     return replica.read()
@@ -280,7 +279,7 @@ def consolidate_orders(spark: SparkSession, data_dir: str, target: str | None =
 
 def typed_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change log into a typed table per source table, and list the rows of all of them."""
-    options = StreamOptions.catch_up(spark)
+    options = StreamOptions.catch_up(_frames(spark, data_dir))
     tables = TypedReplicas(spark, working_folder(spark, "typed-replicas"), buckets_for(_frames(spark, data_dir)))
     finish(tables.follow(_event_stream(spark, data_dir, options), options))
     return tables.listing()
@@ -308,7 +307,7 @@ def key_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_change_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change log into daily counts and bytes per slot and source table."""
-    options = StreamOptions.catch_up(spark)
+    options = StreamOptions.catch_up(_frames(spark, data_dir))
     target = working_table(spark, "change-volume")
     finish(trackers.start_volume_tracker(_event_stream(spark, data_dir, options), target, options))
     return trackers.volume_table(target).read()

@@ -12,10 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from weirflow.session import ship_with_tasks
-
-ship_with_tasks(__name__)
-
 # How a sink says that sending the record again cannot help: error codes, their prefixes, and phrases
 # in the lower-cased error message.
 PERMANENT_CODES = ("ValidationException", "InvalidArgumentException")

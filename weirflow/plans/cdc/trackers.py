@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirflow.functions.times import utc_date
 from weirflow.operators.dedup import latest_by_key
-from weirflow.operators.lookup import lookup
 from weirflow.operators.merge import KeyedTable
+from weirflow.operators.running import min_after, with_running
 from weirflow.plans.cdc import acks, envelopes, frames
 from weirflow.sources.tables import Table
 from weirflow.streaming.runner import StreamOptions
-from weirflow.streaming.sinks import MICRO_BATCH, aggregate_sink, append_batch, batch_sink, stored_batch
+from weirflow.streaming.sinks import MICRO_BATCH, aggregate_sink, append_batch, batch_sink
 from weirflow.streaming.state import CarriedState
 
 _FRONTIER_SCHEMA = (
-    "slot string, event_count bigint, frontier_lsn bigint, pending_count bigint, "
-    "first_unacked_seq bigint, last_seq bigint"
+    "slot string, event_count bigint, frontier_lsn bigint, pending_count bigint, first_unacked_seq bigint"
 )
 _VOLUME_SCHEMA = (
     "slot string, table_name string, arrival_date date, insert_count bigint, update_count bigint, "
     "delete_count bigint, payload_bytes bigint"
 )
-_MARK_SCHEMA = "slot string, seq bigint, lsn bigint, is_acked boolean"
+_RUN_SCHEMA = "slot string, seq bigint, lsn bigint, events bigint, is_acked boolean"
 
 
 def start_frontier_tracker(
@@ -33,49 +32,47 @@ def start_frontier_tracker(
     """Append every slot's frontier to ``target`` after each micro-batch. A frontier never falls.
 
     Events must come in ``seq`` order from one micro-batch to the next; acks may come at any time, even
-    before their event. Only the events from a slot's first gap on, and the acks that are ahead of its
-    events, are remembered. They are kept in a table because one lost ack makes them grow without bound.
+    before their event. The state grows with the unacknowledged events only: the events behind the
+    frontier, and those stuck between two gaps, are each folded into one row.
     """
-    frontiers = target.with_schema(_FRONTIER_SCHEMA)
-    open_marks = CarriedState(f"{options.checkpoint}/{name}_pending", _MARK_SCHEMA)
+    state = CarriedState(f"{options.checkpoint}/{name}_pending", _RUN_SCHEMA)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        marks = acks.pair_up(batch.unionByName(open_marks.before(batch.sparkSession, batch_id)))
-        continued = _continued(acks.frontiers(marks), stored_batch(frontiers, batch_id - 1))
-        placed = lookup(marks, append_batch(frontiers, continued, batch_id), ["slot"])
-        is_pending_event = F.col("lsn").isNotNull() & (F.col("seq") >= F.col("first_unacked_seq"))
-        is_early_ack = F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
-        open_marks.save(placed.where(is_pending_event | is_early_ack), batch_id)
+        marks = acks.pair_up(batch.unionByName(state.before(batch.sparkSession, batch_id)))
+        append_batch(target, _frontiers(state.save(_fold_runs(marks), batch_id)), batch_id)
 
     return batch_sink(acks.marks(event_stream, ack_stream), advance, name, options)
 
 
-def _continued(current: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Add the events that earlier micro-batches released, and have since forgotten, to the current figures."""
-    released = earlier.select(
-        "slot",
-        (F.col("event_count") - F.col("pending_count")).alias("event_count"),
-        "frontier_lsn",
-        F.lit(0).alias("pending_count"),
-        "last_seq",
-    )
-    return (
-        current.unionByName(released, allowMissingColumns=True)
-        .groupBy("slot")
-        .agg(
-            F.sum("event_count").alias("event_count"),
-            F.max("frontier_lsn").alias("frontier_lsn"),
-            F.sum("pending_count").alias("pending_count"),
-            F.min("first_unacked_seq").alias("first_unacked_seq"),
-            F.max("last_seq").alias("last_seq"),
-        )
+def _fold_runs(marks: DataFrame) -> DataFrame:
+    """Fold each run of acknowledged events into one mark, and drop the acks whose event can no longer come."""
+    is_event, is_acked, seq = F.col("events") > 0, F.col("is_acked"), F.col("seq")
+    ahead = {"next_gap": min_after(F.when(~is_acked, seq)), "next_event": min_after(F.when(is_event, seq))}
+    live = with_running(marks, ["slot"], ["seq"], ahead).where(is_event | F.col("next_event").isNull())
+    run = F.when(is_event & is_acked, F.col("next_gap")).otherwise(seq)
+    runs = live.groupBy("slot", "is_acked", run.alias("run"))
+    return runs.agg(F.max(seq).alias("seq"), F.max("lsn").alias("lsn"), F.sum("events").alias("events"))
+
+
+def _frontiers(runs: DataFrame) -> DataFrame:
+    """What a slot has released is its first run, if that is acknowledged."""
+
+    def released(column: str) -> Column:
+        return F.greatest(F.min_by(F.when(F.col("is_acked"), F.col(column)), "seq"), F.lit(0))
+
+    slots = runs.where(F.col("events") > 0).groupBy("slot")
+    return slots.agg(
+        F.sum("events").alias("event_count"),
+        released("lsn").alias("frontier_lsn"),
+        (F.sum("events") - released("events")).alias("pending_count"),
+        F.min(F.when(~F.col("is_acked"), F.col("seq"))).alias("first_unacked_seq"),
     )
 
 
 def current_frontiers(target: Table) -> DataFrame:
     """The latest row of each slot in the table that ``start_frontier_tracker`` writes."""
     history = target.with_schema(f"{_FRONTIER_SCHEMA}, {MICRO_BATCH} bigint").read_or_empty()
-    return latest_by_key(history, ["slot"], [MICRO_BATCH]).drop("last_seq", MICRO_BATCH)
+    return latest_by_key(history, ["slot"], [MICRO_BATCH]).drop(MICRO_BATCH)
 
 
 def change_volume(events: DataFrame) -> DataFrame:

@@ -34,8 +34,7 @@ APPEND_COLUMNS = [
     "processed_at",
 ]
 
-# Ids that are handed out together share a bucket, so a micro-batch rewrites few buckets.
-_NEIGHBOURING_EVENTS = "shiftright(event_id, 12)"
+IDS_PER_RANGE = 1_000_000
 
 
 def watermarked(stream: DataFrame, time: str, delay_seconds: int) -> DataFrame:
@@ -92,13 +91,18 @@ class EnrichmentJob:
     clock: datetime | None = None
 
     def start_upsert(
-        self, target: Table, buckets: int = DEFAULT_BUCKETS, name: str = "enrich_upsert"
+        self,
+        target: Table,
+        buckets: int = DEFAULT_BUCKETS,
+        ids_per_range: int = IDS_PER_RANGE,
+        name: str = "enrich_upsert",
     ) -> StreamingQuery:
         """Keep one row per ``event_id`` in ``target``: the greatest by ``joins.PREFERENCE``.
 
         The target also stores the fact's ``arrived_at``, so that the choice holds across micro-batches.
+        A range of consecutive ids shares a bucket, so if ids rise with time, a micro-batch rewrites few.
         """
-        events = KeyedTable(target, ["event_id"], buckets, [_NEIGHBOURING_EVENTS])
+        events = KeyedTable(target, ["event_id"], buckets, [f"event_id div {ids_per_range}"])
 
         def merge(matches: DataFrame, _batch_id: int) -> None:
             preferred = latest_by_key(matches.where(F.col("event_id").isNotNull()), events.keys, joins.PREFERENCE)

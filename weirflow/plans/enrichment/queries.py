@@ -9,6 +9,7 @@ from weirflow.plans import AS_OF
 from weirflow.plans.enrichment import jobs, joins, lateness, reports
 from weirflow.sources.inputs import input_table, load
 from weirflow.sources.replay import Replay, even_cuts, releases, slice_count
+from weirflow.sources.tables import use_all_cores
 from weirflow.streaming.runner import StreamOptions, finish
 from weirflow.streaming.sinks import append_sink
 from weirflow.workspace import output_table, working_table
@@ -120,9 +121,10 @@ def record_hook(
     spark: SparkSession, data_dir: str, function: RecordFunction = unchanged, schema: str | None = None
 ) -> DataFrame:
     """Stream every fact through a record-to-record ``function`` into a staging table with ``schema``."""
-    options = StreamOptions.catch_up(spark)
-    facts = input_table(spark, data_dir, "fact_events").stream(options.max_batch_bytes)
-    records = transform_records(facts, function, schema)
+    facts = input_table(spark, data_dir, "fact_events")
+    options = StreamOptions.catch_up(facts.read())
+    stream = use_all_cores(facts.stream(options.max_batch_bytes), "arrived_at", facts.read())
+    records = transform_records(stream, function, schema)
     staging = working_table(spark, "staging", records.schema)
     finish(append_sink(records, staging, "record_hook", options))
     return staging.read_or_empty()

@@ -54,7 +54,7 @@ def progress_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = load(spark, data_dir, "fact_events")
     replay = Replay(facts, "arrived_at", even_cuts(facts, "arrived_at", 2))
     copy, events = working_table(spark, "facts"), working_table(spark, "query-events")
-    options = StreamOptions.catch_up(spark)
+    options = StreamOptions.catch_up(facts)
     with EventRecorder(name, events):
         for _ in releases(replay):
             finish(append_sink(replay.inbox.stream(options.max_batch_bytes), copy, name, options))

@@ -40,7 +40,7 @@ def _staged(lines: DataFrame, observation: Observation | None = None) -> DataFra
 
 def base_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the lines into a base table of typed transactions, counting the failures of its rules."""
-    options = StreamOptions.catch_up(spark)
+    options = StreamOptions.catch_up(_lines(spark, data_dir))
     base = layers.base_layer(layers.raw_layer(_line_stream(spark, data_dir, options), AS_OF), "quality")
     rows = base.select("line_id", *TRANSACTION_COLUMNS, "currency", "ingested_at")
     target = working_table(spark, "base", rows.schema)
@@ -101,7 +101,7 @@ def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transactions into a table, dropping resent ones however late, but keeping corrections."""
-    options = StreamOptions.catch_up(spark)
+    options = StreamOptions.catch_up(_lines(spark, data_dir))
     base = layers.base_layer(layers.raw_layer(_line_stream(spark, data_dir, options), AS_OF))
     target = working_table(spark, "transactions", base.select(*TRANSACTION_COLUMNS).schema)
     finish(jobs.start_dedup(base, target, options))

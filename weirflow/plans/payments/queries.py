@@ -48,8 +48,8 @@ def upsert(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> Dat
 
 def stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the records into totals per currency and status, in which each payment counts once."""
-    options = StreamOptions.catch_up(spark)
     records = input_table(spark, data_dir, "raw_payments")
+    options = StreamOptions.catch_up(records.read())
     namespace = working_folder(spark, "payments")
     buckets = merge.buckets_for(records.read())
     finish(jobs.start_status_totals(records.stream(options.max_batch_bytes), namespace, options, buckets))

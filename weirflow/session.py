@@ -65,5 +65,5 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's code inside the tasks that use it, so executors need not have it installed."""
+    """Send a module's or package's code inside the tasks that use it, so executors need not have it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -125,7 +125,7 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def use_all_cores(rows: DataFrame, unique_column: str, stored: DataFrame | None = None) -> DataFrame:
+def use_all_cores(rows: DataFrame, varied_column: str, stored: DataFrame | None = None) -> DataFrame:
     """Spread a scan too small to occupy the cluster before costly per-row work; larger scans are left alone.
 
     A stream has no size, so give the ``stored`` rows that it is about to read.
@@ -135,4 +135,4 @@ def use_all_cores(rows: DataFrame, unique_column: str, stored: DataFrame | None
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
         return rows
-    return rows.repartition(tasks, unique_column)
+    return rows.repartition(tasks, varied_column)

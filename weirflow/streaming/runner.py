@@ -9,12 +9,12 @@ from collections import Counter
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from weirflow.session import overriding, parallelism
 from weirflow.sources.filesystem import SharedPath
-from weirflow.sources.tables import Table
+from weirflow.sources.tables import Table, estimated_bytes
 from weirflow.workspace import working_folder
 
 logger = logging.getLogger(__name__)
@@ -23,6 +23,7 @@ _STREAMING = "spark.sql.streaming"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _RENAMING_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 _CATCH_UP_BYTES_PER_TASK = 128 << 20
+_CATCH_UP_BATCHES = 4
 _POLL_SECONDS = 10
 _starting = threading.Lock()
 
@@ -47,9 +48,13 @@ class StreamOptions:
     state_partitions: int | None = None
 
     @classmethod
-    def catch_up(cls, spark: SparkSession) -> StreamOptions:
-        """Options for working through stored history from a new checkpoint, in bounded micro-batches."""
-        batch_bytes = parallelism(spark) * _CATCH_UP_BYTES_PER_TASK
+    def catch_up(cls, history: DataFrame) -> StreamOptions:
+        """Options for working through the stored ``history`` from a new checkpoint.
+
+        The micro-batches are large and few, because each may rewrite much of a keyed table.
+        """
+        spark = history.sparkSession
+        batch_bytes = max(parallelism(spark) * _CATCH_UP_BYTES_PER_TASK, estimated_bytes(history) // _CATCH_UP_BATCHES)
         return cls(working_folder(spark, "checkpoint"), trigger=None, max_batch_bytes=batch_bytes)
 
     @classmethod
