@@ -15,7 +15,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import Feed, at, data_frame, events_of, frame_of, keepalive, rows_of, sql_rows
+from tests.support import Feed, assert_tail_summary, at, data_frame, events_of, frame_of, keepalive, rows_of, sql_rows
 from weirflow.operators.packing import BatchLimits
 from weirflow.plans.cdc import delivery, failure_model, frames, queries, retries, sql
 from weirflow.plans.cdc.folder_sink import FolderSink
@@ -210,6 +210,19 @@ def test_storing_dead_letters_again_adds_nothing(spark, data_dir, duck, tmp_path
     assert rows_of(target.read()) == sql_rows(duck, sql.DEAD_LETTERS)
 
 
+def test_delivery_latency_quantiles_have_the_right_ranks(spark, data_dir, duck):
+    exact = f"""{sql.OUTCOMES}
+        SELECT slot, list(epoch_us(settled_at) - epoch_us(committed_at))
+        FROM outcomes JOIN ({sql.ENVELOPE_COLUMNS}) USING (slot, seq)
+        WHERE outcome = 'delivered' AND action IN ('I', 'U', 'D') AND committed_at IS NOT NULL GROUP BY slot"""
+
+    found = rows_of(queries.delivery_latency_quantiles(spark, data_dir))
+
+    for row, (slot, latencies) in zip(found, sql_rows(duck, exact), strict=True):
+        assert row[:2] == (slot, len(latencies))
+        assert_tail_summary(row[2:], latencies)
+
+
 def test_the_failure_model_is_the_penalised_optimum(spark, data_dir, duck):
     statement = f"""{sql.OUTCOMES}
         SELECT slot, seq, failed, arrival_ts < '2024-01-22', 1, ln(1 + octet_length(payload)), ln(burst),

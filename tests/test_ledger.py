@@ -58,9 +58,10 @@ def test_the_job_resumes_with_its_schema_and_counts_each_file_once(spark, tmp_pa
 def test_members_that_cannot_have_a_column_are_rescued(spark, tmp_path):
     lines = landed(spark, '{"a.b":1,"x`y":true,"Size":2,"size":3,"ingested_at":4}', '{"size":5}')
     location = Table(spark, f"{tmp_path}/schema")
-    assert json_lines.stored_schema(landed(spark), location).isEmpty()
+    json_lines.stored_schema(lines, location)
 
-    types = json_lines.column_types(json_lines.stored_schema(lines, location), {}, reserved=("ingested_at",))
+    kept = json_lines.stored_schema(landed(spark, '{"later":1}'), location)
+    types = json_lines.column_types(kept, {}, reserved=("ingested_at",))
 
     assert types == {"size": "bigint", "a.b": "bigint", "x`y": "boolean"}
     records = json_lines.parse_records(lines, types)

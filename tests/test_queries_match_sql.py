@@ -44,6 +44,7 @@ CASES = [
     (enrichment.bound_tuning, enrichment_sql.MATCHES_BY_BOUND),
     (enrichment.campaign_daily_report, enrichment_sql.CAMPAIGN_DAYS),
     (enrichment.late_rows, enrichment_sql.LATE_ROWS),
+    (enrichment.late_repair, enrichment_sql.REPAIRED_EVENTS),
     (health.monitor_job, health_sql.REPORT_HEALTH),
     (health.progress_metrics, health_sql.REPORT_METRICS),
     (health.progress_alerts, health_sql.ALERTS),

@@ -5,8 +5,9 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import Feed, frame_of, rows_of
+from tests.support import Feed, frame_of, plan_of, rows_of
 from weirflow.operators.merge import DuplicateKeyError, KeyedTable
 from weirflow.sources.filesystem import SharedPath
 from weirflow.sources.replay import Replay, releases
@@ -89,6 +90,17 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     assert len(before - files_in(tmp_path)) == 1 < len(before)
 
 
+def test_a_merge_shuffles_once(spark, tmp_path, monkeypatch):
+    target, plans = KeyedTable(Table(spark, str(tmp_path)), ["id"], buckets=4), []
+    target.replace(spark.range(20).withColumn("square", F.col("id") ** 2))
+    replace = Table.replace
+    monkeypatch.setattr(Table, "replace", lambda table, rows: plans.append(plan_of(rows)) or replace(table, rows))
+
+    target.merge(spark.range(30).withColumn("square", F.col("id") ** 2))
+
+    assert [plan.count("Exchange") for plan in plans] == [1]
+
+
 def test_merges_that_would_corrupt_the_table_are_refused(spark, tmp_path):
     table, row = Table(spark, str(tmp_path)), (1, 1, "")
     KeyedTable(table, ["id"], buckets=2).upsert(frame_of(spark, SCHEMA, [row]))

@@ -1 +1 @@
-"""Column expressions that read untrusted values. They run in the JVM and give null instead of failing."""
+"""Column expressions, mostly for reading untrusted values. They run in the JVM and give null instead of failing."""

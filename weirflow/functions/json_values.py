@@ -11,6 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirflow.functions.evaluation import computed_once
+
 # The first letters of each type name that schema_of_variant gives to parsed JSON.
 _JSON_TYPES = {
     "VOI": "null",
@@ -24,16 +26,6 @@ _JSON_TYPES = {
 }
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
-
-    Spark copies a projected expression into every filter that it pushes below the projection. It
-    never pushes a filter on a generator's output below the generator, here one of a single row.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
-
-
 def with_json_object(
     rows: DataFrame, name: str, text: Column, shape: str, rewrite: Callable[[Column], Column] | None = None
 ) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.workspace import materialize
+from weirflow.workspace import materialize, working_scope
 
 
+@working_scope()
 def fit_probability(
     examples: DataFrame, features: Sequence[str], label: str, penalty: float, digits: int = 12
 ) -> Column | None:

@@ -82,7 +82,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole content of the table."""
-        self.table.replace(self._placed(rows).repartition(self.buckets, self.bucket_column), self.bucket_column)
+        self.table.replace(self._by_bucket(self._placed(rows), self.buckets), self.bucket_column)
 
     def upsert(self, source: DataFrame) -> None:
         """Replace matching rows, insert new keys and keep the rest. A source that repeats a key is refused."""
@@ -102,7 +102,7 @@ class KeyedTable:
             if touched and self.table.exists():
                 self._stage_and_swap(self._merged(placed, touched, order_by))
             elif touched:
-                self.table.replace_partitions(placed.repartition(len(touched), self.bucket_column), self.bucket_column)
+                self.table.replace_partitions(self._by_bucket(placed, len(touched)), self.bucket_column)
             return touched
         finally:
             placed.unpersist()
@@ -111,11 +111,15 @@ class KeyedTable:
         cluster = [F.expr(part) for part in self.cluster_by] or self.keys
         return rows.withColumn(self.bucket_column, F.pmod(F.xxhash64(*cluster), F.lit(self.buckets)).cast("int"))
 
+    def _by_bucket(self, placed: DataFrame, touched: int) -> DataFrame:
+        """A task per bucket, by number. Hashing the numbers again would pile several onto one task."""
+        return placed.repartitionById(min(self.buckets, 2 * touched), self.bucket_column)
+
     def _merged(self, source: DataFrame, touched: list[int], order_by: Sequence[str]) -> DataFrame:
         """The new content of the touched buckets. One shuffle serves both the merge and the file layout."""
         stored = self.read_buckets(touched).withColumn("_is_source", F.lit(False))
         both = source.withColumn("_is_source", F.lit(True)).unionByName(stored)
-        by_bucket = both.repartition(len(touched), self.bucket_column)
+        by_bucket = self._by_bucket(both, len(touched))
         return latest_by_key(by_bucket, [self.bucket_column, *self.keys], [*order_by, "_is_source"]).drop("_is_source")
 
     def _stage_and_swap(self, buckets: DataFrame) -> None:

@@ -15,6 +15,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirflow.functions.evaluation import using
 from weirflow.session import parallelism
 
 MIN_PIECE_ROWS_SETTING = "spark.weirflow.minPieceRows"
@@ -58,11 +59,13 @@ def is_hot(keys: Sequence[str], cuts: Sequence[Cut]) -> Column:
 
 def range_number(point: Sequence[Column], cuts: Sequence[Cut]) -> Column:
     """How many of the sorted ``cuts`` lie at or before ``point``, by binary search."""
-    position = F.array(*(part.cast("bigint") for part in point))
     table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    strides = [1 << power for power in range(len(cuts).bit_length(), -1, -1)]
-    return F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(table, passed + stride - 1) <= position, passed + stride).otherwise(passed),
-    )
+    strides = F.lit([1 << power for power in range(len(cuts).bit_length(), -1, -1)])
+
+    def search(position: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(table, passed + stride - 1) <= position, passed + stride).otherwise(passed)
+
+        return F.aggregate(strides, F.lit(0), advance)
+
+    return using(F.array(*(part.cast("bigint") for part in point)), search)

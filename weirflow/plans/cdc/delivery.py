@@ -16,7 +16,7 @@ from weirflow.plans.cdc.frames import EVENT_KEY, LOG_ORDER, payload_digest
 from weirflow.plans.cdc.retries import RetryPolicy, retriable
 from weirflow.plans.cdc.routing import KeyPolicy, with_routing
 from weirflow.sources.tables import Table
-from weirflow.workspace import materialize
+from weirflow.workspace import materialize, working_scope
 
 logger = logging.getLogger(__name__)
 
@@ -125,6 +125,7 @@ def dead_letters(events: DataFrame, attempts: DataFrame, keys: KeyPolicy = KeyPo
     return _with_records(dropped, events, keys).select(*DEAD_LETTER_COLUMNS)
 
 
+@working_scope()
 def store_dead_letters(letters: DataFrame, target: Table) -> None:
     """Append the letters that ``target`` does not hold yet, and log their number per reason."""
     stored = target.with_schema(letters.schema).read_or_empty()

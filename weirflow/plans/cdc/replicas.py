@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weirflow.functions.evaluation import using
 from weirflow.functions.json_values import as_boolean, as_integer, as_string
 from weirflow.functions.numbers import read_decimal
 from weirflow.operators.dedup import latest_by_key
@@ -106,6 +107,6 @@ def consolidated_orders(events: DataFrame) -> DataFrame:
         "paid": as_boolean,
         "note": as_string,
     }
-    order = F.struct(*(read(rows.image_entry(F.lit(name))["value"]).alias(name) for name, read in readers.items()))
-    latest = last_effects(effects(rows.keyed_changes(events, ORDERS_TABLE), "order", order))
+    values = [using(rows.image_entry(F.lit(name))["value"], read).alias(name) for name, read in readers.items()]
+    latest = last_effects(effects(rows.keyed_changes(events, ORDERS_TABLE), "order", F.struct(*values)))
     return latest.where(F.col("order").isNotNull()).select("slot", "row_key", "order.*", "lsn")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.functions.json_values import computed_once
+from weirflow.functions.evaluation import computed_once
 from weirflow.functions.log_positions import lsn_text
 from weirflow.operators.packing import BatchLimits
 from weirflow.plans.cdc import envelopes, rows
@@ -22,10 +22,10 @@ HOT_KEY_SHARE = 0.001
 
 @dataclass(frozen=True)
 class KeyPolicy:
-    """Route by primary key where there is one, or in ``fallback`` mode never.
+    """Mode primary_key routes by the key where there is one; otherwise the fallback does: lsn, table or static.
 
-    The fallback is the log position, which spreads best; the table, which keeps a table's order; or
-    the constant ``static_value``, which keeps all order.
+    Mode fallback never looks at the key. The log position spreads best, the table keeps a table's order,
+    and the constant ``static_value`` keeps all order.
     """
 
     mode: str = "primary_key"

@@ -6,10 +6,13 @@ of a name winning. All of this is array arithmetic within one event, so it needs
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.functions.json_values import as_string, computed_once, json_type
+from weirflow.functions.evaluation import computed_once, using
+from weirflow.functions.json_values import as_string, json_type
 from weirflow.functions.numbers import plain_decimal
 from weirflow.plans.cdc import envelopes
 from weirflow.plans.cdc.frames import EVENT_KEY
@@ -59,9 +62,9 @@ def image_entry(name: Column) -> Column:
 
 
 def _former_entry(name: Column) -> Column:
-    identity_names = F.slice("entry_names", F.col("new_entries") + 1, F.array_size("entry_names"))
-    position = F.nullif(F.array_position(identity_names, name), F.lit(0))
-    return F.get("entries", (F.col("new_entries") + position - 1).cast("int"))
+    """The entry for a column name in ``identity`` alone, or null."""
+    entries, names = (F.slice(both, F.col("new_entries") + 1, F.size(both)) for both in ("entries", "entry_names"))
+    return F.get(entries, (F.array_position(names, name) - 1).cast("int"))
 
 
 def image_names() -> Column:
@@ -81,8 +84,7 @@ def value_text(value: Column) -> Column:
             .otherwise(text)
         )
 
-    # Mapping over a single element gives the text a name, so that the cast is done once.
-    return F.transform(F.array(value.cast("string")), spelled)[0]
+    return using(value.cast("string"), spelled)
 
 
 def number_literal(value: Column) -> Column:
@@ -119,20 +121,20 @@ def keyed_changes(events: DataFrame, table_name: str | None = None, with_types:
     is_wanted = F.col("change_kind").isNotNull()
     if table_name is not None:
         is_wanted &= F.col("table_name") == table_name
-    old_parts = F.transform("pk.name", lambda name: key_part(name, _former_entry(name)["value"]))
-    parts = computed_once(
+    keyed = computed_once(
         with_entries(events, is_wanted, with_types),
-        _parts=F.transform("pk.name", lambda name: key_part(name, image_entry(name)["value"])),
-        _old_parts=F.when(F.col("change_kind") == "update", old_parts),
+        row_key=_whole_key(image_entry),
+        moved_from=F.when(F.col("change_kind") == "update", _whole_key(_former_entry)),
     )
-    row_key, old_key = (_whole_key(F.col(name)) for name in ("_parts", "_old_parts"))
-    keyed = parts.withColumns({"row_key": row_key, "moved_from": F.when(old_key != row_key, old_key)})
-    return keyed.where(F.col("row_key").isNotNull()).drop("_parts", "_old_parts")
+    return keyed.where(F.col("row_key").isNotNull()).withColumn("moved_from", F.nullif("moved_from", "row_key"))
 
 
-def _whole_key(parts: Column) -> Column:
+def _whole_key(entry_of: Callable[[Column], Column]) -> Column:
     # Nulls sort first, so the lowest part exists only if there are parts and none is missing.
-    return F.when(F.get(F.sort_array(parts), 0).isNotNull(), F.concat_ws("|", parts))
+    return using(
+        F.transform("pk.name", lambda name: key_part(name, entry_of(name)["value"])),
+        lambda parts: F.when(F.get(F.sort_array(parts), 0).isNotNull(), F.concat_ws("|", parts)),
+    )
 
 
 def unfold(events: DataFrame) -> DataFrame:

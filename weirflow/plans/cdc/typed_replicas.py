@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from weirflow.functions.evaluation import computed_once
 from weirflow.functions.times import read_time
 from weirflow.operators.merge import DEFAULT_BUCKETS, KeyedTable
 from weirflow.plans.cdc import replicas, rows
@@ -26,7 +27,7 @@ from weirflow.session import concurrently
 from weirflow.sources.tables import Table, no_rows, quoted
 from weirflow.streaming.runner import StreamOptions
 from weirflow.streaming.sinks import batch_sink
-from weirflow.workspace import materialize, working_folder
+from weirflow.workspace import materialize, working_folder, working_scope
 
 MAX_CATALOG_COLUMNS = 100_000
 
@@ -96,6 +97,7 @@ class TypedReplicas:
         """Apply every micro-batch of a stream of events."""
         return batch_sink(event_stream, lambda events, _batch_id: self.apply(events), name, options)
 
+    @working_scope()
     def apply(self, events: DataFrame) -> None:
         """Merge a batch of events into the tables that they touch. Doing it again changes nothing.
 
@@ -110,7 +112,7 @@ class TypedReplicas:
 
         self._extend_catalog(stored)
         catalog = self.catalog()
-        touched = [row.table_name for row in _bounded(stored.select("table_name").distinct())]
+        touched = [name for (name,) in _bounded(stored.select("table_name").distinct())]
         concurrently(self.spark, [partial(self._merge, stored, name, catalog.get(name, {})) for name in touched])
 
     def catalog(self) -> dict[str, Columns]:
@@ -166,21 +168,23 @@ class TypedReplicas:
 
     def _merge(self, effects: DataFrame, table_name: str, columns: Columns) -> None:
         partition = effects.where(F.col("table_hash") == F.xxhash64(F.lit(table_name)))
-        own = partition.where(F.col("table_name") == table_name)
-        texts = F.col("_texts")
-        values = {name: _typed_value(texts[name], column_type) for name, column_type in columns.items()}
-        held = F.array(F.lit(None).cast("string"), *(F.when(value.isNotNull(), name) for name, value in values.items()))
-        described = own.withColumn("_texts", F.map_from_arrays("image.name", "image.text")).withColumn("_held", held)
-        rescued = F.map_filter(texts, lambda name, text: text.isNotNull() & (F.array_position("_held", name) == 0))
-        typed = described.select(
-            *(F.col(name).alias(f"_{name}") for name in ("slot", "row_key", "lsn", "seq")),
-            F.col("image").isNull().alias("_is_deleted"),
-            rescued.alias("_rescued"),
-            *(value.alias(name) for name, value in values.items()),
-        )
+        typed = _typed_rows(partition.where(F.col("table_name") == table_name), columns)
         self._table(table_name, columns).merge(typed, ["_lsn", "_seq"])
 
 
+def _typed_rows(effects: DataFrame, columns: Columns) -> DataFrame:
+    texts = F.col("_texts")
+    values = {name: _typed_value(texts[name], column_type) for name, column_type in columns.items()}
+    held_names = F.array(*(F.when(value.isNotNull(), name) for name, value in values.items()))
+    left_over = F.filter(F.array_except(F.map_keys(texts), held_names), lambda name: texts[name].isNotNull())
+    return computed_once(effects, _texts=F.map_from_arrays("image.name", "image.text")).select(
+        *(F.col(name).alias(f"_{name}") for name in ("slot", "row_key", "lsn", "seq")),
+        texts.isNull().alias("_is_deleted"),
+        F.map_from_entries(F.transform(left_over, lambda name: F.struct(name, texts[name]))).alias("_rescued"),
+        *(value.alias(name) for name, value in values.items()),
+    )
+
+
 def _bounded(metadata: DataFrame) -> list[Row]:
     found = metadata.take(MAX_CATALOG_COLUMNS + 1)
     if len(found) > MAX_CATALOG_COLUMNS:

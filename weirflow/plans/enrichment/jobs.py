@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegralType
 
 from weirflow.operators.dedup import latest_by_key
 from weirflow.operators.lookup import fits_broadcast
@@ -100,16 +101,18 @@ class EnrichmentJob:
         """Keep one row per ``event_id`` in ``target``: the greatest by ``joins.PREFERENCE``.
 
         The target also stores the fact's ``arrived_at``, so that the choice holds across micro-batches.
-        A range of consecutive ids shares a bucket, so if ids rise with time, a micro-batch rewrites few.
+        A range of integer ids shares a bucket, so if ids rise with time, a micro-batch rewrites few.
         """
-        events = KeyedTable(target, ["event_id"], buckets, [f"event_id div {ids_per_range}"])
+        stream = self._matches("arrived_at")
+        is_numbered = isinstance(stream.schema["event_id"].dataType, IntegralType)
+        events = KeyedTable(target, ["event_id"], buckets, [f"event_id div {ids_per_range}"] if is_numbered else [])
 
         def merge(matches: DataFrame, _batch_id: int) -> None:
             preferred = latest_by_key(matches.where(F.col("event_id").isNotNull()), events.keys, joins.PREFERENCE)
             with self.dimensions.added_to(preferred) as enriched:
                 events.merge(enriched.select(*joins.ENRICHED_COLUMNS, "arrived_at"), joins.PREFERENCE)
 
-        return batch_sink(self._matches("arrived_at"), merge, name, self.options)
+        return batch_sink(stream, merge, name, self.options)
 
     def start_append(self, target: Table, name: str = "enrich_append") -> StreamingQuery:
         """Append one row per fact, matching session and matching attribution to ``target``."""

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.functions.times import MICROS_PER_SECOND, period_number, utc_date
-from weirflow.operators.lookup import lookup
+from weirflow.operators.interval_join import interval_join, thin_out
+from weirflow.operators.lookup import broadcast_if_small, lookup
 from weirflow.operators.quantiles import tail_summary
 from weirflow.operators.running import max_before, with_running
-from weirflow.plans.enrichment.joins import Timing
+from weirflow.plans.enrichment.joins import Timing, preferred_matches
+from weirflow.workspace import materialize
 
 STREAM_NAMES = ("fact", "session", "attribution")
 
@@ -19,19 +21,20 @@ STREAM_NAMES = ("fact", "session", "attribution")
 def arrivals(facts: DataFrame, sessions: DataFrame, attributions: DataFrame, timing: Timing = Timing()) -> DataFrame:
     """The rows of all three streams that have an event time, with their stream's watermark delay."""
     streams = [
-        (facts, "event_id", "event_ts", timing.fact_watermark),
-        (sessions, "session_id", "session_ts", timing.session_watermark),
-        (attributions, "event_id", "attribution_ts", timing.attribution_watermark),
+        (facts, "event_id", "event_id", "event_ts", timing.fact_watermark),
+        (sessions, "session_id", "user_id", "session_ts", timing.session_watermark),
+        (attributions, "event_id", "event_id", "attribution_ts", timing.attribution_watermark),
     ]
     aligned = [
         rows.select(
             F.lit(name).alias("stream_name"),
             F.col(row_id).alias("row_id"),
+            F.col(join_key).alias("join_key"),
             F.col(time).alias("event_time"),
             "arrived_at",
             F.lit(delay * MICROS_PER_SECOND).alias("allowed_us"),
         )
-        for name, (rows, row_id, time, delay) in zip(STREAM_NAMES, streams)
+        for name, (rows, row_id, join_key, time, delay) in zip(STREAM_NAMES, streams)
     ]
     return reduce(DataFrame.unionByName, aligned).where(F.col("event_time").isNotNull())
 
@@ -68,4 +71,24 @@ def late_rows(arrived: DataFrame, trigger_seconds: int = 5) -> DataFrame:
     )
     behind = lookup(rows, watermarks, ["trigger"]).where(F.col("event_time") < F.col("watermark_ts"))
     trigger_start = F.timestamp_seconds(F.col("trigger") * trigger_seconds).alias("trigger_start")
-    return behind.select("stream_name", "row_id", "event_time", "arrived_at", trigger_start, "watermark_ts")
+    return behind.select("stream_name", "row_id", "join_key", "event_time", "arrived_at", trigger_start, "watermark_ts")
+
+
+def repaired_events(
+    facts: DataFrame, sessions: DataFrame, attributions: DataFrame, timing: Timing = Timing()
+) -> DataFrame:
+    """The ``preferred_matches`` of just those events that a late row may have left wrong or missing.
+
+    These are the events that a late fact or attribution names, and those with a fact that a late
+    session matches. Only their facts and attributions are joined again.
+    """
+    late = materialize(late_rows(arrivals(facts, sessions, attributions, timing)), "late-rows")
+    is_session = F.col("stream_name") == "session"
+    late_sessions = late.where(is_session).select(
+        F.col("join_key").alias("user_id"), F.col("event_time").alias("session_ts")
+    )
+    near_late_session = interval_join(facts, thin_out(late_sessions, timing.sessions, []), timing.sessions, "inner")
+    named = late.where(~is_session).select(F.col("join_key").alias("event_id"))
+    affected = broadcast_if_small(materialize(named.union(near_late_session.select("event_id")).distinct(), "affected"))
+    own_facts, own_claims = (rows.join(affected, "event_id", "left_semi") for rows in (facts, attributions))
+    return preferred_matches(own_facts, sessions, own_claims, timing)

@@ -96,7 +96,15 @@ def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that arrived behind the enrichment job's watermark, and so may need a backfill."""
-    return lateness.late_rows(lateness.arrivals(*_streams(spark, data_dir)))
+    return lateness.late_rows(lateness.arrivals(*_streams(spark, data_dir))).drop("join_key")
+
+
+def late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The right enriched row of each event that a late row touches, ready to merge into the upsert job's target."""
+    facts, sessions, attributions = _streams(spark, data_dir)
+    events = lateness.repaired_events(facts, sessions, attributions)
+    enriched = joins.with_dimensions(events, *_dimensions(spark, data_dir), keys_like=facts)
+    return joins.stamped(enriched, AS_OF).select(*joins.ENRICHED_COLUMNS, "arrived_at")
 
 
 def unmatched_flush(spark: SparkSession, data_dir: str, idle_batches: bool = True) -> DataFrame:

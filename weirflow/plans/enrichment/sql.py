@@ -41,16 +41,16 @@ FROM fact_events f LEFT JOIN attribution_events a ON {ATTRIBUTION_MATCH}
 
 FACTS_WITH_DIMENSIONS = f"SELECT {_FACT}, {_ATTRIBUTES} FROM fact_events f {_DIMENSIONS}"
 
-ENRICHED_MATCHES = f"""
+_MATCHES = f"""
 SELECT {_FACT}, session_id, session_ts, session_channel, campaign_id, attribution_ts, {_ATTRIBUTES},
-    TIMESTAMPTZ '2024-02-01 00:00:00+00' AS processed_at
+    TIMESTAMPTZ '2024-02-01 00:00:00+00' AS processed_at, f.arrived_at
 FROM fact_events f
 LEFT JOIN session_events s ON {SESSION_MATCH}
 LEFT JOIN attribution_events a ON {ATTRIBUTION_MATCH}
 {_DIMENSIONS}
 """
 
-ENRICHED_EVENTS = f"""{ENRICHED_MATCHES}
+_PREFERRED_MATCHES = f"""{_MATCHES}
 WHERE f.event_id IS NOT NULL AND f.event_ts IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY f.event_id
@@ -59,6 +59,10 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
+ENRICHED_MATCHES = f"SELECT * EXCLUDE (arrived_at) FROM ({_MATCHES})"
+
+ENRICHED_EVENTS = f"SELECT * EXCLUDE (arrived_at) FROM ({_PREFERRED_MATCHES})"
+
 CAMPAIGN_DAYS = f"""
 SELECT event_ts::DATE AS event_date, campaign_id, customer_segment, product_category, count(*) AS event_count,
     count(DISTINCT user_id) AS user_count, count(DISTINCT session_id) AS session_count,
@@ -135,3 +139,12 @@ offers AS (
 SELECT stream_name, row_id, event_time, arrived_at, trigger_start, list_min(offered) AS watermark_ts
 FROM offers WHERE list_count(offered) = 3 AND event_time < watermark_ts
 """
+
+REPAIRED_EVENTS = f"""
+WITH late AS ({LATE_ROWS})
+SELECT * FROM ({_PREFERRED_MATCHES})
+WHERE event_id IN (SELECT row_id FROM late WHERE stream_name != 'session') OR event_id IN (
+    SELECT event_id FROM fact_events f JOIN session_events s ON {SESSION_MATCH}
+    JOIN late ON stream_name = 'session' AND event_time = session_ts AND late.arrived_at = s.arrived_at
+)
+"""

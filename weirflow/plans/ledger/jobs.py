@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -30,11 +29,13 @@ _SUMMARY_SCHEMA = (
 )
 _ADDED_COLUMNS = ("ingested_at", "event_date", "is_high_value")
 _DAYS_SIDE_BY_SIDE = 32
+_MIN_BUCKETS_PER_DAY = 8
 
 
 def summary_table(table: Table, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
     """The stored summary. One day lies in a small share of the buckets, so a merge leaves most days alone."""
-    cluster_by = ["event_date", f"pmod(xxhash64(customer_id), {math.ceil(buckets / _DAYS_SIDE_BY_SIDE)})"]
+    buckets_per_day = max(_MIN_BUCKETS_PER_DAY, buckets // _DAYS_SIDE_BY_SIDE)
+    cluster_by = ["event_date", f"pmod(xxhash64(customer_id), {buckets_per_day})"]
     return KeyedTable(table.with_schema(_SUMMARY_SCHEMA), layers.SUMMARY_KEYS, buckets, cluster_by)
 
 

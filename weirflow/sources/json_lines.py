@@ -10,8 +10,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirflow.functions.evaluation import computed_once
 from weirflow.functions.json_values import as_boolean, as_identifier, as_integer, json_type, with_json_object
-from weirflow.functions.numbers import read_double
 from weirflow.sources.tables import Table, quoted
 
 RESCUED = "_rescued"
@@ -28,16 +28,16 @@ _FITTING_JSON_TYPES = {
 _ALL_MEMBERS = "map<string,variant>"
 
 
-def _text_if_fitting(value: Column, column_type: str) -> Column:
-    return F.when(json_type(value).isin(*_FITTING_JSON_TYPES[column_type]), value.cast("string"))
+def _cast_if_fitting(value: Column, column_type: str, stored_as: str) -> Column:
+    return F.when(json_type(value).isin(*_FITTING_JSON_TYPES[column_type]), value.try_cast(stored_as))
 
 
 _READERS: dict[str, Callable[[Column], Column]] = {
     "bigint": as_integer,
-    "double": lambda value: read_double(_text_if_fitting(value, "double")),
+    "double": lambda value: _cast_if_fitting(value, "double", "double"),
     "boolean": as_boolean,
-    "struct": lambda value: _text_if_fitting(value, "struct"),
-    "array": lambda value: _text_if_fitting(value, "array"),
+    "struct": lambda value: _cast_if_fitting(value, "struct", "string"),
+    "array": lambda value: _cast_if_fitting(value, "array", "string"),
     "string": lambda value: value.cast("string"),
     "identifier": as_identifier,
 }
@@ -87,12 +87,8 @@ def infer_schema(lines: DataFrame) -> DataFrame:
 
 
 def stored_schema(lines: DataFrame, schema_location: Table) -> DataFrame:
-    """The schema kept at ``schema_location``. ``lines`` are read only until they have given one."""
-    if schema_location.exists():
-        kept = schema_location.read()
-        if not kept.isEmpty():
-            return kept
-    return schema_location.replace(infer_schema(lines))
+    """The schema kept at ``schema_location``. Only the first call reads ``lines``, so tables keep their columns."""
+    return schema_location.read() if schema_location.exists() else schema_location.replace(infer_schema(lines))
 
 
 def column_types(schema: DataFrame, declared: Mapping[str, str], reserved: tuple[str, ...] = ()) -> dict[str, str]:
@@ -125,13 +121,12 @@ def parse_records(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """
     members = F.col("_members")
     objects = with_json_object(lines, "_members", F.col("body"), _ALL_MEMBERS).where(members.isNotNull())
-    records = objects.select(members, F.struct(*_typed(members, types)).alias("_record"))
+    records = computed_once(objects.select(members), _record=F.struct(*_typed(members, types)))
     stored_names = F.array(*(F.when(F.col("_record")[name].isNotNull(), name) for name in types))
-    left_over = F.map_filter(
-        members, lambda name, value: (F.array_position("_stored_names", name) == 0) & ~F.is_variant_null(value)
-    )
-    rescued = F.transform_values(left_over, lambda _, value: F.to_json(value))
-    return records.withColumn("_stored_names", stored_names).select("_record.*", rescued.alias(RESCUED))
+    other_names = F.array_except(F.map_keys(members), stored_names)
+    left_over = F.filter(other_names, lambda name: ~F.is_variant_null(members[name]))
+    rescued = F.map_from_entries(F.transform(left_over, lambda name: F.struct(name, F.to_json(members[name]))))
+    return records.select("_record.*", rescued.alias(RESCUED))
 
 
 def _typed(members: Column, types: Mapping[str, str]) -> list[Column]:

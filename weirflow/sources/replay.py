@@ -61,11 +61,17 @@ class Replay:
         if waiting.has_data():
             waiting.move_to(self._folder.child(f"released-{index}"))
 
+    def discard(self) -> None:
+        """Remove this replay's copy of the rows."""
+        self._folder.remove()
+
 
 def releases(*replays: Replay) -> Iterator[bool]:
-    """Release the next slice of every replay at each step, and tell whether it was the last."""
+    """Release the next slice of every replay at each step, tell whether it was the last, and then tidy up."""
     steps = max(replay.slices for replay in replays)
     for index in range(steps):
         for replay in replays:
             replay.release(index)
         yield index == steps - 1
+    for replay in replays:
+        replay.discard()

@@ -86,7 +86,7 @@ def _query_settings(spark: SparkSession, options: StreamOptions) -> dict[str, st
         defaults[f"{_STREAMING}.join.stateFormatVersion"] = "3"
     if SharedPath(spark, options.checkpoint).uri().startswith("file:"):
         # A mounted file system renames atomically, and Hadoop already checksums its files. Spark's
-        # general way would start a dozen shell commands for each checkpoint file there.
+        # general way would start several shell commands for each checkpoint file there.
         defaults[f"{_STREAMING}.checkpointFileManagerClass"] = _RENAMING_FILE_MANAGER
         defaults[f"{_STREAMING}.checkpoint.fileChecksum.enabled"] = "false"
     return {key: spark.conf.get(key, default) for key, default in defaults.items()} | {

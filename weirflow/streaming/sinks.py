@@ -62,6 +62,7 @@ def append_batch(target: Table, rows: DataFrame, batch_id: int) -> DataFrame:
     """Append a micro-batch as its own partition, replacing an earlier try, and return the rows as stored.
 
     Batch ids belong to a checkpoint, so a job that starts from a new checkpoint needs a new target.
+    A repeated micro-batch writes new files, so a stream that reads the target may see its rows twice.
     """
     if target.is_path:
         rows.write.mode("overwrite").parquet(f"{target.location}/{MICRO_BATCH}={batch_id}")
