@@ -2,7 +2,7 @@
 
 Every window is fingerprinted. Fingerprints travel in packed parcels, about ten bytes each, through shuffles that
 each sort them by eight more bits, until equal ones meet in a group of bounded size. Wherever equal ones meet, only
-the earliest travels on, so a passage that a third of the corpus shares adds one fingerprint per parcel.
+the earliest travels on, so a passage that a third of the corpus shares adds next to nothing to a parcel.
 """
 
 from __future__ import annotations
@@ -76,7 +76,10 @@ def _all_links(group: pa.Table) -> pa.Table:
 def _keep_earliest(
     fingerprints: np.ndarray, places: np.ndarray, links: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keep each fingerprint's earliest place, a column of (document, position), and link later documents to it."""
+    """Keep each fingerprint's earliest document, and link later ones to it. A place is a (document, position) column.
+
+    That document's first and last position both travel on, as it may yet turn out to repeat a still earlier one.
+    """
     order = np.argsort(fingerprints)
     copies = np.diff(run_bounds(fingerprints[order]))
     shared = order[np.repeat(copies > 1, copies)]
@@ -86,7 +89,9 @@ def _keep_earliest(
     (docs, positions), (sources, source_positions) = places[:, shared], places[:, earliest]
     found = np.array([docs, sources, positions, source_positions, positions, source_positions])[:, docs != sources]
     travels = np.ones(len(fingerprints), bool)
-    travels[shared] = shared == earliest
+    is_last_in_doc = np.zeros(len(shared), bool)
+    is_last_in_doc[run_bounds(earliest, docs)[1:] - 1] = True
+    travels[shared] = (shared == earliest) | (is_last_in_doc & (docs == sources))
     return fingerprints[travels], places.compress(travels, axis=1), _one_per_pair(np.hstack([links, found]))
 
 
