@@ -106,7 +106,7 @@ def best_fit(layouts: list[Layout], histogram: Mapping[int, int], capacity: int)
             each = min(room // length, count)
             copies = min(layout.copies, count // each)
             insort(by_room, (room - each * length, Layout((*layout.slots, (length, each)), copies)))
-            if copies < layout.copies:
+            if layout.slots and copies < layout.copies:
                 insort(by_room, (room, Layout(layout.slots, layout.copies - copies)))
             count -= each * copies
     return [layout for _, layout in by_room]
