@@ -4,6 +4,7 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import frame_of, rows_of
@@ -41,10 +42,18 @@ def test_whole_numbers_are_cut_toward_zero_and_keep_every_digit(check):
 
 def test_plain_decimals(check):
     long = "1234567890" * 5
-    cases = {"1e3": "1000", "1.50E+1": "15", "-1.5e-3": "-0.0015", "0.01e2": "1", "-0.0e5": "0", "1e9999": "1e9999"}
+    cases = {"1e3": "1000", "1.50E+1": "15", "-1.5e-3": "-0.0015", "0.01e2": "1", "-0.0e5": "0", "0e99999999999": "0"}
+    cases |= {"1e1001": "1" + "0" * 1001, "25e-200001": "0." + "0" * 199_999 + "25", "100.10": "100.1"}
     check(numbers.plain_decimal, cases | {long: long, f"{long}.500": f"{long}.5"})
 
 
+def test_a_number_that_no_string_can_hold_is_an_error(spark):
+    literals = frame_of(spark, "literal string", [("1e99999999999",)])
+
+    with pytest.raises(PySparkException, match="Too many digits"):
+        literals.select(numbers.plain_decimal(F.col("literal"))).collect()
+
+
 def test_times_without_a_zone_are_utc(check):
     cases = {
         "2024-01-05": datetime(2024, 1, 5, tzinfo=UTC),
@@ -72,6 +81,9 @@ def test_a_json_object_is_exactly_one_strict_object(spark):
     accepted = [b'{"a":1}', b' \t{"a":1}\r\n', '{"a":1,"b":"�"}'.encode()]
     refused = [b"", b"[1]", b"null", b'{"a":1} x', b'{"a":1}]', b'{"a":1},0]', b'{"a":1}{"a":1}', b'{"a":1,}']
     refused += [b"{'a':1}", b'{"a":NaN}', b'{"a":1', b'{"a":1,"b":"\xff"}', b'{"a":1,"b":"\xed\xa0\x80"}']
+    beyond_limits = [b"[" * 1001 + b"]" * 1001, b"1" * 1001]
+    accepted += [b'{"a":1,"b":%s}' % value for value in beyond_limits]
+    refused += [text.replace(b"{", b'{"c":%s,' % beyond_limits[0], 1) for text in refused]
     texts = frame_of(spark, "text binary", [(text,) for text in accepted + refused])
 
     parsed = json_values.with_json_object(texts, "object", F.col("text").cast("string"), "struct<a:int>")

@@ -24,6 +24,11 @@ _JSON_TYPES = {
     "ARR": "array",
     "OBJ": "object",
 }
+_SMALLEST_PARSER_LIMIT = 1000
+_STRICT_WITHOUT_LIMITS = {
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
+    **dict.fromkeys(("allowSingleQuotes", "allowNonNumericNumbers"), "false"),
+}
 
 
 def with_json_object(
@@ -40,12 +45,25 @@ def with_json_object(
     source = F.col("_text")
     checksum = F.xxhash64(source)
     wrapped = F.concat(F.lit("["), rewrite(source) if rewrite else source, F.lit(","), checksum, F.lit("]"))
-    parsed = computed_once(computed_once(rows, _text=text), _parsed=F.when(_is_utf8(source), F.try_parse_json(wrapped)))
-    is_whole = F.try_variant_get("_parsed", "$[1]", "bigint") == checksum
-    members = F.when(is_whole, F.try_variant_get("_parsed", "$[0]", shape))
+    parsed = computed_once(computed_once(rows, _text=text), _parsed=F.when(_is_utf8(source), _elements(wrapped, source)))
+    value, closing = (F.get("_parsed", index) for index in (0, 1))
+    members = F.when(closing.try_cast("bigint") == checksum, value.try_cast(shape))
     return computed_once(parsed, **{name: members}).drop("_text", "_parsed")
 
 
+def _elements(array_text: Column, source: Column) -> Column:
+    """The elements of a JSON array as variants, or null if it is malformed.
+
+    The fast parser also gives null for very long strings and numbers and very deep nesting. What it refuses and
+    might be such an object gets a second reading by the parser whose limits can be lifted.
+    """
+    may_be_beyond_limits = (F.octet_length(source) > _SMALLEST_PARSER_LIMIT) & source.rlike(r"\A\s*\{")
+    return F.coalesce(
+        F.try_parse_json(array_text).try_cast("array<variant>"),
+        F.when(may_be_beyond_limits, F.from_json(array_text, "array<variant>", _STRICT_WITHOUT_LIMITS)),
+    )
+
+
 def _is_utf8(text: Column) -> Column:
     """Only valid UTF-8 survives the trip through a Java string, which is far faster than ``is_valid_utf8``."""
     return F.format_string("%s", text) == text

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 _MANTISSA = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 _PLAIN_NUMBER = _MANTISSA + r" *\z"
 _NUMBER = _MANTISSA + r"(?:[eE][+-]?\d+)? *\z"
-_MAX_SPELLED_EXPONENT = 1000
+_LONGEST_STRING = 2**30
 
 
 def read_double(text: Column) -> Column:
@@ -36,17 +36,23 @@ def read_whole_number(text: Column) -> Column:
 
 
 def plain_decimal(literal: Column) -> Column:
-    """A JSON number literal with every digit, but without exponent or trailing fraction zeros."""
+    """A JSON number literal with every digit, but without exponent or trailing fraction zeros.
+
+    A number with more digits than a string can hold fails the query.
+    """
     exponent = F.regexp_extract(F.concat(literal, F.lit("e0")), r"[eE]([+-]?\d+)", 1).try_cast("int")
     digits = F.regexp_replace(literal, r"[eE].*|[-.]", "")
     point = F.length(F.regexp_extract(literal, r"\d+", 0)) + exponent
     zero = F.lit("0")
-    padded = F.concat(F.repeat(zero, 1 - point), digits, F.repeat(zero, exponent))
-    spelled = F.overlay(padded, F.lit("."), F.greatest(point, F.lit(1)) + 1, 0)
-    unsigned = F.regexp_replace(spelled, r"^0+(?=\d)|\.?0*$", "")
-    sign = F.when(literal.rlike(r"^-[0.]*[1-9]"), "-").otherwise("")
-    can_be_spelled = exponent.between(-_MAX_SPELLED_EXPONENT, _MAX_SPELLED_EXPONENT)
-    return F.when(can_be_spelled, F.concat(sign, unsigned)).otherwise(literal)
+    padded = F.concat(F.repeat(zero, -point), digits, F.repeat(zero, exponent))
+    whole, fraction = F.left(padded, point), F.substr(padded, F.greatest(point, F.lit(0)) + 1)
+    whole, fraction = (F.nullif(part, F.lit("")) for part in (F.ltrim(whole, zero), F.rtrim(fraction, zero)))
+    unsigned = F.concat_ws(".", F.coalesce(whole, zero), fraction)
+    return (
+        F.when(~digits.rlike("[1-9]"), zero)
+        .when(exponent.between(-_LONGEST_STRING, _LONGEST_STRING), F.concat(F.regexp_extract(literal, "^-?", 0), unsigned))
+        .otherwise(F.raise_error(F.concat(F.lit("Too many digits to spell out: "), literal)))
+    )
 
 
 def floor_divide(value: Column, divisor: int) -> Column:

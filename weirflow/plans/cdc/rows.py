@@ -6,6 +6,8 @@ of a name winning. All of this is array arithmetic within one event, so it needs
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -20,15 +22,20 @@ from weirflow.plans.cdc.frames import EVENT_KEY
 SOURCE_ROW = ["slot", "table_name", "row_key"]
 
 # The parser turns a number with an exponent or over 38 digits into a double, which would lose digits.
-# Such a value is first wrapped, as text, in an object of its own.
+# Such a value is first wrapped, as text, in an object of its own, under a random name that no payload can have.
 _INEXACT_VALUE = r'"value"\s*:\s*(?=-?(?:[\d.]{39}|[\d.]++[eE]))(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
-_WRAPPER_START = '{"number_literal":"'
+_WRAPPER = f"number_{uuid.uuid4().hex}"
+_WRAPPER_START = f'{{"{_WRAPPER}":"'
 
 
 def _protect_numbers(text: Column) -> Column:
     return F.regexp_replace(text, _INEXACT_VALUE, f'"value":{_WRAPPER_START}$1"}}')
 
 
+def _unwrap_numbers(json: Column) -> Column:
+    return F.regexp_replace(json, re.escape(_WRAPPER_START) + r'([^"]*)"\}', "$1")
+
+
 def with_entries(events: DataFrame, keep: Column | None = None, with_types: bool = False) -> DataFrame:
     """Add ``table_name``, ``change_kind`` and what this module's expressions need, for the events to ``keep``.
 
@@ -80,7 +87,8 @@ def value_text(value: Column) -> Column:
         literal = F.split_part(text, F.lit('"'), F.lit(4))
         return (
             F.when(text.isin("true", "false") & is_not_string, F.translate(text, "tf", "TF"))
-            .when(text.startswith(_WRAPPER_START) & is_not_string, plain_decimal(literal))
+            .when(text.startswith(_WRAPPER_START), using(literal, plain_decimal))
+            .when(text.contains(_WRAPPER), _unwrap_numbers(text))
             .otherwise(text)
         )
 
@@ -90,7 +98,7 @@ def value_text(value: Column) -> Column:
 def number_literal(value: Column) -> Column:
     """An entry's value as text if it is a JSON number, else null."""
     is_plain = json_type(value).isin("integer", "number")
-    return F.when(is_plain, value.cast("string")).otherwise(F.try_variant_get(value, "$.number_literal", "string"))
+    return F.when(is_plain, value.cast("string")).otherwise(F.try_variant_get(value, f"$.{_WRAPPER}", "string"))
 
 
 def image_text(name: Column) -> Column:
