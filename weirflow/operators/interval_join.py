@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from weirflow.functions.numbers import floor_divide
 from weirflow.functions.times import MICROS_PER_SECOND, period_number
+from weirflow.operators.skew import row_hash
 
 
 @dataclass(frozen=True)
@@ -134,7 +135,7 @@ def _timeline(left: DataFrame, right: DataFrame, on: Interval, summary: Column)
         "_key", "_cell", F.unix_micros(on.right_time).alias("_at"), "_summary", F.lit(False).alias("_is_left")
     )
     can_match = F.col(on.key).isNotNull() & F.col(on.left_time).isNotNull()
-    anywhere = F.xxhash64(*left.columns)
+    anywhere = row_hash(left)
     probes = left.withColumns(
         {
             "_key": F.when(can_match, F.col(on.key)),

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.operators.skew import Cut, group_hash, hot_group_cuts, is_hot
+from weirflow.operators.skew import Cut, group_hash, hot_group_cuts, is_hot, row_hash
 from weirflow.sources.tables import estimated_bytes
 
 BROADCAST_BYTES_SETTING = "spark.weirflow.broadcastBytes"
@@ -50,7 +50,7 @@ def _salted_join(rows: DataFrame, side: DataFrame, keys: list[str], cuts: Sequen
     hashes, counts = (F.from_json(F.lit(json.dumps(part)), "array<bigint>") for part in zip(*cuts_per_key.items()))
     last_salt = F.when(is_hot(keys, cuts), F.map_from_arrays(hashes, counts)[group_hash(keys)]).otherwise(0)
     # The partition id spreads exact copies. Unlike a random number, it is the same when a task is rerun.
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), last_salt + 1))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_hash(rows), F.spark_partition_id()), last_salt + 1))
     # Equal keys hash alike only if their types are equal.
     aligned = side.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
     copies = aligned.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))

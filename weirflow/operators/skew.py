@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from weirflow.functions.evaluation import using
 from weirflow.session import parallelism
+from weirflow.sources.tables import quoted
 
 MIN_PIECE_ROWS_SETTING = "spark.weirflow.minPieceRows"
 
@@ -33,6 +34,13 @@ def group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A number that spreads different rows. Maps and variants, which Spark cannot hash, count as their text."""
+    unhashable = {name for name, kind in rows.dtypes if "map<" in kind or "variant" in kind}
+    columns = {name: F.col(quoted(name)) for name in rows.columns}
+    return F.xxhash64(*(column.cast("string") if name in unhashable else column for name, column in columns.items()))
+
+
 def hot_group_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[Cut]:
     """Sorted points ``(group hash, *order)`` that cut each hot group into pieces fit for one task.
 
