@@ -47,7 +47,9 @@ def without_broadcasts(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    """The folder that holds the sample tables in several sizes."""
+    """The folder that holds the sample tables in several sizes. Without it, the tests that need them are skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

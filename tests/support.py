@@ -6,7 +6,8 @@ import bisect
 import json
 import math
 import struct
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -136,3 +137,27 @@ def assert_tail_summary(summary: Sequence[int], values: Sequence[int]) -> None:
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the physical plans of all that runs within the block, writes and micro-batches included."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def last_execution() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        count = history.executionsCount()
+        return history.executionsList(count - 1, 1).head().executionId() if count else -1
+
+    plans: list[str] = []
+    first = last_execution() + 1
+    yield plans
+    executions = map(history.execution, range(first, last_execution() + 1))
+    plans += [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
+
+
+def assert_plans_scale(plans: Sequence[str]) -> None:
+    """Check that there are plans, and that none compares all rows with all or calls Python row by row."""
+    assert plans
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert not [plan for plan in plans if node in plan]

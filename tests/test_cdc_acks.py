@@ -2,7 +2,12 @@
 
 import random
 
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+
 from tests.support import Feed, at, change, data_frame, events_of, frame_of, rows_of
+from weirflow.operators.merge import KeyedTable
 from weirflow.plans.cdc import acks, frames, trackers
 from weirflow.sources.tables import Table
 from weirflow.streaming.runner import finish
@@ -54,11 +59,37 @@ def test_the_tracker_equals_a_recount_after_every_restart_and_forgets_acknowledg
         expected = list(recount(events[:end], acked[:end]))
         assert rows_of(trackers.current_frontiers(target)) == expected
 
-    remembered = spark.read.parquet(f"{once.checkpoint}/ack_frontier_pending/even").where("events > 0")
+    state = KeyedTable(Table(spark, f"{once.checkpoint}/ack_frontier_pending"), ["slot", "seq_range"])
+    remembered = state.read().select(F.inline("runs")).where("events > 0")
     one_run_per_slot, the_gap_and_the_run_after_it = len(expected), 2
     assert remembered.count() == one_run_per_slot + the_gap_and_the_run_after_it
 
 
+def test_the_tracker_writes_only_named_ranges_survives_a_repeat_and_refuses_disorder(spark, tmp_path, once, monkeypatch):
+    events = Feed(spark, tmp_path / "events", "slot string, seq bigint, lsn bigint")
+    acked, target = Feed(spark, tmp_path / "acks", "slot string, seq bigint"), Table(spark, f"{tmp_path}/frontiers")
+
+    def run():
+        finish(trackers.start_frontier_tracker(events.table.stream(), acked.table.stream(), target, once, "t", 10))
+
+    events.add(*(("a", seq, seq) for seq in range(35)))
+    acked.add(*(("a", seq) for seq in range(23) if seq != 4))
+    run()
+    events.add(("a", 35, 35), ("a", 36, 36))
+    acked.add(("a", 4), ("a", 35), ("a", 36))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(trackers, "append_batch")
+        run()
+    run()
+
+    assert rows_of(trackers.current_frontiers(target)) == [("a", 37, 22, 14, 23)]
+    written = spark.read.parquet(f"{once.checkpoint}/t_pending/_incoming/*/*")
+    assert rows_of(written.select("seq_range")) == [(0,), (3,)]
+    events.add(("a", 30, 30))
+    with pytest.raises(StreamingQueryException, match="has seq 30 after 36"):
+        run()
+
+
 def test_change_volume_adds_up_across_a_restart(spark, tmp_path, once):
     feed, target = Feed(spark, tmp_path / "in", "replication_frames"), Table(spark, f"{tmp_path}/volume")
     payload = change("I", {"id": 1})

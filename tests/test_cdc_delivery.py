@@ -12,12 +12,12 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark import TaskContext, cloudpickle
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PythonException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import Feed, assert_tail_summary, at, data_frame, events_of, frame_of, keepalive, rows_of, sql_rows
 from weirflow.operators.packing import BatchLimits
-from weirflow.plans.cdc import delivery, failure_model, frames, queries, retries, sql
+from weirflow.plans.cdc import delivery, failure_model, folder_sink, frames, queries, retries, sql
 from weirflow.plans.cdc.folder_sink import FolderSink
 from weirflow.plans.cdc.forwarder import Forwarder
 from weirflow.plans.cdc.publisher import Failure, Sink, publish
@@ -37,6 +37,8 @@ QUICK = RetryPolicy(backoff_ms=1)
 class ObedientSink(Sink):
     """Answers as each payload asks, and notes the ``seq`` values of every call in a file per lane."""
 
+    orders_by_arrival = True
+
     def __init__(self, folder: Path):
         folder.mkdir()
         self.folder = folder
@@ -46,8 +48,8 @@ class ObedientSink(Sink):
         calls = []
 
         def send(records, attempt):
-            calls.append([record["seq"] for record in records])
-            wishes = [record["payload"] for record in records]
+            calls.append(records["seq"].to_pylist())
+            wishes = records["payload"].to_pylist()
             if b"hang up" in wishes:
                 raise ConnectionError("The line went dead.")
             if b"deny" in wishes:
@@ -85,7 +87,33 @@ def test_only_retriable_failures_are_sent_again(spark, sink):
         (8, 3, "retry_exhausted_exception", b"ok"),
         (9, 3, "retry_exhausted_exception", b"ignore"),
     ]
-    assert sink.calls() == [[1, 2], [2], [3, 4], [4], [4], [5, 6], *[[7, 8]] * 3, *[[9]] * 3]
+    assert sorted(sink.calls()) == [[1, 2], [2], [3, 4], [4], [4], [5, 6], *[[7, 8]] * 3, *[[9]] * 3]
+
+
+def test_a_failing_record_waits_for_its_backoff_without_holding_up_the_others(spark, sink):
+    events = events_of(spark, (0, b"busy once"), (0, b"ok"), (0, b"ok"))
+
+    log = publish(events, sink, ONE_KEY, BatchLimits(max_records=1), RetryPolicy(backoff_ms=1000))
+    (failed_at,), (resent_at,) = rows_of(log.where("seq = 1").select("attempted_at"))
+
+    assert sink.calls() == [[1], [2], [3], [1]]
+    assert (resent_at - failed_at).total_seconds() >= 0.8
+
+
+def test_a_lane_pauses_while_too_much_waits_for_a_retry(spark, sink):
+    events = events_of(spark, (0, b"busy once"), (0, b"busy once"), (0, b"ok"))
+
+    publish(events, sink, ONE_KEY, BatchLimits(max_records=2), max_inflight_bytes=15).collect()
+
+    assert sink.calls() == [[1, 2], [1, 2], [3]]
+
+
+def test_a_hot_key_is_spread_over_the_lanes(spark, sink):
+    sink.orders_by_arrival = Sink.orders_by_arrival
+
+    publish(events_of(spark, *[(0, b"ok")] * 40), sink, ONE_KEY).collect()
+
+    assert sorted(map(len, sink.calls())) == [10] * 4
 
 
 def test_batches_close_at_the_byte_limit_and_at_the_deadline(spark, sink):
@@ -136,11 +164,19 @@ class TestForwarder:
             (7, 3, 2, "delivered", 30),
             (8, 4, 1, "delivered", 40),
         ]
-        assert rows_of(forwarder.frontiers.read()) == [("a", 2, 30), ("a", 4, 40), ("b", 1, 5), ("b", 1, 5)]
+        assert rows_of(forwarder.frontiers.read()) == [("a", 2, 30, 3), ("a", 4, 40, 8), *[("b", 1, 5, 6)] * 2]
         assert rows_of(forwarder.table("dead_letters").read().select("seq", "payload")) == [(3, b"invalid")]
         assert rows_of(forwarder.table("malformed").read().select("seq", "error_reason")) == [(4, "unknown_tag")]
         assert "Micro-batch 1 has 1 events below their slot's highest log position." in caplog.messages
 
+    def test_a_file_out_of_order_stops_the_job_before_it_is_sent(self, feed, forwarder, sink, once):
+        finish(forwarder.start(feed.table.stream(), once))
+        feed.add((0, "a", at(0), data_frame(5, b"ok")))
+
+        with pytest.raises(StreamingQueryException, match="has seq 0 after 3"):
+            finish(forwarder.start(feed.table.stream(), once))
+        assert [0] not in sink.calls()
+
     def test_nothing_is_acknowledged_until_the_dead_letters_are_stored(self, feed, forwarder, once):
         obstacle = Path(forwarder.namespace, "dead_letters")
         obstacle.parent.mkdir()
@@ -192,6 +228,14 @@ def test_lost_tasks_neither_lose_nor_repeat_records_in_the_folder_sink(spark, tm
     assert rows_of(sink.read(spark).select("seq")) == rows_of(attempts.select("seq")) == rows_of(events.select("seq"))
 
 
+def test_a_failed_flush_fails_the_task_instead_of_sending_the_records_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder_sink, "_BUFFER_BYTES", 1)
+    (tmp_path / "shard=0").write_text("A file where the shard's folder should be.")
+
+    with pytest.raises(PythonException, match="SinkBrokenError"):
+        publish(events_of(spark, (0, b"x")), FolderSink(spark, str(tmp_path), shards=1)).collect()
+
+
 def test_executors_need_no_installed_copy_of_the_library(spark, tmp_path):
     shipped = cloudpickle.dumps((FolderSink(spark, str(tmp_path)), BatchLimits(), RetryPolicy()))
     unpack = "import pickle, sys; sys.modules['weirflow'] = None; pickle.load(sys.stdin.buffer)"

@@ -1,18 +1,22 @@
 """Replicas under changes that come late, twice, or with new columns."""
 
 import json
+import re
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tests.support import Feed, at, change, data_frame, events_of, rows_of, sql_rows
-from weirflow.plans.cdc import frames, history, queries, sql
+from weirflow.plans.cdc import frames, history, queries, replicas, routing, rows, sql
 from weirflow.plans.cdc.replicas import Replica
 from weirflow.plans.cdc.typed_replicas import TypedReplicas
+from weirflow.sources.inputs import load
 from weirflow.sources.tables import Table
 from weirflow.streaming.runner import finish
 
 
 def test_an_older_change_does_not_bring_back_a_deleted_or_moved_row(spark, tmp_path, once):
-    feed, replica = Feed(spark, tmp_path / "in", "replication_frames"), Replica(Table(spark, f"{tmp_path}/out"), 2)
+    feed, replica = Feed(spark, tmp_path / "in", "replication_frames"), Replica(Table(spark, f"{tmp_path}/out"))
     later = [(30, change("D", old={"id": 1})), (40, change("U", {"id": 3, "note": None}, {"id": 2}))]
     earlier = [(10, change("I", {"id": 1})), (20, change("I", {"id": 2})), (25, change("I", {"id": 4}))]
 
@@ -24,7 +28,7 @@ def test_an_older_change_does_not_bring_back_a_deleted_or_moved_row(spark, tmp_p
 
 
 def test_catching_up_twice_changes_nothing_the_second_time(spark, tmp_path):
-    replica = Replica(Table(spark, str(tmp_path)), 2)
+    replica = Replica(Table(spark, str(tmp_path)))
     replica.apply(events_of(spark, *((key, change("I", {"id": key})) for key in (1, 2, 3))))
     events = events_of(
         spark,
@@ -52,18 +56,21 @@ def test_lineage_passes_through_a_recurring_key_and_stops_at_an_insert(spark):
 
 
 def test_typed_tables_gain_columns_and_rescue_what_does_not_fit(spark, tmp_path):
-    replicas = TypedReplicas(spark, str(tmp_path), buckets=4)
+    typed = TypedReplicas(spark, str(tmp_path))
     first = [change("I", {"id": key, "total": 1.5}) for key in (1, 2, 3)] + [change("I", {"id": "x"}, table="Orders")]
     second = [change("D", old={"id": 2}), change("U", {"id": 3, "total": 1e-13, "is paid": True, "_lsn": 5, "ID": 6})]
 
-    replicas.apply(events_of(spark, *enumerate(first)))
-    replicas.apply(events_of(spark, *enumerate(first + second)))
+    typed.apply(events_of(spark, *enumerate(first)))
+    typed.apply(events_of(spark, *enumerate(first + second)))
+    before_compacting = rows_of(typed.listing())
+    typed.compact()
 
-    assert replicas.catalog() == {
+    assert rows_of(typed.listing()) == before_compacting
+    assert typed.catalog() == {
         "public.Orders": {"id": "string"},
         "public.orders": {"id": "bigint", "is paid": "boolean", "total": "decimal(38,12)"},
     }
-    assert rows_of(replicas.read_all()["public.orders"].select("id", "total", "is paid", "_rescued")) == [
+    assert rows_of(typed.read_all()["public.orders"].select("id", "total", "is paid", "_rescued")) == [
         (1, Decimal("1.5"), None, []),
         (3, None, True, [("ID", "6"), ("_lsn", "5"), ("total", "0.0000000000001")]),
     ]
@@ -84,3 +91,47 @@ def test_typed_tables_hold_the_rows_and_values_of_the_plain_replica(spark, data_
             assert f"|{pair}|" in rest
             rest = rest.replace(f"|{pair}|", "|")
         assert "=" not in rest
+
+
+def test_typed_tables_of_migrating_databases_have_the_rows_of_the_plain_replica(spark, data_dir, duck):
+    expected = sql_rows(duck, sql.REPLICA_ROWS.replace("replication_frames", "migration_frames"))
+
+    typed = queries.migrated_replicas(spark, data_dir).select("slot", "table_name", "row_key", "lsn")
+
+    assert rows_of(typed) == [row[:4] for row in expected]
+
+
+def test_the_extreme_numbers_of_migrating_databases_keep_every_digit(spark, data_dir):
+    events = frames.events(load(spark, data_dir, "migration_frames"))
+    payloads, spellings = dict(rows_of(events.select("seq", "payload"))), []
+
+    for seq, name, text in rows_of(rows.unfold(events).select("seq", "column_name", "column_value")):
+        envelope = json.loads(payloads[seq], parse_float=Decimal, parse_int=Decimal)
+        entries = [*envelope.get("identity", ()), *envelope.get("columns", ())]
+        if isinstance(value := {entry["name"]: entry["value"] for entry in entries}[name], Decimal):
+            assert re.fullmatch(r"-?\d+(\.\d*[1-9])?", text) and Decimal(text) == value
+            spellings.append(text)
+
+    assert max(map(len, spellings)) > 1000
+
+
+def test_a_change_of_21_million_characters_keeps_its_key_and_reaches_the_replica(spark, tmp_path):
+    start, end = change("I", {"id": 1, "content": "@"}, table="files").decode().split("@")
+    payload = F.concat(F.lit(start), F.repeat(F.lit("x"), F.col("lsn").cast("int")), F.lit(end)).cast("binary")
+    events = Table(spark, f"{tmp_path}/events").replace(events_of(spark, (21_000_000, b"")))
+    events, replica = events.withColumn("payload", payload), Replica(Table(spark, f"{tmp_path}/replica"))
+
+    replica.apply(events)
+
+    assert rows_of(routing.with_routing(events).select("partition_key")) == [("public.files:id=1",)]
+    assert rows_of(replica.read().select(F.length("row_text"))) == [(21_000_000 + len("content=|id=1"),)]
+
+
+def test_nested_values_come_through_intact_and_are_no_numbers(spark):
+    values = {"id": 1, "total": {"number_literal": "12"}, "nested": {"value": "@"}, "plain": "@"}
+    events = events_of(spark, (1, change("I", values).replace(b'"@"', b"1e5")))
+
+    cells = dict(rows_of(rows.unfold(events).select("column_name", "column_value")))
+
+    assert cells == {"id": "1", "total": '{"number_literal":"12"}', "nested": '{"value":1e5}', "plain": "100000"}
+    assert rows_of(replicas.consolidated_orders(events).select("id", "total")) == [(1, None)]

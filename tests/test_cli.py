@@ -38,6 +38,40 @@ def test_a_job_runs_once_from_the_command_line(spark, tmp_path):
     assert rows_of(stored.select("partition_key", "payload")) == [("public.orders:id=1", payload)]
 
 
+def test_a_second_forwarder_takes_over_listed_tables_and_keeps_what_the_first_stored(spark, tmp_path):
+    payloads = [change("I", {"id": 1}), change("I", {"id": 2}), change("I", {"id": 3}, table="other")]
+    payloads.append(change("I", {"id": 4, "note": "x" * 1000}))
+    captured = [(seq, "a", at(0), data_frame(10 * seq, payload)) for seq, payload in enumerate(payloads, 1)]
+    Feed(spark, tmp_path / "frames", "replication_frames").add(*captured)
+    Feed(spark, tmp_path / "slots", "replication_slots").add(("a", True, None, "0/14"), ("idle", True, None, "0/7"))
+    forward = ["cdc-forward", "--once", *(f"--{name}={tmp_path}/{name}" for name in ("frames", "sink", "namespace"))]
+    takeover = [f"--slots={tmp_path}/slots", "--tables", "public.orders", "--max-inflight-bytes=1000"]
+
+    cli.main([*forward, f"--checkpoint={tmp_path}/first"])
+    cli.main([*forward, f"--checkpoint={tmp_path}/second", *takeover])
+
+    def stored(table, *columns):
+        return [row[1:] for row in rows_of(spark.read.parquet(f"{tmp_path}/{table}").select("checkpoint", *columns))]
+
+    assert stored("sink", "seq") == [(1,), (2,), (3,), (4,), (2,)]
+    assert stored("namespace/ledger", "seq", "ack_id", "tries")[3:] == [(4, 4, 1), (2, 1, 1), (4, 2, 0)]
+    assert stored("namespace/dead_letters", "drop_reason", "payload") == [("over_budget", payloads[3])]
+    assert stored("namespace/frontiers", "slot", "confirmed_lsn") == [("a", 40), ("a", 40), ("idle", 7)]
+
+
+def test_a_replica_of_listed_tables_is_compacted_for_plain_readers(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "frames", "replication_frames")
+    locations = [f"--{name}={tmp_path}/{name}" for name in ("frames", "target", "checkpoint")]
+    for lsn in (1, 2):
+        payloads = [change("I", {"id": 1}, table=table) for table in ("orders", "other")]
+        feed.add(*((2 * lsn + seq, "a", at(0), data_frame(lsn, payload)) for seq, payload in enumerate(payloads)))
+        cli.main(["cdc-apply", *locations, "--once", "--tables=public.orders"])
+
+    cli.main(["compact-keyed", f"--table={tmp_path}/target", "--kept-by=cdc-apply"])
+
+    assert rows_of(spark.read.parquet(f"{tmp_path}/target").select("table_name", "lsn")) == [("public.orders", 2)]
+
+
 def test_a_ready_made_query_stores_its_result(spark, data_dir, duck, tmp_path):
     cli.main(["query", "cdc.slot_lag", f"--data-dir={data_dir}", f"--output={tmp_path}/lag"])
 

@@ -5,6 +5,7 @@ import logging
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import Feed, assert_matches_sql, assert_tail_summary, at, frame_of, rows_of, sql_rows
 from weirflow.operators.records import transform_records
@@ -82,16 +83,48 @@ def test_the_upsert_job_keeps_the_last_correction_whichever_comes_first(inputs,
     inputs.facts.add(fact(1, 0, arrived=9, metric=1.5), fact(2, 0, user_id=2, arrived=1))
     inputs.sessions.add(session(100, 1), session(101, 2))
     inputs.advance_to(500)
-    finish(inputs.job(once).start_upsert(inputs.target, buckets=2))
+    finish(inputs.job(once).start_upsert(inputs.target))
 
     inputs.facts.add(fact(1, 600, arrived=1), fact(2, 600, arrived=9, metric=2.5))
     inputs.advance_to(1000)
-    finish(inputs.job(once).start_upsert(inputs.target, buckets=2))
+    finish(inputs.job(once).start_upsert(inputs.target))
 
-    found = inputs.target.read().select("event_id", "metric_value", "session_id", "customer_segment")
+    events = jobs.enriched_events(inputs.target).read()
+    found = events.select("event_id", "metric_value", "session_id", "customer_segment")
     assert rows_of(found) == [(1, 1.5, 101, "retail"), (2, 2.5, None, "retail")]
 
 
+def test_the_upsert_job_improves_open_facts_drops_late_rows_and_releases_its_state(spark, inputs, once, caplog):
+    def run():
+        finish(inputs.job(once).start_upsert(inputs.target))
+        return rows_of(jobs.enriched_events(inputs.target).read().select("event_id", "session_id", "campaign_id"))
+
+    inputs.facts.add(fact(1, 0), fact(2, -500))
+    inputs.sessions.add(session(100, -30))
+    inputs.advance_to(89)
+    assert run() == [(1, 100, None), (2, None, None)]
+
+    inputs.facts.add(fact(3, 44))
+    inputs.claims.add(claim(1, 7, 45))
+    assert run() == [(1, 100, 7), (2, None, None)]
+    assert "Dropped 1 late rows in micro-batch 1." in caplog.messages
+    assert spark.read.parquet(f"{once.checkpoint}/enrich_upsert_window/odd").where("event_id = 2").isEmpty()
+
+
+def test_a_busy_user_costs_the_upsert_job_its_rows_and_not_their_pairs(spark, inputs, once):
+    """The 2.5 billion pairs of these rows could not be formed in the time that this test takes."""
+    numbers = spark.range(50_000).withColumn("time", F.timestamp_micros(F.unix_micros(F.lit(at(0))) + F.col("id")))
+    for feed, columns in ((inputs.facts, ("event_id", "event_ts")), (inputs.sessions, ("session_id", "session_ts"))):
+        feed.table.append(numbers.toDF(*columns).withColumn("user_id", F.lit(1)).to(feed.table.schema))
+
+    query = inputs.job(once).start_upsert(inputs.target)
+    has_ended = query.awaitTermination(120)
+    query.stop()
+
+    assert has_ended
+    assert rows_of(inputs.target.read().groupBy("session_id").count()) == [(49_999, 50_000)]
+
+
 def test_rows_behind_the_watermark_are_dropped_and_counted(inputs, once):
     def run():
         joined = jobs.session_stream(inputs.facts.table.stream(), inputs.sessions.table.stream())

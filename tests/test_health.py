@@ -4,11 +4,13 @@ import json
 import logging
 
 import numpy as np
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import Feed, assert_tail_summary, at, connect, frame_of, rows_of, sql_rows
 from weirflow.plans import CUTOFF
-from weirflow.plans.health import forecasts, metrics, monitor, queries, sql
+from weirflow.plans.health import forecasts, history, metrics, monitor, queries, sql
 from weirflow.sources.inputs import load
 from weirflow.sources.tables import Table
 from weirflow.streaming.listeners import EventRecorder
@@ -50,6 +52,19 @@ def test_streaks_carry_across_restarts_and_silent_micro_batches(spark, tmp_path,
         (4, True, False),
         (5, False, True),
     ]
+    feed.add(logged(0, "b", False))
+    with pytest.raises(StreamingQueryException, match="has log_id 0 after 8"):
+        finish(monitor.start_monitor(feed.table.stream(), health, alerts, once))
+
+
+def test_an_incident_is_an_unbroken_stretch_of_six_or_more_reports_behind(spark):
+    behind = [True] * 5 + [False] + [True] * 7 + [False] + [True] * 6
+    events = frame_of(spark, "listener_events", [logged(turn, "a", flag, turn) for turn, flag in enumerate(behind, 1)])
+
+    incidents = history.backlog_incidents(metrics.parse_reports(events))
+
+    found = incidents.select("first_log_id", "last_log_id", "report_count", "peak_trigger_ms", "recovered")
+    assert rows_of(found) == [(7, 13, 7, 13, True), (15, 20, 6, 20, False)]
 
 
 def test_the_health_logger_alerts_above_the_latency_limit_and_from_the_sixth_backlog_batch(spark, caplog):

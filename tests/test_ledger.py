@@ -2,7 +2,10 @@
 
 import json
 import logging
-from datetime import date
+from collections import defaultdict
+from contextlib import ExitStack, suppress
+from dataclasses import replace
+from datetime import UTC, date, timedelta
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +15,10 @@ from tests.support import Feed, at, frame_of, rows_of, sql_rows
 from weirflow.operators.expectations import Expectation
 from weirflow.plans.ledger import audits, layers, queries, sql
 from weirflow.plans.ledger.jobs import LedgerJob, add_to_summary, start_dedup, summary_table
+from weirflow.session import overriding
 from weirflow.sources import json_lines
+from weirflow.sources.inputs import load
+from weirflow.sources.landed_schema import LandedSchema
 from weirflow.sources.tables import Table
 from weirflow.streaming.runner import finish
 
@@ -31,7 +37,7 @@ def test_the_job_resumes_with_its_schema_and_counts_each_file_once(spark, tmp_pa
     landing.mkdir()
 
     def run():
-        job = LedgerJob(spark, str(landing), f"{tmp_path}/schema", f"{tmp_path}/tables", once, at(0), summary_buckets=2)
+        job = LedgerJob(spark, str(landing), f"{tmp_path}/schema", f"{tmp_path}/tables", once, at(0))
         return job, [report.counts for report in job.run()]
 
     first = [line(1, 7, 999.5, "2024-01-02T10:00:00Z", site=3), line(None, 7, -1), line("t", None, 1), '{"cut', ""]
@@ -52,20 +58,125 @@ def test_the_job_resumes_with_its_schema_and_counts_each_file_once(spark, tmp_pa
         ("8", date(2024, 1, 10), 1, None, at(0), None),
     ]
     kept = job.staging.read().where("customer_id = '7'").select("site", F.to_json("_rescued"))
-    assert rows_of(kept) == [(None, '{"extra":"[1]","site":"\\"north\\""}'), (3, "{}")]
+    assert rows_of(kept) == [(None, '{"/site":"\\"north\\"","/extra":"[1]"}'), (3, "{}")]
 
 
-def test_members_that_cannot_have_a_column_are_rescued(spark, tmp_path):
-    lines = landed(spark, '{"a.b":1,"x`y":true,"Size":2,"size":3,"ingested_at":4}', '{"size":5}')
-    location = Table(spark, f"{tmp_path}/schema")
-    json_lines.stored_schema(lines, location)
+def test_a_job_started_on_an_empty_folder_infers_later_and_adds_columns_on_request(spark, tmp_path, once):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def raw_table(**settings):
+        job = LedgerJob(spark, str(landing), f"{tmp_path}/schema", f"{tmp_path}/tables", once, **settings)
+        finish(job.start_raw())
+        return job.raw.read_or_empty()
 
-    kept = json_lines.stored_schema(landed(spark, '{"later":1}'), location)
-    types = json_lines.column_types(kept, {}, reserved=("ingested_at",))
+    assert raw_table().isEmpty()
+    (landing / "1.json").write_text(line(1, 1, 1, site={"floor": 3}))
+    assert ("site", "struct<floor:bigint>") in raw_table().dtypes
+    (landing / "2.json").write_text(line(2, 1, 1, site={"rooms": [1.5]}, rush=True))
 
-    assert types == {"size": "bigint", "a.b": "bigint", "x`y": "boolean"}
-    records = json_lines.parse_records(lines, types)
-    assert rows_of(records) == [(3, 1, True, [("Size", "2"), ("ingested_at", "4")]), (5, None, None, [])]
+    found = raw_table(add_new_columns=True).select("transaction_id", "site.floor", "site.rooms", "rush")
+    assert rows_of(found) == [("1", 3, None, None), ("2", None, [1.5], True)]
+
+
+def test_the_four_layers_run_side_by_side_on_a_timed_trigger(spark, tmp_path, once):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    options = replace(once, trigger="200 milliseconds")
+    job = LedgerJob(spark, str(landing), f"{tmp_path}/schema", f"{tmp_path}/tables", options, at(0))
+    (landing / "1.json").write_text(line(1, "a", 1))
+
+    with ExitStack() as running:
+        queries_in_order = list(job.start_layers())
+        for query in queries_in_order:
+            running.callback(query.stop)
+        (tmp_path / "2.json").write_text(line(2, "a", 2))
+        (tmp_path / "2.json").rename(landing / "2.json")
+        for query in queries_in_order:
+            query.processAllAvailable()
+
+    assert rows_of(job.summary.read().select("transaction_count", "total_amount")) == [(2, 3.0)]
+
+
+def test_the_first_schema_with_a_member_is_kept(spark, tmp_path):
+    location = Table(spark, f"{tmp_path}/schema")
+
+    for body in ("{}", '{"first":1}', '{"later":1}'):
+        kept = json_lines.stored_schema(landed(spark, body), location)
+
+    assert rows_of(kept) == [("first", "bigint", 1, 0)]
+
+
+def test_every_member_gets_a_column_however_many_and_however_named(spark, tmp_path):
+    odd = {"a.b": 1, "x`y": True, "Size": 2, "size": 3, "ingested_at": 4, "": 5}
+    lines = landed(spark, json.dumps(odd | {f"m{number}": "text" for number in range(504)})).select("body")
+    schema = LandedSchema(Table(spark, f"{tmp_path}/schema"), reserved=("ingested_at",))
+
+    record = schema.extend(lines, date.min).parse(lines).first().asDict()
+
+    assert record.pop("_rescued") == {}
+    assert len(record) == 510
+    renamed = {"a.b": 1, "x`y": True, "Size_2": 2, "size": 3, "ingested_at_2": 4, "_": 5}
+    assert {name: value for name, value in record.items() if value != "text"} == renamed
+
+
+def evolved_values(weeks):
+    """What ``schema_evolution`` should list, worked out value by value from ``{monday: {line_id: object}}``."""
+    fits = {
+        "bigint": lambda value: type(value) is int and -(2**63) <= value < 2**63,
+        "double": lambda value: type(value) in (int, float),
+        "boolean": lambda value: type(value) is bool,
+        "struct": lambda value: type(value) is dict,
+        "array": lambda value: type(value) is list,
+        "string": lambda value: True,
+    }
+    fields = {}
+    for monday, objects in sorted(weeks.items()):
+        parents = [(line_id, (), "", value) for line_id, value in objects.items()]
+        while parents:
+            by_field = defaultdict(list)
+            for line_id, path, pointer, parent in parents:
+                for key, value in parent.items() if type(parent) is dict else enumerate(parent):
+                    step = str(key).replace("~", "~0").replace("/", "~1")
+                    if value is not None:
+                        by_field[*path, key if type(parent) is dict else None].append((line_id, f"{pointer}/{step}", value))
+            parents = []
+            for path, found in by_field.items():
+                narrowest = next(name for name, test in fits.items() if all(test(value) for *_, value in found))
+                kind, added = fields.setdefault(path, (narrowest, monday))
+                for line_id, pointer, value in found:
+                    yield (line_id, pointer), (kind, added, not fits[kind](value)), value
+                    if kind in ("struct", "array") and fits[kind](value):
+                        parents.append((line_id, path, pointer, value))
+
+
+def test_the_evolving_table_holds_every_value_with_the_type_of_its_first_week(spark, data_dir, tmp_path):
+    bodies = [
+        '{"hollow":{},"lists":[[],null],"a/b":{"c~":1,"C~":"x"},"mixed":1,"line_id":1,"late":null}',
+        '{"hollow":{"inner":{}},"lists":[[{}],3],"a/b":{"c~":1.5,"new":[true,0]},"mixed":{"deep":1},"late":2.5}',
+        '{"hollow":{"inner":{"leaf":1}},"lists":[[{"0":"x"},{}],[]],"a/b":[],"late":2,"line_id":{}}',
+    ]
+    extra = [(10**9 + week, "x.json", at(week * 7 * 86_400), body) for week, body in enumerate(bodies)]
+    lines = load(spark, data_dir, "erp_landing").union(frame_of(spark, "erp_landing", extra))
+    lines.write.parquet(f"{tmp_path}/erp_landing.parquet")
+    weeks = defaultdict(dict)
+    for line_id, _, landed_at, body in rows_of(lines):
+        with suppress(ValueError):
+            if type(value := json.loads(body, parse_constant=int)) is dict:
+                day = landed_at.astimezone(UTC).date()
+                weeks[day - timedelta(day.weekday())][line_id] = value
+
+    found = rows_of(queries.schema_evolution(spark, str(tmp_path)))
+
+    for row, (key, field, value) in zip(found, sorted(evolved_values(weeks)), strict=True):
+        assert row[:5] == key + field
+        kind, _, is_rescued = field
+        expected = dict.fromkeys(("bigint", "double", "boolean", "string"))
+        if kind == "string":
+            expected[kind] = str(value) if type(value) in (str, int) else row[8] or "some spelling"
+        elif kind in expected and not is_rescued:
+            expected[kind] = float(value) if kind == "double" else value
+        assert row[5:] == tuple(expected.values())
 
 
 def test_strict_mode_fails_on_unreadable_but_not_on_missing_values(spark):
@@ -105,7 +216,7 @@ def test_adding_to_the_summary_keeps_its_other_rows(spark, tmp_path):
     def staged(*bodies):
         return layers.staging_layer(layers.base_layer(layers.raw_layer(landed(spark, *bodies), at(0))))
 
-    summary = summary_table(Table(spark, f"{tmp_path}/summary"), buckets=2)
+    summary = summary_table(Table(spark, f"{tmp_path}/summary"))
 
     add_to_summary(staged(line(1, "a", 1), line(2, "b", 2)), summary)
     restated = add_to_summary(staged(line(3, "b", None)), summary)
@@ -133,13 +244,14 @@ def test_the_watermarked_summary_drops_only_late_lines(spark, data_dir, duck):
     assert not summary
 
 
-def test_the_watermarked_summary_closes_old_days_and_reports_the_loss(spark, tmp_path, caplog):
+@pytest.mark.parametrize("tasks", ["1", "3"])
+def test_the_watermarked_summary_closes_old_days_and_reports_the_loss(spark, tmp_path, caplog, tasks):
     days = ["2024-01-01", "2024-01-09", "2024-01-01", "2024-01-01", "2024-01-08"]
     rows = [(number, "a.json", at(number), line(number, 1, 1, day)) for number, day in enumerate(days)]
     frame_of(spark, "erp_landing", rows).write.parquet(f"{tmp_path}/erp_landing.parquet")
 
-    with caplog.at_level(logging.INFO, "weirflow"):
-        summary = queries.summary_watermarked(spark, str(tmp_path))
+    with caplog.at_level(logging.INFO, "weirflow"), overriding(spark, {"spark.sql.shuffle.partitions": tasks}):
+        summary = queries.summary_watermarked(spark, str(tmp_path), step=timedelta(seconds=2))
 
     assert rows_of(summary.select(F.dayofmonth("event_date"), "transaction_count")) == [(1, 1), (8, 1), (9, 1)]
     assert "2 of 5 transactions were dropped as late." in caplog.messages

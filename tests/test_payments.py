@@ -2,10 +2,14 @@
 
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tests.support import Feed, at, frame_of, rows_of
 from weirflow.plans.payments import jobs
 from weirflow.sources.tables import Table
 from weirflow.streaming.runner import finish
+from weirflow.streaming.state import CarriedState
 
 
 def record(record_id, payment_id, amount, status="succeeded", second=5):
@@ -22,16 +26,20 @@ def test_a_rerun_replaces_the_layers(spark, tmp_path):
     assert [Table.within(spark, str(tmp_path), name).read().count() for name in ("raw", "base", "staging")] == [3, 2, 2]
 
 
-def test_a_replaced_record_leaves_its_group_and_an_older_one_changes_nothing(spark, tmp_path, once):
+def test_a_replaced_record_leaves_its_group_and_an_older_one_changes_nothing(spark, tmp_path, once, monkeypatch):
     feed = Feed(spark, tmp_path / "in", "raw_payments")
 
     def totals_after(*records):
         feed.add(*records)
-        finish(jobs.start_status_totals(feed.table.stream(), f"{tmp_path}/out", once, buckets=16))
+        finish(jobs.start_status_totals(feed.table.stream(), f"{tmp_path}/out", once))
         return rows_of(Table.within(spark, f"{tmp_path}/out", "status_totals").read().drop("currency"))
 
     first = totals_after(record(1, "a", "1", "pending"), record(2, "b", "2", "paid"), record(3, "c", "?", None))
-    second = totals_after(record(4, "a", "3", "paid", 6), record(5, "b", "9", "pending", 4), record(6, None, "9"))
+    # The first try of this micro-batch stops after its merge, before the totals are saved.
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(CarriedState, "save")
+        totals_after(record(4, "a", "3", "paid", 6), record(5, "b", "9", "pending", 4))
+    second = totals_after(record(6, None, "9"))
 
     assert first == [(None, 1, None), ("paid", 1, Decimal(2)), ("pending", 1, Decimal(1))]
     assert second == [(None, 1, None), ("paid", 2, Decimal(5))]

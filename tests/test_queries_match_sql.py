@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, assert_plans_scale, executed_plans
 from weirflow.plans.cdc import queries as cdc
 from weirflow.plans.cdc import sql as cdc_sql
 from weirflow.plans.enrichment import queries as enrichment
@@ -13,6 +13,7 @@ from weirflow.plans.ledger import queries as ledger
 from weirflow.plans.ledger import sql as ledger_sql
 from weirflow.plans.payments import queries as payments
 from weirflow.plans.payments import sql as payments_sql
+from weirflow.workspace import materialize
 
 CASES = [
     (ledger.base_transactions, ledger_sql.BASE_TRANSACTIONS),
@@ -32,6 +33,8 @@ CASES = [
     (payments.duplicate_conflicts, payments_sql.DUPLICATE_CONFLICTS),
     (payments.upsert, payments_sql.MERGED_PAYMENTS),
     (payments.stream_summary, payments_sql.STATUS_TOTALS),
+    (enrichment.upsert_job, enrichment_sql.ENRICHED_EVENTS),
+    (enrichment.compacted_facts, enrichment_sql.DATED_FACTS),
     (enrichment.record_hook, enrichment_sql.UNCHANGED_FACTS),
     (enrichment.session_join, enrichment_sql.SESSION_MATCHES),
     (enrichment.attribution_join, enrichment_sql.ATTRIBUTION_MATCHES),
@@ -100,8 +103,15 @@ CASES = [
     ("query", "statement"), CASES, ids=[f"{query.__module__.split('.')[-2]}.{query.__name__}" for query, _ in CASES]
 )
 def test_query_matches_sql(spark, data_dir, duck, query, statement):
-    result = query(spark, data_dir)
+    with executed_plans(spark) as plans:
+        assert_matches_sql(query(spark, data_dir), duck, statement)
 
-    assert_matches_sql(result, duck, statement)
-    plan = plan_of(result)
-    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
+    assert_plans_scale(plans)
+
+
+def test_the_plan_check_sees_what_happens_before_a_write(spark):
+    with executed_plans(spark) as plans:
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other"))).collect()
+
+    with pytest.raises(AssertionError):
+        assert_plans_scale(plans)

@@ -1,22 +1,29 @@
-"""Tables, keyed merges, micro-batch partitions, replays and working folders."""
+"""Tables, keyed merges, compaction, micro-batch partitions, replays and working folders."""
 
 import shutil
 import uuid
+from dataclasses import replace
+from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Feed, frame_of, plan_of, rows_of
+from tests.support import Feed, at, frame_of, rows_of
+from weirflow.operators import compaction
+from weirflow.operators.compaction import DailyTable
 from weirflow.operators.merge import DuplicateKeyError, KeyedTable
 from weirflow.sources.filesystem import SharedPath
-from weirflow.sources.replay import Replay, releases
+from weirflow.sources.micro_batches import BatchId, append_batch
+from weirflow.sources.replay import WEEK, Replay, releases, time_cuts
 from weirflow.sources.tables import Table
 from weirflow.streaming.runner import finish
-from weirflow.streaming.sinks import append_batch, append_sink
+from weirflow.streaming.sinks import append_sink, batch_sink
 from weirflow.streaming.state import CarriedState
 from weirflow.workspace import working_scope, working_table
 
+DAY = 86_400
 SCHEMA = "id int, version int, note string"
 
 
@@ -30,7 +37,7 @@ def files_in(folder: Path) -> set[Path]:
 
 
 def test_upsert_replaces_whole_rows_inserts_and_keeps(spark, table):
-    target = KeyedTable(table, ["id"], buckets=3)
+    target = KeyedTable(table, ["id"])
     source = frame_of(spark, SCHEMA, [(2, 0, None), (3, 0, "new"), (None, 0, "no id")])
 
     target.upsert(frame_of(spark, SCHEMA, [(1, 1, "kept"), (2, 1, "old"), (None, 1, "old")]))
@@ -41,83 +48,132 @@ def test_upsert_replaces_whole_rows_inserts_and_keeps(spark, table):
 
 
 def test_a_replaced_table_holds_only_the_new_rows_and_takes_merges(spark, table):
-    target = KeyedTable(table, ["id"], buckets=8)
+    target = KeyedTable(table, ["id"])
 
     target.merge(frame_of(spark, SCHEMA, [(key, 0, "old") for key in range(20)]))
+    target.merge(frame_of(spark, SCHEMA, [(30, 0, "waiting")]))
     target.replace(frame_of(spark, SCHEMA, [(key, 1, "") for key in range(4)]))
     target.merge(frame_of(spark, SCHEMA, [(0, 2, "")]))
 
     assert rows_of(target.read().select("id", "version")) == [(0, 2), (1, 1), (2, 1), (3, 1)]
 
 
-def test_a_merge_that_stops_while_swapping_buckets_loses_nothing(spark, tmp_path, monkeypatch):
-    target = KeyedTable(Table(spark, f"{tmp_path}/table"), ["id"], buckets=1)
-    target.merge(frame_of(spark, SCHEMA, [(1, 0, "stored")]))
-    source = frame_of(spark, SCHEMA, [(2, 0, "new")])
+def test_an_ordered_merge_keeps_the_newer_row_before_and_after_compacting(spark, table):
+    target = KeyedTable(table, ["id"], ["version"])
+    target.merge(frame_of(spark, SCHEMA, [(1, 5, "newer"), (2, 1, "older")]))
+    target.merge(frame_of(spark, SCHEMA, [(1, 4, "older"), (2, 2, "newer")]))
+    assert rows_of(target.read()) == [(1, 5, "newer"), (2, 2, "newer")]
 
-    def lose_the_old_bucket_and_stop(*_):
-        shutil.rmtree(tmp_path / "table" / f"{target.bucket_column}=0")
-        raise InterruptedError
+    report = target.compact()
+    target.merge(frame_of(spark, SCHEMA, [(2, 2, "tied, but later")]))
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "replace_partitions", lose_the_old_bucket_and_stop)
-        target.merge(source)
-    target.merge(source)
+    assert (report.rows_before, report.rows_after) == (4, 2)
+    assert rows_of(table.read().select("id", "note")) == [(1, "newer"), (2, "newer")]
+    assert rows_of(target.read()) == [(1, 5, "newer"), (2, 2, "tied, but later")]
 
-    assert rows_of(target.read()) == [(1, 0, "stored"), (2, 0, "new")]
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_what_a_merge_writes_does_not_grow_with_the_table(spark, tmp_path):
+    def rows(count, note):
+        return spark.range(0, count, 1, 2).select("id", F.sha1(F.concat_ws(note, "id", "id")).alias("note"))
 
-def test_an_ordered_merge_keeps_the_newer_row(spark, tmp_path):
-    target = KeyedTable(Table(spark, str(tmp_path)), ["id"], buckets=2)
+    def bytes_written(stored_rows):
+        folder = tmp_path / str(stored_rows)
+        target = KeyedTable(Table(spark, str(folder)), ["id"])
+        target.merge(rows(0, "none"))
+        assert not folder.exists()
+        target.merge(rows(stored_rows, "old"))
+        before = files_in(folder)
+        target.merge(rows(0, "none"))
+        assert files_in(folder) == before
+        target.merge(rows(1500, "new"))
+        assert before < files_in(folder)
+        assert target.read().count() == stored_rows
+        return sum(path.stat().st_size for path in files_in(folder) - before)
 
-    target.merge(frame_of(spark, SCHEMA, [(1, 5, "newer"), (2, 1, "older")]), ["version"])
-    target.merge(frame_of(spark, SCHEMA, [(1, 4, "older"), (2, 2, "newer")]), ["version"])
+    assert bytes_written(2_000) == bytes_written(100_000)
 
-    assert rows_of(target.read()) == [(1, 5, "newer"), (2, 2, "newer")]
 
+def test_a_source_that_repeats_a_key_is_refused(spark, tmp_path):
+    with pytest.raises(DuplicateKeyError):
+        KeyedTable(Table(spark, str(tmp_path)), ["id"]).upsert(frame_of(spark, SCHEMA, [(1, 1, "")] * 2))
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    target = KeyedTable(Table(spark, str(tmp_path)), ["id"], buckets=8, cluster_by=["id div 10"])
-    nothing = frame_of(spark, SCHEMA, [])
-    target.merge(nothing)
-    assert not target.table.exists()
-    target.merge(frame_of(spark, SCHEMA, [(key, 1, "") for key in range(200)]))
-    before = files_in(tmp_path)
 
-    target.merge(nothing)
-    assert files_in(tmp_path) == before
-    target.merge(frame_of(spark, SCHEMA, [(key, 2, "") for key in range(10)]))
-    assert len(before - files_in(tmp_path)) == 1 < len(before)
+class TestDailyTable:
+    @staticmethod
+    def append(table, number, *seconds):
+        rows = [(None if second is None else at(second),) for second in seconds]
+        table.append(frame_of(table.table.spark, "time timestamp", rows).coalesce(1), BatchId(7, number))
 
+    @staticmethod
+    def days(table):
+        return [day for (day,) in rows_of(table.read().select(F.dayofmonth("event_date")))]
 
-def test_a_merge_shuffles_once(spark, tmp_path, monkeypatch):
-    target, plans = KeyedTable(Table(spark, str(tmp_path)), ["id"], buckets=4), []
-    target.replace(spark.range(20).withColumn("square", F.col("id") ** 2))
-    replace = Table.replace
-    monkeypatch.setattr(Table, "replace", lambda table, rows: plans.append(plan_of(rows)) or replace(table, rows))
+    def test_compacting_rewrites_only_dates_with_new_rows(self, table):
+        daily = DailyTable(table, "time")
+        self.append(daily, 0, 0, 0, None)
+        self.append(daily, 1, 1, DAY)
+        self.append(daily, 2, 2)
+        self.append(daily, 3, DAY)
+        report = daily.compact()
+        before = set(table.read().inputFiles())
 
-    target.merge(spark.range(30).withColumn("square", F.col("id") ** 2))
+        self.append(daily, 3, DAY)
+        self.append(daily, 4, DAY + 1)
+        assert self.days(daily) == [None, 10, 10, 10, 10, 11, 11, 11]
+        daily.compact()
 
-    assert [plan.count("Exchange") for plan in plans] == [1]
+        assert report == compaction.CompactionReport(4, 7, 3, 7, leftovers=[])
+        assert self.days(daily) == [None, 10, 10, 10, 10, 11, 11, 11]
+        assert [Path(path).parent.name for path in before - set(table.read().inputFiles())] == ["event_date=2024-01-11"]
 
+    def test_a_compaction_that_stops_while_swapping_loses_nothing(self, spark, tmp_path, monkeypatch):
+        daily = DailyTable(Table(spark, str(tmp_path)), "time")
+        self.append(daily, 0, 0, DAY)
+        daily.compact()
+        self.append(daily, 1, 1)
 
-def test_merges_that_would_corrupt_the_table_are_refused(spark, tmp_path):
-    table, row = Table(spark, str(tmp_path)), (1, 1, "")
-    KeyedTable(table, ["id"], buckets=2).upsert(frame_of(spark, SCHEMA, [row]))
+        def lose_the_old_partition_and_stop(*_):
+            shutil.rmtree(tmp_path / "event_date=2024-01-10")
+            raise InterruptedError
 
-    with pytest.raises(DuplicateKeyError):
-        KeyedTable(table, ["id"], buckets=2).upsert(frame_of(spark, SCHEMA, [row, row]))
-    with pytest.raises(ValueError, match="3 buckets"):
-        KeyedTable(table, ["id"], buckets=3).upsert(frame_of(spark, SCHEMA, [row]))
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Table, "replace_partitions", lose_the_old_partition_and_stop)
+            daily.compact()
+        assert self.days(daily) == [10, 10, 11]
+        daily.compact()
+
+        assert self.days(daily) == [10, 10, 11]
+        assert daily.table.read().count() == 3
+
+    def test_the_batches_of_another_run_are_reported_and_not_removed(self, spark, tmp_path):
+        daily = DailyTable(Table(spark, str(tmp_path)), "time")
+        self.append(daily, 0, 0)
+        compaction._written_by_this_run.clear()
+
+        (leftover,) = daily.compact().leftovers
+
+        assert files_in(Path(leftover))
+        assert self.days(daily) == [10]
 
 
 def test_a_repeated_micro_batch_replaces_its_first_try(spark, table):
-    append_batch(table, frame_of(spark, SCHEMA, [(1, 0, "first")]), 0)
-    append_batch(table, frame_of(spark, SCHEMA, [(2, 0, "failed try")]), 1)
-    stored = append_batch(table, frame_of(spark, SCHEMA, [(2, 0, "second")]), 1)
+    append_batch(table, frame_of(spark, SCHEMA, [(1, 0, "first")]), BatchId(7, 0))
+    append_batch(table, frame_of(spark, SCHEMA, [(2, 0, "failed try")]), BatchId(7, 1))
+    stored = append_batch(table, frame_of(spark, SCHEMA, [(2, 0, "second")]), BatchId(7, 1))
 
     assert rows_of(stored) == [(2, 0, "second")]
-    assert rows_of(table.read()) == [(1, 0, "first", 0), (2, 0, "second", 1)]
+    assert rows_of(table.read()) == [(1, 0, "first", 7, 0), (2, 0, "second", 7, 1)]
+
+
+def test_a_new_checkpoint_keeps_what_an_earlier_one_stored(spark, table, tmp_path, once):
+    for key in (1, 2):
+        feed = Feed(spark, tmp_path / f"in{key}", SCHEMA)
+        feed.add((key, 0, ""))
+        options = replace(once, checkpoint=f"{tmp_path}/checkpoint{key}")
+        finish(batch_sink(feed.table.stream(), partial(append_batch, table), "copy", options))
+
+    assert rows_of(table.read().select("id", "micro_batch")) == [(1, 0), (2, 0)]
 
 
 def test_an_appended_table_feeds_the_next_stream_exactly_once(spark, table, tmp_path, once):
@@ -150,6 +206,22 @@ def test_a_replay_releases_every_row_once_in_order(spark):
     assert seen == [(False, [None, 1]), middle, middle, (True, [None, 1, 3, 3, 5])]
 
 
+def test_a_replay_of_unordered_rows_writes_few_files(spark):
+    shuffled = spark.range(0, 2000, 1, 16).select(F.pmod(F.hash("id"), F.lit(20)).alias("turn"))
+    replay = Replay(shuffled, "turn", cuts=range(1, 20))
+    for index in range(replay.slices):
+        replay.release(index)
+
+    assert len(replay.inbox.read().inputFiles()) <= 16 + 20
+
+
+def test_time_cuts_follow_the_calendar_and_skip_empty_periods(spark):
+    times = frame_of(spark, "time timestamp", [(at(day * DAY),) for day in (0, 4, 5, 30)] + [(None,)])
+    mondays = [at(0) + timedelta(days) for days in (5, 26)]
+
+    assert time_cuts(times, "time", WEEK) == [monday.timestamp() * 1_000_000 for monday in mondays]
+
+
 def test_a_scope_removes_only_its_own_working_tables(spark):
     outside = working_table(spark, "outside")
     outside.append(spark.range(1))

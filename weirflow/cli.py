@@ -13,38 +13,58 @@ from dataclasses import MISSING, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirflow.operators.merge import DEFAULT_BUCKETS
+from weirflow.operators.compaction import DEFAULT_FILE_BYTES, DailyTable
 from weirflow.operators.packing import BatchLimits
 from weirflow.operators.records import transform_records, unchanged
-from weirflow.plans.cdc import frames, trackers
+from weirflow.plans.cdc import envelopes, frames, trackers
 from weirflow.plans.cdc.folder_sink import FolderSink
 from weirflow.plans.cdc.forwarder import Forwarder
 from weirflow.plans.cdc.replicas import Replica
 from weirflow.plans.cdc.retries import RetryPolicy
-from weirflow.plans.cdc.routing import KeyPolicy
+from weirflow.plans.cdc.routing import MAX_INFLIGHT_BYTES, KeyPolicy
 from weirflow.plans.cdc.typed_replicas import TypedReplicas
-from weirflow.plans.enrichment.jobs import Dimensions, EnrichmentJob
+from weirflow.plans.enrichment.jobs import Dimensions, EnrichmentJob, enriched_events
 from weirflow.plans.enrichment.joins import Timing
 from weirflow.plans.health.metrics import AlertLimits
 from weirflow.plans.health.monitor import start_monitor
-from weirflow.plans.ledger.jobs import LedgerJob, start_dedup
+from weirflow.plans.ledger.jobs import EvolvingRawTable, LedgerJob, start_dedup, summary_table
 from weirflow.plans.payments import jobs as payments
 from weirflow.session import build_session
 from weirflow.sources.tables import Table
 from weirflow.streaming.runner import StreamOptions, finish
-from weirflow.streaming.sinks import append_sink
+from weirflow.streaming.sinks import append_sink, batch_sink
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+# How to open what each merging job keeps.
+_KEYED_TARGETS = {
+    "ledger-layers": summary_table,
+    "payment-totals": payments.current_payments,
+    "enrich-upsert": enriched_events,
+    "cdc-volume": trackers.volume_table,
+    "cdc-apply": Replica,
+    "cdc-typed-replicas": lambda table: TypedReplicas(table.spark, table.location),
+}
+
 
 def _stream(spark: SparkSession, location: str, args: argparse.Namespace) -> DataFrame:
     return Table(spark, location).stream(args.options.max_batch_bytes)
 
 
+def _listed_events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return envelopes.of_tables(frames.events(_stream(spark, args.frames, args)), args.tables)
+
+
 def ledger_layers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn landed JSON transaction files into raw, base, staging and summary tables."""
     locations = (args.input_folder, args.schema_location, args.namespace)
-    LedgerJob(spark, *locations, args.options, strict=args.strict, summary_buckets=args.buckets).run()
+    LedgerJob(spark, *locations, args.options, strict=args.strict, add_new_columns=args.add_new_columns).run()
+
+
+def evolving_raw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append a table of landed JSON lines to a raw table that gains typed columns as new members appear."""
+    raw = EvolvingRawTable(spark, args.folder, args.schema_location)
+    finish(raw.follow(_stream(spark, args.lines, args), args.options))
 
 
 def ledger_dedup(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -60,7 +80,7 @@ def payment_layers(spark: SparkSession, args: argparse.Namespace) -> None:
 def payment_totals(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep payment totals per currency and status current."""
     records = _stream(spark, args.payments, args)
-    finish(payments.start_status_totals(records, args.namespace, args.options, args.buckets))
+    finish(payments.start_status_totals(records, args.namespace, args.options))
 
 
 def _enrichment(spark: SparkSession, args: argparse.Namespace) -> EnrichmentJob:
@@ -71,7 +91,7 @@ def _enrichment(spark: SparkSession, args: argparse.Namespace) -> EnrichmentJob:
 
 def enrich_upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Enrich the fact stream and keep one row per event."""
-    finish(_enrichment(spark, args).start_upsert(Table(spark, args.target), args.buckets))
+    finish(_enrichment(spark, args).start_upsert(Table(spark, args.target)))
 
 
 def enrich_append(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,7 +114,8 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 def cdc_forward(spark: SparkSession, args: argparse.Namespace) -> None:
     """Forward captured replication frames to a sink, and keep each slot's safe log position."""
     sink = args.sink_factory(spark, args.sink)
-    forwarder = Forwarder(spark, sink, args.namespace, args.keys, args.limits, args.retry)
+    scope = (args.tables, args.slots and Table(spark, args.slots), args.max_inflight_bytes)
+    forwarder = Forwarder(spark, sink, args.namespace, args.keys, args.limits, args.retry, *scope)
     finish(forwarder.start(_stream(spark, args.frames, args), args.options))
 
 
@@ -112,14 +133,28 @@ def cdc_volume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def cdc_apply(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one replica of all source tables current."""
-    replica = Replica(Table(spark, args.target), args.buckets)
-    finish(replica.follow(frames.events(_stream(spark, args.frames, args)), args.options))
+    finish(Replica(Table(spark, args.target)).follow(_listed_events(spark, args), args.options))
 
 
 def cdc_typed_replicas(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a typed replica of each source table current."""
-    replicas = TypedReplicas(spark, args.folder, args.buckets)
-    finish(replicas.follow(frames.events(_stream(spark, args.frames, args)), args.options))
+    finish(TypedReplicas(spark, args.folder).follow(_listed_events(spark, args), args.options))
+
+
+def daily_append(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append a stream to a table that compact-daily keeps in few files per date."""
+    target = DailyTable(Table(spark, args.target), args.time_column)
+    finish(batch_sink(_stream(spark, args.source, args), target.append, "daily_append", args.options))
+
+
+def compact_daily(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the small files of an appended table into few per date, and log files and rows before and after."""
+    DailyTable(Table(spark, args.table), args.time_column).compact(args.file_bytes)
+
+
+def compact_keyed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Resolve the batches that a job has merged into its keyed table. The job may keep running."""
+    _KEYED_TARGETS[args.kept_by](Table(spark, args.table)).compact(args.file_bytes)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -153,14 +188,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="weirflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
-    def command(run: Command, *locations: str, keyed: bool = False, **settings: type) -> argparse.ArgumentParser:
+    def command(run: Command, *locations: str, **settings: type) -> argparse.ArgumentParser:
         job = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         job.set_defaults(run=run, settings=settings)
         for location in locations:
             name, _, kind = location.partition(" ")
             job.add_argument(f"--{name}", required=True, metavar=kind or "TABLE")
-        if keyed:
-            job.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="hash buckets of the keyed table")
         if "options" in settings:
             job.add_argument("--once", action="store_true", help="process what has arrived, then stop")
         for settings_type in settings.values():
@@ -169,14 +202,16 @@ def _parser() -> argparse.ArgumentParser:
 
     namespace = "namespace NAMESPACE"
     landing = ("input-folder FOLDER", "schema-location", namespace)
-    ledger = command(ledger_layers, *landing, keyed=True, options=StreamOptions)
+    ledger = command(ledger_layers, *landing, options=StreamOptions)
     ledger.add_argument("--strict", action="store_true", help="fail on an unreadable amount or time")
+    ledger.add_argument("--add-new-columns", action="store_true", help="give columns to members that have none yet")
+    command(evolving_raw, "lines", "folder FOLDER", "schema-location", options=StreamOptions)
     command(ledger_dedup, "base", "target", options=StreamOptions)
     command(payment_layers, "payments", namespace)
-    command(payment_totals, "payments", namespace, keyed=True, options=StreamOptions)
+    command(payment_totals, "payments", namespace, options=StreamOptions)
 
     enrichment = ("facts", "sessions", "attributions", "customers", "products", "target")
-    command(enrich_upsert, *enrichment, keyed=True, options=StreamOptions, timing=Timing)
+    command(enrich_upsert, *enrichment, options=StreamOptions, timing=Timing)
     command(enrich_append, *enrichment, options=StreamOptions, timing=Timing)
     hook = command(record_hook, "source", "target", options=StreamOptions)
     hook.add_argument("--function", type=pkgutil.resolve_name, default=unchanged, metavar="MODULE:NAME")
@@ -192,10 +227,20 @@ def _parser() -> argparse.ArgumentParser:
         metavar="MODULE:NAME",
         help="called with the session and --sink to make the sink; the default writes to a folder of shards",
     )
+    forward.add_argument("--slots", metavar="TABLE", help="start each slot at its confirmed position in this table")
+    forward.add_argument("--max-inflight-bytes", type=int, default=MAX_INFLIGHT_BYTES, help="larger records are not sent")
     command(cdc_frontier, "frames", "acks", "target", options=StreamOptions)
     command(cdc_volume, "frames", "target", options=StreamOptions)
-    command(cdc_apply, "frames", "target", keyed=True, options=StreamOptions)
-    command(cdc_typed_replicas, "frames", "folder FOLDER", keyed=True, options=StreamOptions)
+    replica = command(cdc_apply, "frames", "target", options=StreamOptions)
+    typed = command(cdc_typed_replicas, "frames", "folder FOLDER", options=StreamOptions)
+    for job in (forward, replica, typed):
+        job.add_argument("--tables", nargs="+", metavar="SCHEMA.TABLE", help="only these source tables")
+
+    command(daily_append, "source", "target", "time-column COLUMN", options=StreamOptions)
+    daily, keyed = command(compact_daily, "table", "time-column COLUMN"), command(compact_keyed, "table")
+    keyed.add_argument("--kept-by", required=True, choices=_KEYED_TARGETS, help="the job that writes the table")
+    for job in (daily, keyed):
+        job.add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES, help="default: %(default)s")
 
     report = command(query, "data-dir FOLDER", "output")
     report.add_argument("name", type=_ready_made_query, help="PACKAGE.FUNCTION, such as cdc.slot_lag")

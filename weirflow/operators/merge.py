@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirflow.operators.compaction import DEFAULT_FILE_BYTES, BatchedTable, CompactionReport
 from weirflow.operators.dedup import latest_by_key
-from weirflow.session import parallelism
-from weirflow.sources.tables import Table, estimated_bytes
+from weirflow.operators.lookup import fits_broadcast
+from weirflow.sources.micro_batches import MICRO_BATCH
+from weirflow.sources.tables import Table, quoted
 
-DEFAULT_BUCKETS = 256
-
-_BUCKET_BYTES = 64 << 20
-_STAGING = "_merge/staged"
-_STAGED_WHOLE = "_complete"
+# A table without partitions of its own gets a single one, which can be replaced while batches wait beside it.
+_WHOLE_TABLE = "table_part"
 
 
 class DuplicateKeyError(ValueError):
@@ -41,98 +41,69 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     return latest_by_key(both, keys, ["_is_source"], "_sides").select(*target.columns, action.alias("merge_action"))
 
 
-def buckets_for(rows: DataFrame) -> int:
-    """A bucket count for a keyed table that will grow to about the size of ``rows``."""
-    return max(parallelism(rows.sparkSession), math.ceil(estimated_bytes(rows) / _BUCKET_BYTES))
-
-
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table with one row per key, partitioned into hash buckets. It takes one writer at a time.
-
-    A merge rewrites only the buckets that it touches. ``cluster_by`` lists SQL expressions over the keys
-    whose equal values share a bucket; choose them so that keys that change together lie together. Like
-    ``buckets``, it is fixed for the life of the table.
+    """A Parquet table with one row per key: that with the greatest ``order_by``, and of those the last merged.
 
-    Spark swaps partitions one by one, so a reader can see a merge half done, and a job that stops just
-    then would lose a bucket. The new buckets are therefore staged first, and the next merge begins by
-    finishing an interrupted swap. Repeating a merge changes nothing.
+    A merge only stores its batch, so its cost does not depend on the table, and repeating it changes nothing.
+    ``read`` resolves the batches against the table, and ``compact``, a job of its own, makes that permanent.
+    If a key column such as a date is named as ``partition_by``, compacting leaves its untouched values alone.
     """
 
     table: Table
     keys: Sequence[str]
-    buckets: int = DEFAULT_BUCKETS
-    cluster_by: Sequence[str] = ()
-
-    @property
-    def bucket_column(self) -> str:
-        """The partition column. Its name holds the bucket count, so a wrong count cannot go unnoticed."""
-        return f"bucket_of_{self.buckets}"
+    order_by: Sequence[str] = ()
+    partition_by: str = _WHOLE_TABLE
 
     def read(self) -> DataFrame:
-        """The stored rows."""
-        return self.table.read_or_empty().drop(self.bucket_column)
-
-    def read_buckets(self, buckets: Sequence[int]) -> DataFrame:
-        """The stored rows of some buckets, with ``bucket_column``. No other bucket's files are opened."""
-        stored = self.table.read(with_partitions=True)
-        if self.bucket_column not in stored.columns:
-            raise ValueError(f"{self.table.location} is not partitioned into {self.buckets} buckets.")
-        return stored.where(f"{self.bucket_column} IN ({','.join(map(str, buckets))})")
+        """The current rows. While the waiting batches are small, the rows that they leave alone are not shuffled."""
+        rows, waiting = self._batched.read_compacted(), self._batched.read_waiting()
+        if waiting is not None and fits_broadcast(waiting):
+            changed = F.broadcast(waiting.select(F.struct(*self.keys).alias("_changed")))
+            is_changed = reduce(and_, (F.col(key).eqNullSafe(F.col("_changed")[key]) for key in self.keys))
+            resolved = self._resolved(rows.join(changed, is_changed, "left_semi"), waiting)
+            rows = rows.join(changed, is_changed, "left_anti").unionByName(resolved)
+        elif waiting is not None:
+            rows = self._resolved(rows, waiting)
+        schema = self.table.schema
+        return rows.drop(_WHOLE_TABLE) if schema is None else rows.select(*map(quoted, schema.names))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole content of the table."""
-        self.table.replace(self._by_bucket(self._placed(rows), self.buckets), self.bucket_column)
+        self.table.replace(self._laid_out(rows), self.partition_by)
 
     def upsert(self, source: DataFrame) -> None:
         """Replace matching rows, insert new keys and keep the rest. A source that repeats a key is refused."""
         require_unique(source, self.keys)
         self.merge(source)
 
-    def merge(self, source: DataFrame, order_by: Sequence[str] = ()) -> list[int]:
-        """Merge a source with one row per key, and return the buckets that were rewritten.
-
-        A matching stored row stays only if its ``order_by`` is greater. The first non-empty source
-        creates the table, and an empty one leaves it untouched.
-        """
-        self._finish_interrupted_swap()
-        placed = self._placed(source).persist()
+    def merge(self, source: DataFrame) -> None:
+        """Merge a source with one row per key. The first with rows creates the table; an empty one does nothing."""
+        source = source.persist()
         try:
-            touched = [bucket for (bucket,) in placed.select(self.bucket_column).distinct().collect()]
-            if touched and self.table.exists():
-                self._stage_and_swap(self._merged(placed, touched, order_by))
-            elif touched:
-                self.table.replace_partitions(self._by_bucket(placed, len(touched)), self.bucket_column)
-            return touched
+            if not source.count():
+                return
+            if self._batched.exists():
+                self._batched.append(self._placed(source))
+            else:
+                self.table.replace_partitions(self._laid_out(source), self.partition_by)
         finally:
-            placed.unpersist()
+            source.unpersist()
+
+    def compact(self, file_bytes: int = DEFAULT_FILE_BYTES) -> CompactionReport:
+        """Rewrite the table with the merged batches resolved into it, for faster reads and for plain readers."""
+        return self._batched.compact(self._resolved, file_bytes)
+
+    @property
+    def _batched(self) -> BatchedTable:
+        return BatchedTable(self.table.with_column(self.partition_by, "integer"), self.partition_by)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        cluster = [F.expr(part) for part in self.cluster_by] or self.keys
-        return rows.withColumn(self.bucket_column, F.pmod(F.xxhash64(*cluster), F.lit(self.buckets)).cast("int"))
-
-    def _by_bucket(self, placed: DataFrame, touched: int) -> DataFrame:
-        """A task per bucket, by number. Hashing the numbers again would pile several onto one task."""
-        return placed.repartitionById(min(self.buckets, 2 * touched), self.bucket_column)
-
-    def _merged(self, source: DataFrame, touched: list[int], order_by: Sequence[str]) -> DataFrame:
-        """The new content of the touched buckets. One shuffle serves both the merge and the file layout."""
-        stored = self.read_buckets(touched).withColumn("_is_source", F.lit(False))
-        both = source.withColumn("_is_source", F.lit(True)).unionByName(stored)
-        by_bucket = self._by_bucket(both, len(touched))
-        return latest_by_key(by_bucket, [self.bucket_column, *self.keys], [*order_by, "_is_source"]).drop("_is_source")
-
-    def _stage_and_swap(self, buckets: DataFrame) -> None:
-        staging = self.table.folder().child(_STAGING)
-        staged = Table(buckets.sparkSession, staging.location).replace(buckets)
-        marker = staging.child(_STAGED_WHOLE)
-        marker.make_folder()
-        self.table.replace_partitions(staged, self.bucket_column)
-        marker.remove()
-        staging.remove()
-
-    def _finish_interrupted_swap(self) -> None:
-        if self.table.is_path or self.table.exists():
-            staging = self.table.folder().child(_STAGING)
-            if staging.child(_STAGED_WHOLE).exists() and staging.has_data():
-                self.table.replace_partitions(Table(self.table.spark, staging.location).read(), self.bucket_column)
+        return rows.withColumn(_WHOLE_TABLE, F.lit(0)) if self.partition_by == _WHOLE_TABLE else rows
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return self._placed(rows) if self.partition_by == _WHOLE_TABLE else rows.hint("rebalance", self.partition_by)
+
+    def _resolved(self, stored: DataFrame, waiting: DataFrame) -> DataFrame:
+        versions = stored.unionByName(waiting, allowMissingColumns=True)
+        return latest_by_key(versions, self.keys, [*self.order_by, MICRO_BATCH]).drop(MICRO_BATCH)

@@ -46,6 +46,13 @@ def change_kind() -> Column:
     return kinds[F.col("envelope.action").cast("string")]
 
 
+def of_tables(events: DataFrame, tables: Sequence[str] | None) -> DataFrame:
+    """The events, whatever their action, whose ``schema.table`` is listed; all of them if there is no list."""
+    if tables is None:
+        return events
+    return with_envelope(events, "schema: variant, table: variant").where(table_name().isin([*tables])).drop("envelope")
+
+
 def changes(events: DataFrame, tables: Sequence[str] | None = None) -> DataFrame:
     """The inserts, updates and deletes, with ``table_name`` and ``change_kind``; optionally of some tables."""
     parsed = with_envelope(events, HEADER)

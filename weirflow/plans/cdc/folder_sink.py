@@ -2,38 +2,35 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
-from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from weirflow.operators.running import running_count, with_running
 from weirflow.plans.cdc.frames import EVENT_KEY, payload_digest
-from weirflow.plans.cdc.publisher import Lane, Record, Send, Sink
+from weirflow.plans.cdc.publisher import Lane, Send, Sink, SinkBrokenError
 from weirflow.sources.filesystem import SharedPath
 from weirflow.sources.tables import Table
 
-SHARD_ORDER = ["batch_id", "lane", "offset"]
+SHARD_ORDER = ["checkpoint", "batch_id", "lane", "offset"]
 
-_STORED = pa.schema(
-    {"slot": pa.string(), "seq": pa.int64(), "lsn": pa.int64(), "partition_key": pa.string(), "payload": pa.binary()}
-    | dict.fromkeys(SHARD_ORDER, pa.int64())
-)
+_RECORD = {"slot": pa.string(), "seq": pa.int64(), "lsn": pa.int64(), "partition_key": pa.string(), "payload": pa.binary()}
+_STORED = pa.schema(_RECORD | dict.fromkeys(SHARD_ORDER, pa.int64()))
+_BUFFER_CALLS = 20_000
 _BUFFER_BYTES = 32 << 20
 
 
 class FolderSink(Sink):
     """Accepts every record and files it under the shard of its key. A shard's order is ``SHARD_ORDER``."""
 
-    keeps_lane_order = True
-
     def __init__(self, spark: SparkSession, folder: str, shards: int = 16) -> None:
         if shards < 1:
             raise ValueError("A sink needs at least one shard.")
@@ -41,10 +38,13 @@ class FolderSink(Sink):
         self.shards = shards
         self._uri = SharedPath(spark, folder).uri().replace("s3a://", "s3://", 1)
 
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return records.withColumn("shard", F.pmod(F.xxhash64("partition_key"), F.lit(self.shards)))
+
     @contextmanager
     def open(self, lane: Lane) -> Iterator[Send]:
         with ExitStack() as open_files:
-            writer = _LaneWriter(self._uri, self.shards, lane, open_files)
+            writer = _LaneWriter(self._uri, lane, open_files)
             yield writer.send
             writer.flush()
 
@@ -61,34 +61,37 @@ def key_positions(stored: DataFrame) -> DataFrame:
 
 
 class _LaneWriter:
-    def __init__(self, uri: str, shards: int, lane: Lane, open_files: ExitStack) -> None:
+    def __init__(self, uri: str, lane: Lane, open_files: ExitStack) -> None:
         self._storage, self._root = FileSystem.from_uri(uri)
-        self._shards = shards
-        self._lane = lane
+        self._place = (*lane.batch, lane.number)
         self._open_files = open_files
         self._files: dict[int, pq.ParquetWriter] = {}
-        self._buffers: dict[int, list[Record]] = defaultdict(list)
+        self._buffer: list[pa.RecordBatch] = []
         self._buffered_bytes = 0
         self._offset = 0
 
-    def send(self, records: list[Record], _attempt: int) -> list[None]:
-        for record in records:
-            key_hash = hashlib.blake2s(record["partition_key"].encode(), digest_size=8).digest()
-            place = {"batch_id": self._lane.batch_id, "lane": self._lane.number, "offset": self._offset}
-            self._buffers[int.from_bytes(key_hash) % self._shards].append(record | place)
-            self._buffered_bytes += record["record_size"]
-            self._offset += 1
-        if self._buffered_bytes >= _BUFFER_BYTES:
-            self.flush()
+    def send(self, records: pa.RecordBatch, _attempt: int) -> list[None]:
+        self._buffer.append(records)
+        self._buffered_bytes += sum(records["record_size"].to_pylist())
+        if self._buffered_bytes >= _BUFFER_BYTES or len(self._buffer) >= _BUFFER_CALLS:
+            try:
+                self.flush()
+            except Exception as error:
+                raise SinkBrokenError(f"Could not write to {self._root}.") from error
         return [None] * len(records)
 
     def flush(self) -> None:
-        for shard, records in self._buffers.items():
+        if not self._buffer:
+            return
+        records = pa.concat_batches(self._buffer)
+        places = [*(np.full(len(records), part) for part in self._place), self._offset + np.arange(len(records))]
+        stored = pa.table([*records.select([*_RECORD]).columns, *places], schema=_STORED)
+        shards = records["shard"].to_numpy()
+        for shard in np.unique(shards).tolist():
             if shard not in self._files:
                 self._files[shard] = self._open_files.enter_context(self._shard_file(shard))
-            self._files[shard].write_table(pa.Table.from_pylist(records, _STORED))
-        self._buffers.clear()
-        self._buffered_bytes = 0
+            self._files[shard].write_table(stored.filter(shards == shard))
+        self._buffer, self._buffered_bytes, self._offset = [], 0, self._offset + len(records)
 
     @contextmanager
     def _shard_file(self, shard: int) -> Iterator[pq.ParquetWriter]:
@@ -98,4 +101,4 @@ class _LaneWriter:
         draft = f"{folder}/.{uuid.uuid4().hex}"
         with pq.ParquetWriter(draft, _STORED, filesystem=self._storage) as writer:
             yield writer
-        self._storage.move(draft, f"{folder}/{self._lane.batch_id:012d}-{self._lane.number:06d}.parquet")
+        self._storage.move(draft, "{}/{}-{:012d}-{:06d}.parquet".format(folder, *self._place))

@@ -3,31 +3,35 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weirflow.functions.log_positions import read_lsn
 from weirflow.operators.lookup import lookup
 from weirflow.operators.packing import BatchLimits
 from weirflow.operators.running import running_count, running_max, with_running
-from weirflow.plans.cdc import delivery, frames
-from weirflow.plans.cdc.publisher import Sink, publish
+from weirflow.plans.cdc import delivery, envelopes, frames
+from weirflow.plans.cdc.publisher import NEVER_SENT, Sink, publish
 from weirflow.plans.cdc.retries import RetryPolicy
-from weirflow.plans.cdc.routing import KeyPolicy
+from weirflow.plans.cdc.routing import MAX_INFLIGHT_BYTES, KeyPolicy
 from weirflow.session import concurrently
+from weirflow.sources.micro_batches import BatchId, append_batch, stored_batch
 from weirflow.sources.tables import Table
+from weirflow.streaming.order import require_order
 from weirflow.streaming.runner import StreamOptions
-from weirflow.streaming.sinks import append_batch, batch_sink, stored_batch
+from weirflow.streaming.sinks import batch_sink
 
 logger = logging.getLogger(__name__)
 
 _LEDGER_SCHEMA = (
-    "slot string, seq bigint, lsn bigint, ack_id bigint, partition_key string, tries int, "
+    "slot string, seq bigint, lsn bigint, ack_id bigint, partition_key string, record_size bigint, tries int, "
     "outcome string, drop_reason string, frontier_lsn bigint"
 )
-_FRONTIER_SCHEMA = "slot string, last_ack_id bigint, confirmed_lsn bigint"
+_FRONTIER_SCHEMA = "slot string, last_ack_id bigint, confirmed_lsn bigint, last_seq bigint"
 
 
 @dataclass(frozen=True)
@@ -43,6 +47,12 @@ class Forwarder:
     * ``frontiers``: for every slot, the position that may be confirmed to its database.
 
     The frontiers are written last, so they never pass an event that is neither delivered nor a dead letter.
+    A forwarder with a new checkpoint numbers its events anew, and leaves all that an earlier one stored.
+
+    Attributes:
+        tables: If given, only the events of these source tables (``schema.table``) are forwarded.
+        slots: If given, each slot starts at its ``confirmed_flush_lsn`` there, which its frontier never falls below.
+        max_inflight_bytes: A larger record is never sent, and becomes a dead letter with the reason ``over_budget``.
     """
 
     spark: SparkSession
@@ -51,6 +61,13 @@ class Forwarder:
     keys: KeyPolicy = KeyPolicy()
     limits: BatchLimits = BatchLimits()
     retry: RetryPolicy = RetryPolicy()
+    tables: Sequence[str] | None = None
+    slots: Table | None = None
+    max_inflight_bytes: int = MAX_INFLIGHT_BYTES
+
+    def __post_init__(self) -> None:
+        if self.max_inflight_bytes < 1:
+            raise ValueError("max_inflight_bytes must be positive.")
 
     @property
     def ledger(self) -> Table:
@@ -63,7 +80,7 @@ class Forwarder:
         return self.table("frontiers").with_schema(_FRONTIER_SCHEMA)
 
     def start(self, frame_stream: DataFrame, options: StreamOptions, name: str = "cdc_forward") -> StreamingQuery:
-        """Start forwarding. A slot's frames must not come in a later micro-batch than one with a higher ``seq``.
+        """Start forwarding. An event that comes after a higher ``seq`` of its slot was confirmed stops the job.
 
         Columns that the frames have besides their own reach the sink with each record.
         """
@@ -73,45 +90,52 @@ class Forwarder:
         """One of the tables that the job keeps."""
         return Table.within(self.spark, self.namespace, name)
 
-    def _forward(self, batch: DataFrame, batch_id: int) -> None:
-        sent = publish(frames.events(batch), self.sink, self.keys, self.limits, self.retry, batch_id)
-        settled = delivery.final_attempts(append_batch(self.table("attempts"), sent, batch_id), self.retry)
+    def _forward(self, captured: DataFrame, batch: BatchId) -> None:
+        events, earlier = frames.events(captured), stored_batch(self.frontiers, batch.previous)
+        require_order(events, earlier, "slot", "seq")
+        if self.slots is not None:
+            events = frames.resume(events, self.slots.read())
+            earlier = earlier if batch.number else earlier.unionByName(_starts(self.slots.read()), True)
+        wanted = envelopes.of_tables(events, self.tables)
+        sent = publish(wanted, self.sink, self.keys, self.limits, self.retry, batch, self.max_inflight_bytes)
+        settled = delivery.final_attempts(append_batch(self.table("attempts"), sent, batch), self.retry)
+        reason = F.when(F.col("final_attempt") == NEVER_SENT, "over_budget").otherwise(F.col("drop_reason"))
+        settled = settled.withColumn("drop_reason", reason)
         dropped = settled.where(F.col("outcome") == "dropped").select(*delivery.DEAD_LETTER_COLUMNS)
-        earlier = stored_batch(self.frontiers, batch_id - 1)
         *_, entries = concurrently(
-            batch.sparkSession,
+            captured.sparkSession,
             [
-                lambda: self._set_aside("malformed", frames.malformed(batch), "error_reason", batch_id),
-                lambda: self._set_aside("dead_letters", dropped, "drop_reason", batch_id),
+                lambda: self._set_aside("malformed", frames.malformed(captured), "error_reason", batch),
+                lambda: self._set_aside("dead_letters", dropped, "drop_reason", batch),
                 lambda: _ledger_entries(settled, earlier),
             ],
         )
-        self._acknowledge(append_batch(self.ledger, entries, batch_id), earlier, batch_id)
+        self._acknowledge(append_batch(self.ledger, entries, batch), earlier, batch)
 
-    def _set_aside(self, table: str, rows: DataFrame, reason: str, batch_id: int) -> None:
-        counts = append_batch(self.table(table), rows, batch_id).groupBy(reason).count().collect()
+    def _set_aside(self, table: str, rows: DataFrame, reason: str, batch: BatchId) -> None:
+        counts = append_batch(self.table(table), rows, batch).groupBy(reason).count().collect()
         if counts:
-            logger.warning("Micro-batch %d added to %s: %s", batch_id, table, dict(counts))
+            logger.warning("Micro-batch %d added to %s: %s", batch.number, table, dict(counts))
 
-    def _acknowledge(self, entries: DataFrame, earlier: DataFrame, batch_id: int) -> None:
+    def _acknowledge(self, entries: DataFrame, earlier: DataFrame, batch: BatchId) -> None:
         if fallen := entries.where(F.col("lsn") < F.col("frontier_lsn")).count():
-            logger.warning("Micro-batch %d has %d events below their slot's highest log position.", batch_id, fallen)
-        reached = entries.select("slot", "ack_id", "frontier_lsn").union(earlier).groupBy("slot")
-        frontiers = reached.agg(F.max("ack_id").alias("last_ack_id"), F.max("frontier_lsn").alias("confirmed_lsn"))
-        append_batch(self.frontiers, frontiers, batch_id)
+            logger.warning("Micro-batch %d has %d events below their slot's highest log position.", batch.number, fallen)
+        reached = earlier.union(entries.select("slot", "ack_id", "frontier_lsn", "seq")).groupBy("slot")
+        append_batch(self.frontiers, reached.agg(*(F.max(name).alias(name) for name in earlier.columns[1:])), batch)
+
+
+def _starts(slots: DataFrame) -> DataFrame:
+    return slots.select("slot", read_lsn(F.col("confirmed_flush_lsn")).alias("confirmed_lsn")).dropna()
 
 
 def _ledger_entries(settled: DataFrame, earlier: DataFrame) -> DataFrame:
     """Number a micro-batch's settled events, continuing each slot's ack ids and frontier from ``earlier``."""
-    narrow = settled.select(*frames.EVENT_KEY, "lsn", "partition_key", "final_attempt", "outcome", "drop_reason")
+    details = ["partition_key", "record_size", F.col("final_attempt").alias("tries"), "outcome", "drop_reason"]
+    narrow = settled.select(*frames.EVENT_KEY, "lsn", *details)
     numbered = with_running(narrow, ["slot"], ["seq"], {"number": running_count(), "top": running_max(F.col("lsn"))})
     return lookup(numbered, earlier, ["slot"]).select(
-        *frames.EVENT_KEY,
-        "lsn",
-        (F.coalesce("last_ack_id", F.lit(0)) + F.col("number")).alias("ack_id"),
-        "partition_key",
-        F.col("final_attempt").alias("tries"),
-        "outcome",
-        "drop_reason",
-        F.greatest("top", "confirmed_lsn", F.lit(0)).alias("frontier_lsn"),
+        *narrow.columns[:3],
+        (F.zeroifnull("last_ack_id") + F.col("number")).alias("ack_id"),
+        *narrow.columns[3:],
+        F.greatest("top", F.zeroifnull("confirmed_lsn")).alias("frontier_lsn"),
     )

@@ -1,27 +1,45 @@
-"""Sending records to a replaceable sink from Spark tasks, in bounded batches and with retries."""
+"""Sending records to a replaceable sink from Spark tasks, in bounded batches and with retries.
+
+A record that has to be sent again waits for its backoff aside, while the records behind it go on. It can therefore
+arrive after later records of its key, which is why consumers order changes by ``lsn`` and ``seq``.
+"""
 
 from __future__ import annotations
 
+import heapq
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
-from typing import Any, NamedTuple
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from weirflow.operators.packing import BatchLimits, batch_spans
 from weirflow.plans.cdc.retries import RetryPolicy, is_retriable
-from weirflow.plans.cdc.routing import KeyPolicy, with_routing
+from weirflow.plans.cdc.routing import MAX_INFLIGHT_BYTES, KeyPolicy, with_routing
 from weirflow.session import parallelism
+from weirflow.sources.micro_batches import BatchId
 
 ATTEMPT_SCHEMA = (
-    "slot string, seq bigint, lsn bigint, partition_key string, attempt int, attempted_at timestamp, "
-    "call_failed boolean, error_code string, error_message string, payload binary"
+    "slot string, seq bigint, lsn bigint, partition_key string, record_size bigint, attempt int, "
+    "attempted_at timestamp, call_failed boolean, error_code string, error_message string, payload binary"
+)
+NEVER_SENT = 0
+
+_OUTCOME = pa.struct(
+    {
+        "attempt": pa.int32(),
+        "attempted_at": pa.timestamp("us", "UTC"),
+        "call_failed": pa.bool_(),
+        "error_code": pa.string(),
+        "error_message": pa.string(),
+        "is_dropped": pa.bool_(),
+    }
 )
 
 
@@ -33,33 +51,42 @@ class Failure(NamedTuple):
     call_failed: bool = False
 
 
+class SinkBrokenError(RuntimeError):
+    """Raised by a sink that no longer knows which records it holds. The task fails, and Spark repeats the lane."""
+
+
 class Lane(NamedTuple):
     """One task's share of one micro-batch."""
 
-    batch_id: int
+    batch: BatchId
     number: int
 
 
-Record = dict[str, Any]
-Send = Callable[[list[Record], int], Sequence[Failure | None]]
+Send = Callable[[pa.RecordBatch, int], Sequence[Failure | None]]
+
+_OVER_BUDGET = Failure("OverBudget", "The record is too large to be held in flight.")
 
 
 class Sink(ABC):
     """A destination for change records. It is pickled to the executors, so connect in ``open``.
 
     Attributes:
-        keeps_lane_order: Whether the sink files records by their ``Lane`` and not by when they reach it.
-            If so, lanes are even ranges of the log, and a hot key is spread over them all. If not, all
-            records of one slot and key in a micro-batch take the same lane, to arrive in order.
+        orders_by_arrival: Lanes are even ranges of the log, so a hot key is spread over them all. A sink
+            that knows no order but that of arrival can set this to get all records of a slot and key in a
+            micro-batch through one lane, however many they are.
     """
 
-    keeps_lane_order = False
+    orders_by_arrival = False
+
+    def prepare(self, records: DataFrame) -> DataFrame:
+        """Add the columns that ``send`` needs, so that Spark computes them and not Python."""
+        return records
 
     @abstractmethod
     def open(self, lane: Lane) -> AbstractContextManager[Send]:
         """Give a function ``send(records, attempt)`` that answers with a ``Failure`` or ``None`` per record.
 
-        A record holds the event's columns, among them ``partition_key`` and ``payload``. An exception
+        The records have the events' columns, among them ``partition_key`` and ``payload``. An exception
         fails the whole call, with its ``code`` attribute or else its class name as the error code.
         Accepted records must be durable once the context has ended.
         """
@@ -71,68 +98,110 @@ def publish(
     keys: KeyPolicy = KeyPolicy(),
     limits: BatchLimits = BatchLimits(),
     retry: RetryPolicy = RetryPolicy(),
-    batch_id: int = 0,
+    batch: BatchId | None = None,
+    max_inflight_bytes: int = MAX_INFLIGHT_BYTES,
 ) -> DataFrame:
     """The attempt log of sending ``events`` to ``sink``. Only the attempt that drops a record has its payload.
 
-    Computing the result is what sends the records, so write it once and use what was written. Spark
-    repeats lost tasks, which makes delivery at-least-once.
+    A record above ``max_inflight_bytes`` is dropped with the attempt ``NEVER_SENT``, and a lane pauses while more
+    than that waits for a retry. Computing the result is what sends the records, so write it once and use what was
+    written. Spark repeats lost tasks, which makes delivery at-least-once.
     """
-    lanes = parallelism(events.sparkSession)
-    if sink.keeps_lane_order:
-        records = with_routing(events.repartitionByRange(lanes, "seq"), keys)
-    else:
+    lanes, batch = parallelism(events.sparkSession), batch or BatchId(time.time_ns() // 1000, 0)
+    if sink.orders_by_arrival:
         records = with_routing(events, keys).repartition(lanes, "slot", "partition_key")
-    log_schema = to_arrow_schema(StructType.fromDDL(ATTEMPT_SCHEMA))
+    else:
+        records = with_routing(events.repartitionByRange(lanes, "seq"), keys)
 
     def send_lane(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with sink.open(Lane(batch_id, TaskContext.get().partitionId())) as send:
+        with sink.open(Lane(batch, TaskContext.get().partitionId())) as send:
+            sender = _Sender(send, limits, retry, max_inflight_bytes)
             for chunk in chunks:
-                log = [entry for batch in _batches(chunk, limits) for entry in _settle(batch, send, retry)]
-                yield pa.RecordBatch.from_pylist(log, log_schema)
-
-    return records.drop("key_source", "is_hashed").sortWithinPartitions("seq").mapInArrow(send_lane, ATTEMPT_SCHEMA)
-
-
-def _batches(chunk: pa.RecordBatch, limits: BatchLimits) -> Iterator[list[Record]]:
-    ends = limits.ends(chunk["record_size"].to_numpy(), chunk["arrival_ts"].cast(pa.int64()).to_numpy())
-    records = chunk.drop_columns("arrival_ts").to_pylist()
-    return (records[start:end] for start, end in batch_spans(ends, 0, len(records)))
-
-
-def _settle(records: list[Record], send: Send, retry: RetryPolicy) -> Iterator[Record]:
-    """Send a batch until each record is accepted or given up, yielding a log entry per record and try."""
-    for attempt in range(1, retry.max_attempts + 1):
-        if attempt > 1:
-            time.sleep(retry.wait_seconds(attempt - 1))
-        unsettled = []
-        for record, failure in zip(records, _answers(send, records, attempt)):
-            entry = _log_entry(record, attempt, failure)
-            if failure and attempt < retry.max_attempts and is_retriable(failure.code, failure.message):
-                unsettled.append(record)
-            elif failure:
-                entry["payload"] = record["payload"]
-            yield entry
-        if not unsettled:
-            return
-        records = unsettled
-
-
-def _answers(send: Send, records: list[Record], attempt: int) -> Sequence[Failure | None]:
+                sender.send(chunk)
+                yield from sender.take_log()
+            sender.resend(until_bytes=0)
+            yield from sender.take_log()
+
+    prepared = sink.prepare(records.drop("key_source", "is_hashed"))
+    return prepared.sortWithinPartitions("seq").mapInArrow(send_lane, ATTEMPT_SCHEMA)
+
+
+@dataclass(order=True)
+class _Waiting:
+    due: float
+    attempt: int
+    size: int
+    records: pa.RecordBatch = field(compare=False)
+
+
+class _Sender:
+    """Sends one lane's records, holds those that wait for a retry, and notes every outcome."""
+
+    def __init__(self, send: Send, limits: BatchLimits, retry: RetryPolicy, max_inflight_bytes: int) -> None:
+        self._send, self._limits, self._retry, self._budget = send, limits, retry, max_inflight_bytes
+        self._waiting: list[_Waiting] = []
+        self._waiting_bytes = 0
+        self._tried: list[pa.RecordBatch] = []
+        self._outcomes: list[tuple] = []
+
+    def send(self, chunk: pa.RecordBatch) -> None:
+        """Give every record of the chunk its first try."""
+        if (is_over := chunk["record_size"].to_numpy() > self._budget).any():
+            self._settle(chunk.filter(is_over), NEVER_SENT, [_OVER_BUDGET] * is_over.sum())
+            chunk = chunk.filter(~is_over)
+        ends = self._limits.ends(chunk["record_size"].to_numpy(), chunk["arrival_ts"].cast(pa.int64()).to_numpy())
+        for start, end in batch_spans(ends, 0, len(chunk)):
+            self.resend(until_bytes=self._budget)
+            self._try(chunk.slice(start, end - start), 1)
+
+    def resend(self, until_bytes: int) -> None:
+        """Send what is due, and wait for more only while over ``until_bytes`` are held."""
+        while self._waiting and (self._waiting_bytes > until_bytes or self._waiting[0].due <= time.monotonic()):
+            held = heapq.heappop(self._waiting)
+            self._waiting_bytes -= held.size
+            time.sleep(max(0.0, held.due - time.monotonic()))
+            self._try(held.records, held.attempt)
+
+    def take_log(self) -> Iterator[pa.RecordBatch]:
+        """The attempts since the last call."""
+        if self._tried:
+            records = pa.concat_batches(self._tried)
+            *outcome, is_dropped = pa.array(self._outcomes, _OUTCOME).flatten()
+            self._tried, self._outcomes = [], []
+            names = ["slot", "seq", "lsn", "partition_key", "record_size"]
+            columns = [*records.select(names).columns, *outcome, pc.if_else(is_dropped, records["payload"], None)]
+            yield pa.record_batch(columns, [*names, *_OUTCOME.names[:-1], "payload"])
+
+    def _try(self, records: pa.RecordBatch, attempt: int) -> None:
+        self._settle(records, attempt, _answers(self._send, records, attempt))
+
+    def _settle(self, records: pa.RecordBatch, attempt: int, answers: Sequence[Failure | None]) -> None:
+        now, again = time.time_ns() // 1000, []
+        self._tried.append(records)
+        for row, failure in enumerate(answers):
+            if failure is None:
+                self._outcomes.append((attempt, now, False, None, None, False))
+                continue
+            is_dropped = attempt >= self._retry.max_attempts or not is_retriable(failure.code, failure.message)
+            # In the log, a record error without a code would read as a success.
+            code = failure.code if failure.call_failed else failure.code or "UnknownError"
+            self._outcomes.append((attempt, now, failure.call_failed, code, failure.message, is_dropped))
+            if not is_dropped:
+                again.append(row)
+        if again:
+            held = records.take(again)
+            size, due = pc.sum(held["record_size"]).as_py(), time.monotonic() + self._retry.wait_seconds(attempt)
+            heapq.heappush(self._waiting, _Waiting(due, attempt + 1, size, held))
+            self._waiting_bytes += size
+
+
+def _answers(send: Send, records: pa.RecordBatch, attempt: int) -> Sequence[Failure | None]:
     try:
         answers = send(records, attempt)
+    except SinkBrokenError:
+        raise
     except Exception as error:
         return [Failure(str(getattr(error, "code", type(error).__name__)), str(error), True)] * len(records)
     if len(answers) != len(records):
         return [Failure("IncompleteReply", f"{len(answers)} answers for {len(records)} records", True)] * len(records)
     return answers
-
-
-def _log_entry(record: Record, attempt: int, failure: Failure | None) -> Record:
-    entry = {name: record[name] for name in ("slot", "seq", "lsn", "partition_key")}
-    entry.update(attempt=attempt, attempted_at=time.time_ns() // 1000, call_failed=False)
-    if failure:
-        # In the log, a record error without a code would read as a success.
-        code = failure.code if failure.call_failed else failure.code or "UnknownError"
-        entry.update(call_failed=failure.call_failed, error_code=code, error_message=failure.message)
-    return entry

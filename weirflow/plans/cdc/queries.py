@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirflow.operators import packing
-from weirflow.operators.merge import buckets_for
 from weirflow.plans import CUTOFF
 from weirflow.plans.cdc import acks, delivery, envelopes, frames, history, replicas, routing, rows, trackers
 from weirflow.plans.cdc.failure_model import score_first_tries
@@ -19,9 +18,9 @@ from weirflow.plans.cdc.publisher import publish
 from weirflow.plans.cdc.typed_replicas import TypedReplicas
 from weirflow.sources.inputs import input_table, load
 from weirflow.sources.replay import Replay, releases
-from weirflow.sources.tables import use_all_cores
+from weirflow.sources.tables import Table, use_all_cores
 from weirflow.streaming.runner import StreamOptions, finish
-from weirflow.workspace import output_table, working_folder, working_table
+from weirflow.workspace import output_table, working_folder
 
 CAPTURED_TABLES = ("public.orders", "billing.accounts")
 STATIC_KEY = "all-changes"
@@ -39,8 +38,10 @@ def _events_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.events(use_all_cores(_frames(spark, data_dir), "seq"))
 
 
-def _event_stream(spark: SparkSession, data_dir: str, options: StreamOptions) -> DataFrame:
-    table = input_table(spark, data_dir, "replication_frames")
+def _event_stream(
+    spark: SparkSession, data_dir: str, options: StreamOptions, log: str = "replication_frames"
+) -> DataFrame:
+    table = input_table(spark, data_dir, log)
     return frames.events(use_all_cores(table.stream(options.max_batch_bytes), "seq", table.read()))
 
 
@@ -141,11 +142,12 @@ def pack_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_batches(_records(spark, data_dir), "slot", "seq", "record_size", "arrival_ts")
 
 
-def publish_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_shards(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish every event to a folder of 16 shards, store the attempt log, and return what the shards hold."""
-    sink = FolderSink(spark, working_folder(spark, "shards"))
+    folder = target or working_folder(spark, "published")
+    sink = FolderSink(spark, f"{folder}/shards")
     attempts = publish(_events(spark, data_dir), sink, limits=packing.BatchLimits(max_delay_ms=None))
-    working_table(spark, "attempts").append(attempts)
+    Table.within(spark, folder, "attempts").append(attempts)
     return key_positions(sink.read(spark))
 
 
@@ -164,15 +166,15 @@ def ack_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     return acks.frontiers(_events(spark, data_dir), _acks(spark, data_dir))
 
 
-def stream_ack_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ack_frontier(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replay events and acks, each in its own order, through the frontier tracker; return its last figures."""
     event_feed = Replay(_events(spark, data_dir).select(*EVENT_KEY, "lsn"), "seq")
     ack_feed = Replay(_acks(spark, data_dir), "ack_seq")
-    target = working_table(spark, "frontiers")
+    table = output_table(spark, target)
     options = StreamOptions.replay(spark)
     for _ in releases(event_feed, ack_feed):
-        finish(trackers.start_frontier_tracker(event_feed.inbox.stream(), ack_feed.inbox.stream(), target, options))
-    return trackers.current_frontiers(target)
+        finish(trackers.start_frontier_tracker(event_feed.inbox.stream(), ack_feed.inbox.stream(), table, options))
+    return trackers.current_frontiers(table)
 
 
 def frontier_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,18 +253,18 @@ def publish_failure_model(spark: SparkSession, data_dir: str, learn_before: date
     return score_first_tries(_events(spark, data_dir), _attempts(spark, data_dir), learn_before)
 
 
-def apply_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the change log into an empty replica, and return its rows."""
     options = StreamOptions.catch_up(_frames(spark, data_dir))
-    replica = replicas.Replica(working_table(spark, "replica"), buckets_for(_frames(spark, data_dir)))
+    replica = replicas.Replica(output_table(spark, target))
     finish(replica.follow(_event_stream(spark, data_dir, options), options))
     return replica.read()
 
 
-def replica_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def replica_catch_up(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the replica as of each slot's confirmed position, bring it up to date, and return the net changes."""
     events, slots = _events_to_parse(spark, data_dir), _slots(spark, data_dir)
-    replica = replicas.Replica(working_table(spark, "replica"), buckets_for(_frames(spark, data_dir)))
+    replica = replicas.Replica(output_table(spark, target))
     replica.apply(frames.with_resume_position(events, slots).where(F.col("lsn") <= F.col("resume_lsn")))
     return replica.catch_up(frames.resume(events, slots))
 
@@ -277,11 +279,20 @@ def consolidate_orders(spark: SparkSession, data_dir: str, target: str | None =
     return output_table(spark, target).replace(replicas.consolidated_orders(_events_to_parse(spark, data_dir)))
 
 
-def typed_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_replicas(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the change log into a typed table per source table, and list the rows of all of them."""
-    options = StreamOptions.catch_up(_frames(spark, data_dir))
-    tables = TypedReplicas(spark, working_folder(spark, "typed-replicas"), buckets_for(_frames(spark, data_dir)))
-    finish(tables.follow(_event_stream(spark, data_dir, options), options))
+    return _typed_listing(spark, data_dir, "replication_frames", target)
+
+
+def migrated_replicas(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The typed replicas of databases whose tables gain, lose and retype columns; misfits are in ``_rescued``."""
+    return _typed_listing(spark, data_dir, "migration_frames", target)
+
+
+def _typed_listing(spark: SparkSession, data_dir: str, log: str, target: str | None) -> DataFrame:
+    options = StreamOptions.catch_up(load(spark, data_dir, log))
+    tables = TypedReplicas(spark, target or working_folder(spark, "typed-replicas"))
+    finish(tables.follow(_event_stream(spark, data_dir, options, log), options))
     return tables.listing()
 
 
@@ -305,9 +316,9 @@ def key_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.key_lineage(_events_to_parse(spark, data_dir))
 
 
-def stream_change_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_change_volume(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the change log into daily counts and bytes per slot and source table."""
     options = StreamOptions.catch_up(_frames(spark, data_dir))
-    target = working_table(spark, "change-volume")
-    finish(trackers.start_volume_tracker(_event_stream(spark, data_dir, options), target, options))
-    return trackers.volume_table(target).read()
+    table = output_table(spark, target)
+    finish(trackers.start_volume_tracker(_event_stream(spark, data_dir, options), table, options))
+    return trackers.volume_table(table).read()

@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from weirflow.functions.evaluation import using
 from weirflow.functions.json_values import as_boolean, as_integer, as_string
 from weirflow.functions.numbers import read_decimal
+from weirflow.operators.compaction import DEFAULT_FILE_BYTES, CompactionReport
 from weirflow.operators.dedup import latest_by_key
-from weirflow.operators.merge import DEFAULT_BUCKETS, KeyedTable
+from weirflow.operators.merge import KeyedTable
 from weirflow.plans.cdc import rows
 from weirflow.plans.cdc.frames import EVENT_KEY, LOG_ORDER
 from weirflow.plans.cdc.rows import SOURCE_ROW
@@ -54,8 +55,8 @@ class Replica:
     later cannot bring it back.
     """
 
-    def __init__(self, table: Table, buckets: int = DEFAULT_BUCKETS) -> None:
-        self._stored = KeyedTable(table.with_schema(_REPLICA_SCHEMA), SOURCE_ROW, buckets)
+    def __init__(self, table: Table) -> None:
+        self._stored = KeyedTable(table.with_schema(_REPLICA_SCHEMA), SOURCE_ROW, LOG_ORDER)
 
     def read(self) -> DataFrame:
         """The rows that exist, each with the ``lsn`` of its last change."""
@@ -63,7 +64,7 @@ class Replica:
 
     def follow(self, event_stream: DataFrame, options: StreamOptions, name: str = "cdc_apply") -> StreamingQuery:
         """Merge every micro-batch of a stream of events."""
-        return upsert_sink(_text_effects(event_stream), self._stored, LOG_ORDER, name, options)
+        return upsert_sink(_text_effects(event_stream), self._stored, name, options)
 
     def catch_up(self, events: DataFrame) -> DataFrame:
         """Merge a batch of events, and return the rows that were inserted, updated or deleted on balance."""
@@ -73,7 +74,7 @@ class Replica:
         is_newer = F.col("stored_position").isNull() | (F.struct(*LOG_ORDER) > F.col("stored_position"))
         compared = last_effects(_text_effects(events)).join(stored, SOURCE_ROW, "left")
         newer = materialize(compared.where(is_newer).drop("stored_position"), "catch-up")
-        self._stored.merge(newer.drop("old_row_text"), LOG_ORDER)
+        self._stored.merge(newer.drop("old_row_text"))
         old, new = F.col("old_row_text"), F.col("row_text")
         action = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
         changed = newer.where(~old.eqNullSafe(new))
@@ -81,7 +82,11 @@ class Replica:
 
     def apply(self, events: DataFrame) -> None:
         """Merge a batch of events."""
-        self._stored.merge(last_effects(_text_effects(events)), LOG_ORDER)
+        self._stored.merge(last_effects(_text_effects(events)))
+
+    def compact(self, file_bytes: int = DEFAULT_FILE_BYTES) -> CompactionReport:
+        """Resolve the merged batches into the table."""
+        return self._stored.compact(file_bytes)
 
 
 def damage(events: DataFrame, deliveries: DataFrame) -> DataFrame:

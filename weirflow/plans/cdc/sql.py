@@ -52,7 +52,7 @@ entries AS (
         json_type(element, '$.value') AS value_type,
         CASE value_type
             WHEN 'BOOLEAN' THEN if((element ->> '$.value') = 'true', 'True', 'False')
-            WHEN 'DOUBLE' THEN regexp_replace((element ->> '$.value')::DECIMAL(38,15)::VARCHAR, '\.?0*$', '')
+            WHEN 'DOUBLE' THEN regexp_replace(TRY_CAST(element ->> '$.value' AS DECIMAL(38,15))::VARCHAR, '\.?0*$', '')
             ELSE element ->> '$.value' END AS text
     FROM (SELECT *, unnest(elements) AS element, generate_subscripts(elements, 1) AS place FROM lists)
     WHERE name IS NOT NULL

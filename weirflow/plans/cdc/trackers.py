@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weirflow.functions.numbers import floor_divide
 from weirflow.functions.times import utc_date
 from weirflow.operators.dedup import latest_by_key
+from weirflow.operators.lookup import broadcast_if_small
 from weirflow.operators.merge import KeyedTable
-from weirflow.operators.running import min_after, with_running
 from weirflow.plans.cdc import acks, envelopes, frames
+from weirflow.sources.micro_batches import CHECKPOINT, MICRO_BATCH, BatchId, append_batch, stored_batch
 from weirflow.sources.tables import Table
+from weirflow.streaming.order import require_order
 from weirflow.streaming.runner import StreamOptions
-from weirflow.streaming.sinks import MICRO_BATCH, aggregate_sink, append_batch, batch_sink
-from weirflow.streaming.state import CarriedState
+from weirflow.streaming.sinks import aggregate_sink, batch_sink
+from weirflow.workspace import materialize
 
 _FRONTIER_SCHEMA = (
     "slot string, event_count bigint, frontier_lsn bigint, pending_count bigint, first_unacked_seq bigint"
@@ -23,56 +26,96 @@ _VOLUME_SCHEMA = (
     "slot string, table_name string, arrival_date date, insert_count bigint, update_count bigint, "
     "delete_count bigint, payload_bytes bigint"
 )
-_RUN_SCHEMA = "slot string, seq bigint, lsn bigint, events bigint, is_acked boolean"
+_RANGE_SCHEMA = (
+    "slot string, seq_range bigint, range_group int, updated_in bigint, events bigint, last_seq bigint, "
+    "first_unacked_seq bigint, released struct<seq bigint, lsn bigint, events bigint, is_acked boolean>, "
+    "runs array<struct<seq bigint, lsn bigint, events bigint, is_acked boolean>>"
+)
+_RANGE_KEY = ["slot", "seq_range", "range_group"]
+_RANGES_PER_GROUP = 1024
+_BATCHES_PER_COMPACTION = 64
 
 
 def start_frontier_tracker(
-    event_stream: DataFrame, ack_stream: DataFrame, target: Table, options: StreamOptions, name: str = "ack_frontier"
+    event_stream: DataFrame,
+    ack_stream: DataFrame,
+    target: Table,
+    options: StreamOptions,
+    name: str = "ack_frontier",
+    seqs_per_range: int = 16_384,
 ) -> StreamingQuery:
     """Append every slot's frontier to ``target`` after each micro-batch. A frontier never falls.
 
-    Events must come in ``seq`` order from one micro-batch to the next; acks may come at any time, even
-    before their event. The state grows with the unacknowledged events only: the events behind the
-    frontier, and those stuck between two gaps, are each folded into one row.
+    An event that comes in a later micro-batch than a higher ``seq`` of its slot stops the job; acks may come at
+    any time, even before their event. The state has a row per slot and range of ``seq``, which is fixed for the
+    life of the checkpoint, and a micro-batch writes only the ranges that it names. Within a range, each run of
+    acknowledged events is folded into one mark.
     """
-    state = CarriedState(f"{options.checkpoint}/{name}_pending", _RUN_SCHEMA)
-
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        marks = acks.pair_up(batch.unionByName(state.before(batch.sparkSession, batch_id)))
-        append_batch(target, _frontiers(state.save(_fold_runs(marks), batch_id)), batch_id)
-
-    return batch_sink(acks.marks(event_stream, ack_stream), advance, name, options)
-
-
-def _fold_runs(marks: DataFrame) -> DataFrame:
-    """Fold each run of acknowledged events into one mark, and drop the acks whose event can no longer come."""
+    state = Table(target.spark, f"{options.checkpoint}/{name}_pending").with_schema(_RANGE_SCHEMA)
+    ranges = KeyedTable(state, _RANGE_KEY, partition_by="range_group")
+    history = target.with_schema(f"{_FRONTIER_SCHEMA}, last_seq bigint")
+
+    def advance(marks: DataFrame, batch: BatchId) -> None:
+        require_order(marks.where("events > 0"), stored_batch(history, batch.previous), "slot", "seq")
+        named = materialize(marks.select(*_RANGE_KEY).distinct(), "ranges")
+        touched = ranges.read().join(broadcast_if_small(named), _RANGE_KEY, "left_semi")
+        # A repeated micro-batch must not count its events again in the ranges that its first try stored.
+        is_done = F.col("updated_in") == batch.number
+        new_marks = marks.join(touched.where(is_done), _RANGE_KEY, "left_anti")
+        all_marks = new_marks.unionByName(touched.where(~is_done).select(*_RANGE_KEY, F.inline("runs")))
+        ranges.merge(_folded(all_marks).withColumn("updated_in", F.lit(batch.number)).to(state.schema))
+        append_batch(target, _frontiers(ranges.read()), batch)
+        if batch.number % _BATCHES_PER_COMPACTION == _BATCHES_PER_COMPACTION - 1:
+            ranges.compact()
+
+    ranged = acks.marks(event_stream, ack_stream).withColumn("seq_range", floor_divide(F.col("seq"), seqs_per_range))
+    group = F.hash(floor_divide(F.col("seq_range"), _RANGES_PER_GROUP))
+    return batch_sink(ranged.withColumn("range_group", group), advance, name, options)
+
+
+def _folded(marks: DataFrame) -> DataFrame:
+    """A row per range, with its ``runs``. Acks whose event can no longer come are dropped."""
     is_event, is_acked, seq = F.col("events") > 0, F.col("is_acked"), F.col("seq")
-    ahead = {"next_gap": min_after(F.when(~is_acked, seq)), "next_event": min_after(F.when(is_event, seq))}
-    live = with_running(marks, ["slot"], ["seq"], ahead).where(is_event | F.col("next_event").isNull())
-    run = F.when(is_event & is_acked, F.col("next_gap")).otherwise(seq)
-    runs = live.groupBy("slot", "is_acked", run.alias("run"))
-    return runs.agg(F.max(seq).alias("seq"), F.max("lsn").alias("lsn"), F.sum("events").alias("events"))
-
-
-def _frontiers(runs: DataFrame) -> DataFrame:
-    """What a slot has released is its first run, if that is acknowledged."""
+    paired = marks.groupBy(*_RANGE_KEY, "seq").agg(*(F.max(name).alias(name) for name in ("lsn", "events", "is_acked")))
+    later = Window.partitionBy(*_RANGE_KEY).orderBy(seq.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = {"next_gap": F.min(F.when(~is_acked, seq)), "next_event": F.min(F.when(is_event, seq))}
+    mark = F.struct("seq", "lsn", "events", "is_acked")
+    first = F.min(F.when(is_event, mark))
+    return (
+        paired.withColumns({name: value.over(later) for name, value in ahead.items()})
+        .where(is_event | F.col("next_event").isNull())
+        .groupBy(*_RANGE_KEY, "is_acked", F.when(is_event & is_acked, F.col("next_gap")).otherwise(seq))
+        .agg(F.max(seq).alias("seq"), F.max("lsn").alias("lsn"), F.sum("events").alias("events"))
+        .groupBy(*_RANGE_KEY)
+        .agg(
+            F.sum("events").alias("events"),
+            F.max(F.when(is_event, seq)).alias("last_seq"),
+            F.min(F.when(~is_acked, seq)).alias("first_unacked_seq"),
+            F.when(first["is_acked"], first).alias("released"),
+            F.collect_list(mark).alias("runs"),
+        )
+    )
 
-    def released(column: str) -> Column:
-        return F.greatest(F.min_by(F.when(F.col("is_acked"), F.col(column)), "seq"), F.lit(0))
 
-    slots = runs.where(F.col("events") > 0).groupBy("slot")
+def _frontiers(ranges: DataFrame) -> DataFrame:
+    """A slot has released the acknowledged runs with which its ranges begin, up to its first gap."""
+    ranges = ranges.where("events > 0")
+    gaps = ranges.groupBy("slot").agg(F.min("first_unacked_seq").alias("gap"))
+    released = F.when(F.col("gap").isNull() | (F.col("released.seq") < F.col("gap")), F.col("released"))
+    slots = ranges.join(gaps, "slot").groupBy("slot")
     return slots.agg(
         F.sum("events").alias("event_count"),
-        released("lsn").alias("frontier_lsn"),
-        (F.sum("events") - released("events")).alias("pending_count"),
-        F.min(F.when(~F.col("is_acked"), F.col("seq"))).alias("first_unacked_seq"),
+        F.greatest(F.max(released["lsn"]), F.lit(0)).alias("frontier_lsn"),
+        (F.sum("events") - F.zeroifnull(F.sum(released["events"]))).alias("pending_count"),
+        F.min("gap").alias("first_unacked_seq"),
+        F.max("last_seq").alias("last_seq"),
     )
 
 
 def current_frontiers(target: Table) -> DataFrame:
     """The latest row of each slot in the table that ``start_frontier_tracker`` writes."""
-    history = target.with_schema(f"{_FRONTIER_SCHEMA}, {MICRO_BATCH} bigint").read_or_empty()
-    return latest_by_key(history, ["slot"], [MICRO_BATCH]).drop(MICRO_BATCH)
+    history = target.with_schema(f"{_FRONTIER_SCHEMA}, {CHECKPOINT} bigint, {MICRO_BATCH} bigint").read_or_empty()
+    return latest_by_key(history, ["slot"], [CHECKPOINT, MICRO_BATCH]).drop(CHECKPOINT, MICRO_BATCH)
 
 
 def change_volume(events: DataFrame) -> DataFrame:
@@ -84,8 +127,9 @@ def change_volume(events: DataFrame) -> DataFrame:
 
 
 def volume_table(table: Table) -> KeyedTable:
-    """The stored ``change_volume``. A day's rows are few and lie together, so a merge rewrites only its days."""
-    return KeyedTable(table.with_schema(_VOLUME_SCHEMA), ["slot", "table_name", "arrival_date"], 16, ["arrival_date"])
+    """The stored ``change_volume``, with a partition per day."""
+    keys = ["slot", "table_name", "arrival_date"]
+    return KeyedTable(table.with_schema(_VOLUME_SCHEMA), keys, partition_by="arrival_date")
 
 
 def start_volume_tracker(

@@ -14,14 +14,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from weirflow.functions.evaluation import computed_once
 from weirflow.functions.times import read_time
-from weirflow.operators.merge import DEFAULT_BUCKETS, KeyedTable
+from weirflow.operators.compaction import DEFAULT_FILE_BYTES, CompactionReport
+from weirflow.operators.merge import KeyedTable
 from weirflow.plans.cdc import replicas, rows
 from weirflow.session import concurrently
 from weirflow.sources.tables import Table, no_rows, quoted
@@ -29,8 +30,6 @@ from weirflow.streaming.runner import StreamOptions
 from weirflow.streaming.sinks import batch_sink
 from weirflow.workspace import materialize, working_folder, working_scope
 
-MAX_CATALOG_COLUMNS = 100_000
-
 # Database column types and the Spark types that hold them. Any other type is kept as text.
 _SPARK_TYPES = {
     "smallint": "smallint",
@@ -91,7 +90,6 @@ class TypedReplicas:
 
     spark: SparkSession
     folder: str
-    buckets: int = DEFAULT_BUCKETS
 
     def follow(self, event_stream: DataFrame, options: StreamOptions, name: str = "typed_replicas") -> StreamingQuery:
         """Apply every micro-batch of a stream of events."""
@@ -112,13 +110,17 @@ class TypedReplicas:
 
         self._extend_catalog(stored)
         catalog = self.catalog()
-        touched = [name for (name,) in _bounded(stored.select("table_name").distinct())]
+        touched = [name for (name,) in stored.select("table_name").distinct().collect()]
         concurrently(self.spark, [partial(self._merge, stored, name, catalog.get(name, {})) for name in touched])
 
+    def compact(self, file_bytes: int = DEFAULT_FILE_BYTES) -> dict[str, CompactionReport]:
+        """Resolve the merged batches into each table."""
+        return {name: self._table(name, columns).compact(file_bytes) for name, columns in self.catalog().items()}
+
     def catalog(self) -> dict[str, Columns]:
         """The columns of each source table, with their Spark types."""
         tables: dict[str, dict[str, str]] = defaultdict(dict)
-        for table_name, column_name, column_type in sorted(_bounded(self._catalog.read_or_empty())):
+        for table_name, column_name, column_type in sorted(self._catalog.read_or_empty().collect()):
             tables[table_name][column_name] = column_type
         return dict(tables)
 
@@ -148,7 +150,8 @@ class TypedReplicas:
         readable = re.sub(r"[^a-z0-9]+", "_", table_name.lower()).strip("_")[:64]
         location = f"{self.folder}/tables/{readable}-{hashlib.sha256(table_name.encode()).hexdigest()[:16]}"
         fields = ", ".join(f"{quoted(name)} {kind}" for name, kind in {**_BOOKKEEPING, **columns}.items())
-        return KeyedTable(Table(self.spark, location, StructType.fromDDL(fields)), ["_slot", "_row_key"], self.buckets)
+        table = Table(self.spark, location, StructType.fromDDL(fields))
+        return KeyedTable(table, ["_slot", "_row_key"], ["_lsn", "_seq"])
 
     def _extend_catalog(self, effects: DataFrame) -> None:
         """Add the new columns, each with the spelling and type that most rows give it."""
@@ -169,7 +172,7 @@ class TypedReplicas:
     def _merge(self, effects: DataFrame, table_name: str, columns: Columns) -> None:
         partition = effects.where(F.col("table_hash") == F.xxhash64(F.lit(table_name)))
         typed = _typed_rows(partition.where(F.col("table_name") == table_name), columns)
-        self._table(table_name, columns).merge(typed, ["_lsn", "_seq"])
+        self._table(table_name, columns).merge(typed)
 
 
 def _typed_rows(effects: DataFrame, columns: Columns) -> DataFrame:
@@ -183,10 +186,3 @@ def _typed_rows(effects: DataFrame, columns: Columns) -> DataFrame:
         F.map_from_entries(F.transform(left_over, lambda name: F.struct(name, texts[name]))).alias("_rescued"),
         *(value.alias(name) for name, value in values.items()),
     )
-
-
-def _bounded(metadata: DataFrame) -> list[Row]:
-    found = metadata.take(MAX_CATALOG_COLUMNS + 1)
-    if len(found) > MAX_CATALOG_COLUMNS:
-        raise ValueError(f"The change stream names more than {MAX_CATALOG_COLUMNS} tables or columns.")
-    return found

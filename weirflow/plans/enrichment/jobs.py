@@ -1,7 +1,7 @@
 """The streaming enrichment jobs.
 
-The three streams are joined in Spark's state store, bounded by watermarks. The dimensions are read anew
-for every micro-batch, so they stay out of the state and a replaced snapshot takes effect at once.
+The three streams are joined with state that watermarks bound. The dimensions are read anew for every
+micro-batch, so they stay out of the state and a replaced snapshot takes effect at once.
 """
 
 from __future__ import annotations
@@ -14,17 +14,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegralType
 
 from weirflow.operators.dedup import latest_by_key
 from weirflow.operators.lookup import fits_broadcast
-from weirflow.operators.merge import DEFAULT_BUCKETS, KeyedTable
+from weirflow.operators.merge import KeyedTable
 from weirflow.plans.enrichment import joins
 from weirflow.plans.enrichment.joins import Timing
+from weirflow.plans.enrichment.open_window import OpenWindow, one_stream
 from weirflow.plans.health.monitor import HealthLogger
+from weirflow.sources.micro_batches import BatchId, append_batch
 from weirflow.sources.tables import Table
 from weirflow.streaming.runner import RunReport, StreamOptions, finish
-from weirflow.streaming.sinks import append_batch, batch_sink
+from weirflow.streaming.sinks import batch_sink
+from weirflow.streaming.state import CarriedState
 
 APPEND_COLUMNS = [
     *joins.FACT_COLUMNS,
@@ -35,7 +37,10 @@ APPEND_COLUMNS = [
     "processed_at",
 ]
 
-IDS_PER_RANGE = 1_000_000
+
+def enriched_events(table: Table) -> KeyedTable:
+    """The upsert job's target. It also stores the fact's ``arrived_at``, so that the choice holds across merges."""
+    return KeyedTable(table, ["event_id"], joins.PREFERENCE)
 
 
 def watermarked(stream: DataFrame, time: str, delay_seconds: int) -> DataFrame:
@@ -68,9 +73,9 @@ def start_dimension_append(
 ) -> StreamingQuery:
     """Append ``columns`` of the stream's rows, each with the dimension snapshots of its micro-batch."""
 
-    def append(rows: DataFrame, batch_id: int) -> None:
+    def append(rows: DataFrame, batch: BatchId) -> None:
         with dimensions.added_to(rows) as enriched:
-            append_batch(target, enriched.select(*columns), batch_id)
+            append_batch(target, enriched.select(*columns), batch)
 
     return batch_sink(stream, append, name, options)
 
@@ -79,8 +84,7 @@ def start_dimension_append(
 class EnrichmentJob:
     """Joins the fact, session and attribution tables as streams, and adds the two dimensions.
 
-    A fact without a session or attribution is emitted once the watermark shows that none can come.
-    The slowest of the three streams sets that watermark. ``clock`` fixes ``processed_at``.
+    The slowest of the three streams sets the watermark. ``clock`` fixes ``processed_at``.
     """
 
     facts: Table
@@ -91,31 +95,28 @@ class EnrichmentJob:
     timing: Timing = Timing()
     clock: datetime | None = None
 
-    def start_upsert(
-        self,
-        target: Table,
-        buckets: int = DEFAULT_BUCKETS,
-        ids_per_range: int = IDS_PER_RANGE,
-        name: str = "enrich_upsert",
-    ) -> StreamingQuery:
-        """Keep one row per ``event_id`` in ``target``: the greatest by ``joins.PREFERENCE``.
-
-        The target also stores the fact's ``arrived_at``, so that the choice holds across micro-batches.
-        A range of integer ids shares a bucket, so if ids rise with time, a micro-batch rewrites few.
+    def start_upsert(self, target: Table, name: str = "enrich_upsert") -> StreamingQuery:
+        """Keep one row per ``event_id`` in the ``enriched_events`` at ``target``: the greatest by ``joins.PREFERENCE``.
+
+        A fact is merged as soon as it arrives, and again whenever it finds a better match.
         """
-        stream = self._matches("arrived_at")
-        is_numbered = isinstance(stream.schema["event_id"].dataType, IntegralType)
-        events = KeyedTable(target, ["event_id"], buckets, [f"event_id div {ids_per_range}"] if is_numbered else [])
+        tables = (self.facts, self.sessions, self.attributions)
+        stream = one_stream(*(table.stream(self.options.max_batch_bytes) for table in tables))
+        state = CarriedState(f"{self.options.checkpoint}/{name}_window", stream.schema.toNullable().toDDL())
+        window, events = OpenWindow(state, self.timing), enriched_events(target)
 
-        def merge(matches: DataFrame, _batch_id: int) -> None:
-            preferred = latest_by_key(matches.where(F.col("event_id").isNotNull()), events.keys, joins.PREFERENCE)
-            with self.dimensions.added_to(preferred) as enriched:
-                events.merge(enriched.select(*joins.ENRICHED_COLUMNS, "arrived_at"), joins.PREFERENCE)
+        def merge(arrivals: DataFrame, batch: BatchId) -> None:
+            preferred = latest_by_key(window.advance(arrivals, batch.number), events.keys, events.order_by)
+            with self.dimensions.added_to(joins.stamped(preferred, self.clock)) as enriched:
+                events.merge(enriched.select(*joins.ENRICHED_COLUMNS, "arrived_at"))
 
         return batch_sink(stream, merge, name, self.options)
 
     def start_append(self, target: Table, name: str = "enrich_append") -> StreamingQuery:
-        """Append one row per fact, matching session and matching attribution to ``target``."""
+        """Append one row per fact, matching session and matching attribution to ``target``.
+
+        A fact without a session or attribution is emitted once the watermark shows that none can come.
+        """
         return start_dimension_append(self._matches(), self.dimensions, APPEND_COLUMNS, target, name, self.options)
 
     def run_append(self, target: Table, name: str = "enrich_append") -> RunReport:
@@ -123,9 +124,9 @@ class EnrichmentJob:
         with HealthLogger(target.spark, name):
             return finish(self.start_append(target, name))
 
-    def _matches(self, *extra_fact_columns: str) -> DataFrame:
+    def _matches(self) -> DataFrame:
         limit, timing = self.options.max_batch_bytes, self.timing
-        facts = self.facts.stream(limit).select(*joins.FACT_COLUMNS, *extra_fact_columns)
+        facts = self.facts.stream(limit).select(*joins.FACT_COLUMNS)
         matches = joins.all_matches(
             watermarked(facts, "event_ts", timing.fact_watermark),
             watermarked(self.sessions.stream(limit), "session_ts", timing.session_watermark),

@@ -77,18 +77,23 @@ def all_matches(facts: DataFrame, sessions: DataFrame, attributions: DataFrame,
     return join_sessions(join_attributions(facts, attributions, timing), sessions, timing)
 
 
-def preferred_matches(
+def with_best_matches(
     facts: DataFrame, sessions: DataFrame, attributions: DataFrame, timing: Timing = Timing()
 ) -> DataFrame:
-    """The preferred row of ``all_matches`` for each event with an id and a time, found without the fan-out.
+    """Each distinct fact with its latest session and attribution, found without the fan-out.
 
-    For one fact, the best session and the best attribution do not depend on each other, so each is
-    picked on its own.
+    For one fact, the two do not depend on each other, so each is picked on its own.
     """
-    usable = facts.where(F.col("event_id").isNotNull() & F.col("event_ts").isNotNull()).distinct()
-    with_session = latest_match(usable, sessions, timing.sessions, ["session_id", "session_channel"])
-    with_both = latest_match(with_session, attributions, timing.attributions, ["campaign_id"])
-    return latest_by_key(with_both, ["event_id"], PREFERENCE)
+    with_session = latest_match(facts.distinct(), sessions, timing.sessions, ["session_id", "session_channel"])
+    return latest_match(with_session, attributions, timing.attributions, ["campaign_id"])
+
+
+def preferred_matches(
+    facts: DataFrame, sessions: DataFrame, attributions: DataFrame, timing: Timing = Timing()
+) -> DataFrame:
+    """The preferred row of ``all_matches`` for each event with an id and a time."""
+    usable = facts.where(F.col("event_id").isNotNull() & F.col("event_ts").isNotNull())
+    return latest_by_key(with_best_matches(usable, sessions, attributions, timing), ["event_id"], PREFERENCE)
 
 
 def with_dimensions(

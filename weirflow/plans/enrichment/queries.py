@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from weirflow.functions.times import MICROS_PER_SECOND
+from weirflow.operators.compaction import DailyTable
 from weirflow.operators.records import RecordFunction, transform_records, unchanged
-from weirflow.plans import AS_OF
+from weirflow.plans import AS_OF, CUTOFF
 from weirflow.plans.enrichment import jobs, joins, lateness, reports
+from weirflow.session import concurrently
 from weirflow.sources.inputs import input_table, load
 from weirflow.sources.replay import Replay, even_cuts, releases, slice_count
 from weirflow.sources.tables import use_all_cores
 from weirflow.streaming.runner import StreamOptions, finish
-from weirflow.streaming.sinks import append_sink
-from weirflow.workspace import output_table, working_table
+from weirflow.streaming.sinks import append_sink, batch_sink
+from weirflow.workspace import output_table
+
+_ENRICHED_SCHEMA = """
+    event_id bigint, event_ts timestamp, user_id bigint, customer_id bigint, product_id bigint, metric_value double,
+    session_id bigint, session_ts timestamp, session_channel string, campaign_id bigint, attribution_ts timestamp,
+    customer_segment string, customer_status string, product_category string, product_family string,
+    processed_at timestamp, arrived_at timestamp
+"""
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +121,23 @@ def late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.stamped(enriched, AS_OF).select(*joins.ENRICHED_COLUMNS, "arrived_at")
 
 
-def unmatched_flush(spark: SparkSession, data_dir: str, idle_batches: bool = True) -> DataFrame:
+def upsert_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Replay the three streams in event-time order through the upsert job, and return its one row per event."""
+    facts = _facts(spark, data_dir)
+    cuts = even_cuts(facts, "event_ts", slice_count(facts))
+    times = {"fact_events": "event_ts", "session_events": "session_ts", "attribution_events": "attribution_ts"}
+    feeds = concurrently(spark, [partial(Replay, load(spark, data_dir, name), time, cuts) for name, time in times.items()])
+    dimensions = jobs.Dimensions(*(input_table(spark, data_dir, name) for name in ("dim_customer", "dim_product")))
+    job = jobs.EnrichmentJob(*(feed.inbox for feed in feeds), dimensions, StreamOptions.replay(spark), clock=AS_OF)
+    table = output_table(spark, target).with_schema(_ENRICHED_SCHEMA)
+    for _ in releases(*feeds):
+        finish(job.start_upsert(table))
+    return jobs.enriched_events(table).read().drop("arrived_at")
+
+
+def unmatched_flush(
+    spark: SparkSession, data_dir: str, idle_batches: bool = True, target: str | None = None
+) -> DataFrame:
     """Replay facts and attributions in event-time order, and return the unclaimed facts emitted so far.
 
     Facts whose bound the watermark has not passed stay in the checkpoint. Without ``idle_batches``, so
@@ -118,21 +148,42 @@ def unmatched_flush(spark: SparkSession, data_dir: str, idle_batches: bool = Tru
     fact_feed = Replay(facts, "event_ts", even_cuts(facts, "event_ts", slices))
     claim_feed = Replay(attributions, "attribution_ts", even_cuts(attributions, "attribution_ts", slices))
     unclaimed = jobs.unattributed_stream(fact_feed.inbox.stream(), claim_feed.inbox.stream())
-    target = working_table(spark, "unattributed", unclaimed.schema)
+    table = output_table(spark, target, unclaimed.schema)
     options = StreamOptions.replay(spark, idle_batches)
     for _ in releases(fact_feed, claim_feed):
-        finish(append_sink(unclaimed, target, "unattributed_facts", options))
-    return target.read_or_empty()
+        finish(append_sink(unclaimed, table, "unattributed_facts", options))
+    return table.read_or_empty()
 
 
 def record_hook(
-    spark: SparkSession, data_dir: str, function: RecordFunction = unchanged, schema: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    function: RecordFunction = unchanged,
+    schema: str | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Stream every fact through a record-to-record ``function`` into a staging table with ``schema``."""
     facts = input_table(spark, data_dir, "fact_events")
     options = StreamOptions.catch_up(facts.read())
     stream = use_all_cores(facts.stream(options.max_batch_bytes), "arrived_at", facts.read())
     records = transform_records(stream, function, schema)
-    staging = working_table(spark, "staging", records.schema)
+    staging = output_table(spark, target, records.schema)
     finish(append_sink(records, staging, "record_hook", options))
     return staging.read_or_empty()
+
+
+def compacted_facts(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, target: str | None = None
+) -> DataFrame:
+    """Append the facts to a table in arrival order, compact it by date at ``cutoff`` and at the end, and read it."""
+    facts, cutoff_us = _facts(spark, data_dir), round(cutoff.timestamp() * MICROS_PER_SECOND)
+    is_earlier, slices = F.col("arrived_at") < cutoff, slice_count(facts)
+    earlier = [min(cut, cutoff_us) for cut in even_cuts(facts.where(is_earlier), "arrived_at", slices)]
+    later = [max(cut, cutoff_us) for cut in even_cuts(facts.where(~is_earlier), "arrived_at", slices)]
+    replay = Replay(facts, "arrived_at", [*earlier, cutoff_us, *later])
+    table, options = DailyTable(output_table(spark, target, facts.schema), "event_ts"), StreamOptions.replay(spark)
+    for released, is_last in enumerate(releases(replay), 1):
+        finish(batch_sink(replay.inbox.stream(), table.append, "fact_append", options))
+        if released == slices or is_last:
+            table.compact()
+    return table.read()

@@ -148,3 +148,5 @@ WHERE event_id IN (SELECT row_id FROM late WHERE stream_name != 'session') OR ev
     JOIN late ON stream_name = 'session' AND event_time = session_ts AND late.arrived_at = s.arrived_at
 )
 """
+
+DATED_FACTS = "SELECT *, event_ts::DATE AS event_date FROM fact_events"

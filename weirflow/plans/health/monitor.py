@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weirflow.operators.dedup import latest_by_key
 from weirflow.operators.lookup import lookup
 from weirflow.plans.health import metrics
 from weirflow.plans.health.metrics import AlertLimits
+from weirflow.session import concurrently
+from weirflow.sources.micro_batches import BatchId, append_batch
 from weirflow.sources.tables import Table
 from weirflow.streaming.listeners import NamedQueryListener
+from weirflow.streaming.order import require_order
 from weirflow.streaming.runner import StreamOptions
-from weirflow.streaming.sinks import append_batch, batch_sink
+from weirflow.streaming.sinks import batch_sink
 from weirflow.streaming.state import CarriedState
 
 logger = logging.getLogger(__name__)
@@ -67,21 +71,25 @@ def start_monitor(
 ) -> StreamingQuery:
     """Append the metrics of every report in the stream to ``health``, and the breaching ones to ``alerts``.
 
-    A run's events must not arrive in a later micro-batch than one with a higher ``log_id``. Only the
-    runs that are in a streak are remembered between micro-batches.
+    A report that arrives in a later micro-batch than one of its run with a higher ``log_id`` stops the job.
     """
     name = "stream_monitor"
-    open_streaks = CarriedState(f"{options.checkpoint}/{name}_streaks", "run_id string, open_streak bigint")
+    runs = CarriedState(f"{options.checkpoint}/{name}_runs", "run_id string, open_streak bigint, last_log_id bigint")
 
-    def monitor(batch: DataFrame, batch_id: int) -> None:
-        earlier = open_streaks.before(batch.sparkSession, batch_id)
-        streaks = lookup(metrics.with_streaks(metrics.parse_reports(batch)), earlier, ["run_id"])
+    def monitor(rows: DataFrame, batch: BatchId) -> None:
+        earlier = runs.before(rows.sparkSession, batch.number)
+        reports = metrics.with_streaks(metrics.parse_reports(rows))
+        require_order(reports, earlier, "run_id", "log_id")
         carried = F.coalesce(F.when(F.col("last_calm_no") == 0, F.col("open_streak")), F.lit(0))
-        continued = streaks.withColumn("backlog_streak", F.col("backlog_streak") + carried)
-        judged = append_batch(health, metrics.with_breaches(continued, limits), batch_id)
-        append_batch(alerts, metrics.only_alerts(judged), batch_id)
-        latest = judged.groupBy("run_id").agg(F.max_by("backlog_streak", "log_id").alias("open_streak"))
-        runs = latest.unionByName(earlier.join(latest, "run_id", "left_anti"))
-        open_streaks.save(runs.where(F.col("open_streak") > 0), batch_id)
+        continued = lookup(reports, earlier, ["run_id"]).withColumn("backlog_streak", F.col("backlog_streak") + carried)
+        judged = append_batch(health, metrics.with_breaches(continued, limits), batch)
+        reached = earlier.union(judged.select("run_id", "backlog_streak", "log_id"))
+        concurrently(
+            rows.sparkSession,
+            [
+                lambda: append_batch(alerts, metrics.only_alerts(judged), batch),
+                lambda: runs.save(latest_by_key(reached, ["run_id"], ["last_log_id"]), batch.number),
+            ],
+        )
 
     return batch_sink(events, monitor, name, options)

@@ -12,11 +12,11 @@ from weirflow.plans import CUTOFF
 from weirflow.plans.health import forecasts, history, metrics, monitor
 from weirflow.sources.inputs import load
 from weirflow.sources.replay import Replay, even_cuts, releases
-from weirflow.sources.tables import use_all_cores
+from weirflow.sources.tables import Table, use_all_cores
 from weirflow.streaming.listeners import EventRecorder
-from weirflow.streaming.runner import StreamOptions, finish
+from weirflow.streaming.runner import StreamOptions, feed, finish
 from weirflow.streaming.sinks import append_sink
-from weirflow.workspace import working_table
+from weirflow.workspace import working_folder, working_table
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +37,13 @@ def progress_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.only_alerts(metrics.with_breaches(metrics.with_streaks(_reports(spark, data_dir))))
 
 
-def monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the event log through the streaming monitor, and return the metrics table that it writes."""
-    replay = Replay(_events(spark, data_dir), "log_id")
-    health = working_table(spark, "health", StructType.fromDDL(metrics.HEALTH_SCHEMA))
-    alerts = working_table(spark, "alerts")
-    options = StreamOptions.replay(spark)
-    for _ in releases(replay):
-        finish(monitor.start_monitor(replay.inbox.stream(), health, alerts, options))
+def monitor_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Replay the event log through the streaming monitor into the namespace ``target``, and return its metrics."""
+    events = load(spark, data_dir, "listener_events")
+    replay, namespace = Replay(events, "log_id"), target or working_folder(spark, "monitor")
+    health = Table.within(spark, namespace, "health", StructType.fromDDL(metrics.HEALTH_SCHEMA))
+    alerts, stream = Table.within(spark, namespace, "alerts"), use_all_cores(replay.inbox.stream(), "log_id", events)
+    feed(monitor.start_monitor(stream, health, alerts, StreamOptions.running_replay(spark)), releases(replay))
     return health.read_or_empty()
 
 

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import datetime
-from functools import cached_property
+from datetime import UTC, datetime
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from weirflow.functions.times import audit_time
+from weirflow.functions.times import audit_time, utc_date
 from weirflow.operators.dedup import first_sightings
-from weirflow.operators.merge import DEFAULT_BUCKETS, KeyedTable
+from weirflow.operators.merge import KeyedTable
 from weirflow.plans.ledger import layers
 from weirflow.sources import json_lines
-from weirflow.sources.tables import Table
+from weirflow.sources.landed_schema import Fields, LandedSchema
+from weirflow.sources.micro_batches import CHECKPOINT, MICRO_BATCH, BatchId, append_batch
+from weirflow.sources.tables import Table, no_rows
 from weirflow.streaming.runner import RunReport, StreamOptions, finish, finish_all
-from weirflow.streaming.sinks import aggregate_sink, append_batch, append_sink, batch_sink
+from weirflow.streaming.sinks import aggregate_sink, append_sink, batch_sink
 from weirflow.workspace import materialize
 
 # Members whose type is known, so that it does not depend on what the first files happened to hold.
@@ -27,16 +32,14 @@ _SUMMARY_SCHEMA = (
     "customer_id string, event_date date, transaction_count bigint, total_amount double, "
     "last_transaction_at timestamp, has_high_value_txn boolean"
 )
+_LINE_SCHEMA = "line_id bigint, landed_at timestamp, body string"
 _ADDED_COLUMNS = ("ingested_at", "event_date", "is_high_value")
-_DAYS_SIDE_BY_SIDE = 32
-_MIN_BUCKETS_PER_DAY = 8
+_SECONDS_BETWEEN_LOOKS = 1
 
 
-def summary_table(table: Table, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
-    """The stored summary. One day lies in a small share of the buckets, so a merge leaves most days alone."""
-    buckets_per_day = max(_MIN_BUCKETS_PER_DAY, buckets // _DAYS_SIDE_BY_SIDE)
-    cluster_by = ["event_date", f"pmod(xxhash64(customer_id), {buckets_per_day})"]
-    return KeyedTable(table.with_schema(_SUMMARY_SCHEMA), layers.SUMMARY_KEYS, buckets, cluster_by)
+def summary_table(table: Table) -> KeyedTable:
+    """The stored summary, with a partition per day."""
+    return KeyedTable(table.with_schema(_SUMMARY_SCHEMA), layers.SUMMARY_KEYS, partition_by="event_date")
 
 
 @dataclass
@@ -46,10 +49,12 @@ class LedgerJob:
     Each layer is a streaming query of its own that reads only the new rows of the table before it.
 
     Attributes:
-        schema_location: Where the schema inferred at the first start is kept for all later ones.
+        schema_location: Where the schema inferred from the first files is kept for all later starts.
         namespace: A folder or catalog schema for the tables ``raw``, ``base``, ``staging`` and ``summary``.
         clock: A fixed ingestion time, for repeatable runs.
         strict: Fail on an unreadable amount or time instead of treating it as missing.
+        add_new_columns: At this start, read the landed files again and give new members columns too.
+            Until then, their values are kept in ``_rescued``.
     """
 
     spark: SparkSession
@@ -59,14 +64,17 @@ class LedgerJob:
     options: StreamOptions
     clock: datetime | None = None
     strict: bool = False
-    summary_buckets: int = DEFAULT_BUCKETS
+    add_new_columns: bool = False
 
     def run(self) -> list[RunReport]:
         """Run all layers: side by side until stopped or, without a trigger, one after the other."""
-        starts = (self.start_raw, self.start_base, self.start_staging, self.start_summary)
         if self.options.trigger is None:
-            return [finish(start()) for start in starts]
-        return finish_all(*(start() for start in starts))
+            return [finish(query) for query in self.start_layers()]
+        return finish_all(*self.start_layers())
+
+    def start_layers(self) -> Iterator[StreamingQuery]:
+        """Start the layers one by one. With a trigger, this waits until a first JSON object has landed."""
+        return (start() for start in (self.start_raw, self.start_base, self.start_staging, self.start_summary))
 
     def start_raw(self) -> StreamingQuery:
         """Append every JSON object of each newly landed file to the raw table."""
@@ -103,15 +111,23 @@ class LedgerJob:
     @property
     def summary(self) -> KeyedTable:
         """The summary table."""
-        return summary_table(Table.within(self.spark, self.namespace, "summary"), self.summary_buckets)
+        return summary_table(Table.within(self.spark, self.namespace, "summary"))
 
     @cached_property
     def _raw_rows(self) -> DataFrame:
-        landed = json_lines.read_lines(self.spark, self.input_folder)
-        schema = json_lines.stored_schema(landed, Table(self.spark, self.schema_location))
-        types = json_lines.column_types(schema, DECLARED_FIELDS, _ADDED_COLUMNS)
         lines = json_lines.stream_lines(self.spark, self.input_folder, self.options.max_batch_bytes)
-        return json_lines.parse_records(lines, types).withColumn("ingested_at", audit_time(self.clock))
+        return self._fields().parse(lines).withColumn("ingested_at", audit_time(self.clock))
+
+    def _fields(self) -> Fields:
+        schema = LandedSchema(Table(self.spark, self.schema_location), DECLARED_FIELDS, _ADDED_COLUMNS)
+        if schema.location.exists() and not self.add_new_columns:
+            return schema.fields()
+        while True:
+            landed = json_lines.read_lines(self.spark, self.input_folder)
+            fields = schema.extend(landed, (self.clock or datetime.now(UTC)).date())
+            if schema.location.exists() or self.options.trigger is None:
+                return fields
+            time.sleep(_SECONDS_BETWEEN_LOOKS)
 
     @cached_property
     def _base_rows(self) -> DataFrame:
@@ -122,13 +138,50 @@ class LedgerJob:
         return layers.staging_layer(self.base.stream(self.options.max_batch_bytes), "quality")
 
 
-def start_dedup(base: DataFrame, target: Table, options: StreamOptions, name: str = "ledger_dedup") -> StreamingQuery:
-    """Append each version of a transaction once, however much later it is resent. Corrections pass."""
+@dataclass(frozen=True)
+class EvolvingRawTable:
+    """A raw table at the path ``location`` that gains typed columns, nested ones too, as new members land.
+
+    Its input is lines with ``line_id``, ``landed_at`` and ``body``. Earlier rows stay as they were written, and
+    read as null in the fields that were added later.
+    """
+
+    spark: SparkSession
+    location: str
+    schema_location: str
+
+    def follow(self, lines: DataFrame, options: StreamOptions, name: str = "evolving_raw") -> StreamingQuery:
+        """For each micro-batch, first extend the stored schema and then append the lines that are JSON objects."""
 
-    def append(unseen: DataFrame, batch_id: int) -> None:
-        append_batch(target, unseen, batch_id)
+        def append(batch: DataFrame, batch_id: BatchId) -> None:
+            first_day = batch.agg(F.min(utc_date("landed_at"))).first()[0]
+            append_batch(Table(self.spark, self.location), self._schema.extend(batch, first_day).parse(batch), batch_id)
 
-    return batch_sink(first_sightings(base.select(*layers.TRANSACTION_COLUMNS)), append, name, options, "update")
+        return batch_sink(lines.to(StructType.fromDDL(_LINE_SCHEMA)), append, name, options)
+
+    def read(self) -> DataFrame:
+        """All rows, with the columns that the table has now."""
+        return self._read(self._schema.fields())
+
+    def unfolded(self) -> DataFrame:
+        """One row per line and value, with its field's type and the day of the first line of the batch that added it."""
+        fields = self._schema.fields()
+        return fields.unfold(self._read(fields), "line_id")
+
+    @property
+    def _schema(self) -> LandedSchema:
+        reserved = ("line_id", "landed_at", CHECKPOINT, MICRO_BATCH)
+        return LandedSchema(Table(self.spark, self.schema_location), reserved=reserved)
+
+    def _read(self, fields: Fields) -> DataFrame:
+        columns = fields.parse(no_rows(self.spark, StructType.fromDDL(_LINE_SCHEMA))).schema
+        return Table(self.spark, self.location, columns).read_or_empty()
+
+
+def start_dedup(base: DataFrame, target: Table, options: StreamOptions, name: str = "ledger_dedup") -> StreamingQuery:
+    """Append each version of a transaction once, however much later it is resent. Corrections pass."""
+    unseen = first_sightings(base.select(*layers.TRANSACTION_COLUMNS))
+    return batch_sink(unseen, partial(append_batch, target), name, options, "update")
 
 
 def start_closing_summary(

@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 import logging
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from weirflow.operators.merge import buckets_for
 from weirflow.plans import AS_OF, CUTOFF
 from weirflow.plans.ledger import audits, jobs, layers
 from weirflow.plans.ledger.layers import TRANSACTION_COLUMNS
 from weirflow.sources import json_lines
 from weirflow.sources.inputs import input_table, load
-from weirflow.sources.replay import Replay, releases
+from weirflow.sources.replay import WEEK, Replay, releases, time_cuts
 from weirflow.sources.tables import use_all_cores
-from weirflow.streaming.runner import StreamOptions, finish
+from weirflow.streaming.runner import StreamOptions, feed, finish
 from weirflow.streaming.sinks import append_sink
-from weirflow.workspace import output_table, working_table
+from weirflow.workspace import output_table, working_folder
 
 logger = logging.getLogger(__name__)
 
@@ -38,14 +37,14 @@ def _staged(lines: DataFrame, observation: Observation | None = None) -> DataFra
     return layers.staging_layer(layers.base_layer(layers.raw_layer(lines, AS_OF)), observation)
 
 
-def base_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def base_transactions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the lines into a base table of typed transactions, counting the failures of its rules."""
     options = StreamOptions.catch_up(_lines(spark, data_dir))
     base = layers.base_layer(layers.raw_layer(_line_stream(spark, data_dir, options), AS_OF), "quality")
     rows = base.select("line_id", *TRANSACTION_COLUMNS, "currency", "ingested_at")
-    target = working_table(spark, "base", rows.schema)
-    finish(append_sink(rows, target, "ledger_base", options))
-    return target.read_or_empty()
+    table = output_table(spark, target, rows.schema)
+    finish(append_sink(rows, table, "ledger_base", options))
+    return table.read_or_empty()
 
 
 def staging_features(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -58,37 +57,38 @@ def staging_features(spark: SparkSession, data_dir: str, target: str | None = No
     return staging
 
 
-def summary_full_refresh(
-    spark: SparkSession, data_dir: str, target: str | None = None, buckets: int | None = None
-) -> DataFrame:
+def summary_full_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild the customer-day summary table from the whole history, whatever it held before."""
     lines, quality = _lines(spark, data_dir), Observation()
-    summary = jobs.summary_table(output_table(spark, target), buckets or buckets_for(lines))
+    summary = jobs.summary_table(output_table(spark, target))
     summary.replace(layers.summary_layer(_staged(lines), quality))
     logger.info("Summary rules: %s", quality.get)
     return summary.read()
 
 
-def summary_restatement(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def summary_restatement(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, target: str | None = None
+) -> DataFrame:
     """Store the summary as of ``cutoff``, merge the later lines into it, and show what the merge changed."""
     lines = _lines(spark, data_dir)
     is_earlier = F.col("landed_at") < cutoff
-    summary = jobs.summary_table(working_table(spark, "summary"), buckets_for(lines))
+    summary = jobs.summary_table(output_table(spark, target))
     summary.replace(layers.summary_layer(_staged(lines.where(is_earlier))))
     return jobs.add_to_summary(_staged(lines.where(~is_earlier)), summary)
 
 
-def summary_watermarked(spark: SparkSession, data_dir: str, close_after: str = "48 hours") -> DataFrame:
-    """Build the summary from the lines in landing order with bounded state, logging how many came too late."""
-    lines = _lines(spark, data_dir)
-    replay = Replay(lines, "landed_at")
+def summary_watermarked(
+    spark: SparkSession, data_dir: str, close_after: str = "48 hours", step: timedelta = WEEK, target: str | None = None
+) -> DataFrame:
+    """Build the summary with bounded state, a micro-batch per ``step`` of landing time, and log what came too late."""
+    lines = load(spark, data_dir, "erp_landing")
+    replay = Replay(lines, "landed_at", time_cuts(lines, "landed_at", step))
     raw = layers.raw_layer(replay.inbox.stream()).withColumn("ingested_at", F.col("landed_at"))
     staging = layers.staging_layer(layers.base_layer(raw))
-    target = jobs.summary_table(working_table(spark, "summary"), buckets_for(lines))
-    options = StreamOptions.replay(spark)
-    reports = [finish(jobs.start_closing_summary(staging, target, close_after, options)) for _ in releases(replay)]
-    summary = target.read()
-    staged = sum(report.counts["staged_lines"] for report in reports)
+    table = jobs.summary_table(output_table(spark, target))
+    query = jobs.start_closing_summary(staging, table, close_after, StreamOptions.running_replay(spark))
+    staged = feed(query, releases(replay)).counts["staged_lines"]
+    summary = table.read()
     counted = summary.agg(F.sum("transaction_count")).first()[0] or 0
     logger.info("%d of %d transactions were dropped as late.", staged - counted, staged)
     return summary
@@ -99,13 +99,13 @@ def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.latest_versions(layers.base_layer(layers.raw_layer(_lines(spark, data_dir), AS_OF)))
 
 
-def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the transactions into a table, dropping resent ones however late, but keeping corrections."""
     options = StreamOptions.catch_up(_lines(spark, data_dir))
     base = layers.base_layer(layers.raw_layer(_line_stream(spark, data_dir, options), AS_OF))
-    target = working_table(spark, "transactions", base.select(*TRANSACTION_COLUMNS).schema)
-    finish(jobs.start_dedup(base, target, options))
-    return target.read_or_empty()
+    table = output_table(spark, target, base.select(*TRANSACTION_COLUMNS).schema)
+    finish(jobs.start_dedup(base, table, options))
+    return table.read_or_empty()
 
 
 def schema_infer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -113,6 +113,20 @@ def schema_infer(spark: SparkSession, data_dir: str, target: str | None = None)
     return json_lines.stored_schema(_lines(spark, data_dir), output_table(spark, target))
 
 
+def schema_evolution(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Ingest the lines, a run per week, into a raw table whose schema grows, and list every value that it holds.
+
+    ``added_week`` is the Monday of the run that gave the value's field its type. ``target`` is a folder.
+    """
+    lines, folder = load(spark, data_dir, "erp_landing"), target or working_folder(spark, "raw")
+    replay = Replay(lines, "landed_at", time_cuts(lines, "landed_at", WEEK))
+    raw, options = jobs.EvolvingRawTable(spark, f"{folder}/raw", f"{folder}/schema"), StreamOptions.replay(spark)
+    for _ in releases(replay):
+        finish(raw.follow(replay.inbox.stream(), options))
+    values = raw.unfolded().withColumn("added_on", F.trunc("added_on", "week"))
+    return values.withColumnRenamed("added_on", "added_week")
+
+
 def schema_drift(spark: SparkSession, data_dir: str, cutoff: datetime = SCHEMA_CUTOFF) -> DataFrame:
     """Members of the lines landed from ``cutoff`` on that the schema of the earlier lines cannot hold."""
     lines = _lines(spark, data_dir)

@@ -7,13 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirflow.functions.numbers import read_decimal
-from weirflow.operators.merge import DEFAULT_BUCKETS, KeyedTable
+from weirflow.operators.lookup import broadcast_if_small
+from weirflow.operators.merge import KeyedTable
 from weirflow.plans.payments import layers
+from weirflow.sources.micro_batches import BatchId
 from weirflow.sources.tables import Table
 from weirflow.streaming.runner import StreamOptions
 from weirflow.streaming.sinks import batch_sink
+from weirflow.streaming.state import CarriedState
+from weirflow.workspace import materialize
 
 _STATUS_TOTALS_SCHEMA = "currency string, status string, payment_count bigint, total_amount decimal(28,2)"
+_SUMS_SCHEMA = f"{_STATUS_TOTALS_SCHEMA}, amount_count bigint"
+_PAYMENT = "struct<currency string, status string, amount decimal(18,2)>"
+_CURRENT_SCHEMA = f"""
+    payment_id string, received_at timestamp, record_id bigint, payment {_PAYMENT}, replaced {_PAYMENT}, stored_by string
+"""
 
 
 def rebuild_layers(records: DataFrame, namespace: str) -> DataFrame:
@@ -30,35 +39,60 @@ def status_totals(spark: SparkSession, namespace: str) -> Table:
     return Table.within(spark, namespace, "status_totals").with_schema(_STATUS_TOTALS_SCHEMA)
 
 
-def start_status_totals(
-    records: DataFrame, namespace: str, options: StreamOptions, buckets: int = DEFAULT_BUCKETS
-) -> StreamingQuery:
+def current_payments(table: Table) -> KeyedTable:
+    """Each payment's current record, with the micro-batch that stored it and what it ``replaced`` there."""
+    return KeyedTable(table.with_schema(_CURRENT_SCHEMA), ["payment_id"], layers.RECEIPT_ORDER)
+
+
+def start_status_totals(records: DataFrame, namespace: str, options: StreamOptions) -> StreamingQuery:
     """Keep the table ``status_totals`` current, per currency and status, while records replace each other.
 
-    Each payment's current record is merged into ``current``. The buckets of that table which changed
-    are totalled again into ``bucket_totals``, and these add up to the result. Nothing is ever added to
-    a stored total, so a repeated micro-batch cannot count twice.
+    The records that become current are merged into the table ``current`` and added to the totals, and those that
+    they replace are subtracted. A repeated micro-batch finds its own changes there, and starts from the same totals
+    as its first try, so nothing counts twice. The first micro-batch of a checkpoint recounts the table.
     """
-    spark = records.sparkSession
-    current = KeyedTable(Table.within(spark, namespace, "current"), ["payment_id"], buckets)
-    bucket_totals = Table.within(spark, namespace, "bucket_totals")
-
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        touched = current.merge(layers.current_records(batch), layers.RECEIPT_ORDER)
-        if touched:
-            payments = current.read_buckets(touched).withColumnRenamed("amount", "total_amount")
-            per_bucket = _totals(payments.withColumn("payment_count", F.lit(1)), current.bucket_column)
-            bucket_totals.replace_partitions(per_bucket.repartition(current.bucket_column), current.bucket_column)
-            status_totals(spark, namespace).replace(_totals(bucket_totals.read()))
-
-    identified = records.where(F.col("payment_id").isNotNull()).select(
-        "payment_id", *layers.RECEIPT_ORDER, "currency", "status", read_decimal(F.col("amount")).alias("amount")
+    spark, name = records.sparkSession, "payment_totals"
+    current = current_payments(Table.within(spark, namespace, "current"))
+    state = CarriedState(f"{options.checkpoint}/{name}_sums", _SUMS_SCHEMA)
+
+    def update(rows: DataFrame, batch: BatchId) -> None:
+        changes = materialize(_changes(materialize(layers.current_records(rows)), current.read(), batch), "changes")
+        current.merge(changes)
+        if batch.number:
+            terms = _terms(changes, "payment", 1).union(_terms(changes, "replaced", -1))
+            terms = terms.union(state.before(spark, batch.number))
+        else:
+            terms = _terms(current.read(), "payment", 1)
+        sums = terms.groupBy("currency", "status").agg(*(F.sum(term).alias(term) for term in terms.columns[2:]))
+        saved = state.save(sums.where("payment_count > 0"), batch.number)
+        total = F.when(F.col("amount_count") > 0, F.col("total_amount")).alias("total_amount")
+        status_totals(spark, namespace).replace(saved.select("currency", "status", "payment_count", total))
+
+    payment = F.struct("currency", "status", read_decimal(F.col("amount")).alias("amount")).alias("payment")
+    identified = records.where(F.col("payment_id").isNotNull()).select("payment_id", *layers.RECEIPT_ORDER, payment)
+    return batch_sink(identified, update, name, options)
+
+
+def _changes(arrivals: DataFrame, current: DataFrame, batch: BatchId) -> DataFrame:
+    """The arrivals that are newer than their payment's stored record, or were stored by this very micro-batch."""
+    named = current.join(broadcast_if_small(arrivals.select("payment_id")), "payment_id", "left_semi")
+    stored, order = F.col("stored"), layers.RECEIPT_ORDER
+    is_newer = stored.isNull() | (F.struct(*order) > F.struct(*(stored[name].alias(name) for name in order)))
+    is_repeat = stored["stored_by"] == batch.partition
+    replaced = F.when(is_repeat, stored["replaced"]).otherwise(stored["payment"])
+    return (
+        arrivals.join(named.select("payment_id", F.struct("*").alias("stored")), "payment_id", "left")
+        .where(is_newer | is_repeat)
+        .select(*arrivals.columns, replaced.alias("replaced"), F.lit(batch.partition).alias("stored_by"))
     )
-    return batch_sink(identified, update, "payment_totals", options)
 
 
-def _totals(rows: DataFrame, *by: str) -> DataFrame:
-    return rows.groupBy(*by, "currency", "status").agg(
-        F.sum("payment_count").alias("payment_count"),
-        F.sum("total_amount").cast("decimal(28,2)").alias("total_amount"),
+def _terms(records: DataFrame, column: str, sign: int) -> DataFrame:
+    payments = records.where(F.col(column).isNotNull()).select(f"{column}.*")
+    return payments.select(
+        "currency",
+        "status",
+        F.lit(sign).alias("payment_count"),
+        (sign * F.col("amount")).alias("total_amount"),
+        F.when(F.col("amount").isNotNull(), sign).otherwise(0).alias("amount_count"),
     )

@@ -12,7 +12,7 @@ from weirflow.plans import CUTOFF
 from weirflow.plans.payments import jobs, layers
 from weirflow.sources.inputs import input_table, load
 from weirflow.streaming.runner import StreamOptions, finish
-from weirflow.workspace import materialize, working_folder, working_table
+from weirflow.workspace import materialize, output_table, working_folder
 
 
 def staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.conflicts(load(spark, data_dir, "raw_payments"))
 
 
-def upsert(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def upsert(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, target: str | None = None) -> DataFrame:
     """Store the payments as of ``cutoff``, merge in the later records, and return the table with each row's fate."""
     keys = ["payment_id"]
     records = load(spark, data_dir, "raw_payments").where(F.col("payment_id").isNotNull())
@@ -38,19 +38,18 @@ def upsert(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> Dat
     columns = [*keys, "record_id", "amount", "currency", "status", "created_at"]
     earlier = layers.current_records(records.where(is_earlier)).select(*columns)
     later = materialize(layers.current_records(records.where(~is_earlier)).select(*columns), "new-payments")
-    target = merge.KeyedTable(working_table(spark, "payments", earlier.schema), keys, merge.buckets_for(records))
-    target.merge(earlier)
-    actions = merge.upsert(target.read().select(*keys), later.select(*keys), keys)
+    table = merge.KeyedTable(output_table(spark, target, earlier.schema), keys)
+    table.replace(earlier)
+    actions = merge.upsert(table.read().select(*keys), later.select(*keys), keys)
     changed = materialize(actions.where(F.col("merge_action") != "kept"), "merge-actions")
-    target.upsert(later)
-    return target.read().join(changed, keys, "left").fillna({"merge_action": "kept"})
+    table.upsert(later)
+    return table.read().join(changed, keys, "left").fillna({"merge_action": "kept"})
 
 
-def stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the records into totals per currency and status, in which each payment counts once."""
+def stream_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the records into totals per currency and status, in the namespace ``target``. A payment counts once."""
     records = input_table(spark, data_dir, "raw_payments")
     options = StreamOptions.catch_up(records.read())
-    namespace = working_folder(spark, "payments")
-    buckets = merge.buckets_for(records.read())
-    finish(jobs.start_status_totals(records.stream(options.max_batch_bytes), namespace, options, buckets))
+    namespace = target or working_folder(spark, "payments")
+    finish(jobs.start_status_totals(records.stream(options.max_batch_bytes), namespace, options))
     return jobs.status_totals(spark, namespace).read_or_empty()

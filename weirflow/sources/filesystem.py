@@ -40,6 +40,10 @@ class SharedPath:
                 return True
         return False
 
+    def matches(self) -> list[str]:
+        """The paths that exist for this one, read as a pattern with wildcards."""
+        return [status.getPath().toString() for status in self._files.globStatus(self._path) or ()]
+
     def make_folder(self) -> None:
         """Create the folder and its parents."""
         self._files.mkdirs(self._path)

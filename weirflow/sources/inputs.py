@@ -25,6 +25,7 @@ INPUT_SCHEMAS = {
     "dim_product": "product_id bigint, product_category string, product_family string, updated_at timestamp",
     "listener_events": "log_id bigint, logged_at timestamp, event_kind string, payload string",
     "replication_frames": "seq bigint, slot string, arrival_ts timestamp, frame binary",
+    "migration_frames": "seq bigint, slot string, arrival_ts timestamp, frame binary",
     "publish_attempts": (
         "seq bigint, slot string, attempt int, attempted_at timestamp, call_failed boolean, "
         "error_code string, error_message string"

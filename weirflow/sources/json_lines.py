@@ -5,17 +5,16 @@ A *line* is a row with the text column ``body``. Lines that are not JSON objects
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirflow.functions.evaluation import computed_once
 from weirflow.functions.json_values import as_boolean, as_identifier, as_integer, json_type, with_json_object
 from weirflow.sources.tables import Table, quoted
+from weirflow.workspace import materialize
 
-RESCUED = "_rescued"
-MAX_INFERRED_COLUMNS = 500
+ALL_MEMBERS = "map<string,variant>"
 
 # The JSON types that each inferable column type can hold, narrowest first. Anything fits a string.
 _FITTING_JSON_TYPES = {
@@ -25,19 +24,10 @@ _FITTING_JSON_TYPES = {
     "struct": ("object",),
     "array": ("array",),
 }
-_ALL_MEMBERS = "map<string,variant>"
-
-
-def _cast_if_fitting(value: Column, column_type: str, stored_as: str) -> Column:
-    return F.when(json_type(value).isin(*_FITTING_JSON_TYPES[column_type]), value.try_cast(stored_as))
-
-
 _READERS: dict[str, Callable[[Column], Column]] = {
     "bigint": as_integer,
-    "double": lambda value: _cast_if_fitting(value, "double", "double"),
+    "double": lambda value: F.when(json_type(value).isin(*_FITTING_JSON_TYPES["double"]), value.try_cast("double")),
     "boolean": as_boolean,
-    "struct": lambda value: _cast_if_fitting(value, "struct", "string"),
-    "array": lambda value: _cast_if_fitting(value, "array", "string"),
     "string": lambda value: value.cast("string"),
     "identifier": as_identifier,
 }
@@ -58,7 +48,7 @@ def stream_lines(spark: SparkSession, folder: str, max_batch_bytes: int | None =
 
 def member_types(lines: DataFrame) -> DataFrame:
     """One row per line and top-level member: the line's columns, ``field_name`` and ``json_type``."""
-    parsed = with_json_object(lines, "_members", F.col("body"), _ALL_MEMBERS)
+    parsed = with_json_object(lines, "_members", F.col("body"), ALL_MEMBERS)
     members = parsed.select(*lines.columns, F.explode("_members").alias("field_name", "_value"))
     return members.withColumn("json_type", json_type(F.col("_value"))).drop("_value")
 
@@ -87,23 +77,21 @@ def infer_schema(lines: DataFrame) -> DataFrame:
 
 
 def stored_schema(lines: DataFrame, schema_location: Table) -> DataFrame:
-    """The schema kept at ``schema_location``. Only the first call reads ``lines``, so tables keep their columns."""
-    return schema_location.read() if schema_location.exists() else schema_location.replace(infer_schema(lines))
+    """The schema kept at ``schema_location``. It is inferred from the first ``lines`` that have any member."""
+    if schema_location.exists():
+        return schema_location.read()
+    inferred = materialize(infer_schema(lines), "schema")
+    return inferred if inferred.isEmpty() else schema_location.replace(inferred)
+
 
+def narrowest_type(json_types: Collection[str]) -> str:
+    """The first column type that fits values of all the given JSON types."""
+    return next((name for name, fitting in _FITTING_JSON_TYPES.items() if {*json_types} <= {*fitting}), "string")
 
-def column_types(schema: DataFrame, declared: Mapping[str, str], reserved: tuple[str, ...] = ()) -> dict[str, str]:
-    """The members that get a column, with their types: the ``declared`` ones, then the most common others.
 
-    A member gets none beyond ``MAX_INFERRED_COLUMNS``, or if its name differs only by case from a name
-    that is taken or ``reserved``. ``parse_records`` keeps its values in the rescue column.
-    """
-    columns = dict(declared)
-    taken = {name.lower() for name in (*declared, *reserved, RESCUED, "")}
-    for field in schema.orderBy(F.desc("present_count"), "field_name").take(MAX_INFERRED_COLUMNS):
-        if field.field_name.lower() not in taken:
-            taken.add(field.field_name.lower())
-            columns[field.field_name] = field.inferred_type
-    return columns
+def read_as(value: Column, column_type: str) -> Column:
+    """A JSON value in a column type that is not nested; null if it does not fit."""
+    return _READERS[column_type](value)
 
 
 def with_members(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -111,23 +99,5 @@ def with_members(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     shape = "struct<" + ",".join(f"{quoted(name)}:variant" for name in types) + ">"
     parsed = with_json_object(lines, "_members", F.col("body"), shape)
     members = F.col("_members")
-    return parsed.select(*lines.columns, members.isNotNull().alias("is_object"), *_typed(members, types))
-
-
-def parse_records(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """One record per JSON object: a column for each member in ``types``, with nested values as JSON text.
-
-    Values without a column, or that do not fit theirs, are kept as JSON in the map ``_rescued``.
-    """
-    members = F.col("_members")
-    objects = with_json_object(lines, "_members", F.col("body"), _ALL_MEMBERS).where(members.isNotNull())
-    records = computed_once(objects.select(members), _record=F.struct(*_typed(members, types)))
-    stored_names = F.array(*(F.when(F.col("_record")[name].isNotNull(), name) for name in types))
-    other_names = F.array_except(F.map_keys(members), stored_names)
-    left_over = F.filter(other_names, lambda name: ~F.is_variant_null(members[name]))
-    rescued = F.map_from_entries(F.transform(left_over, lambda name: F.struct(name, F.to_json(members[name]))))
-    return records.select("_record.*", rescued.alias(RESCUED))
-
-
-def _typed(members: Column, types: Mapping[str, str]) -> list[Column]:
-    return [_READERS[column_type](members[name]).alias(name) for name, column_type in types.items()]
+    typed = (read_as(members[name], column_type).alias(name) for name, column_type in types.items())
+    return parsed.select(*lines.columns, members.isNotNull().alias("is_object"), *typed)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,18 @@ from weirflow.sources.filesystem import SharedPath
 from weirflow.sources.tables import Table, estimated_bytes
 from weirflow.workspace import working_folder
 
+WEEK = timedelta(weeks=1)
+
+_FIRST_MONDAY_US = 4 * 86_400_000_000
 _SLICE = "replay_slice"
 _SLICE_BYTES_PER_TASK = 32 << 20
 
 
 def slice_count(rows: DataFrame, at_least: int = 2) -> int:
-    """Into how many slices to cut ``rows`` so that a slice is a modest load for the cluster."""
+    """Into how many slices to cut ``rows`` so that a slice is a modest load for the cluster.
+
+    Only for jobs whose result does not depend on the slices. One that drops late rows takes ``time_cuts``.
+    """
     return max(at_least, math.ceil(estimated_bytes(rows) / (parallelism(rows.sparkSession) * _SLICE_BYTES_PER_TASK)))
 
 
@@ -36,6 +43,13 @@ def even_cuts(rows: DataFrame, order: str, slices: int) -> list[int]:
     return cuts or [0] * len(fractions)
 
 
+def time_cuts(rows: DataFrame, time: str, step: timedelta) -> list[int]:
+    """The starts of the periods of length ``step`` that have rows, but for the first. Weeks start on Monday, UTC."""
+    micros = F.unix_micros(time)
+    start = micros - F.pmod(micros - _FIRST_MONDAY_US, F.lit(step // timedelta(microseconds=1)))
+    return sorted(value for (value,) in rows.select(start.alias("start")).dropna().distinct().collect())[1:]
+
+
 def _as_integer(rows: DataFrame, order: str) -> Column:
     return F.unix_micros(order) if isinstance(rows.schema[order].dataType, TimestampType) else F.col(order)
 
@@ -43,7 +57,8 @@ def _as_integer(rows: DataFrame, order: str) -> Column:
 class Replay:
     """``rows`` cut at ``cuts`` of an integer or timestamp column; rows where it is null come first.
 
-    The job streams from ``inbox``, which is empty until slices are released.
+    The job streams from ``inbox``, which is empty until slices are released. The rows are gathered by slice
+    before they are written, so the files number about the tasks plus the slices, and not their product.
     """
 
     def __init__(self, rows: DataFrame, order: str, cuts: Sequence[int] | None = None) -> None:
@@ -53,7 +68,7 @@ class Replay:
         self._folder = SharedPath(rows.sparkSession, folder)
         self.inbox = Table(rows.sparkSession, f"{folder}/released-*", rows.schema)
         sliced = rows.withColumn(_SLICE, range_number([_as_integer(rows, order)], [(cut,) for cut in cuts]))
-        sliced.write.partitionBy(_SLICE).parquet(f"{folder}/waiting")
+        sliced.hint("rebalance", _SLICE).write.partitionBy(_SLICE).parquet(f"{folder}/waiting")
 
     def release(self, index: int) -> None:
         """Move a slice into the inbox."""

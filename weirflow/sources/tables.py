@@ -88,10 +88,10 @@ class Table:
         """Add ``rows`` to the table, creating it if need be."""
         self._save(rows.write.mode("append"))
 
-    def replace_partitions(self, rows: DataFrame, column: str) -> None:
-        """Replace the partitions, by ``column``, that ``rows`` fall into, and keep the others."""
+    def replace_partitions(self, rows: DataFrame, *columns: str) -> None:
+        """Replace the partitions, by ``columns``, that ``rows`` fall into, and keep the others."""
         if self.is_path or not self.exists():
-            self._save(rows.write.mode("overwrite").partitionBy(column), overwrite_mode="dynamic")
+            self._save(rows.write.mode("overwrite").partitionBy(*columns), overwrite_mode="dynamic")
             return
         with overriding(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             rows.select(*map(quoted, self.spark.table(self.location).columns)).write.insertInto(self.location, True)
@@ -100,6 +100,12 @@ class Table:
         """The same table, read with ``schema``, which may be given as DDL."""
         return Table(self.spark, self.location, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
+    def with_column(self, name: str, data_type: str) -> Table:
+        """The same table, with one more column in its ``schema`` if it has one."""
+        if self.schema is None or name in self.schema.names:
+            return self
+        return self.with_schema(StructType([*self.schema]).add(name, data_type))
+
     def _save(self, writer: DataFrameWriter, overwrite_mode: str = "static") -> None:
         if self.is_path:
             writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.location)

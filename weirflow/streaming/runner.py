@@ -6,6 +6,7 @@ import json
 import logging
 import threading
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -49,10 +50,7 @@ class StreamOptions:
 
     @classmethod
     def catch_up(cls, history: DataFrame) -> StreamOptions:
-        """Options for working through the stored ``history`` from a new checkpoint.
-
-        The micro-batches are large and few, because each may rewrite much of a keyed table.
-        """
+        """Options for working through the stored ``history`` from a new checkpoint, in few large micro-batches."""
         spark = history.sparkSession
         batch_bytes = max(parallelism(spark) * _CATCH_UP_BYTES_PER_TASK, estimated_bytes(history) // _CATCH_UP_BATCHES)
         return cls(working_folder(spark, "checkpoint"), trigger=None, max_batch_bytes=batch_bytes)
@@ -62,6 +60,11 @@ class StreamOptions:
         """Options for a replay from a new checkpoint. A slice is unordered inside, so it is read whole."""
         return cls(working_folder(spark, "checkpoint"), trigger=None, idle_batches=idle_batches)
 
+    @classmethod
+    def running_replay(cls, spark: SparkSession) -> StreamOptions:
+        """Options for a query that keeps running while ``feed`` hands it a replay."""
+        return cls(working_folder(spark, "checkpoint"), trigger="50 milliseconds")
+
 
 def start_query(
     spark: SparkSession, writer: DataStreamWriter, name: str, options: StreamOptions, target: Table | None = None
@@ -152,3 +155,18 @@ def finish_all(*queries: StreamingQuery) -> list[RunReport]:
 def finish(query: StreamingQuery) -> RunReport:
     """Wait until a query has ended and report on it."""
     return finish_all(query)[0]
+
+
+def feed(query: StreamingQuery, releases: Iterable[bool]) -> RunReport:
+    """Let a running query catch up after each of the ``releases`` of its input, then stop it and report on it."""
+    report = RunReport(query.name)
+    try:
+        for is_last in releases:
+            query.processAllAvailable()
+            if is_last:
+                query.stop()
+            for progress in recent_progress(query):
+                report.include(progress)
+    finally:
+        query.stop()
+    return report

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import time
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from weirflow.operators.dedup import latest_by_key
 from weirflow.operators.merge import KeyedTable
 from weirflow.session import overriding
-from weirflow.sources.tables import Table, no_rows
+from weirflow.sources.filesystem import SharedPath
+from weirflow.sources.micro_batches import BatchId
+from weirflow.sources.tables import Table
 from weirflow.streaming.runner import StreamOptions, start_query
 from weirflow.workspace import working_scope
 
-MICRO_BATCH = "micro_batch"
-
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, BatchId], object]
 
 
 def append_sink(stream: DataFrame, target: Table, name: str, options: StreamOptions) -> StreamingQuery:
@@ -28,53 +28,38 @@ def append_sink(stream: DataFrame, target: Table, name: str, options: StreamOpti
 def batch_sink(
     stream: DataFrame, handle: BatchHandler, name: str, options: StreamOptions, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Call ``handle(rows, batch_id)`` for each micro-batch. Calling it again must change nothing.
+    """Call ``handle(rows, batch)`` for each micro-batch. Calling it again must change nothing.
 
     The handler runs with adaptive execution, which Spark turns off for stateful streams, and the
     working tables that it makes are removed when it returns.
     """
+    checkpoint = _begun_at(stream.sparkSession, f"{options.checkpoint}/{name}")
 
-    def handle_in_scope(rows: DataFrame, batch_id: int) -> None:
+    def handle_in_scope(rows: DataFrame, number: int) -> None:
         with overriding(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}), working_scope():
-            handle(rows, batch_id)
+            handle(rows, BatchId(checkpoint, number))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_in_scope)
     return start_query(stream.sparkSession, writer, name, options)
 
 
-def upsert_sink(
-    stream: DataFrame, target: KeyedTable, order_by: Sequence[str], name: str, options: StreamOptions
-) -> StreamingQuery:
-    """Keep the row with the greatest ``order_by`` for each key, in whatever order the rows arrive."""
+def upsert_sink(stream: DataFrame, target: KeyedTable, name: str, options: StreamOptions) -> StreamingQuery:
+    """Keep the greatest row of each key by the target's order, in whatever order the rows arrive."""
 
-    def merge(rows: DataFrame, _batch_id: int) -> None:
-        target.merge(latest_by_key(rows, target.keys, order_by), order_by)
+    def merge(rows: DataFrame, _batch: BatchId) -> None:
+        target.merge(latest_by_key(rows, target.keys, target.order_by))
 
     return batch_sink(stream, merge, name, options)
 
 
 def aggregate_sink(aggregates: DataFrame, target: KeyedTable, name: str, options: StreamOptions) -> StreamingQuery:
     """Keep a table equal to a streaming aggregation by merging the groups that each micro-batch changes."""
-    return batch_sink(aggregates, lambda rows, _batch_id: target.merge(rows), name, options, "update")
+    return batch_sink(aggregates, lambda rows, _batch: target.merge(rows), name, options, "update")
 
 
-def append_batch(target: Table, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Append a micro-batch as its own partition, replacing an earlier try, and return the rows as stored.
-
-    Batch ids belong to a checkpoint, so a job that starts from a new checkpoint needs a new target.
-    A repeated micro-batch writes new files, so a stream that reads the target may see its rows twice.
-    """
-    if target.is_path:
-        rows.write.mode("overwrite").parquet(f"{target.location}/{MICRO_BATCH}={batch_id}")
-    else:
-        target.replace_partitions(rows.withColumn(MICRO_BATCH, F.lit(batch_id)), MICRO_BATCH)
-    return stored_batch(Table(rows.sparkSession, target.location, rows.schema), batch_id)
-
-
-def stored_batch(table: Table, batch_id: int) -> DataFrame:
-    """The rows that ``append_batch`` stored in a table with a schema; none for the batch before the first."""
-    if batch_id < 0:
-        return no_rows(table.spark, table.schema)
-    if table.is_path:
-        return Table(table.spark, f"{table.location}/{MICRO_BATCH}={batch_id}", table.schema).read()
-    return table.read(with_partitions=True).where(F.col(MICRO_BATCH) == batch_id).drop(MICRO_BATCH)
+def _begun_at(spark: SparkSession, checkpoint: str) -> int:
+    """When a query's checkpoint was first used, in microseconds. The first call notes it there."""
+    notes = SharedPath(spark, checkpoint).child("begun_at")
+    if not notes.child("*").matches():
+        notes.child(str(time.time_ns() // 1000)).make_folder()
+    return min(int(path.rpartition("/")[2]) for path in notes.child("*").matches())

@@ -25,15 +25,15 @@ class CarriedState:
     folder: str
     schema: str
 
-    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The state that the micro-batch ``batch_id`` starts from."""
-        if batch_id == 0:
+    def before(self, spark: SparkSession, number: int) -> DataFrame:
+        """The state that the micro-batch of this ``number`` starts from."""
+        if number == 0:
             return no_rows(spark, StructType.fromDDL(self.schema))
-        return spark.read.schema(self.schema).parquet(self._location(batch_id - 1))
+        return spark.read.schema(self.schema).parquet(self._location(number - 1))
 
-    def save(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the state that the micro-batch ``batch_id`` leaves, and return it as stored."""
-        return Table(rows.sparkSession, self._location(batch_id)).replace(rows.to(StructType.fromDDL(self.schema)))
+    def save(self, rows: DataFrame, number: int) -> DataFrame:
+        """Store the state that the micro-batch of this ``number`` leaves, and return it as stored."""
+        return Table(rows.sparkSession, self._location(number)).replace(rows.to(StructType.fromDDL(self.schema)))
 
-    def _location(self, batch_id: int) -> str:
-        return f"{self.folder}/{'odd' if batch_id % 2 else 'even'}"
+    def _location(self, number: int) -> str:
+        return f"{self.folder}/{'odd' if number % 2 else 'even'}"
