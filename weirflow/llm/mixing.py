@@ -101,15 +101,19 @@ def leaf_budgets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
         names = (F.col("leaf")[level.column].cast("string") for level in mixture.levels[:depth])
         return F.array(F.lit("root"), *names)
 
-    wanted = F.sum("leaf_tokens") * mixture.corpus_share if mixture.total_tokens is None else F.lit(mixture.total_tokens)
-    budgets = leaves.groupBy(node(0).alias("node")).agg(wanted.cast("double").alias("budget"))
+    total, budgets = mixture.total_tokens, None
+    if total is None:
+        total = mixture.corpus_share * (leaves.agg(F.sum("leaf_tokens")).first()[0] or 0)
     for depth, weight in enumerate(weights, 1):
         children = (
             leaves.where("supply > 0")
             .groupBy(node(depth - 1).alias("parent"), node(depth).alias("node"))
             .agg(F.sum("supply").alias("supply"), F.max(weight).alias("weight"))
         )
-        budgets = _share_among_siblings(children.join(budgets.withColumnRenamed("node", "parent"), "parent"))
+        if budgets is None:
+            budgets = _share_among_siblings(children.withColumn("budget", F.lit(float(total))))
+        else:
+            budgets = _share_among_siblings(children.join(budgets.withColumnRenamed("node", "parent"), "parent"))
     funded = leaves.withColumn("node", node(len(weights))).join(budgets, "node", "left")
     budget = F.coalesce(F.round(F.round("budget", 3)).cast("bigint"), F.lit(0)).alias("budget_tokens")
     whole_epochs = F.expr("int(budget_tokens div greatest(leaf_tokens, 1))")
