@@ -217,10 +217,14 @@ def _merged(matches: DataFrame) -> DataFrame:
 
 def _without(text: Column, spans: Column) -> Column:
     def join_gaps(words: Column) -> Column:
+        def gap(start: Column, stop: Column) -> Column:
+            # Within a lambda, slice would copy all the words for every gap.
+            return F.when(start < stop, F.array_join(F.transform(F.sequence(start, stop - 1), lambda at: words[at]), ""))
+
         gaps = F.zip_with(
             F.concat(F.array(F.lit(0)), spans["stop"].cast("array<int>")),
             F.concat(spans["start"].cast("array<int>"), F.array(F.size(words))),
-            lambda start, stop: F.array_join(F.slice(words, start + 1, stop - start), ""),
+            gap,
         )
         return F.array_join(gaps, "")
 
