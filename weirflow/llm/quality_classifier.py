@@ -7,7 +7,6 @@ were never seen count too. Terms are hashed into a table of fixed size, which is
 
 from __future__ import annotations
 
-import math
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -28,6 +27,7 @@ from weirflow.workspace import materialize
 
 _INDEX_SIGNS = (1, -1, 1, -1)
 _SUMMARY_FEATURES = 4
+_WORDS_AT_ONCE = 8192
 _SHAPES = bytes.maketrans(
     (string.ascii_lowercase + string.ascii_uppercase + string.digits).encode() + bytes(range(128, 256)),
     b"a" * 26 + b"A" * 26 + b"0" * 10 + b"a" * 128,
@@ -134,13 +134,14 @@ def _pooled(texts: pa.Array, word_vectors: np.ndarray) -> np.ndarray:
     """Per text: the mean vectors of spellings and shapes, their lengths, how alike neighbours are, and its size."""
     words = Words.of(texts)
     spellings, shapes = ((hashes % len(word_vectors)).astype(np.intp)[words.codes] for hashes in _terms(words))
-    dimensions = word_vectors.shape[1]
-    means = np.zeros((len(texts), 2, dimensions), np.float32)
-    summary = np.zeros((len(texts), 2), np.float32)
-    for row, (start, stop) in enumerate(pairwise(words.bounds.tolist())):
-        if count := stop - start:
-            vectors = word_vectors.take(spellings[start:stop], axis=0)
-            means[row, 0] = np.einsum("wd->d", vectors) / count
-            means[row, 1] = np.einsum("wd->d", word_vectors.take(shapes[start:stop], axis=0)) / count
-            summary[row] = np.einsum("wd,wd->", vectors[1:], vectors[:-1]) / count, math.log1p(count)
-    return np.hstack([means.reshape(len(texts), -1), np.linalg.norm(means, axis=2), summary])
+    means = np.zeros((len(texts), 2, word_vectors.shape[1]), np.float32)
+    likeness = np.zeros(len(texts), np.float32)
+    for row, (first, end) in enumerate(pairwise(words.bounds.tolist())):
+        for start in range(first, end, _WORDS_AT_ONCE):
+            stop = min(start + _WORDS_AT_ONCE, end)
+            with_next = word_vectors.take(spellings[start : min(stop + 1, end)], axis=0)
+            means[row, 0] += np.einsum("wd->d", with_next[: stop - start]) / (end - first)
+            means[row, 1] += np.einsum("wd->d", word_vectors.take(shapes[start:stop], axis=0)) / (end - first)
+            likeness[row] += np.einsum("wd,wd->", with_next[1:], with_next[:-1]) / (end - first)
+    summary = [np.linalg.norm(means, axis=2), likeness, np.log1p(words.counts)]
+    return np.column_stack([means.reshape(len(texts), -1), *summary]).astype(np.float32)
