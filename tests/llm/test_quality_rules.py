@@ -3,15 +3,16 @@
 from tests.llm.support import docs_of, with_clashing_columns
 from tests.support import assert_matches_sql, plan_of, rows_of, sql_rows
 from weirflow.llm import queries, sql
+from weirflow.llm.__main__ import main
 from weirflow.llm.quality_rules import clean_documents
-from weirflow.workspace import materialize
 
 BODY = "The river rose through the night, and by morning it had reached the steps of the old mill.\n\nNobody was hurt."
 
 
-def test_measures_match_sql_and_verdicts_follow_the_labels(spark, corpus_dir, corpus):
-    verdicts = materialize(queries.rule_verdicts(spark, corpus_dir))
+def test_measures_match_sql_and_verdicts_follow_the_labels(spark, corpus_dir, corpus, tmp_path):
+    main(["rule-verdicts", f"--data-dir={corpus_dir}", f"--output={tmp_path}/verdicts"])
 
+    verdicts = spark.read.parquet(f"{tmp_path}/verdicts")
     assert_matches_sql(verdicts.select(verdicts.columns[:7]), corpus, sql.TEXT_MEASURES)
     assert verdicts.where("kept AND base_failed").isEmpty()
     kept = dict(rows_of(verdicts.where("NOT base_failed").select("doc_id", "kept")))
