@@ -16,7 +16,7 @@ _LONG = " ".join(prose(0, 30_000))
 _ODD_URLS = [None, "", "example.com/en/", "x://WWW.Example.COM/en/", "x://a.com", "x://anet/es/", "x://NET/fr/É?a=/#b"]
 _ODD_URLS += ["x://a.com:80/", "x://bad-example.com/en/", "x://a.net?u=y://b.com/", "x://İ.example.com/en/\n"]
 _ODD_ROWS = {
-    "documents": [{"doc_id": -1 - place, "text": text} for place, text in enumerate([*ODD_TEXTS, _LONG, f"{_LONG} end"])],
+    "documents": [{"doc_id": -1 - at, "text": text} for at, text in enumerate([*ODD_TEXTS, _LONG, f"{_LONG} end"])],
     "pages": [{"page_id": -1 - place, "url": url} for place, url in enumerate(_ODD_URLS)],
     "labels": [{"doc_id": -1, "quality": None}, {"doc_id": -99, "quality": 1}],
     "embeddings": [],

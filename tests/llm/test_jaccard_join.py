@@ -39,7 +39,8 @@ def test_a_crowd_around_the_threshold_is_split_and_tiled_without_losing_or_repea
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = " ".join(prose(1, 50))
-    rows = [(None, text), (1, None), (2, ""), (3, ""), (4, text), (4, text), (5, f"{text} more"), (6, "a b"), (7, "a  b")]
+    rows = [(None, text), (1, None), (2, ""), (3, ""), (4, text), (4, text), (5, f"{text} more")]
+    rows += [(6, "a b"), (7, "a  b")]
 
     kept = drop_near_duplicates(with_clashing_columns(docs_of(spark, rows), "id", "kept", "n"))
 

@@ -24,7 +24,7 @@ TREE = [Level("domain", {"web": 3, "books": 1, "spam": 0}), Level("source", {"bi
     ids=["siblings step in by weight", "one sibling takes the rest", "only then does another branch"],
 )
 def test_shortages_go_to_siblings_before_ancestors(spark, total, expected):
-    supply = [("web", "big", 100), ("web", "mid", 41), ("web", "tiny", 9), ("books", "novels", 999), ("spam", "ads", 99)]
+    supply = [("web", "big", 100), ("web", "mid", 41), ("web", "tiny", 9), ("books", "novels", 999), ("spam", "ads", 9)]
     sizes = frame_of(spark, "domain string, source string, n_tokens bigint", supply)
 
     budgets = leaf_budgets(sizes.withColumn("leaf", F.struct("domain", "source")), Mixture(TREE, total))

@@ -52,7 +52,8 @@ def test_tiny_shards_lanes_and_two_shuffles_of_fingerprints_change_nothing(spark
 
 
 def test_kept_words_keep_their_layout_and_odd_rows_stay_whole(spark):
-    rows = [(None, "a b c"), (0, None), (1, "a b c a b c"), (1, "a b c x"), *[(2, "one\ntwo a b\tc three\n")] * 2, (3, "")]
+    repeated = [(2, "one\ntwo a b\tc three\n")] * 2
+    rows = [(None, "a b c"), (0, None), (1, "a b c a b c"), (1, "a b c x"), *repeated, (3, "")]
 
     found = remove_repeated_spans(with_clashing_columns(docs_of(spark, rows), "text_hash", "spans"), min_words=3)
 

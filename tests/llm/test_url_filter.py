@@ -47,11 +47,13 @@ def test_unseen_urls_are_judged_by_their_spelling(spark):
 def test_without_labels_only_rules_block_and_other_columns_pass_through(spark):
     unlabelled = frame_of(spark, "url string, blocked boolean", [("x://a.org/", None)])
     urls = [(None,), ("x://a.net/es/",), ("x://a.net/es/",), ("x://b.org/" + "é" * 50_000,)]
-    pages, model = with_clashing_columns(frame_of(spark, "url string", urls), "suffix", "host"), train_url_model(unlabelled)
+    pages = with_clashing_columns(frame_of(spark, "url string", urls), "suffix", "host")
+    model = train_url_model(unlabelled)
 
     judged = judge_urls(pages, queries.URL_RULES, model).select(F.isnull("url"), "host", "verdict", "suffix")
 
-    assert rows_of(judged) == [*[(False, "a.net", "block", "mine")] * 2, (False, "b.org", "allow", "mine"), (True, "", "allow", "mine")]
+    blocked = (False, "a.net", "block", "mine")
+    assert rows_of(judged) == [blocked, blocked, (False, "b.org", "allow", "mine"), (True, "", "allow", "mine")]
     assert judge_urls(pages.limit(0), queries.URL_RULES, model).isEmpty()
 
 

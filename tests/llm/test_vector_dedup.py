@@ -51,7 +51,8 @@ def test_a_poor_search_is_widened_until_the_audit_passes(spark, planted, monkeyp
 
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
-    alone = [*((vector, 1) for vector in unusable * 2), *[([1.0, 0.0], None)] * 2, ([1.0, 0.0], 2), ([1.0, 0.0, 0.0], 1)]
+    alone = [(vector, 1) for vector in unusable * 2] + [([1.0, 0.0], label) for label in (None, None, 2)]
+    alone.append(([1.0, 0.0, 0.0], 1))
     linked = [(50, [1.0, 0.0], 1), (50, [1.0, 0.0], 1), (51, [3e38, 1e37], 1)]
     rows = frame_of(spark, SCHEMA, [(None, [1.0, 0.0], 1), *((key, *row) for key, row in enumerate(alone)), *linked])
 

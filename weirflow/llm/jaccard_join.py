@@ -21,7 +21,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.llm.batches import bounds_of, list_array, lists_as_rows, map_whole_groups, rows_as_lists, run_bounds, slices, spread, text_chunks
+from weirflow.llm.batches import (
+    bounds_of,
+    list_array,
+    lists_as_rows,
+    map_whole_groups,
+    rows_as_lists,
+    run_bounds,
+    slices,
+    spread,
+    text_chunks,
+)
 from weirflow.llm.components import LINK_SUMMARY, distinct_items, duplicate_classes, summarize_links
 from weirflow.llm.tiles import are_opposed, into_tiles, with_block
 from weirflow.llm.words import Words, scrambled
@@ -94,7 +104,8 @@ def similarity_classes(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> D
 
 def drop_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> DataFrame:
     """The rows of ``docs`` that have the smallest id of their class, with all columns. Repeated rows stay once."""
-    verdicts = similarity_classes(docs, paths).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    classes = similarity_classes(docs, paths)
+    verdicts = classes.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     exceptions = materialize(verdicts.where("NOT kept OR n > 1"), "duplicates")
     plain = docs.join(broadcast_if_small(exceptions), "doc_id", "left_anti")
     repeated = docs.join(broadcast_if_small(exceptions.where("kept")), "doc_id", "left_semi")

@@ -31,7 +31,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, large_share: float = 0.25, gro
     """
     spark = pieces.sparkSession
     draw = F.xxhash64("doc_id", "piece").alias("draw")
-    stored = materialize(set_aside(pieces, F.coalesce("length", F.lit(0)).cast("bigint").alias("length"), draw), "pieces")
+    stored = materialize(set_aside(pieces, F.zeroifnull("length").cast("bigint").alias("length"), draw), "pieces")
     histogram = dict(stored.groupBy("length").count().take(capacity + 1))
     slots = spark.createDataFrame(_slot_table(plan_layouts(histogram, capacity, large_share, groups)))
     counts = spark.createDataFrame(_table(("length", "same_length"), list(histogram.items())))
@@ -46,7 +46,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, large_share: float = 0.25, gro
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its packed ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces, for attention masks."""
+    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces, for attention masks."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

@@ -21,7 +21,9 @@ repeated AS (
     FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1), range(place, place + 5) t(covered)
     GROUP BY doc_id
 ),
-lined AS (SELECT *, [line FOR line IN text.split(chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines FROM split)
+lined AS (
+    SELECT *, [line FOR line IN text.split(chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines FROM split
+)
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
     len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
     coalesce(n_repeat_words, 0) AS n_repeat_words,

@@ -205,7 +205,7 @@ def _in_portions(references: Sequence[dict], overlap: int, max_words: int) -> It
 
 
 def _merged(matches: DataFrame) -> DataFrame:
-    """Per text, the maximal spans. With starts and stops sorted apart, a gap is where a start passes the stop before."""
+    """Per text, the maximal spans. With starts and stops sorted apart, a gap is a start beyond the stop before it."""
     starts, stops = F.col("starts"), F.col("stops")
     opening = F.filter(starts, lambda start, index: F.coalesce(start > F.get(stops, index - 1), F.lit(True)))
     closing = F.filter(stops, lambda stop, index: F.coalesce(stop < F.get(starts, index + 1), F.lit(True)))
@@ -219,7 +219,8 @@ def _without(text: Column, spans: Column) -> Column:
     def join_gaps(words: Column) -> Column:
         def gap(start: Column, stop: Column) -> Column:
             # Within a lambda, slice would copy all the words for every gap.
-            return F.when(start < stop, F.array_join(F.transform(F.sequence(start, stop - 1), lambda at: words[at]), ""))
+            kept = F.transform(F.sequence(start, stop - 1), lambda at: words[at])
+            return F.when(start < stop, F.array_join(kept, ""))
 
         gaps = F.zip_with(
             F.concat(F.array(F.lit(0)), spans["stop"].cast("array<int>")),

@@ -27,7 +27,7 @@ _MAX_FREQUENT_WORD_BYTES = 64
 
 @dataclass(frozen=True)
 class Unigrams:
-    """The ``count`` of every ``word``, the ``frequent`` ones among them, and totals in which a text's end is a token."""
+    """The ``count`` of every ``word``, the ``frequent`` ones among them, and totals in which an end is a token."""
 
     counts: DataFrame
     frequent: pa.Table

@@ -69,7 +69,7 @@ def apply_rules(urls: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
 
 
 def label_by_host_terms(urls: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """Weak labels where no reviewed ones exist: each ``url`` with a host, ``blocked`` if a word of it is in ``terms``."""
+    """Weak labels, for want of better: a ``url`` with a host is ``blocked`` if that has a word in ``terms``."""
     hosts = _parsed(urls.select("url")).where("host != ''")
     listed = F.lit(list(terms)).cast("array<string>")
     return hosts.select("url", F.arrays_overlap(F.split("host", "[^a-z]+"), listed).alias("blocked"))

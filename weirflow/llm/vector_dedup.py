@@ -108,7 +108,8 @@ def _comparable(embeddings: DataFrame) -> DataFrame:
 
 def _search(points: DataFrame, codebooks: np.ndarray, search: GraphSearch) -> DataFrame:
     tasks = parallelism(points.sparkSession)
-    placed = points.mapInArrow(partial(_place, codebooks, search.overlap), f"{points.schema.toDDL()}, cells array<bigint>")
+    with_cells = f"{points.schema.toDDL()}, cells array<bigint>"
+    placed = points.mapInArrow(partial(_place, codebooks, search.overlap), with_cells)
     members = materialize(placed, "placed").withColumn("cell", F.explode("cells"))
     sizes = members.groupBy("group", "cell").agg(F.ceil(F.count("*") / search.shard_vectors).alias("blocks"))
     members = with_block(lookup(members, materialize(sizes, "cells"), ["group", "cell"]), "vector")

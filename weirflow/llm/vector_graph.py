@@ -120,7 +120,8 @@ class ProximityGraph:
         first_edges = bounds_of(degrees)
         for offset in range(0, len(queries), _QUERIES_AT_ONCE):
             part = queries[offset : offset + _QUERIES_AT_ONCE].astype(np.float32)
-            nodes, similarities = self.greedy_search(part, beam, offset + np.arange(len(part)) if are_own_nodes else None)
+            own_nodes = offset + np.arange(len(part)) if are_own_nodes else None
+            nodes, similarities = self.greedy_search(part, beam, own_nodes)
             rows, places = np.nonzero(similarities >= min_similarity)
             frontier = nodes[rows, places]
             met = np.zeros((len(part), self.size), bool)
@@ -137,7 +138,7 @@ class ProximityGraph:
                 rows, frontier = rows[in_range], frontier[in_range]
 
     def _incoming(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nodes that ``points`` link to, and for each the nearest of those that do, as candidates for edges back."""
+        """The nodes that ``points`` link to, and for each the nearest points that do: candidates for edges back."""
         degree = self.adjacency.shape[1]
         rows, slots = np.nonzero(self.adjacency[points] < self.size)
         sources, targets = points[rows], self.adjacency[points[rows], slots]
