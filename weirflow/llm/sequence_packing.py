@@ -21,7 +21,7 @@ from weirflow.workspace import materialize
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "per_sequence", "first_offset")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, large_share: float = 0.25, groups: int = 256) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, large_share: float = 1 / 3, groups: int = 256) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there. Sequences are filled without gaps from 0.
 
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length, null included,
