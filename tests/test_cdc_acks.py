@@ -65,7 +65,7 @@ def test_the_tracker_equals_a_recount_after_every_restart_and_forgets_acknowledg
     assert remembered.count() == one_run_per_slot + the_gap_and_the_run_after_it
 
 
-def test_the_tracker_writes_only_named_ranges_survives_a_repeat_and_refuses_disorder(spark, tmp_path, once, monkeypatch):
+def test_the_tracker_writes_only_named_ranges_takes_a_repeat_and_refuses_disorder(spark, tmp_path, once, monkeypatch):
     events = Feed(spark, tmp_path / "events", "slot string, seq bigint, lsn bigint")
     acked, target = Feed(spark, tmp_path / "acks", "slot string, seq bigint"), Table(spark, f"{tmp_path}/frontiers")
 

@@ -139,7 +139,8 @@ def evolved_values(weeks):
                 for key, value in parent.items() if type(parent) is dict else enumerate(parent):
                     step = str(key).replace("~", "~0").replace("/", "~1")
                     if value is not None:
-                        by_field[*path, key if type(parent) is dict else None].append((line_id, f"{pointer}/{step}", value))
+                        name = key if type(parent) is dict else None
+                        by_field[*path, name].append((line_id, f"{pointer}/{step}", value))
             parents = []
             for path, found in by_field.items():
                 narrowest = next(name for name, test in fits.items() if all(test(value) for *_, value in found))

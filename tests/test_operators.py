@@ -188,6 +188,7 @@ def test_rows_with_a_map_column_survive_a_salted_lookup_and_a_timeline(spark):
     rows = frame_of(spark, "key string, time timestamp, notes map<string,int>", [("hot", at(0), {"a": 1})] * 20)
     side = frame_of(spark, "key string, seen timestamp", [("hot", at(0))])
 
-    looked_up, matched = lookup(rows, side, ["key"]), latest_match(rows, side, Interval("key", "time", "seen", 0, 0), [])
+    looked_up = lookup(rows, side, ["key"])
+    matched = latest_match(rows, side, Interval("key", "time", "seen", 0, 0), [])
 
     assert rows_of(looked_up) == rows_of(matched) == [("hot", at(0), [("a", 1)], at(0))] * 20

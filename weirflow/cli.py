@@ -228,7 +228,7 @@ def _parser() -> argparse.ArgumentParser:
         help="called with the session and --sink to make the sink; the default writes to a folder of shards",
     )
     forward.add_argument("--slots", metavar="TABLE", help="start each slot at its confirmed position in this table")
-    forward.add_argument("--max-inflight-bytes", type=int, default=MAX_INFLIGHT_BYTES, help="larger records are not sent")
+    forward.add_argument("--max-inflight-bytes", type=int, default=MAX_INFLIGHT_BYTES, help="no larger record is sent")
     command(cdc_frontier, "frames", "acks", "target", options=StreamOptions)
     command(cdc_volume, "frames", "target", options=StreamOptions)
     replica = command(cdc_apply, "frames", "target", options=StreamOptions)

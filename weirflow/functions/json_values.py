@@ -45,7 +45,8 @@ def with_json_object(
     source = F.col("_text")
     checksum = F.xxhash64(source)
     wrapped = F.concat(F.lit("["), rewrite(source) if rewrite else source, F.lit(","), checksum, F.lit("]"))
-    parsed = computed_once(computed_once(rows, _text=text), _parsed=F.when(_is_utf8(source), _elements(wrapped, source)))
+    elements = F.when(_is_utf8(source), _elements(wrapped, source))
+    parsed = computed_once(computed_once(rows, _text=text), _parsed=elements)
     value, closing = (F.get("_parsed", index) for index in (0, 1))
     members = F.when(closing.try_cast("bigint") == checksum, value.try_cast(shape))
     return computed_once(parsed, **{name: members}).drop("_text", "_parsed")

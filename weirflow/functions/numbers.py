@@ -47,10 +47,10 @@ def plain_decimal(literal: Column) -> Column:
     padded = F.concat(F.repeat(zero, -point), digits, F.repeat(zero, exponent))
     whole, fraction = F.left(padded, point), F.substr(padded, F.greatest(point, F.lit(0)) + 1)
     whole, fraction = (F.nullif(part, F.lit("")) for part in (F.ltrim(whole, zero), F.rtrim(fraction, zero)))
-    unsigned = F.concat_ws(".", F.coalesce(whole, zero), fraction)
+    sign, unsigned = F.regexp_extract(literal, "^-?", 0), F.concat_ws(".", F.coalesce(whole, zero), fraction)
     return (
         F.when(~digits.rlike("[1-9]"), zero)
-        .when(exponent.between(-_LONGEST_STRING, _LONGEST_STRING), F.concat(F.regexp_extract(literal, "^-?", 0), unsigned))
+        .when(exponent.between(-_LONGEST_STRING, _LONGEST_STRING), F.concat(sign, unsigned))
         .otherwise(F.raise_error(F.concat(F.lit("Too many digits to spell out: "), literal)))
     )
 

@@ -22,7 +22,7 @@ from weirflow.sources.tables import Table
 
 SHARD_ORDER = ["checkpoint", "batch_id", "lane", "offset"]
 
-_RECORD = {"slot": pa.string(), "seq": pa.int64(), "lsn": pa.int64(), "partition_key": pa.string(), "payload": pa.binary()}
+_RECORD = dict(slot=pa.string(), seq=pa.int64(), lsn=pa.int64(), partition_key=pa.string(), payload=pa.binary())
 _STORED = pa.schema(_RECORD | dict.fromkeys(SHARD_ORDER, pa.int64()))
 _BUFFER_CALLS = 20_000
 _BUFFER_BYTES = 32 << 20

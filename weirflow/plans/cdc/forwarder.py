@@ -119,7 +119,8 @@ class Forwarder:
 
     def _acknowledge(self, entries: DataFrame, earlier: DataFrame, batch: BatchId) -> None:
         if fallen := entries.where(F.col("lsn") < F.col("frontier_lsn")).count():
-            logger.warning("Micro-batch %d has %d events below their slot's highest log position.", batch.number, fallen)
+            message = "Micro-batch %d has %d events below their slot's highest log position."
+            logger.warning(message, batch.number, fallen)
         reached = earlier.union(entries.select("slot", "ack_id", "frontier_lsn", "seq")).groupBy("slot")
         append_batch(self.frontiers, reached.agg(*(F.max(name).alias(name) for name in earlier.columns[1:])), batch)
 

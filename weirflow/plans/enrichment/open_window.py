@@ -18,6 +18,7 @@ from weirflow.functions.times import MICROS_PER_SECOND
 from weirflow.plans.enrichment import joins
 from weirflow.plans.enrichment.joins import Timing
 from weirflow.streaming.state import CarriedState
+from weirflow.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -51,13 +52,11 @@ class OpenWindow:
         """Take in a micro-batch, and return the facts that are new or have found a better match."""
         carried = self.state.before(arrivals.sparkSession, batch_number)
         watermark = self._watermark(carried)
-        in_time = F.col("time_us") > watermark
-        rows = arrivals.where(in_time).unionByName(
-            carried.where(self._needed_until() >= watermark).withColumn("is_news", F.lit(False))
-        )
-        intake = Observation()
-        counted = arrivals.observe(intake, F.count_if(~in_time).alias("late")).where(in_time)
-        others = counted.unionByName(rows.where(~F.col("is_news"))).where(F.col("kind") != _FACT)
+        in_time, intake = F.col("time_us") > watermark, Observation()
+        admitted = arrivals.observe(intake, F.count_if(~in_time).alias("late")).where(in_time)
+        still_open = carried.where(self._needed_until() >= watermark).withColumn("is_news", F.lit(False))
+        rows = materialize(admitted.unionByName(still_open), "window")
+        others = rows.where(F.col("kind") != _FACT)
         saved = self.state.save(self._matched_facts(rows).unionByName(others), batch_number)
         if late := intake.get["late"]:
             logger.warning("Dropped %d late rows in micro-batch %d.", late, batch_number)

@@ -21,7 +21,7 @@ from weirflow.streaming.runner import StreamOptions, finish
 from weirflow.streaming.sinks import append_sink, batch_sink
 from weirflow.workspace import output_table
 
-_ENRICHED_SCHEMA = """
+ENRICHED_SCHEMA = """
     event_id bigint, event_ts timestamp, user_id bigint, customer_id bigint, product_id bigint, metric_value double,
     session_id bigint, session_ts timestamp, session_channel string, campaign_id bigint, attribution_ts timestamp,
     customer_segment string, customer_status string, product_category string, product_family string,
@@ -126,10 +126,11 @@ def upsert_job(spark: SparkSession, data_dir: str, target: str | None = None) ->
     facts = _facts(spark, data_dir)
     cuts = even_cuts(facts, "event_ts", slice_count(facts))
     times = {"fact_events": "event_ts", "session_events": "session_ts", "attribution_events": "attribution_ts"}
-    feeds = concurrently(spark, [partial(Replay, load(spark, data_dir, name), time, cuts) for name, time in times.items()])
+    replays = [partial(Replay, load(spark, data_dir, name), time, cuts) for name, time in times.items()]
+    feeds = concurrently(spark, replays)
     dimensions = jobs.Dimensions(*(input_table(spark, data_dir, name) for name in ("dim_customer", "dim_product")))
     job = jobs.EnrichmentJob(*(feed.inbox for feed in feeds), dimensions, StreamOptions.replay(spark), clock=AS_OF)
-    table = output_table(spark, target).with_schema(_ENRICHED_SCHEMA)
+    table = output_table(spark, target).with_schema(ENRICHED_SCHEMA)
     for _ in releases(*feeds):
         finish(job.start_upsert(table))
     return jobs.enriched_events(table).read().drop("arrived_at")

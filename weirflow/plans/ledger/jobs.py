@@ -164,7 +164,7 @@ class EvolvingRawTable:
         return self._read(self._schema.fields())
 
     def unfolded(self) -> DataFrame:
-        """One row per line and value, with its field's type and the day of the first line of the batch that added it."""
+        """One row per line and value, with its field's type and the first day of the batch that added the field."""
         fields = self._schema.fields()
         return fields.unfold(self._read(fields), "line_id")
 

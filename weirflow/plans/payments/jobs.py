@@ -21,7 +21,8 @@ _STATUS_TOTALS_SCHEMA = "currency string, status string, payment_count bigint, t
 _SUMS_SCHEMA = f"{_STATUS_TOTALS_SCHEMA}, amount_count bigint"
 _PAYMENT = "struct<currency string, status string, amount decimal(18,2)>"
 _CURRENT_SCHEMA = f"""
-    payment_id string, received_at timestamp, record_id bigint, payment {_PAYMENT}, replaced {_PAYMENT}, stored_by string
+    payment_id string, received_at timestamp, record_id bigint,
+    payment {_PAYMENT}, replaced {_PAYMENT}, stored_by string
 """
 
 

@@ -69,7 +69,7 @@ class Fields:
         return objects.select(*lines.drop("body").columns, *self._columns((), members), rescued)
 
     def unfold(self, records: DataFrame, *keys: str) -> DataFrame:
-        """A row per value of a field in ``records``, with its ``value_path``, its field and whether it ``is_rescued``."""
+        """A row per value of a field in ``records``, with its ``value_path``, its type and if it ``is_rescued``."""
         stored = [
             self._cells(one, F.col(quoted(one.column_name)), F.lit(_step(one.path[-1]))) for one in self._storable(())
         ]
@@ -110,7 +110,8 @@ class Fields:
 
         known = {one.path[-1]: one for one in self.children(path)}
         unknown = F.array_except(F.map_keys(members), F.lit(list(known)).cast("array<string>"))
-        rescues = (self._rescues(one, members[name], F.concat(pointer, F.lit(_step(name)))) for name, one in known.items())
+        pointers = {name: F.concat(pointer, F.lit(_step(name))) for name in known}
+        rescues = (self._rescues(one, members[name], pointers[name]) for name, one in known.items())
         return F.concat(*rescues, F.flatten(F.transform(unknown, of_unknown)))
 
     def _rescues(self, one: Field | None, value: Column, pointer: Column) -> Column:
@@ -142,7 +143,8 @@ class Fields:
             cells.append(F.flatten(F.transform(value, lambda item, at: self._cells(element, item, _at(pointer, at)))))
         elif one.stored_type == "struct":
             for child in self._storable(one.path):
-                cells.append(self._cells(child, value[child.column_name], F.concat(pointer, F.lit(_step(child.path[-1])))))
+                child_pointer = F.concat(pointer, F.lit(_step(child.path[-1])))
+                cells.append(self._cells(child, value[child.column_name], child_pointer))
         return F.when(value.isNotNull(), F.concat(*cells)).otherwise(F.array())
 
     def _rescued_cell(self, pointer: Column, json: Column) -> Column:
@@ -190,7 +192,8 @@ class LandedSchema:
             values = _one_level_down(values)
             seen = _json_types(values)
         if len(fields.all) > known or (top_level and not self.location.exists()):
-            rows = pa.Table.from_pylist([one._asdict() for one in fields.all[known:]], to_arrow_schema(self._stored.schema))
+            added = [one._asdict() for one in fields.all[known:]]
+            rows = pa.Table.from_pylist(added, to_arrow_schema(self._stored.schema))
             self._stored.append(lines.sparkSession.createDataFrame(rows).coalesce(1))
         return self.fields()
 
@@ -219,7 +222,8 @@ def _json_types(values: DataFrame) -> dict[Path, list[str]]:
 
 def _one_level_down(values: DataFrame) -> DataFrame:
     members, elements = (F.col("value").try_cast(shape) for shape in _CONTAINERS.values())
-    unnamed = F.transform(elements, lambda value: F.struct(F.lit(None).cast("string").alias("key"), value.alias("value")))
+    no_name = F.lit(None).cast("string").alias("key")
+    unnamed = F.transform(elements, lambda value: F.struct(no_name, value.alias("value")))
     children = values.select("path", F.inline(F.coalesce(F.map_entries(members), unnamed)))
     return children.select(F.array_append("path", F.col("key")).alias("path"), "value")
 

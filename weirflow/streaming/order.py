@@ -11,7 +11,7 @@ class OutOfOrderError(ValueError):
 
 
 def require_order(rows: DataFrame, reached: DataFrame, key: str, position: str) -> None:
-    """Raise ``OutOfOrderError`` unless each ``position`` lies beyond the ``last_<position>`` that its key has reached."""
+    """Raise ``OutOfOrderError`` unless each ``position`` is beyond the ``last_<position>`` that its key has reached."""
     firsts = rows.groupBy(key).agg(F.min(position).alias(position))
     behind = firsts.join(reached, key).where(F.col(position) <= F.col(f"last_{position}")).first()
     if behind is not None:
