@@ -1,8 +1,10 @@
 """Tokenizing and packing, by round trip and against lower bounds."""
 
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -36,6 +38,16 @@ def test_the_corpus_is_cut_as_the_tokenizer_reads_it_and_packed_tightly(spark, c
     assert len(filled) <= math.ceil(sum(filled.values()) / 4096) + 1
 
 
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark):
+    rng = random.Random(0)
+    bits = [*map(chr, range(256)), *"  .,'İΣẞ\u0301\u2028\u3000", "'S", "'re", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    docs = docs_of(spark, enumerate("".join(rng.choices(bits + bits[256:] * 20, k=40)) for _ in range(3000)))
+
+    whole = token_pieces(docs, replace(queries.VOCABULARY, is_word_level=False), 4096)
+
+    assert rows_of(token_pieces(docs, queries.VOCABULARY, 4096)) == rows_of(whole)
+
+
 def test_sequences_decode_to_the_texts_that_went_in(spark):
     vocabulary = Vocabulary("byte_bpe_50k.json", end_id=50256)
     tokenizer = Tokenizer.from_str(vocabulary.definition())
@@ -52,7 +64,7 @@ def test_sequences_decode_to_the_texts_that_went_in(spark):
 
 
 def test_no_pieces_give_no_sequences_and_impossible_lengths_are_refused(spark):
-    assert queries.packed_pieces(docs_of(spark, [])).isEmpty()
+    assert pack_pieces(token_pieces(docs_of(spark, []), queries.VOCABULARY, 8), 8).isEmpty()
     for length in (None, 9):
         with pytest.raises(ValueError, match="from 1 to 8"):
             pack_pieces(frame_of(spark, "doc_id bigint, piece int, length bigint", [(1, 0, length)]), 8)

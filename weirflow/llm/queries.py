@@ -47,7 +47,7 @@ MIXING_TREE = (
     Level("source"),
 )
 
-VOCABULARY = Vocabulary("word_bpe_49k.json", end_id=1, drops_white_space=True)
+VOCABULARY = Vocabulary("word_bpe_49k.json", end_id=1, is_word_level=True)
 SEQUENCE_TOKENS = 4096
 
 
@@ -128,18 +128,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
-    return jaccard_join.similarity_classes(read_documents(spark, data_dir)).select("doc_id", "class_id", "n_links", "kept")
-
-
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Where each piece of ``docs`` goes in the training sequences, with a checksum in place of its ids."""
-    pieces = token_pieces(docs, VOCABULARY, SEQUENCE_TOKENS)
-    return sequence_packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    classes = jaccard_join.similarity_classes(read_documents(spark, data_dir))
+    return classes.select("doc_id", "class_id", "n_links", "kept")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into as few sequences of 4,096 tokens as possible: one row per piece."""
-    return packed_pieces(read_documents(spark, data_dir))
+    """All documents packed into as few sequences of 4,096 tokens as possible: each piece's place and checksum."""
+    pieces = token_pieces(read_documents(spark, data_dir), VOCABULARY, SEQUENCE_TOKENS)
+    return sequence_packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +21,8 @@ from weirflow.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 
-_WORDS_PER_CALL = 256
-_MAX_CACHED_WORDS = 500_000
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MAX_REMEMBERED_PARTS = 500_000
 _PIECES = pa.struct(
     [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]
 )
@@ -31,13 +32,13 @@ _PIECES = pa.struct(
 class Vocabulary:
     """A ``tokenizers`` file in ``folder``, by default ``$TOKENIZER_DIR``, and the id that ends a document.
 
-    If the tokenizer ``drops_white_space``, no token depends on the words around it, and each distinct word is
-    encoded only once. That gives the same ids several times faster.
+    A tokenizer ``is_word_level`` if it lower-cases, drops white space and parts letters from punctuation. No token
+    then depends on the words around it, and each distinct word is encoded only once: the same ids, many times faster.
     """
 
     file_name: str
     end_id: int
-    drops_white_space: bool = False
+    is_word_level: bool = False
     folder: str | None = None
 
     def definition(self) -> str:
@@ -60,7 +61,7 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_tokens: int) -> Da
         encoder = None
         for chunk in text_chunks(batches):
             encoder = encoder or _Encoder(Tokenizer.from_str(definition.value))
-            encode = encoder.word_by_word if vocabulary.drops_white_space else encoder.whole
+            encode = encoder.word_by_word if vocabulary.is_word_level else encoder.whole
             pieces = []
             for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encode(chunk["text"])):
                 ids += end
@@ -75,32 +76,54 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_tokens: int) -> Da
 
 
 class _Encoder:
-    """Encodes texts to packed ids, and remembers the ids of a bounded number of words."""
+    """Encodes texts to packed ids, and remembers the ids of a bounded number of word parts."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._known: dict[bytes, bytes] = {}
+        self._parts, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def whole(self, texts: pa.Array) -> list[bytes]:
-        encodings = (self._tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        return [np.array(self._encode(text or ""), ID_TYPE).tobytes() for text in texts.to_pylist()]
 
     def word_by_word(self, texts: pa.Array) -> list[bytes]:
-        if len(self._known) > _MAX_CACHED_WORDS:
-            self._known.clear()
+        """A word of letters and then punctuation is looked up in those two parts, and any other as a whole."""
         words = Words.of(texts)
-        spellings = words.spellings()
-        unknown = [spelling for spelling in spellings if spelling not in self._known]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[start : start + _WORDS_PER_CALL])
-        ids = pa.array([self._known[spelling] for spelling in spellings], pa.binary())
-        return pc.binary_join(list_array(ids.take(words.codes), words.bounds), b"").to_pylist()
-
-    def _learn(self, spellings: list[bytes]) -> None:
-        words = [spelling.decode() for spelling in spellings]
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self._known.update(zip(spellings, (ids[start:stop] for start, stop in pairwise(bounds.tolist()))))
+        stems = pc.ascii_rtrim(words.vocabulary, string.punctuation)
+        is_plain = _is_letters(stems)
+        heads = pc.if_else(is_plain, pc.ascii_lower(stems), words.vocabulary)
+        tails = pc.if_else(is_plain, pc.utf8_ltrim(words.vocabulary, _LETTERS), "")
+        of_parts = self._looked_up(pa.concat_arrays([heads, tails]).cast(pa.string()))
+        of_words = pc.binary_join_element_wise(of_parts[: len(heads)], of_parts[len(heads) :], b"")
+        return pc.binary_join(list_array(of_words.take(words.codes), words.bounds), b"").to_pylist()
+
+    def _encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _looked_up(self, parts: pa.Array) -> pa.Array:
+        known = min(len(self._parts), _MAX_REMEMBERED_PARTS)
+        encoded = pc.dictionary_encode(pa.concat_arrays([self._parts[:known], parts]))
+        self._parts = encoded.dictionary
+        self._ids = pa.concat_arrays([self._ids[:known], self._encoded(self._parts[known:])])
+        return self._ids.take(encoded.indices[known:])
+
+    def _encoded(self, parts: pa.Array) -> pa.Array:
+        """A run of letters needs no splitting, so it goes straight to the tokenizer's model."""
+        tokenize, spelling = self._tokenizer.model.tokenize, self._model_spelling
+        ids, ends = [], [0]
+        for part, is_plain in zip(parts.to_numpy(False), _is_letters(parts).to_numpy(False).tolist()):
+            ids += [token.id for token in tokenize(part.translate(spelling))] if is_plain else self._encode(part)
+            ends.append(len(ids) * ID_TYPE.itemsize)
+        buffers = [None, pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(np.array(ids, ID_TYPE))]
+        return pa.Array.from_buffers(pa.binary(), len(parts), buffers)
+
+    @cached_property
+    def _model_spelling(self) -> dict[int, str]:
+        """What the steps before the model make of each letter."""
+        normalize, split = self._tokenizer.normalizer.normalize_str, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        return {ord(letter): split(normalize(letter))[0][0] for letter in _LETTERS}
+
+
+def _is_letters(parts: pa.Array) -> pa.Array:
+    return pc.equal(pc.utf8_ltrim(parts, _LETTERS), "")
