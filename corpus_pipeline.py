@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from weirflow.llm import jaccard_join, mixing, quality_rules, queries, substring_dedup
 from weirflow.llm.columns import restored, set_aside
-from weirflow.workspace import materialize
+from weirflow.llm.sequence_packing import pack_pieces
+from weirflow.llm.tokenizing import token_pieces
+from weirflow.workspace import working_scope, working_table
 
 # Deduplicated text is not repeated again, so the weights are approached by leaving a fifth of the tokens out.
 MIXTURE = mixing.Mixture(queries.MIXING_TREE, corpus_share=0.8, max_epochs=1)
@@ -41,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a training sequence. A null text is an empty one."""
-    return queries.packed_pieces(docs)
+    """Give the token ``ids`` of every row's pieces their place in a training sequence. A null text is an empty one."""
+    return pack_pieces(token_pieces(docs, queries.VOCABULARY, queries.SEQUENCE_TOKENS), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -58,7 +60,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``. Each result is written as Parquet and read again."""
     docs = queries.read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        result = working_table(spark, name)
+        with working_scope():
+            docs = result.replace(stage(spark, docs, sf_dir))
     return docs
 
 
