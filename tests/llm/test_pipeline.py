@@ -18,7 +18,8 @@ def test_every_stage_acts_on_its_planted_case_and_leaves_the_rest_alone(spark):
         104: " ".join([*prose(104, 60), *prose(2, 55)]),
         105: " ".join(prose(3, 60)),
     }
-    rows = [(key, text, None, None, text and len(text)) for key, text in [*clean.items(), *planted.items(), (4, clean[4])]]
+    with_repeat = [*clean.items(), *planted.items(), (4, clean[4])]
+    rows = [(key, text, None, None, text and len(text)) for key, text in with_repeat]
     docs = with_clashing_columns(frame_of(spark, SCHEMA, rows), "kept", "domain", "spans", "n_words", "epoch")
     columns, texts = docs.columns, []
 
@@ -43,5 +44,5 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
 
     packed = corpus_pipeline.run(spark, str(tmp_path))
 
-    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
     assert packed.isEmpty()
