@@ -76,6 +76,17 @@ def test_typed_tables_gain_columns_and_rescue_what_does_not_fit(spark, tmp_path)
     ]
 
 
+def test_declared_sizes_are_ignored_and_numbers_beyond_a_double_are_rescued(spark, tmp_path):
+    payload = change("I", {"id": 1, "at": "2024-01-10", "level": 1.5}).replace(b"1.5", b"1e400")
+    payload = payload.replace(b"text", b"timestamp(6) with time zone").replace(b"numeric", b"double precision")
+    typed = TypedReplicas(spark, str(tmp_path))
+
+    typed.apply(events_of(spark, (1, payload)))
+
+    found = typed.read_all()["public.orders"].select("at", "level", "_rescued")
+    assert rows_of(found) == [(at(0), None, [("level", "1" + "0" * 400)])]
+
+
 def test_typed_tables_hold_the_rows_and_values_of_the_plain_replica(spark, data_dir, duck):
     def as_text(row_json):
         values = json.loads(row_json, parse_float=lambda text: format(Decimal(text).normalize(), "f"))

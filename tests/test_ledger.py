@@ -120,6 +120,17 @@ def test_every_member_gets_a_column_however_many_and_however_named(spark, tmp_pa
     assert {name: value for name, value in record.items() if value != "text"} == renamed
 
 
+@pytest.mark.parametrize("depth", [1001, 50_000])
+def test_a_deeply_nested_line_is_no_reject_and_keeps_its_content(spark, tmp_path, depth):
+    lines = landed(spark, line(1, 1, 1, deep="@").replace('"@"', '{"in":' * depth + "7" + "}" * depth))
+
+    fields = LandedSchema(Table(spark, f"{tmp_path}/schema"), max_depth=3).extend(lines, date.min)
+
+    assert audits.rejected_lines(lines).isEmpty()
+    below_1000 = json.dumps('{"in":' * (depth - 998) + "7" + "}" * (depth - 998))
+    assert rows_of(fields.parse(lines).select("deep.in.in")) == [('{"in":' * 996 + below_1000 + "}" * 996,)]
+
+
 def evolved_values(weeks):
     """What ``schema_evolution`` should list, worked out value by value from ``{monday: {line_id: object}}``."""
     fits = {

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.functions.evaluation import computed_once
+from weirflow.functions.evaluation import computed_once, using
 
 # The first letters of each type name that schema_of_variant gives to parsed JSON.
 _JSON_TYPES = {
@@ -29,6 +29,9 @@ _STRICT_WITHOUT_LIMITS = {
     **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
     **dict.fromkeys(("allowSingleQuotes", "allowNonNumericNumbers"), "false"),
 }
+# Variants are built by recursion, and much beyond this depth that would exhaust an executor's stack.
+_MAX_VARIANT_DEPTH = 1000
+_UP_TO_NEXT_BRACKET = r'(?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+")*+[\[\]{}]'
 
 
 def with_json_object(
@@ -56,41 +59,79 @@ def _elements(array_text: Column, source: Column) -> Column:
     """The elements of a JSON array as variants, or null if it is malformed.
 
     The fast parser also gives null for very long strings and numbers and very deep nesting. What it refuses and
-    might be such an object gets a second reading by the parser whose limits can be lifted.
+    might be such an object is checked by the parser whose limits can be lifted, and read by that one if it is valid.
     """
-    may_be_beyond_limits = (F.octet_length(source) > _SMALLEST_PARSER_LIMIT) & source.rlike(r"\A\s*\{")
+
+    def read_as(text: Column, element: str) -> Column:
+        return F.from_json(text, f"array<{element}>", _STRICT_WITHOUT_LIMITS)
+
+    def second_reading(text: Column) -> Column:
+        skipped_over = read_as(F.concat(F.lit('[{"skipped":'), text, F.lit(',"end":1}]')), "struct<end:int>")
+        return F.when(F.get(skipped_over, 0)["end"] == 1, read_as(_flattened(text), "variant"))
+
     return F.coalesce(
         F.try_parse_json(array_text).try_cast("array<variant>"),
-        F.when(may_be_beyond_limits, F.from_json(array_text, "array<variant>", _STRICT_WITHOUT_LIMITS)),
+        F.when(F.octet_length(source) > _SMALLEST_PARSER_LIMIT, using(array_text, second_reading)),
     )
 
 
+def _flattened(json: Column) -> Column:
+    """Valid JSON in which each value that lies too deep for a variant has become a string that holds its text."""
+
+    def passed(state: Column, token: Column) -> Column:
+        opens = F.right(token, F.lit(1)).isin("[", "{").cast("int")
+        depth, end = state["depth"], state["end"] + F.length(token)
+        crosses = depth + opens == _MAX_VARIANT_DEPTH + 1
+        cuts = F.when(crosses, F.array_append(state["cuts"], end - opens)).otherwise(state["cuts"])
+        return F.struct((depth + 2 * opens - 1).alias("depth"), end.alias("end"), cuts.alias("cuts"))
+
+    def joined(cuts: Column) -> Column:
+        def piece(start: Column, index: Column) -> Column:
+            text = json.substr(start + 1, F.coalesce(F.get(cuts, index + 1), F.length(json)) - start)
+            return F.when(index % 2 == 0, text).otherwise(F.to_json(text.cast("variant")))
+
+        return F.array_join(F.transform(cuts, piece), "")
+
+    tokens = F.regexp_extract_all(json, F.lit(_UP_TO_NEXT_BRACKET), 0)
+    outside = F.expr("named_struct('depth', 0, 'end', 0, 'cuts', array(0))")
+    return F.aggregate(tokens, outside, passed, lambda last: joined(last["cuts"]))
+
+
 def _is_utf8(text: Column) -> Column:
     """Only valid UTF-8 survives the trip through a Java string, which is far faster than ``is_valid_utf8``."""
     return F.format_string("%s", text) == text
 
 
+def type_name(value: Column) -> Column:
+    """``schema_of_variant``, but only OBJECT or ARRAY for a nested value, whose depth could exhaust the stack."""
+    return (
+        F.when(value.try_cast("struct<_:int>").isNotNull(), "OBJECT")
+        .when(value.try_cast("array<struct<_:int>>").isNotNull(), "ARRAY")
+        .otherwise(F.schema_of_variant(value))
+    )
+
+
 def json_type(value: Column) -> Column:
     """One of null, boolean, integer, number, string, array and object; SQL null for a missing member."""
     names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
-    return names[F.substring(F.schema_of_variant(value), 1, 3)]
+    return names[F.substring(type_name(value), 1, 3)]
 
 
 def as_string(value: Column) -> Column:
     """A JSON string, decoded; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.when(type_name(value) == "STRING", value.cast("string"))
 
 
 def as_integer(value: Column) -> Column:
     """A JSON number without fraction or exponent that fits 64 bits; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return F.when(type_name(value) == "BIGINT", value.try_cast("bigint"))
 
 
 def as_boolean(value: Column) -> Column:
     """A JSON boolean; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+    return F.when(type_name(value) == "BOOLEAN", value.try_cast("boolean"))
 
 
 def as_identifier(value: Column) -> Column:
     """A JSON string unchanged, or a JSON integer as digits; null for any other value."""
-    return F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), value.cast("string"))
+    return F.when(type_name(value).isin("STRING", "BIGINT"), value.cast("string"))

@@ -16,6 +16,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 from operator import attrgetter
 
@@ -58,8 +59,7 @@ class BatchedTable:
 
     def exists(self) -> bool:
         """Whether anything was ever stored."""
-        is_path = self.table.is_path
-        return self.table.exists() or (is_path and self._folder(_INCOMING).exists())
+        return self.table.exists() or (self.table.is_path and self._folder(_INCOMING).exists())
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Store ``rows``, which have the partition column, as the given ``batch`` or else as the next one."""
@@ -117,8 +117,12 @@ class BatchedTable:
         logger.info("Compacted %s: %s", self.table.location, report)
         return report
 
+    @cached_property
+    def _root(self) -> SharedPath:
+        return self.table.folder()
+
     def _folder(self, name: str) -> SharedPath:
-        return self.table.folder().child(name)
+        return self._root.child(name)
 
     def _listed(self, folder: str, marker: str) -> list[BatchId]:
         paths = self._folder(f"{folder}/{CHECKPOINT}=*/{MICRO_BATCH}=*/{marker}").matches() if self.exists() else []

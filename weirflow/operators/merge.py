@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from weirflow.operators.compaction import DEFAULT_FILE_BYTES, BatchedTable, CompactionReport
 from weirflow.operators.dedup import latest_by_key
 from weirflow.operators.lookup import fits_broadcast
+from weirflow.session import overriding
 from weirflow.sources.micro_batches import MICRO_BATCH
 from weirflow.sources.tables import Table, quoted
 
@@ -79,7 +80,9 @@ class KeyedTable:
 
     def merge(self, source: DataFrame) -> None:
         """Merge a source with one row per key. The first with rows creates the table; an empty one does nothing."""
-        source = source.persist()
+        # Otherwise a cached batch, however small, would be written as one file per shuffle partition.
+        with overriding(source.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+            source = source.persist()
         try:
             if not source.count():
                 return

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.functions.evaluation import computed_once, using
-from weirflow.functions.json_values import as_string, json_type
+from weirflow.functions.json_values import as_string, json_type, type_name
 from weirflow.functions.numbers import plain_decimal
 from weirflow.plans.cdc import envelopes
 from weirflow.plans.cdc.frames import EVENT_KEY
@@ -81,7 +81,7 @@ def image_names() -> Column:
 
 def value_text(value: Column) -> Column:
     """Strings as they are, numbers as plain decimals, booleans as True and False, nested values as JSON."""
-    is_not_string = F.schema_of_variant(value) != "STRING"
+    is_not_string = type_name(value) != "STRING"
 
     def spelled(text: Column) -> Column:
         literal = F.split_part(text, F.lit('"'), F.lit(4))

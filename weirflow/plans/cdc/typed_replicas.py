@@ -8,6 +8,7 @@ kept as text in the map ``_rescued``.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import defaultdict
 from collections.abc import Mapping
@@ -67,7 +68,7 @@ def spark_type(declared: Column) -> Column:
     known = F.map_from_arrays(F.lit(list(_SPARK_TYPES)), F.lit(list(_SPARK_TYPES.values())))
     precision, scale = (F.regexp_extract(declared, r"^numeric\((\d+),(\d+)\)$", n).try_cast("int") for n in (1, 2))
     sized = F.when(precision.between(1, 38) & (scale <= precision), F.format_string("decimal(%d,%d)", precision, scale))
-    return F.coalesce(known[declared], sized, F.lit("string"))
+    return F.coalesce(sized, known[F.regexp_replace(declared, r"\([^)]*\)", "")], F.lit("string"))
 
 
 def _declared_cell(name: Column) -> Column:
@@ -81,6 +82,10 @@ def _typed_value(text: Column, column_type: str) -> Column:
     if scale := re.fullmatch(r"decimal\(\d+,(\d+)\)", column_type):
         # A cast would silently lose the digits beyond the scale.
         return F.when(~text.rlike(rf"\.\d{{{scale[1]}}}\d*[1-9]|[eE]"), text.try_cast(column_type))
+    if column_type in ("float", "double"):
+        # A cast would turn a number beyond the type's range into infinity or zero.
+        value = text.try_cast(column_type)
+        return F.when(~(F.abs(value).isin(0.0, math.inf) & text.rlike("[1-9]")), value)
     return text.try_cast(column_type)
 
 

@@ -162,12 +162,14 @@ class Fields:
 class LandedSchema:
     """The fields stored at ``location``, after the top-level ones whose types are ``declared``.
 
-    No top-level column gets one of the ``reserved`` names.
+    No top-level column gets one of the ``reserved`` names. Spark cannot nest types without end, so an object or array
+    first seen at ``max_depth`` makes a string field, which holds it whole as JSON text.
     """
 
     location: Table
     declared: Mapping[str, str] = field(default_factory=dict)
     reserved: Sequence[str] = ()
+    max_depth: int = 32
 
     def fields(self) -> Fields:
         """The fields so far."""
@@ -211,7 +213,9 @@ class LandedSchema:
                 choices = chain([name], (f"{name}_{number}" for number in count(2)))
                 column_name = next(choice for choice in choices if (parent, choice.lower()) not in taken)
                 taken.add((parent, column_name.lower()))
-                yield Field(path, column_name, narrowest_type(seen[path]), today)
+                stored_type = narrowest_type(seen[path])
+                is_too_deep = stored_type in _CONTAINERS and len(path) >= self.max_depth
+                yield Field(path, column_name, "string" if is_too_deep else stored_type, today)
 
 
 def _json_types(values: DataFrame) -> dict[Path, list[str]]:
