@@ -7,14 +7,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
+_WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
 
 _INPUT_ROW = "_input_row"
 
 
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space. A null text has none."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _WHITE_SPACE), "")
 
 
 def set_aside(rows: DataFrame, *needed: Column | str) -> DataFrame:

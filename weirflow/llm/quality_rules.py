@@ -5,7 +5,8 @@ Everything is an expression over one row, so there is no shuffle and no Python w
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import string
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -32,11 +33,14 @@ NOTICE_PHRASES = (
 )
 LINE_RULES = ("navigation", "punctuation", "boilerplate")
 
-_SYMBOL = r"[#*$%&|<>]"
-_NOISY_MARK = r"[#*$%&|<>!?=~^{}]"
-_MENU_SEPARATOR = r"[|>»›•·]"
+_SYMBOLS = "#*$%&|<>"
+_NOISY_MARKS = _SYMBOLS + "!?=~^{}"
+_MENU_SEPARATORS = "|>»›•·"
+# Most of a line is these characters, none of which is a mark. Without them it is quick to count the rest.
+_ORDINARY = f"[{string.ascii_letters} .,]+"
 _SENTENCE_END = r"""[.!?:;…。！？؟।]["'”’»)\]]*\s*$"""
 _REPEAT_WIDTH = 5
+_START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -76,18 +80,21 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     through, unless an output column has their name.
     """
     text, words, lines, judged = map(F.col, ("text", "words", "lines", "judged"))
-    present = F.coalesce(text, F.lit(""))
-    parts = computed_once(set_aside(docs, "text"), words=words_of(text), lines=F.split(present, "\n"))
+    parts = computed_once(set_aside(docs, "text"), lines=F.split(F.coalesce(text, F.lit("")), "\n"))
+    parts = computed_once(
+        parts,
+        line_words=F.transform(lines, words_of),
+        line_marks=F.transform(lines, lambda line: F.regexp_replace(line, _ORDINARY, "")),
+    )
+    parts = computed_once(parts, words=F.flatten("line_words"), judged=_judged_lines(rules)).drop("line_words")
     measures = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": _occurrences(present, _SYMBOL),
+        "n_symbols": _occurrences(F.concat_ws("", "line_marks"), _SYMBOLS),
         "n_dup_lines": using(F.filter(lines, lambda line: line.rlike(r"\S")), _surplus),
         "n_repeat_words": _repeated_words(words),
     }
-    measured = computed_once(
-        parts, judged=_judged_lines(lines, rules), **{name: value.cast("bigint") for name, value in measures.items()}
-    )
+    measured = computed_once(parts, **{name: value.cast("bigint") for name, value in measures.items()})
     removals = {f"n_{rule}_lines": _failures(judged, rule) for rule in LINE_RULES}
     passed = F.array_join(F.filter(judged, lambda line: line["broken"].isNull())["line"], "\n")
     cleaned = computed_once(measured, clean_text=F.when(text.isNotNull(), passed), **removals)
@@ -101,8 +108,8 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     return restored(verdicts, *measures, "base_failed", "kept", *removals, "lost_share", "clean_text")
 
 
-def _occurrences(text: Column, character_class: str) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, character_class, ""))
+def _occurrences(text: Column, characters: str) -> Column:
+    return F.length(text) - F.length(F.translate(text, characters, ""))
 
 
 def _surplus(values: Column) -> Column:
@@ -113,63 +120,81 @@ def _failures(judged: Column, rule: str) -> Column:
     return F.size(F.filter(judged, lambda line: line["broken"] == rule)).cast("bigint")
 
 
-def _judged_lines(lines: Column, rules: QualityRules) -> Column:
+def _judged_lines(rules: QualityRules) -> Column:
     """Each ``line`` in order, with the first rule it has ``broken``. Sorting finds repeats in n log n steps."""
-    numbered = F.transform(lines, lambda line, place: F.struct(line.alias("line"), place.alias("place")))
+    numbered = F.transform("lines", lambda line, place: F.struct(line.alias("line"), place.alias("place")))
 
     def judge(by_text: Column) -> Column:
         def judged(entry: Column, index: Column) -> Column:
-            is_repeat = F.get(by_text, index - 1)["line"].eqNullSafe(entry["line"])
-            broken = using(F.size(words_of(entry["line"])), lambda n: _broken_rule(entry["line"], n, is_repeat, rules))
-            return F.struct(entry["place"].alias("place"), entry["line"].alias("line"), broken.alias("broken"))
+            line, place = entry["line"], entry["place"]
+            is_repeat = F.get(by_text, index - 1)["line"].eqNullSafe(line)
+            n_words, marks = F.size(F.get("line_words", place)), F.get("line_marks", place)
+            broken = _broken_rule(line, n_words, marks, is_repeat, rules)
+            return F.struct(place.alias("place"), line.alias("line"), broken.alias("broken"))
 
         return F.sort_array(F.transform(by_text, judged))
 
     return using(F.sort_array(numbered), judge)
 
 
-def _broken_rule(line: Column, n_words: Column, is_repeat: Column, rules: QualityRules) -> Column:
-    is_short = n_words <= rules.max_notice_words
-    is_menu = using(
-        _occurrences(line, _MENU_SEPARATOR),
-        lambda separators: (separators >= 2) & (n_words - separators <= rules.max_menu_item_words * (separators + 1)),
-    )
+def _broken_rule(line: Column, n_words: Column, marks: Column, is_repeat: Column, rules: QualityRules) -> Column:
+    is_short, separators = n_words <= rules.max_notice_words, _occurrences(marks, _MENU_SEPARATORS)
+    is_menu = (separators >= 2) & (n_words - separators <= rules.max_menu_item_words * (separators + 1))
     is_link = is_short & F.lower(F.btrim(line, F.lit(" \t\r.…»›>"))).isin(list(rules.menu_lines))
     is_fragment = (n_words < rules.min_unpunctuated_words) & ~line.rlike(_SENTENCE_END)
-    allowed_marks = F.greatest(F.lit(rules.tolerated_marks), rules.max_mark_share * F.length(line))
+    noise = _occurrences(marks, _NOISY_MARKS)
+    is_noisy = (noise > rules.tolerated_marks) & (noise > rules.max_mark_share * F.length(line))
     is_notice = is_short & using(
         F.lower(line), lambda lowered: reduce(or_, map(lowered.contains, rules.notice_phrases), F.lit(False))
     )
     return (
         F.when(n_words == 0, F.lit(None))
         .when(is_menu | is_link, "navigation")
-        .when(is_fragment | (_occurrences(line, _NOISY_MARK) > allowed_marks), "punctuation")
+        .when(is_fragment | is_noisy, "punctuation")
         .when(is_notice | (is_repeat & (n_words >= rules.min_repeated_line_words)), "boilerplate")
     )
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Hashes only rule repeats out; the words decide."""
-    starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WIDTH)
+    """How many words lie in a window that occurs twice.
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start + 1, _REPEAT_WIDTH)
+    Sorting plain numbers, each a window's hash with its start in the low bits, rules most windows out. The words of
+    the others decide.
+    """
+    count = F.size(words) - _REPEAT_WIDTH + 1
+    start_mask = (1 << _START_BITS) - 1
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
-            return reduce(or_, (F.get(ordered, index + step)["window"] == entry["window"] for step in (-1, 1)))
+    def window_keys(hashes: Column) -> Column:
+        def key(start: Column) -> Column:
+            shifted = (F.shiftright(hashes[start + step], step) for step in range(_REPEAT_WIDTH))
+            mixed = reduce(lambda left, right: left.bitwiseXOR(right), shifted)
+            return F.shiftleft(mixed, _START_BITS).bitwiseOR(start)
+
+        return F.transform(F.sequence(F.lit(0), count - 1), key)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def window(key: Column) -> Column:
+        start = key.bitwiseAND(start_mask).cast("int")
+        spelled = F.concat_ws(" ", *(F.get(words, start + step) for step in range(_REPEAT_WIDTH)))
+        return F.struct(spelled.alias("words"), start.alias("start"))
 
-    def covered(places: Column) -> Column:
-        gains = F.transform(places, lambda at, index: F.least(at - F.get(places, index - 1), F.lit(_REPEAT_WIDTH)))
+    def covered(starts: Column) -> Column:
+        gains = F.transform(starts, lambda at, index: F.least(at - F.get(starts, index - 1), F.lit(_REPEAT_WIDTH)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    def count(hashes: Column) -> Column:
-        entries = F.transform(
-            hashes, lambda key, start: F.struct(key.alias("key"), window(start).alias("window"), start.alias("start"))
-        )
-        return F.when(_surplus(hashes) > 0, using(using(F.sort_array(entries), repeated_starts), covered)).otherwise(0)
+    keys = using(F.transform(words, lambda word: F.xxhash64(word)), window_keys)
+    suspects = _with_a_twin(keys, lambda key: F.shiftright(key, _START_BITS))
+    repeated = _with_a_twin(F.transform(suspects, window), lambda entry: entry["words"])
+    return F.when(count > 1, using(F.sort_array(repeated["start"]), covered)).otherwise(0)
+
+
+def _with_a_twin(entries: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The entries that share the part by which they sort first with another."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(entry: Column, index: Column) -> Column:
+            before, after = (leading_part(F.get(ordered, index + step)) for step in (-1, 1))
+            return (before == leading_part(entry)) | (after == leading_part(entry))
+
+        return F.filter(ordered, has_twin)
 
-    hashed = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    return F.when(F.size(words) > _REPEAT_WIDTH, using(hashed, count)).otherwise(0)
+    return using(F.sort_array(entries), among)
