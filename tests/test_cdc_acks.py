@@ -70,7 +70,8 @@ def test_the_tracker_writes_only_named_ranges_takes_a_repeat_and_refuses_disorde
     acked, target = Feed(spark, tmp_path / "acks", "slot string, seq bigint"), Table(spark, f"{tmp_path}/frontiers")
 
     def run():
-        finish(trackers.start_frontier_tracker(events.table.stream(), acked.table.stream(), target, once, "t", 10))
+        streams = events.table.stream(), acked.table.stream()
+        finish(trackers.start_frontier_tracker(*streams, target, once, "t", seqs_per_range=10, compact_every=3))
 
     events.add(*(("a", seq, seq) for seq in range(35)))
     acked.add(*(("a", seq) for seq in range(23) if seq != 4))
@@ -85,6 +86,10 @@ def test_the_tracker_writes_only_named_ranges_takes_a_repeat_and_refuses_disorde
     assert rows_of(trackers.current_frontiers(target)) == [("a", 37, 22, 14, 23)]
     written = spark.read.parquet(f"{once.checkpoint}/t_pending/_incoming/*/*")
     assert rows_of(written.select("seq_range")) == [(0,), (3,)]
+    acked.add(("a", 23), ("a", 4))
+    run()
+    assert rows_of(trackers.current_frontiers(target)) == [("a", 37, 23, 13, 24)]
+    assert rows_of(spark.read.parquet(f"{once.checkpoint}/t_pending").select("seq_range")) == [(2,), (3,)]
     events.add(("a", 30, 30))
     with pytest.raises(StreamingQueryException, match="has seq 30 after 36"):
         run()

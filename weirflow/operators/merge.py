@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -93,9 +93,14 @@ class KeyedTable:
         finally:
             source.unpersist()
 
-    def compact(self, file_bytes: int = DEFAULT_FILE_BYTES) -> CompactionReport:
-        """Rewrite the table with the merged batches resolved into it, for faster reads and for plain readers."""
-        return self._batched.compact(self._resolved, file_bytes)
+    def compact(
+        self, file_bytes: int = DEFAULT_FILE_BYTES, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> CompactionReport:
+        """Rewrite the table with the merged batches resolved into it, for faster reads and for plain readers.
+
+        ``keep`` may filter out rows that have expired, as long as it leaves some in each partition.
+        """
+        return self._batched.compact(lambda stored, waiting: keep(self._resolved(stored, waiting)), file_bytes)
 
     @property
     def _batched(self) -> BatchedTable:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from weirflow.functions.numbers import floor_divide
 from weirflow.functions.times import utc_date
 from weirflow.operators.dedup import latest_by_key
-from weirflow.operators.lookup import broadcast_if_small
+from weirflow.operators.lookup import broadcast_if_small, lookup
 from weirflow.operators.merge import KeyedTable
 from weirflow.plans.cdc import acks, envelopes, frames
 from weirflow.sources.micro_batches import CHECKPOINT, MICRO_BATCH, BatchId, append_batch, stored_batch
@@ -27,13 +27,11 @@ _VOLUME_SCHEMA = (
     "delete_count bigint, payload_bytes bigint"
 )
 _RANGE_SCHEMA = (
-    "slot string, seq_range bigint, range_group int, updated_in bigint, events bigint, last_seq bigint, "
+    "slot string, seq_range bigint, updated_in bigint, events bigint, last_seq bigint, "
     "first_unacked_seq bigint, released struct<seq bigint, lsn bigint, events bigint, is_acked boolean>, "
     "runs array<struct<seq bigint, lsn bigint, events bigint, is_acked boolean>>"
 )
-_RANGE_KEY = ["slot", "seq_range", "range_group"]
-_RANGES_PER_GROUP = 1024
-_BATCHES_PER_COMPACTION = 64
+_RANGE_KEY = ["slot", "seq_range"]
 
 
 def start_frontier_tracker(
@@ -43,20 +41,23 @@ def start_frontier_tracker(
     options: StreamOptions,
     name: str = "ack_frontier",
     seqs_per_range: int = 16_384,
+    compact_every: int = 64,
 ) -> StreamingQuery:
     """Append every slot's frontier to ``target`` after each micro-batch. A frontier never falls.
 
     An event that comes in a later micro-batch than a higher ``seq`` of its slot stops the job; acks may come at
     any time, even before their event. The state has a row per slot and range of ``seq``, which is fixed for the
     life of the checkpoint, and a micro-batch writes only the ranges that it names. Within a range, each run of
-    acknowledged events is folded into one mark.
+    acknowledged events is folded into one mark. Ranges behind the frontier live on only as two numbers in
+    ``target``, and leave the state when it is next compacted.
     """
     state = Table(target.spark, f"{options.checkpoint}/{name}_pending").with_schema(_RANGE_SCHEMA)
-    ranges = KeyedTable(state, _RANGE_KEY, partition_by="range_group")
-    history = target.with_schema(f"{_FRONTIER_SCHEMA}, last_seq bigint")
+    ranges = KeyedTable(state, _RANGE_KEY)
+    history = target.with_schema(f"{_FRONTIER_SCHEMA}, last_seq bigint, first_open_range bigint, closed_events bigint")
 
     def advance(marks: DataFrame, batch: BatchId) -> None:
-        require_order(marks.where("events > 0"), stored_batch(history, batch.previous), "slot", "seq")
+        earlier = stored_batch(history, batch.previous)
+        require_order(marks.where("events > 0"), earlier, "slot", "seq")
         named = materialize(marks.select(*_RANGE_KEY).distinct(), "ranges")
         touched = ranges.read().join(broadcast_if_small(named), _RANGE_KEY, "left_semi")
         # A repeated micro-batch must not count its events again in the ranges that its first try stored.
@@ -64,13 +65,17 @@ def start_frontier_tracker(
         new_marks = marks.join(touched.where(is_done), _RANGE_KEY, "left_anti")
         all_marks = new_marks.unionByName(touched.where(~is_done).select(*_RANGE_KEY, F.inline("runs")))
         ranges.merge(_folded(all_marks).withColumn("updated_in", F.lit(batch.number)).to(state.schema))
-        append_batch(target, _frontiers(ranges.read()), batch)
-        if batch.number % _BATCHES_PER_COMPACTION == _BATCHES_PER_COMPACTION - 1:
-            ranges.compact()
+        append_batch(target, _frontiers(_still_open(ranges.read(), earlier), earlier), batch)
+        if (batch.number + 1) % compact_every == 0:
+            ranges.compact(keep=lambda stored: _still_open(stored, earlier))
 
     ranged = acks.marks(event_stream, ack_stream).withColumn("seq_range", floor_divide(F.col("seq"), seqs_per_range))
-    group = F.hash(floor_divide(F.col("seq_range"), _RANGES_PER_GROUP))
-    return batch_sink(ranged.withColumn("range_group", group), advance, name, options)
+    return batch_sink(ranged, advance, name, options)
+
+
+def _still_open(ranges: DataFrame, frontiers: DataFrame) -> DataFrame:
+    bounded = lookup(ranges, frontiers.select("slot", "first_open_range"), ["slot"])
+    return bounded.where("first_open_range IS NULL OR seq_range >= first_open_range").drop("first_open_range")
 
 
 def _folded(marks: DataFrame) -> DataFrame:
@@ -97,18 +102,33 @@ def _folded(marks: DataFrame) -> DataFrame:
     )
 
 
-def _frontiers(ranges: DataFrame) -> DataFrame:
-    """A slot has released the acknowledged runs with which its ranges begin, up to its first gap."""
-    ranges = ranges.where("events > 0")
-    gaps = ranges.groupBy("slot").agg(F.min("first_unacked_seq").alias("gap"))
-    released = F.when(F.col("gap").isNull() | (F.col("released.seq") < F.col("gap")), F.col("released"))
-    slots = ranges.join(gaps, "slot").groupBy("slot")
-    return slots.agg(
-        F.sum("events").alias("event_count"),
-        F.greatest(F.max(released["lsn"]), F.lit(0)).alias("frontier_lsn"),
-        (F.sum("events") - F.zeroifnull(F.sum(released["events"]))).alias("pending_count"),
-        F.min("gap").alias("first_unacked_seq"),
-        F.max("last_seq").alias("last_seq"),
+def _frontiers(open_ranges: DataFrame, earlier: DataFrame) -> DataFrame:
+    """A slot has released its closed ranges, and the acknowledged runs that lead the others up to its first gap."""
+    ranges, gap, events = open_ranges.where("events > 0"), F.col("gap"), F.col("events")
+    first_open = F.coalesce(F.min_by("seq_range", "first_unacked_seq"), F.max("seq_range"))
+    gaps = ranges.groupBy("slot").agg(F.min("first_unacked_seq").alias("gap"), first_open.alias("first_open"))
+    released = F.when(gap.isNull() | (F.col("released.seq") < gap), F.col("released"))
+    sums = (
+        lookup(ranges, materialize(gaps, "gaps"), ["slot"])
+        .groupBy("slot", "gap", "first_open")
+        .agg(
+            F.sum(events).alias("events"),
+            F.sum(released["events"]).alias("released_events"),
+            F.max(released["lsn"]).alias("released_lsn"),
+            F.sum(F.when(F.col("seq_range") < F.col("first_open"), events)).alias("closing_events"),
+            F.max("last_seq").alias("last_seq"),
+        )
+    )
+    closed = F.zeroifnull("closed_events")
+    return sums.join(earlier.select("slot", "frontier_lsn", "closed_events"), "slot", "left").select(
+        "slot",
+        (closed + events).alias("event_count"),
+        F.greatest("released_lsn", "frontier_lsn", F.lit(0)).alias("frontier_lsn"),
+        (events - F.zeroifnull("released_events")).alias("pending_count"),
+        gap.alias("first_unacked_seq"),
+        "last_seq",
+        F.col("first_open").alias("first_open_range"),
+        (closed + F.zeroifnull("closing_events")).alias("closed_events"),
     )
 
 
