@@ -10,12 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from weirflow.session import parallelism
+from weirflow.session import overriding, parallelism
+from weirflow.workspace import materialize
 
 CHUNK_BYTES = 4 << 20
 
 # Counting this much for every row keeps a chunk of empty texts below 2^16 rows.
 _ROW_BYTES = 128
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(3 << 20)}
 
 
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
@@ -47,6 +49,18 @@ def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES)
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES
         for start, stop in slices(sizes, max_bytes):
             yield batch.slice(start, stop - start)
+    # Workers are reused, and would otherwise hold on to the most that any of their tasks has needed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def materialize_in_small_batches(rows: DataFrame, label: str) -> DataFrame:
+    """``materialize`` for a plan that passes texts to Python.
+
+    By default Spark sends up to 64 MB at a time, which both sides buffer several times over, outside the heap.
+    """
+    with overriding(rows.sparkSession, _SMALL_BATCHES):
+        return materialize(rows, label)
 
 
 def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:

@@ -26,6 +26,7 @@ from weirflow.llm.batches import (
     list_array,
     lists_as_rows,
     map_whole_groups,
+    materialize_in_small_batches,
     rows_as_lists,
     run_bounds,
     slices,
@@ -87,7 +88,7 @@ def similarity_classes(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> D
         partial(_sign, paths),
         "id bigint, text_hash bigint, fingerprint binary, size bigint, tokens array<array<int>>, sketch array<bigint>",
     )
-    signatures = materialize(signatures, "signatures")
+    signatures = materialize_in_small_batches(signatures, "signatures")
     sets = distinct_items(signatures, "text_hash", "size", "tokens", "sketch")
 
     members = _tile_members(sets, _path_ends(sets, paths), paths)
@@ -98,7 +99,7 @@ def similarity_classes(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> D
     with_texts = promising.join(their_texts, ["id", "text_hash"])
     links = map_whole_groups(with_texts, _TILE, partial(_verify, paths), LINK_SUMMARY)
 
-    classes = duplicate_classes(signatures, sets, materialize(links, "links"))
+    classes = duplicate_classes(signatures, sets, materialize_in_small_batches(links, "links"))
     return classes.withColumn("kept", F.col("id").eqNullSafe(F.col("class_id"))).withColumnRenamed("id", "doc_id")
 
 

@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirflow.llm.batches import materialize_in_small_batches
 from weirflow.llm.columns import restored, set_aside
 from weirflow.llm.packing_plan import Layout, plan_layouts
 from weirflow.llm.prefix_sums import with_total_before
-from weirflow.workspace import materialize
 
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "per_sequence", "first_offset")
 
@@ -30,8 +30,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, large_share: float = 1 / 3, gr
     Other columns pass through, unless an output column has their name.
     """
     spark = pieces.sparkSession
-    draw = F.xxhash64("doc_id", "piece").alias("draw")
-    stored = materialize(set_aside(pieces, F.zeroifnull("length").cast("bigint").alias("length"), draw), "pieces")
+    length, draw = F.zeroifnull("length").cast("bigint").alias("length"), F.xxhash64("doc_id", "piece").alias("draw")
+    stored = materialize_in_small_batches(set_aside(pieces, length, draw), "pieces")
     histogram = dict(stored.groupBy("length").count().take(capacity + 1))
     slots = spark.createDataFrame(_slot_table(plan_layouts(histogram, capacity, large_share, groups)))
     counts = spark.createDataFrame(_table(("length", "same_length"), list(histogram.items())))

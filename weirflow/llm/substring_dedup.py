@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.functions.evaluation import computed_once, using
-from weirflow.llm.batches import text_chunks
+from weirflow.llm.batches import materialize_in_small_batches, text_chunks
 from weirflow.llm.columns import restored, set_aside
 from weirflow.llm.shared_windows import shared_windows
 from weirflow.llm.suffix_automaton import SuffixAutomaton
@@ -67,7 +67,7 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 13, sharding: Shardi
     """
     identity = F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash")
     texts = docs.select(*identity, "text").dropna()
-    spans = materialize(_merged(_matches(texts, min_words, sharding)), "spans")
+    spans = materialize_in_small_batches(_merged(_matches(texts, min_words, sharding)), "spans")
     marked = set_aside(docs, *identity, "text").join(broadcast_if_small(spans), ["doc_id", "text_hash"], "left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
     n_removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["stop"] - span["start"])
@@ -78,7 +78,7 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 13, sharding: Shardi
 def _matches(texts: DataFrame, min_words: int, sharding: Sharding) -> DataFrame:
     """The spans that the automata match, which may overlap."""
     spark = texts.sparkSession
-    repeats = materialize(shared_windows(texts, min_words, sharding.group_bytes), "repeats")
+    repeats = materialize_in_small_batches(shared_windows(texts, min_words, sharding.group_bytes), "repeats")
     references = repeats.groupBy("source_id").agg(
         F.min("source_start").alias("start"),
         F.max("source_stop").alias("stop"),
