@@ -48,31 +48,28 @@ def with_json_object(
     source = F.col("_text")
     checksum = F.xxhash64(source)
     wrapped = F.concat(F.lit("["), rewrite(source) if rewrite else source, F.lit(","), checksum, F.lit("]"))
-    elements = F.when(_is_utf8(source), _elements(wrapped, source))
-    parsed = computed_once(computed_once(rows, _text=text), _parsed=elements)
-    value, closing = (F.get("_parsed", index) for index in (0, 1))
-    members = F.when(closing.try_cast("bigint") == checksum, value.try_cast(shape))
-    return computed_once(parsed, **{name: members}).drop("_text", "_parsed")
+    first = computed_once(computed_once(rows, _text=text), _first=F.when(_is_utf8(source), F.try_parse_json(wrapped)))
+    may_be_beyond_limits = (F.octet_length(source) > _SMALLEST_PARSER_LIMIT) & _is_utf8(source)
+    # In a step of its own, the rare second reading does not keep the steps around it from being compiled.
+    second = F.when(may_be_beyond_limits, using(wrapped, _second_reading))
+    parsed = computed_once(first, _second=F.when(F.col("_first").isNull(), second))
+    array = F.coalesce("_first", "_second")
+    members = F.when(F.try_variant_get(array, "$[1]", "bigint") == checksum, F.try_variant_get(array, "$[0]", shape))
+    return computed_once(parsed, **{name: members}).drop("_text", "_first", "_second")
 
 
-def _elements(array_text: Column, source: Column) -> Column:
-    """The elements of a JSON array as variants, or null if it is malformed.
+def _second_reading(array_text: Column) -> Column:
+    """A JSON array that the fast parser refused, as a variant; null if it really is malformed.
 
-    The fast parser also gives null for very long strings and numbers and very deep nesting. What it refuses and
-    might be such an object is checked by the parser whose limits can be lifted, and read by that one if it is valid.
+    That parser also gives null for very long strings and numbers and very deep nesting. The parser whose limits
+    can be lifted first skips over the text, which checks it without recursion, and reads it if it is valid.
     """
 
     def read_as(text: Column, element: str) -> Column:
         return F.from_json(text, f"array<{element}>", _STRICT_WITHOUT_LIMITS)
 
-    def second_reading(text: Column) -> Column:
-        skipped_over = read_as(F.concat(F.lit('[{"skipped":'), text, F.lit(',"end":1}]')), "struct<end:int>")
-        return F.when(F.get(skipped_over, 0)["end"] == 1, read_as(_flattened(text), "variant"))
-
-    return F.coalesce(
-        F.try_parse_json(array_text).try_cast("array<variant>"),
-        F.when(F.octet_length(source) > _SMALLEST_PARSER_LIMIT, using(array_text, second_reading)),
-    )
+    skipped_over = read_as(F.concat(F.lit('[{"skipped":'), array_text, F.lit(',"end":1}]')), "struct<end:int>")
+    return F.when(F.get(skipped_over, 0)["end"] == 1, read_as(_flattened(array_text), "variant").cast("variant"))
 
 
 def _flattened(json: Column) -> Column:
