@@ -14,6 +14,7 @@ from tests.support import rows_of, sql_rows
 from weirflow.llm import queries
 from weirflow.llm.context_mixing import Mixer, grams_of
 from weirflow.llm.lm_scoring import score_documents, train_language_model
+from weirflow.llm.unigrams import count_unigrams, partial_scores
 
 
 def baseline(training, texts):
@@ -86,6 +87,17 @@ def test_word_order_matters_to_the_model_but_case_and_spacing_do_not(spark, sent
     assert scrambled < 2 * usual
 
 
+def test_a_long_word_in_every_text_is_looked_up_in_place_and_never_joined(spark):
+    long_word = "x" * 5000
+    unigrams = count_unigrams(docs_of(spark, [(key, f"{long_word} w{key}") for key in range(9)]), max_frequent_words=1)
+
+    scores = partial_scores(pa.array([long_word.upper(), f"{long_word}y"]), unigrams.frequent)
+
+    assert unigrams.frequent.nbytes < 100
+    assert scores["frequent_log_counts"].tolist() == [1, 0]
+    assert scores["rare_words"].value_lengths().to_pylist() == [0, 1]
+
+
 def test_a_model_of_nothing_spends_eight_bits_per_byte(spark):
     model = train_language_model(docs_of(spark, []), table_bits=10)
 

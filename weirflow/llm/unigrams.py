@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from weirflow.workspace import materialize
 
 PARTIAL_SCORES = "n_words bigint, frequent_log_counts double, rare_words array<string>"
 
-_MAX_FREQUENT_WORD_BYTES = 64
+_MAX_SPELLED_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ def count_unigrams(docs: DataFrame, max_frequent_words: int = 1 << 19) -> Unigra
     bands = sorted(counts.groupBy(band).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
     words_so_far = np.cumsum([words for _, words, _ in bands])
     too_rare = next((row.band for row, words in zip(bands, words_so_far) if words > max_frequent_words), -1)
-    frequent = counts.where((band > too_rare) & (F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES)).toArrow()
+    frequent = counts.where(band > too_rare).toArrow()
     texts = docs.count()
     tokens, distinct = sum(row[2] for row in bands) + texts, sum(row[1] for row in bands) + min(texts, 1)
     return Unigrams(counts, frequent.combine_chunks(), texts, tokens, distinct)
@@ -71,7 +72,7 @@ def count_unigrams(docs: DataFrame, max_frequent_words: int = 1 << 19) -> Unigra
 
 def partial_scores(texts: pa.Array, frequent: pa.Table) -> dict[str, pa.Array | np.ndarray]:
     """The ``PARTIAL_SCORES`` of a chunk: what its ``frequent`` words contribute, and the words still to look up."""
-    words = Words.of(pc.ascii_lower(texts))
+    words = _words_of(texts)
     log_counts = np.zeros(len(words.vocabulary) + 1)
     codes = pc.index_in(frequent["word"], words.vocabulary).fill_null(-1).to_numpy()
     log_counts[codes] = frequent["count"].to_numpy()
@@ -85,8 +86,17 @@ def partial_scores(texts: pa.Array, frequent: pa.Table) -> dict[str, pa.Array |
     }
 
 
+def _words_of(texts: pa.Array) -> Words:
+    """The lower-cased words. A long one stands as a space and its digest, so a number of words is a bounded size."""
+    words = Words.of(pc.ascii_lower(texts))
+    is_long = pc.greater(pc.binary_length(words.vocabulary), _MAX_SPELLED_BYTES)
+    long_words = words.vocabulary.filter(is_long).cast(pa.binary()).to_pylist()
+    digests = pa.array([f" {xxhash.xxh3_128_hexdigest(word)}" for word in long_words], words.vocabulary.type)
+    return replace(words, vocabulary=pc.replace_with_mask(words.vocabulary, is_long, digests))
+
+
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        words = Words.of(pc.ascii_lower(chunk["text"]))
+        words = _words_of(chunk["text"])
         counts = np.bincount(words.codes, minlength=len(words.vocabulary))
         yield pa.record_batch({"word": words.vocabulary, "count": counts}).filter(counts > 0)
