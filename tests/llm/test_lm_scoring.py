@@ -9,14 +9,19 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import docs_of, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, docs_of, with_clashing_columns
 from tests.support import rows_of, sql_rows
 from weirflow.llm import queries
-from weirflow.llm.context_mixing import Mixer, grams_of
+from weirflow.llm.context_mixing import MAX_ORDER, CodeLengthCache, Mixer, gram_blocks
 from weirflow.llm.lm_scoring import score_documents, train_language_model
 from weirflow.llm.unigrams import count_unigrams, partial_scores
 
 
+def grams_of(texts):
+    """The grams of all texts in one array."""
+    return np.concatenate([grams for grams, _ in gram_blocks(pa.array(texts), 1000)])
+
+
 def baseline(training, texts):
     """Tokens, known tokens and log10 probability of each text, and the number of training tokens."""
 
@@ -56,7 +61,7 @@ def model(spark, sentences):
 
 
 def test_the_probabilities_of_the_next_byte_add_up_to_one(model):
-    grams, _ = grams_of(pa.array(["the cat qx"]))
+    grams = grams_of(["the cat qx"])
     continuations = (grams >> 8 << 8)[:, None] | np.arange(256, dtype=np.uint64)
 
     bits = model.mixer.code_lengths(continuations.ravel(), model.counters.value).reshape(-1, 256)
@@ -64,8 +69,29 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one(model):
     assert (2**-bits).sum(axis=1) == pytest.approx(1, abs=1e-4)
 
 
+@pytest.mark.parametrize("block_grams", [1, 7, 10_000])
+def test_blocks_of_any_size_hold_every_byte_with_its_context(block_grams):
+    bodies = [b" ".join((text or "").encode().lower().split()) for text in ODD_TEXTS]
+    padded = [b"\xff" * MAX_ORDER + body + b"\xff" for body in bodies]
+    expected = [int.from_bytes(text[at - MAX_ORDER : at + 1]) for text in padded for at in range(MAX_ORDER, len(text))]
+
+    grams, counts = zip(*gram_blocks(pa.array(ODD_TEXTS), block_grams))
+
+    assert np.concatenate(grams).tolist() == expected
+    assert sum(counts).tolist() == [len(body) + 1 for body in bodies]
+    assert all(len(block) == per_text.sum() <= block_grams for block, per_text in zip(grams, counts))
+
+
+def test_a_crowded_cache_gives_the_code_lengths_of_its_model(sentences, model):
+    cache = CodeLengthCache(model.mixer, model.counters.value, slot_bits=6)
+
+    for text in ["\0" * 9, *sentences[:50], "", ""]:
+        grams = grams_of([text])
+        assert cache.code_lengths(grams) == pytest.approx(model.mixer.code_lengths(grams, model.counters.value))
+
+
 def test_learning_improves_the_mixer_whatever_the_partitioning(spark, sentences, model):
-    grams, _ = grams_of(pa.array(sentences))
+    grams = grams_of(sentences)
     untrained = Mixer.from_parameters().code_lengths(grams, model.counters.value)
 
     again = train_language_model(docs_of(spark, enumerate(sentences)).repartition(5), table_bits=16)

@@ -7,14 +7,16 @@ evidence the longest contexts have, and an adaptive probability map refines the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from weirflow.llm.batches import bounds_of
-from weirflow.llm.words import scrambled
+from weirflow.llm.words import GOLDEN_GAMMA, scrambled
 
 MAX_ORDER = 5
 
@@ -27,21 +29,30 @@ _GATES = (len(_EVIDENCE_STEPS) + 1) ** 2 * 8
 _KNOTS = 25
 _MAX_LOG_ODDS = 12
 _GRAMS_AT_ONCE = 2048
+_NO_GRAM = 1 << 8 * _ORDERS
 _LEARNING_RATE = 0.03
 _STEP_FLOOR = 1e-8
 _BIT_PLACES = np.arange(8)[:, None]
 
 
-def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The grams of all texts, and how many each has: its lower-cased words joined by spaces, and one end."""
-    bodies = [b" ".join((text or b"").lower().split()) for text in texts.cast(pa.binary()).to_pylist()]
-    counts = np.array([len(body) + 1 for body in bodies])
+def gram_blocks(texts: pa.Array, block_grams: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The grams of all texts in order, at most ``block_grams`` at a time, and how many of a block each text has.
+
+    A text is read as its lower-cased words joined by spaces, and one end. A long one runs on from block to block.
+    """
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts.fill_null(""))))
+    bodies = pc.binary_join(words, pa.scalar(" ", texts.type)).cast(pa.binary()).to_pylist()
     padding = _END * MAX_ORDER
-    stream = padding + padding.join(bodies) + _END * 8
-    ends = bounds_of(counts + MAX_ORDER - 1)
-    is_gram = np.ones(ends[-1], bool)
-    is_gram[ends[1:, None] - np.arange(1, MAX_ORDER)] = False
-    return np.ndarray(len(is_gram), ">u8", stream, strides=(1,))[is_gram] >> 8 * (7 - MAX_ORDER), counts
+    stream = padding.join([b"", *bodies, padding])
+    bounds = bounds_of(np.array([len(body) + MAX_ORDER for body in bodies]))
+    starts, stops = bounds[:-1], bounds[1:] - (MAX_ORDER - 1)
+    is_gram = np.ones(bounds[-1], bool)
+    is_gram[stops[:, None] + np.arange(MAX_ORDER - 1)] = False
+    eight_bytes = np.ndarray(len(is_gram), ">u8", stream, strides=(1,))
+    for first in range(0, len(is_gram), block_grams):
+        end = first + block_grams
+        grams = eight_bytes[first:end] >> 8 * (7 - MAX_ORDER)
+        yield grams[is_gram[first:end]], stops.clip(first, end) - starts.clip(first, end)
 
 
 def count_bits(grams: np.ndarray, occurrences: np.ndarray, counters: np.ndarray) -> None:
@@ -144,6 +155,28 @@ class Mixer:
         return _Prediction(inputs, gates, mixed, knots, beyond, refined)
 
 
+class CodeLengthCache:
+    """A frozen model's code lengths. Text repeats its grams, so the latest one of each hash slot is remembered."""
+
+    def __init__(self, mixer: Mixer, counters: np.ndarray, slot_bits: int = 21) -> None:
+        self._mixer, self._counters, self._slot_bits = mixer, counters, slot_bits
+        self._entries = np.empty(1 << slot_bits, [("gram", np.uint64), ("bits", np.float64)])
+        self._entries["gram"] = _NO_GRAM
+
+    def code_lengths(self, grams: np.ndarray) -> np.ndarray:
+        """The bits that the last byte of each gram costs."""
+        found = self._entries.take(self._slots(grams))
+        missed = np.flatnonzero(found["gram"] != grams)
+        new, which = np.unique(grams[missed], return_inverse=True)
+        predicted = np.rec.fromarrays([new, self._mixer.code_lengths(new, self._counters)], self._entries.dtype)
+        self._entries.put(self._slots(new), predicted)
+        found["bits"][missed] = predicted["bits"][which]
+        return found["bits"]
+
+    def _slots(self, grams: np.ndarray) -> np.ndarray:
+        return (grams * GOLDEN_GAMMA >> 64 - self._slot_bits).view(np.intp)
+
+
 def _squash(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-log_odds))
 

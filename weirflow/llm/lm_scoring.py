@@ -17,8 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.llm.batches import run_bounds, text_chunks
-from weirflow.llm.context_mixing import Mixer, count_bits, grams_of
+from weirflow.llm.batches import bounds_of, text_chunks
+from weirflow.llm.context_mixing import CodeLengthCache, Mixer, count_bits, gram_blocks
 from weirflow.llm.dense_sums import sum_over_partitions
 from weirflow.llm.unigrams import PARTIAL_SCORES, Unigrams, count_unigrams, partial_scores
 from weirflow.session import parallelism
@@ -26,8 +26,8 @@ from weirflow.workspace import materialize
 
 _SHARD_GRAMS = 250_000
 _MAX_VISITS = 1 << 16
-_SCORING_CHUNK_BYTES = 2 << 20
-_ROW_BITS = 16
+_COUNTED_AT_ONCE = 1 << 22
+_SCORED_AT_ONCE = 1 << 18
 # Averaging in fixed point gives the same result in any order.
 _FIXED_POINT = 1 << 24
 
@@ -71,8 +71,10 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     frequent = docs.sparkSession.sparkContext.broadcast(model.baseline.frequent)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, _SCORING_CHUNK_BYTES):
-            bits, n_bytes = _total_bits(chunk["text"], mixer, counters.value)
+        cache = None
+        for chunk in text_chunks(batches):
+            cache = cache or CodeLengthCache(mixer, counters.value)
+            bits, n_bytes = _total_bits(chunk["text"], cache)
             baseline = partial_scores(chunk["text"], frequent.value)
             yield pa.record_batch({"doc_id": chunk["doc_id"], "bits": bits, "n_bytes": n_bytes, **baseline})
 
@@ -85,10 +87,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        grams, _ = grams_of(chunk["text"])
-        grams.sort()
-        bounds = run_bounds(grams)
-        yield pa.record_batch({"gram": grams[bounds[:-1]].view(np.int64), "count": np.diff(bounds)})
+        for grams, _ in gram_blocks(chunk["text"], _COUNTED_AT_ONCE):
+            distinct, counts = np.unique(grams, return_counts=True)
+            yield pa.record_batch({"gram": distinct.view(np.int64), "count": counts})
 
 
 def _learn_mixer(grams: DataFrame, counters: Broadcast, mean_count: float, shards: int) -> Mixer:
@@ -114,14 +115,11 @@ def _learn_mixer(grams: DataFrame, counters: Broadcast, mean_count: float, shard
     return Mixer.from_parameters(averages.toArrow().sort_by("parameter")["value"].to_numpy())
 
 
-def _total_bits(texts: pa.Array, mixer: Mixer, counters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bits and bytes of each text. Sorting brings equal grams together, so that each is predicted once."""
-    keys, n_bytes = grams_of(texts)
-    keys <<= _ROW_BITS
-    keys |= np.repeat(np.arange(len(texts), dtype=np.uint16), n_bytes)
-    keys.sort()
-    rows = keys.astype(np.uint16)
-    keys >>= _ROW_BITS
-    bounds = run_bounds(keys)
-    costs = np.repeat(mixer.code_lengths(keys[bounds[:-1]], counters), np.diff(bounds))
-    return np.bincount(rows, costs, len(texts)), n_bytes
+def _total_bits(texts: pa.Array, cache: CodeLengthCache) -> tuple[np.ndarray, np.ndarray]:
+    """The bits and bytes of each text."""
+    bits, n_bytes = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+    for grams, counts in gram_blocks(texts, _SCORED_AT_ONCE):
+        present = np.flatnonzero(counts)
+        bits[present] += np.add.reduceat(cache.code_lengths(grams), bounds_of(counts)[present])
+        n_bytes += counts
+    return bits, n_bytes

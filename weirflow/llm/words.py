@@ -13,7 +13,7 @@ import xxhash
 from weirflow.llm.batches import bounds_of, spread
 
 # The constants of the SplitMix64 generator.
-_GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
+GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
@@ -66,7 +66,7 @@ class Words:
         padded[spread(starts, counts)] = hashes_of(self.spellings())[self.codes]
         rolling = np.zeros(len(padded) - width + 1, np.uint64)
         for shift in range(width):
-            rolling *= _GOLDEN_GAMMA
+            rolling *= GOLDEN_GAMMA
             rolling += padded[shift : shift + len(rolling)]
         per_text = np.maximum(counts - width + 1, np.minimum(counts, 1) if pad_short else 0)
         return scrambled(rolling[spread(starts, per_text)]), per_text
