@@ -17,12 +17,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.llm.batches import bounds_of, text_chunks
+from weirflow.llm.batches import bounds_of, materialize_in_small_batches, text_chunks
 from weirflow.llm.context_mixing import CodeLengthCache, Mixer, count_bits, gram_blocks
 from weirflow.llm.dense_sums import sum_over_partitions
 from weirflow.llm.unigrams import PARTIAL_SCORES, Unigrams, count_unigrams, partial_scores
 from weirflow.session import parallelism
-from weirflow.workspace import materialize
 
 _SHARD_GRAMS = 250_000
 _MAX_VISITS = 1 << 16
@@ -44,7 +43,7 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, table_bits: int = 22, max_frequent_words: int = 1 << 19) -> LanguageModel:
     """Learn from every whole ``text``. The counters take ``2 ** table_bits`` times eight bytes on each executor."""
     partial = docs.select("text").mapInArrow(_count_grams, "gram bigint, count bigint")
-    grams = materialize(partial.groupBy("gram").agg(F.sum("count").alias("count")), "grams")
+    grams = materialize_in_small_batches(partial.groupBy("gram").agg(F.sum("count").alias("count")), "grams")
     distinct, total = grams.agg(F.count("*"), F.sum("count")).first()
     shards = max(1, math.ceil(distinct / _SHARD_GRAMS))
 

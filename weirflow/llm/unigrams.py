@@ -17,9 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.llm.batches import bounds_of, list_array, text_chunks
+from weirflow.llm.batches import bounds_of, list_array, materialize_in_small_batches, text_chunks
 from weirflow.llm.words import Words
-from weirflow.workspace import materialize
 
 PARTIAL_SCORES = "n_words bigint, frequent_log_counts double, rare_words array<string>"
 
@@ -38,7 +37,8 @@ class Unigrams:
 
     def completed(self, partial: DataFrame) -> DataFrame:
         """Replace the ``PARTIAL_SCORES`` columns by ``n_tokens``, ``n_known`` and ``base_score``."""
-        stored = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
+        numbered = partial.withColumn("row", F.monotonically_increasing_id())
+        stored = materialize_in_small_batches(numbered, "partial-scores")
         rare = (
             stored.select("row", F.explode("rare_words").alias("word"))
             .join(self.counts, "word")
@@ -59,7 +59,7 @@ class Unigrams:
 def count_unigrams(docs: DataFrame, max_frequent_words: int = 1 << 19) -> Unigrams:
     """Count the words of every ``text``. A null text is an empty one, which still has its end."""
     partial = docs.select("text").mapInArrow(_count_words, "word string, count bigint")
-    counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")), "words")
+    counts = materialize_in_small_batches(partial.groupBy("word").agg(F.sum("count").alias("count")), "words")
     band = F.floor(4 * F.log2("count")).alias("band")
     bands = sorted(counts.groupBy(band).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
     words_so_far = np.cumsum([words for _, words, _ in bands])
