@@ -4,6 +4,7 @@ import hashlib
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, change, data_frame, events_of, frame_of, keepalive, plan_of, rows_of
 from weirflow.plans.cdc import frames, routing, rows
@@ -60,6 +61,21 @@ def test_bad_key_policies_are_refused(settings):
         KeyPolicy(*settings)
 
 
+def test_hot_keys_are_found_among_far_more_keys_than_the_sketch_holds(spark):
+    key = F.expr(
+        "CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 99 = 1 THEN 'everywhere' WHEN id < 500 THEN 'early' "
+        "WHEN id >= 29800 THEN 'lukewarm' ELSE string(id) END"
+    )
+    records = spark.range(30_000, numPartitions=9).select(key.alias("partition_key"))
+    exact = dict(rows_of(records.groupBy("partition_key").count()))
+
+    found = rows_of(routing.hot_keys(records, share=0.01))
+
+    assert [(name, total) for name, _, total in found] == [(name, 30_000) for name in ("early", "everywhere", "third")]
+    assert all(0 <= estimate - exact[name] <= 150 for name, estimate, _ in found)
+    assert routing.hot_keys(records.where("partition_key = ''")).isEmpty()
+
+
 def test_values_keep_every_digit_and_strings_are_untouched(spark):
     long = "1234567890" * 8
     expected = {

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from weirflow.functions.log_positions import lsn_text
 from weirflow.operators.packing import BatchLimits
 from weirflow.plans.cdc import envelopes, rows
 from weirflow.plans.cdc.frames import payload_bytes
+from weirflow.session import parallelism
 
 KEY_MODES = ("primary_key", "fallback")
 FALLBACKS = ("lsn", "table", "static")
@@ -19,6 +21,10 @@ MAX_KEY_LENGTH = 256
 MAX_INFLIGHT_BYTES = 134_217_728
 HOT_KEY_SHARE = 0.001
 
+# A frequent-items sketch with n counters is off by at most this many n-ths of all that it has counted.
+_SKETCH_ERROR = 3.5
+_MAX_MERGING_TASKS = 1024
+
 
 @dataclass(frozen=True)
 class KeyPolicy:
@@ -104,10 +110,20 @@ def with_size_route(
 
 
 def hot_keys(records: DataFrame, share: float = HOT_KEY_SHARE) -> DataFrame:
-    """The keys that carry at least ``share`` of all records.
+    """Every key that carries at least ``share`` of all records, and none that carries less than half of that.
 
-    The counts are exact. Each task sends one count per key, so a hot key is no heavier than any other.
+    Each task sends one frequent-items sketch of fixed size, however many keys it has seen, and the sketches are
+    merged in two steps. An estimate is never too low, and too high by at most half of ``share`` of the records.
     """
-    counts = records.groupBy("partition_key").agg(F.count("*").alias("estimated_events"))
-    total = counts.agg(F.sum("estimated_events")).scalar()
-    return counts.withColumn("total_events", total).where(F.col("estimated_events") / F.col("total_events") >= share)
+    counters = math.ceil(2 * _SKETCH_ERROR / share)
+    lane = F.spark_partition_id() % min(parallelism(records.sparkSession), _MAX_MERGING_TASKS)
+    sketches = records.groupBy(lane).agg(
+        F.expr(f"approx_top_k_accumulate(partition_key, {counters})").alias("sketch"), F.count("*").alias("events")
+    )
+    # Without a group, a task that has no sketch would merge an empty one, which Spark cannot send on.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {counters})").alias("frequent"),
+        F.sum("events").alias("total_events"),
+    )
+    keys = merged.select(F.inline("frequent").alias("partition_key", "estimated_events"), "total_events")
+    return keys.where(F.col("estimated_events") / F.col("total_events") >= share)
