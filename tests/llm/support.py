@@ -5,11 +5,14 @@ from __future__ import annotations
 import random
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from types import ModuleType
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import frame_of
+from weirflow.llm.tiles import into_tiles
 
 # Made-up texts that are empty, oddly spaced, beyond ASCII, or look like a tokenizer's own markers.
 ODD_TEXTS = [
@@ -41,6 +44,18 @@ def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns(dict.fromkeys([*names, "_input_row", "odd.name"], F.lit("mine")))
 
 
+def tiles_made_by(operator: ModuleType, monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """A list that receives the tile members which ``operator`` lays out from now on."""
+    made: list[DataFrame] = []
+
+    def recorded(members: DataFrame) -> DataFrame:
+        made.append(into_tiles(members))
+        return made[-1]
+
+    monkeypatch.setattr(operator, "into_tiles", recorded)
+    return made
+
+
 def classes_of(ids: Iterable[int], pairs: Sequence[tuple[int, int]]) -> list[tuple[int, int, int]]:
     """For each id in order: the id, its number of links, and the smallest id that the ``pairs`` lead to."""
     smallest = {key: key for key in ids}

@@ -5,13 +5,28 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from tests.llm.support import classes_of, docs_of, prose, with_clashing_columns
+from tests.llm.support import classes_of, docs_of, prose, tiles_made_by, with_clashing_columns
 from tests.support import assert_plans_scale, executed_plans, frame_of, rows_of, sql_rows
-from weirflow.llm import queries, sql
+from weirflow.llm import jaccard_join, queries, sql
 from weirflow.llm.components import connected_components
 from weirflow.llm.jaccard_join import ChosenPaths, drop_near_duplicates, similarity_classes
 
 
+def similar_pairs(texts):
+    sets = {key: set(zip(*(words[shift:] for shift in range(5)))) for key, words in texts.items()}
+    return [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+
+
+def edited(words, edits, seed):
+    places = random.Random(seed).sample(range(len(words)), edits)
+    return [f"edit{seed}" if place in places else word for place, word in enumerate(words)]
+
+
+def classes_found(spark, texts, paths):
+    found = similarity_classes(docs_of(spark, [(key, " ".join(words)) for key, words in texts.items()]), paths)
+    return rows_of(found.select("doc_id", "n_links", "class_id"))
+
+
 def test_the_corpus_has_the_classes_that_all_pairs_give(spark, corpus_dir, corpus):
     ids = [key for (key,) in sql_rows(corpus, "SELECT doc_id FROM documents")]
 
@@ -27,14 +42,35 @@ def test_a_crowd_around_the_threshold_is_split_and_tiled_without_losing_or_repea
     variants = [[f"x{rng.random()}" if rng.random() < 0.012 else word for word in base] for _ in range(90)]
     exactly_at_threshold = [prose(2, 14), prose(2, 12), prose(2, 11)]
     texts = dict(enumerate(variants + exactly_at_threshold + [base[:50] + prose(seed, 50) for seed in range(3, 40)]))
-    sets = {key: set(zip(*(words[shift:] for shift in range(5)))) for key, words in texts.items()}
-    pairs = [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
-    paths = ChosenPaths(target_recall=0.999_999, small_bucket=4, block_sets=8)
+    pairs = similar_pairs(texts)
 
-    found = similarity_classes(docs_of(spark, [(key, " ".join(words)) for key, words in texts.items()]), paths)
+    found = classes_found(spark, texts, ChosenPaths(target_recall=0.999_999, small_bucket=4, block_sets=8))
 
     assert (90, 91) in pairs
-    assert rows_of(found.select("doc_id", "n_links", "class_id")) == classes_of(texts, pairs)
+    assert found == classes_of(texts, pairs)
+
+
+def test_thousands_of_near_copies_are_all_linked_without_comparing_their_pairs(spark, monkeypatch):
+    base, size, paths = prose(1, 200), 3000, ChosenPaths()
+    tiles = tiles_made_by(jaccard_join, monkeypatch)
+
+    found = classes_found(spark, {key: edited(base, 1, key) for key in range(size)}, paths)
+
+    assert found == [(key, size - 1, 0) for key in range(size)]
+    assert tiles[0].count() < size * paths.runs / 2
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_cliques_keep_their_links_with_copies_stragglers_and_each_other(spark):
+    one = prose(1, 200)
+    other = one[:183] + prose(2, 17)
+    variants = [edited(one if seed % 3 else other, 1, seed) for seed in range(120)]
+    stragglers = [edited(one, 2 + seed % 4, seed) for seed in range(120, 150)]
+    texts = dict(enumerate(stragglers + variants + variants[:10]))
+
+    found = classes_found(spark, texts, ChosenPaths(target_recall=0.999_999, small_bucket=4, block_sets=16))
+
+    assert found == classes_of(texts, similar_pairs(texts))
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):

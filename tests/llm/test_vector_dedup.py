@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from tests.llm.support import classes_of, with_clashing_columns
+from tests.llm.support import classes_of, tiles_made_by, with_clashing_columns
 from tests.support import frame_of, rows_of
 from weirflow.llm import queries, vector_dedup
 from weirflow.llm.vector_dedup import GraphSearch, LowRecallError, near_duplicate_vectors
@@ -49,6 +49,22 @@ def test_a_poor_search_is_widened_until_the_audit_passes(spark, planted, monkeyp
         near_duplicate_vectors(embeddings, search)
 
 
+def test_a_tight_clump_is_not_searched_within_and_keeps_its_links_with_stragglers(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    centre = rng.normal(size=64)
+    clump, stragglers = centre + rng.normal(0, 0.03, (600, 64)), centre + rng.normal(0, 0.17, (20, 64))
+    vectors = np.vstack([stragglers, clump, clump[:5], rng.normal(size=(20, 64))]).astype(np.float32).astype(float)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    pairs = np.argwhere(np.triu(unit @ unit.T >= 0.98, 1)).tolist()
+    embeddings = frame_of(spark, SCHEMA, [(key, vector, 1) for key, vector in enumerate(vectors.tolist())])
+    tiles = tiles_made_by(vector_dedup, monkeypatch)
+
+    found = near_duplicate_vectors(embeddings, GraphSearch(cell_vectors=1000, shard_vectors=50))
+
+    assert rows_of(found.select("vec_id", "n_links", "component_id")) == classes_of(range(len(vectors)), pairs)
+    assert tiles[0].where("id BETWEEN 20 AND 619").count() == len(clump)
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     alone = [(vector, 1) for vector in unusable * 2] + [([1.0, 0.0], label) for label in (None, None, 2)]

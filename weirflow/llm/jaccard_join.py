@@ -4,7 +4,7 @@ A run splits the sets by a token that each samples with a shared hash function,
 probability of their Jaccard similarity. Crowded buckets are split again by the next token, and small ones are
 compared by brute force: first by sketch, then exactly. Runs are repeated until a pair at the threshold is found
 with the target probability. A pair belongs to the first run that brings it together, so it is counted once and no
-pair ever has to leave a task.
+pair ever has to leave a task. A large group of near copies is settled as a clique, without comparing its pairs.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from weirflow.llm.batches import (
     spread,
     text_chunks,
 )
+from weirflow.llm.cliques import clique_links, find_cliques
 from weirflow.llm.components import LINK_SUMMARY, distinct_items, duplicate_classes, summarize_links
 from weirflow.llm.tiles import are_opposed, into_tiles, with_block
 from weirflow.llm.words import Words, scrambled
@@ -41,6 +42,7 @@ from weirflow.workspace import materialize
 
 _TILE = ("bucket", "tile")
 _SKETCH_DEVIATIONS = 4.5
+_ROUNDING_SLACK = 1e-9
 _SAMPLING_STEP = 1024
 _MATRIX_CELLS = 1 << 22
 _PAIRS_AT_ONCE = 1 << 19
@@ -51,7 +53,8 @@ class ChosenPaths:
     """What counts as similar, and how the search is laid out.
 
     Buckets of up to ``small_bucket`` sets are not split further. One that is still crowded at ``max_depth`` is
-    compared in full all the same, in blocks of about ``block_sets`` sets and ``block_shingles`` shingles.
+    compared in full all the same, in blocks of about ``block_sets`` sets and ``block_shingles`` shingles. Buckets
+    of more than ``block_sets`` sets are searched for cliques first.
     """
 
     threshold: float = 0.8
@@ -91,15 +94,18 @@ def similarity_classes(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> D
     signatures = materialize_in_small_batches(signatures, "signatures")
     sets = distinct_items(signatures, "text_hash", "size", "tokens", "sketch")
 
-    members = _tile_members(sets, _path_ends(sets, paths), paths)
+    ends = _path_ends(sets, paths)
+    cliques = _cliques(texts, sets, ends, paths)
+    members = _tile_members(sets, ends, cliques, paths)
     promising = map_whole_groups(members, _TILE, partial(_with_a_partner, paths), members.schema.toDDL())
     promising = materialize(promising, "candidates")
     wanted = broadcast_if_small(promising.select("id", "text_hash"))
     their_texts = texts.join(wanted, ["id", "text_hash"], "left_semi").distinct()
     with_texts = promising.join(their_texts, ["id", "text_hash"])
     links = map_whole_groups(with_texts, _TILE, partial(_verify, paths), LINK_SUMMARY)
+    links = materialize_in_small_batches(links.unionByName(clique_links(cliques)), "links")
 
-    classes = duplicate_classes(signatures, sets, materialize_in_small_batches(links, "links"))
+    classes = duplicate_classes(signatures, sets, links)
     return classes.withColumn("kept", F.col("id").eqNullSafe(F.col("class_id"))).withColumnRenamed("id", "doc_id")
 
 
@@ -133,14 +139,49 @@ def _path_ends(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
     return reduce(DataFrame.unionByName, ends)
 
 
-def _tile_members(sets: DataFrame, ends: DataFrame, paths: ChosenPaths) -> DataFrame:
+def _cliques(texts: DataFrame, sets: DataFrame, ends: DataFrame, paths: ChosenPaths) -> DataFrame:
+    def with_text(items: DataFrame) -> DataFrame:
+        wanted = materialize(items.join(sets.select("item", "id", "text_hash", "copies"), "item"), "wanted")
+        return texts.join(broadcast_if_small(wanted), ["id", "text_hash"])
+
+    crowded = ends.where(F.col("members") > paths.block_sets)
+    return find_cliques(crowded, ["bucket"], with_text, partial(_consensus, paths), partial(_is_close, paths))
+
+
+def _consensus(paths: ChosenPaths, voters: pa.Table) -> bytes:
+    """The shingles that most of the ``voters`` have."""
+    shingles, holders = np.unique(np.concatenate(list(_sets_of(paths, voters.to_batches()))), return_counts=True)
+    return shingles[2 * holders > len(voters)].tobytes()
+
+
+def _is_close(paths: ChosenPaths, rows: pa.RecordBatch) -> np.ndarray:
+    """Whether each set has so much of its centre C that it is similar to any other such set.
+
+    Sets A and B share at least |A ∩ C| + |B ∩ C| - |C| shingles, and need t / (1 + t) * (|A| + |B|) to reach the
+    threshold t. A set is close if its half of the first sum exceeds its half of the second.
+    """
+    needed_share = paths.threshold / (1 + paths.threshold) + _ROUNDING_SLACK
+    verdicts = []
+    for shingles, packed in zip(_sets_of(paths, [rows]), rows["centre"]):
+        centre = np.frombuffer(packed.as_py(), np.uint64)
+        shared = len(np.intersect1d(shingles, centre, assume_unique=True))
+        verdicts.append(shared - len(centre) / 2 > needed_share * len(shingles))
+    return np.array(verdicts, bool)
+
+
+def _tile_members(sets: DataFrame, ends: DataFrame, cliques: DataFrame, paths: ChosenPaths) -> DataFrame:
     """Each set in the tiles of its first end in every run, with the buckets that it had in the ``earlier`` runs."""
+    load = F.least(F.greatest(F.lit(1 / paths.block_sets), F.col("size") / paths.block_shingles), F.lit(1.0))
     in_order = F.col("ends")
     firsts = F.filter(in_order, lambda end, index: ~F.get(in_order, index - 1)["run"].eqNullSafe(end["run"]))
     routes = (
-        ends.groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.struct("run", "depth", "bucket", "blocks"))).alias("ends"))
-        .select("item", firsts.alias("ends"))
+        with_block(ends, ["bucket"], cliques, "item", load)
+        .groupBy("item")
+        .agg(
+            F.max("clique").alias("clique"),
+            F.sort_array(F.collect_list(F.struct("run", "depth", "bucket", "block", "partners"))).alias("ends"),
+        )
+        .withColumn("ends", firsts)
         .join(sets.select("item", "id", "text_hash", "copies", "sketch"), "item")
         .withColumn("bucket_of_run", F.map_from_arrays("ends.run", "ends.bucket"))
         .select("*", F.inline("ends"))
@@ -150,8 +191,12 @@ def _tile_members(sets: DataFrame, ends: DataFrame, paths: ChosenPaths) -> DataF
         F.sequence(F.lit(0), F.lit(paths.runs - 1)),
         lambda run: F.coalesce(F.when(run < F.col("run"), F.try_element_at("bucket_of_run", run)), "item"),
     )
-    members = routes.select("bucket", "blocks", "item", "id", "text_hash", "copies", "sketch", earlier.alias("earlier"))
-    return into_tiles(with_block(members, "text_hash"))
+    return into_tiles(routes.withColumn("earlier", earlier).drop("ends", "bucket_of_run", "run", "depth"))
+
+
+def _sets_of(paths: ChosenPaths, rows: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for chunk in text_chunks(rows):
+        yield from _shingle_sets(chunk["text"], paths.shingle_words)
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -194,12 +239,12 @@ def _sign(paths: ChosenPaths, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def _candidate_pairs(paths: ChosenPaths, members: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs within each tile that meet for the first time and have close sketches, in order of the first."""
+    """The unsettled pairs of each tile that meet for the first time and have close sketches, ordered by the first."""
     bounds = run_bounds(*(members[key].to_numpy() for key in _TILE))
     positions = np.arange(len(members))
     partners = np.repeat(bounds[1:], np.diff(bounds)) - positions - 1
     sides, sketches = members["side"].to_numpy(), lists_as_rows(members["sketch"]).T.copy()
-    earlier_runs = lists_as_rows(members["earlier"]).T.copy()
+    past_meetings = [members["clique"].to_numpy(), *lists_as_rows(members["earlier"]).T.copy()]
     found = []
     for start, stop in slices(partners, _PAIRS_AT_ONCE):
         left = np.repeat(positions[start:stop], partners[start:stop])
@@ -207,8 +252,8 @@ def _candidate_pairs(paths: ChosenPaths, members: pa.RecordBatch) -> tuple[np.nd
         distance = sum(np.bitwise_count(word[left] ^ word[right]).astype(np.int16) for word in sketches.view(np.uint64))
         keep = (distance <= paths.max_sketch_distance) & are_opposed(sides[left], sides[right])
         left, right = left[keep], right[keep]
-        for buckets in earlier_runs:
-            keep = buckets[left] != buckets[right]
+        for places in past_meetings:
+            keep = places[left] != places[right]
             left, right = left[keep], right[keep]
         found.append(np.array([left, right], np.int32))
     left, right = np.concatenate(found, axis=1)
@@ -224,8 +269,7 @@ def _with_a_partner(paths: ChosenPaths, members: pa.RecordBatch) -> Iterator[pa.
 
 def _verify(paths: ChosenPaths, members: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     left, right = _candidate_pairs(paths, members)
-    chunks = text_chunks([members])
-    sets = (shingles for chunk in chunks for shingles in _shingle_sets(chunk["text"], paths.shingle_words))
+    sets = _sets_of(paths, [members])
     bounds = run_bounds(*(members[key].to_numpy() for key in _TILE))
     is_link = np.zeros(len(left), bool)
     for (start, stop), pairs in zip(pairwise(bounds), pairwise(np.searchsorted(left, bounds))):

@@ -1,31 +1,65 @@
-"""Cutting the comparisons within an oversized bucket into tiles of bounded size, without losing any."""
+"""Cutting the comparisons within an oversized bucket into tiles of bounded size, without losing any.
+
+The members of a clique are known to be linked. A bucket's largest clique therefore gets blocks of its own, which
+meet the other members' blocks but not each other.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirflow.operators.lookup import broadcast_if_small, lookup
+from weirflow.workspace import materialize
+
+
+def with_block(members: DataFrame, bucket: Sequence[str], cliques: DataFrame, identity: str, load: Column) -> DataFrame:
+    """Hash each member into a ``block`` of its bucket, which is to meet the first ``partners`` blocks.
 
-def with_block(members: DataFrame, identity: str) -> DataFrame:
-    """Hash each member into one of the ``blocks`` of its bucket. Most buckets have just one."""
-    return members.withColumn("block", F.pmod(F.xxhash64(identity), F.col("blocks")))
+    The bucket needs ``blocks`` blocks, mostly just one, and a member fills the share ``load`` of a block. Every member
+    also gets its ``clique``; outside the ``cliques``, that is its own item number.
+    """
+    marked = members.join(broadcast_if_small(cliques.select("item", "clique")), "item", "left")
+    marked = lookup(marked, _largest_cliques(marked, bucket, load), bucket, keys_like=members)
+    blocks, draw = F.col("blocks"), F.xxhash64(identity)
+    is_settled = F.col("clique") == F.col("largest_clique")
+    open_blocks = F.coalesce("open_blocks", blocks)
+    places = {
+        "block": F.when(is_settled, open_blocks + F.pmod(draw, blocks)).otherwise(F.pmod(draw, open_blocks)),
+        "partners": F.when(is_settled, open_blocks).otherwise(F.zeroifnull("open_blocks") + blocks),
+        "clique": F.coalesce("clique", "item"),
+    }
+    return marked.withColumns(places).drop("blocks", "open_blocks", "largest_clique")
 
 
 def into_tiles(members: DataFrame) -> DataFrame:
-    """Send each member to the ``tile`` that its block forms with every block of the bucket.
+    """Send each member to the ``tile`` that its block forms with each of its partners.
 
     ``side`` is 0 where a block meets itself, and -1 or 1 where it meets another.
     """
     block, other = F.col("block"), F.col("other")
-    tile = F.least(block, other) * F.col("blocks") + F.greatest(block, other)
+    tile = F.greatest(block, other) * F.greatest(block, other) + F.least(block, other)
     return (
-        members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        members.where("partners > 0")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumns({"tile": tile, "side": F.signum(block - other).cast("int")})
-        .drop("block", "blocks", "other")
+        .drop("block", "partners", "other")
     )
 
 
 def are_opposed(left_sides: np.ndarray, right_sides: np.ndarray) -> np.ndarray:
     """Whether two members of a tile are to be compared there, and not in the tile of their common block."""
     return left_sides == -right_sides
+
+
+def _largest_cliques(members: DataFrame, bucket: Sequence[str], load: Column) -> DataFrame:
+    """For each oversized bucket with a clique: the ``largest_clique``, and the ``open_blocks`` that the rest fills."""
+    loads = members.where("blocks > 1").groupBy(*bucket, "clique").agg(F.sum(load).alias("load"))
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("load", "clique")))
+    found = loads.groupBy(*bucket).agg(
+        largest["clique"].alias("largest_clique"), F.ceil(F.sum("load") - largest["load"]).alias("open_blocks")
+    )
+    return materialize(found.where("largest_clique IS NOT NULL"), "largest-cliques")

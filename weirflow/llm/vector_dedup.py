@@ -3,7 +3,8 @@
 Exact copies are reduced to one. Every other vector joins its few nearest clusters, each cluster shard gets a graph,
 and a vector's adjacency lists from all its shards are united. Every vector is then searched for in each of its
 clusters, and what is found is verified in double precision. A sample is compared with brute force over all vectors;
-if too many of its links were missed, the search is repeated with more overlap and a wider beam.
+if too many of its links were missed, the search is repeated with more overlap and a wider beam. A clump of near copies
+that overfills its clusters is settled as a clique, so its members need not be searched for among each other.
 """
 
 from __future__ import annotations
@@ -21,17 +22,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.llm.batches import bounds_of, list_array, lists_as_rows, rows_as_lists, run_bounds
+from weirflow.llm.cliques import clique_links, find_cliques
 from weirflow.llm.columns import hash_sample
 from weirflow.llm.components import LINK_SUMMARY, distinct_items, duplicate_classes, summarize_links
 from weirflow.llm.tiles import are_opposed, into_tiles, with_block
 from weirflow.llm.vector_cells import fit_codebooks, nearest_cells, resized
 from weirflow.llm.vector_graph import ProximityGraph, pair_similarities
-from weirflow.operators.lookup import lookup
+from weirflow.operators.lookup import broadcast_if_small, lookup
 from weirflow.session import parallelism
 from weirflow.workspace import materialize
 
 _ATTEMPTS = 4
 _SINGLE_PRECISION_SLACK = 1e-4
+_DOUBLE_PRECISION_SLACK = 1e-9
+_CELL = ("group", "cell")
 
 
 class LowRecallError(RuntimeError):
@@ -110,9 +114,12 @@ def _search(points: DataFrame, codebooks: np.ndarray, search: GraphSearch) -> Da
     tasks = parallelism(points.sparkSession)
     with_cells = f"{points.schema.toDDL()}, cells array<bigint>"
     placed = points.mapInArrow(partial(_place, codebooks, search.overlap), with_cells)
-    members = materialize(placed, "placed").withColumn("cell", F.explode("cells"))
-    sizes = members.groupBy("group", "cell").agg(F.ceil(F.count("*") / search.shard_vectors).alias("blocks"))
-    members = with_block(lookup(members, materialize(sizes, "cells"), ["group", "cell"]), "vector")
+    placed = materialize(placed, "placed")
+    members = placed.withColumn("cell", F.explode("cells"))
+    sizes = members.groupBy(*_CELL).agg(F.ceil(F.count("*") / search.shard_vectors).alias("blocks"))
+    members = lookup(members, materialize(sizes, "cells"), _CELL)
+    cliques = _cliques(placed, members.where("blocks > 1"), search.min_cosine)
+    members = with_block(members, _CELL, cliques, "vector", F.lit(1 / search.shard_vectors))
 
     def build(shard: pa.Table) -> pa.Table:
         return _build_shard(shard.sort_by("id"), search)
@@ -120,7 +127,7 @@ def _search(points: DataFrame, codebooks: np.ndarray, search: GraphSearch) -> Da
     def find(tile: pa.Table) -> pa.Table:
         return _search_tile(tile.sort_by("id"), search)
 
-    shard, tile = ("group", "cell", "block"), ("group", "cell", "tile")
+    shard, tile = (*_CELL, "block"), (*_CELL, "tile")
     adjacency = (
         members.repartition(tasks, *shard)
         .groupBy(*shard)
@@ -129,7 +136,33 @@ def _search(points: DataFrame, codebooks: np.ndarray, search: GraphSearch) -> Da
         .agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
     )
     united = into_tiles(members.join(adjacency, "item"))
-    return united.repartition(tasks, *tile).groupBy(*tile).applyInArrow(find, LINK_SUMMARY)
+    links = united.repartition(tasks, *tile).groupBy(*tile).applyInArrow(find, LINK_SUMMARY)
+    return links.unionByName(clique_links(cliques))
+
+
+def _cliques(points: DataFrame, crowded: DataFrame, min_cosine: float) -> DataFrame:
+    def with_vector(items: DataFrame) -> DataFrame:
+        return points.select("item", "id", "copies", "group", "vector").join(broadcast_if_small(items), "item")
+
+    centre_of, is_close = partial(_densest_spot, min_cosine), partial(_is_close, min_cosine)
+    return find_cliques(crowded, _CELL, with_vector, centre_of, is_close)
+
+
+def _densest_spot(min_cosine: float, voters: pa.Table) -> bytes:
+    """The mean direction of the voter with the most links and of those that it is linked to."""
+    vectors = _unit_vectors(voters)
+    is_link = (vectors @ vectors.T >= max(min_cosine, 0)) | np.eye(len(vectors), dtype=bool)
+    total = vectors[is_link[is_link.sum(axis=1).argmax()]].sum(axis=0)
+    return (total / np.linalg.norm(total)).tobytes()
+
+
+def _is_close(min_cosine: float, points: pa.RecordBatch) -> np.ndarray:
+    """Whether each vector is within half the angle of a link from its centre, and so linked to any other that is."""
+    cosines = np.empty(len(points))
+    for _, part in _by_group(points.append_column("row", pa.array(np.arange(len(points))))):
+        centres = np.frombuffer(b"".join(part["centre"].to_pylist())).reshape(len(part), -1)
+        cosines[part["row"].to_numpy()] = (_unit_vectors(part) * centres).sum(axis=1)
+    return cosines > math.cos(math.acos(min_cosine) / 2) + _DOUBLE_PRECISION_SLACK
 
 
 def _unit_vectors(points: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -178,7 +211,7 @@ def _united_graph(shard: pa.Table) -> ProximityGraph:
 
 
 def _search_tile(tile: pa.Table, search: GraphSearch) -> pa.Table:
-    """The verified links of a tile, except those that belong to a lower cluster which the two vectors also share."""
+    """The verified links of a tile, except those that belong to a clique or lower cluster which both ends share."""
     vectors, sides = _unit_vectors(tile), tile["side"].to_numpy()
     found = np.zeros((len(tile), len(tile)), bool)
     for side in np.unique(sides):
@@ -187,8 +220,8 @@ def _search_tile(tile: pa.Table, search: GraphSearch) -> pa.Table:
         for query, node in graph.range_search(vectors[queries], search.reach, search.beam, are_own_nodes=side == 0):
             found[queries[query], nodes[node]] = True
     left, right = np.nonzero(np.triu(found | found.T, 1))
-    cells = lists_as_rows(tile["cells"]).T
-    is_here = np.ones(len(left), bool)
+    cells, cliques = lists_as_rows(tile["cells"]).T, tile["clique"].to_numpy()
+    is_here = cliques[left] != cliques[right]
     for of_left in cells[:, left]:
         is_here &= (of_left >= tile["cell"][0].as_py()) | (of_left != cells[:, right]).all(axis=0)
     left, right = left[is_here], right[is_here]
