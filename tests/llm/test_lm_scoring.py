@@ -9,10 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import ODD_TEXTS, docs_of, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, docs_of, prose, with_clashing_columns
 from tests.support import rows_of, sql_rows
 from weirflow.llm import queries
-from weirflow.llm.context_mixing import MAX_ORDER, CodeLengthCache, Mixer, gram_blocks
+from weirflow.llm.context_mixing import MAX_ORDER, CodeLengthCache, Mixer, gram_blocks, keys_of
 from weirflow.llm.lm_scoring import score_documents, train_language_model
 from weirflow.llm.unigrams import count_unigrams, partial_scores
 
@@ -113,6 +113,34 @@ def test_word_order_matters_to_the_model_but_case_and_spacing_do_not(spark, sent
     assert scrambled < 2 * usual
 
 
+def test_every_context_has_its_own_counts_and_an_unseen_one_has_none(sentences, model):
+    seen = Counter(gram.to_bytes(MAX_ORDER + 1) for gram in grams_of(sentences).tolist())
+    grams = grams_of([sentences[0], "the cat qx", "\0~ élan"])
+    expected = np.zeros((MAX_ORDER + 1, len(grams), 9))
+    for order, at in np.ndindex(expected.shape[:2]):
+        gram = int(grams[at]).to_bytes(MAX_ORDER + 1)
+        for other, count in seen.items():
+            if other[-1 - order : -1] == gram[-1 - order : -1]:
+                expected[order, at, 8 - (other[-1] ^ gram[-1]).bit_length()] += count
+
+    assert np.array_equal(model.counters.value.tallies_of(keys_of(grams)), expected)
+    assert not expected[-1, -1].any()
+
+
+@pytest.mark.parametrize("table_bits", [0, 10])
+def test_scores_do_not_depend_on_how_many_counters_are_broadcast(spark, sentences, table_bits, without_broadcasts):
+    texts = [*sentences, " ".join(prose(0, 500))]
+    training = docs_of(spark, enumerate(texts))
+    docs = docs_of(spark, [*enumerate([*texts, " ".join(prose(1, 500)), *ODD_TEXTS]), (0, texts[0]), (None, "w1")])
+    whole, split = train_language_model(training), train_language_model(training, table_bits)
+
+    expected, found = (rows_of(score_documents(docs, each).select("doc_id", "score")) for each in (whole, split))
+
+    assert found == [(key, pytest.approx(score, rel=1e-6)) for key, score in expected]
+    assert np.array_equal(split.mixer.parameters(), whole.mixer.parameters())
+    assert len(split.counters.value.keys) <= 2**table_bits < len(whole.counters.value.keys)
+
+
 def test_a_long_word_in_every_text_is_looked_up_in_place_and_never_joined(spark):
     long_word = "x" * 5000
     unigrams = count_unigrams(docs_of(spark, [(key, f"{long_word} w{key}") for key in range(9)]), max_frequent_words=1)

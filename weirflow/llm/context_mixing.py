@@ -1,8 +1,8 @@
 """Predicting text bit by bit by logistic context mixing (Mahoney, 2005), on arrays of byte grams.
 
-A gram is a byte with the five before it. Each of six predictors hashes the last 0 to 5 bytes, and the bits of the
-byte so far, to a pair of counters. A mixer adds their log-odds with a set of weights that a gate chooses by how much
-evidence the longest contexts have, and an adaptive probability map refines the sum. Mixer and map learn online.
+A gram is a byte with the five before it. Each of six predictors counts the zeros and ones that have followed the last
+0 to 5 bytes and the bits of the byte so far. A mixer adds their log-odds with a set of weights that a gate chooses by
+how much evidence the longest contexts have, and an adaptive probability map refines the sum. Both learn online.
 """
 
 from __future__ import annotations
@@ -15,10 +15,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from weirflow.llm.batches import bounds_of
-from weirflow.llm.words import GOLDEN_GAMMA, scrambled
+from weirflow.llm.batches import bounds_of, run_bounds
+from weirflow.llm.words import GOLDEN_GAMMA
 
 MAX_ORDER = 5
+# A key is a context and the byte after it, behind a leading one that keeps the orders apart.
+ORDER_MARKS = tuple(256 << 8 * order for order in range(MAX_ORDER + 1))
+TALLIES = 9
 
 # No UTF-8 text has this byte. It ends a text, and is the context of a text's first bytes.
 _END = b"\xff"
@@ -33,6 +36,7 @@ _NO_GRAM = 1 << 8 * _ORDERS
 _LEARNING_RATE = 0.03
 _STEP_FLOOR = 1e-8
 _BIT_PLACES = np.arange(8)[:, None]
+_SHARED_BITS = np.array([8 - difference.bit_length() for difference in range(257)])
 
 
 def gram_blocks(texts: pa.Array, block_grams: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -55,32 +59,84 @@ def gram_blocks(texts: pa.Array, block_grams: int) -> Iterator[tuple[np.ndarray,
         yield grams[is_gram[first:end]], stops.clip(first, end) - starts.clip(first, end)
 
 
-def count_bits(grams: np.ndarray, occurrences: np.ndarray, counters: np.ndarray) -> None:
-    """Add every bit of the grams to ``counters``, a row of zeros and ones seen for each of a power of two slots."""
-    for start in range(0, len(grams), _GRAMS_AT_ONCE):
-        bits = _Bits.of(grams[start : start + _GRAMS_AT_ONCE], len(counters))
-        amounts = np.broadcast_to(occurrences[start : start + _GRAMS_AT_ONCE], bits.slots.shape)
-        np.add.at(counters.reshape(-1), (2 * bits.slots + bits.values).ravel(), amounts.ravel())
+def keys_of(grams: np.ndarray) -> np.ndarray:
+    """By order and gram, the key of the gram's last byte in its context."""
+    marks = np.array(ORDER_MARKS, np.uint64)[:, None]
+    return grams & marks - 1 | marks
+
+
+def shared_bits(keys: np.ndarray, other_keys: np.ndarray) -> np.ndarray:
+    """How many leading bits the bytes of two keys have in common, or -1 if their contexts differ."""
+    return _SHARED_BITS[np.minimum(keys ^ other_keys, 256)]
+
+
+@dataclass(frozen=True)
+class Counters:
+    """The bit counters of some contexts, under sorted ``keys`` that spell each context out, so none share a counter.
+
+    ``tallies[i, n]`` is how often the context of key ``i`` was followed by a byte with exactly ``n`` leading bits in
+    common with the key's. ``is_whole`` says that training saw no further context; ``others`` may hold some of those.
+    """
+
+    keys: np.ndarray
+    tallies: np.ndarray
+    is_whole: bool
+    others: Counters | None = None
+
+    @classmethod
+    def of(cls, keys: np.ndarray, counts: np.ndarray, is_whole: bool) -> Counters:
+        """From the ``counts`` of sorted ``keys``, among which a context has all of its keys or none."""
+        tallies = np.empty((len(keys), TALLIES), np.float32)
+        running, narrower = bounds_of(counts), 0
+        for shared in reversed(range(TALLIES)):
+            bounds = run_bounds(keys >> 8 - shared)
+            wider = np.repeat(np.diff(running[bounds]), np.diff(bounds))
+            tallies[:, shared], narrower = wider - narrower, wider
+        return cls(keys, tallies, is_whole)
+
+    def covers(self, keys: np.ndarray) -> np.ndarray:
+        """Whether the context of each key is among this table's own, or known never to have been seen."""
+        if self.is_whole or not len(self.keys):
+            return np.full(keys.shape, self.is_whole)
+        return shared_bits(keys, self.keys[self._nearest(keys)]) >= 0
+
+    def tallies_of(self, keys: np.ndarray) -> np.ndarray:
+        """The tallies of any keys. Those of an absent context are zero."""
+        if len(self.keys):
+            nearest = self._nearest(keys)
+            found, neighbours = self.tallies.take(nearest, axis=0), self.keys[nearest]
+            # An unseen byte has the counters of the most similar one, up to the bit at which they part.
+            unseen = np.nonzero(neighbours != keys)
+            borrowed, shared = found[unseen], shared_bits(keys[unseen], neighbours[unseen])[:, None]
+            places = np.arange(TALLIES)
+            parting = (borrowed * (places > shared)).sum(axis=1, keepdims=True)
+            found[unseen] = borrowed * (places < shared) + parting * (places == shared)
+        else:
+            found = np.zeros((*keys.shape, TALLIES), np.float32)
+        return found + self.others.tallies_of(keys) if self.others else found
+
+    def _nearest(self, keys: np.ndarray) -> np.ndarray:
+        after = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        before = np.maximum(after - 1, 0)
+        return np.where(self.keys[before] ^ keys < self.keys[after] ^ keys, before, after)
 
 
 class _Bits(NamedTuple):
-    """By bit place and gram: the bit, the byte so far behind a leading one, and each order's counter slot."""
+    """By bit place and gram: the bit, the byte so far behind a leading one, and each order's counts for and against."""
 
     values: np.ndarray
     prefixes: np.ndarray
-    slots: np.ndarray
+    alike: np.ndarray
+    unlike: np.ndarray
 
     @classmethod
-    def of(cls, grams: np.ndarray, table_size: int) -> _Bits:
+    def of(cls, grams: np.ndarray, counters: Counters) -> _Bits:
         marked = (grams & 255).astype(np.intp) | 256
-        prefixes = marked >> (8 - _BIT_PLACES)
-        masks = (1 << 8 * np.arange(_ORDERS, dtype=np.uint64)[:, None]) - 1
-        contexts = ((grams >> 8) & masks | masks + 1) << 8
-        # The counters of a half byte lie side by side, which spares cache misses.
-        halves = np.stack([contexts, contexts | (marked >> 4).astype(np.uint64)], axis=1)
-        within_half = prefixes & (1 << _BIT_PLACES % 4) - 1 | 1 << _BIT_PLACES % 4
-        slots = (np.repeat(scrambled(halves).view(np.intp), 4, axis=1) + within_half) & table_size - 1
-        return cls(marked >> (7 - _BIT_PLACES) & 1, prefixes, slots)
+        tallies = np.ascontiguousarray(counters.tallies_of(keys_of(grams)).transpose(0, 2, 1))
+        alike = tallies[:, 1:].copy()
+        for place in reversed(range(7)):
+            alike[:, place] += alike[:, place + 1]
+        return cls(marked >> (7 - _BIT_PLACES) & 1, marked >> (8 - _BIT_PLACES), alike, tallies[:, :-1])
 
 
 class _Prediction(NamedTuple):
@@ -111,16 +167,16 @@ class Mixer:
         """All weights and corrections in one flat array."""
         return np.concatenate([self.weights.ravel(), self.corrections])
 
-    def code_lengths(self, grams: np.ndarray, counters: np.ndarray) -> np.ndarray:
+    def code_lengths(self, grams: np.ndarray, counters: Counters) -> np.ndarray:
         """The bits that the last byte of each gram costs."""
         nats = np.empty(len(grams))
         for start in range(0, len(grams), _GRAMS_AT_ONCE):
-            bits = _Bits.of(grams[start : start + _GRAMS_AT_ONCE], len(counters))
-            against = self._predict(bits, counters, 0).refined * (1 - 2 * bits.values).astype(np.float32)
+            bits = _Bits.of(grams[start : start + _GRAMS_AT_ONCE], counters)
+            against = self._predict(bits, 0).refined * (1 - 2 * bits.values).astype(np.float32)
             nats[start : start + _GRAMS_AT_ONCE] = np.log1p(np.exp(against)).sum(axis=0, dtype=np.float64)
         return nats / np.log(2)
 
-    def learn(self, grams: np.ndarray, shares: np.ndarray, counters: np.ndarray) -> None:
+    def learn(self, grams: np.ndarray, shares: np.ndarray, counters: Counters) -> None:
         """Go through counted grams once, predicting a few and then moving against the errors, by AdaGrad.
 
         Each gram's own occurrence is taken out of the counters, or long contexts would look infallible.
@@ -130,8 +186,8 @@ class Mixer:
         shares = shares / (shares.mean() * _GRAMS_AT_ONCE)
         for start in range(0, len(grams), _GRAMS_AT_ONCE):
             part = slice(start, start + _GRAMS_AT_ONCE)
-            bits = _Bits.of(grams[part], len(counters))
-            made = self._predict(bits, counters, 1)
+            bits = _Bits.of(grams[part], counters)
+            made = self._predict(bits, 1)
             error = (bits.values - _squash(made.mixed)) * shares[part]
             pull = [np.bincount(made.gates.ravel(), (error * one).ravel(), _GATES) for one in made.inputs]
             _step(self.weights, np.array(pull), weight_squares)
@@ -140,12 +196,10 @@ class Mixer:
             pull = np.bincount(knots.ravel(), (error * nearness).ravel(), len(self.corrections))
             _step(self.corrections, pull, correction_squares)
 
-    def _predict(self, bits: _Bits, counters: np.ndarray, own_occurrences: int) -> _Prediction:
-        seen = counters.take(bits.slots, axis=0)
-        own_ones = (own_occurrences * bits.values).astype(np.float32)
-        zeros, ones = seen[..., 0] - (own_occurrences - own_ones), seen[..., 1] - own_ones
-        inputs = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
-        totals = zeros[-2:] + ones[-2:]
+    def _predict(self, bits: _Bits, own_occurrences: int) -> _Prediction:
+        alike, signs = bits.alike - own_occurrences, (2 * bits.values - 1).astype(np.float32)
+        inputs = np.log((alike + _PRIOR_COUNT) / (bits.unlike + _PRIOR_COUNT)) * signs
+        totals = alike[-2:] + bits.unlike[-2:]
         evidence = sum((totals > step).view(np.uint8) for step in _EVIDENCE_STEPS).astype(np.intp)
         gates = (evidence[0] * (len(_EVIDENCE_STEPS) + 1) + evidence[1]) * 8 + _BIT_PLACES
         mixed = np.clip((self.weights.take(gates, axis=1) * inputs).sum(axis=0), -_MAX_LOG_ODDS, _MAX_LOG_ODDS - 1e-3)
@@ -158,17 +212,20 @@ class Mixer:
 class CodeLengthCache:
     """A frozen model's code lengths. Text repeats its grams, so the latest one of each hash slot is remembered."""
 
-    def __init__(self, mixer: Mixer, counters: np.ndarray, slot_bits: int = 21) -> None:
+    def __init__(self, mixer: Mixer, counters: Counters, slot_bits: int = 21) -> None:
         self._mixer, self._counters, self._slot_bits = mixer, counters, slot_bits
         self._entries = np.empty(1 << slot_bits, [("gram", np.uint64), ("bits", np.float64)])
         self._entries["gram"] = _NO_GRAM
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
-        """The bits that the last byte of each gram costs."""
+        """The bits that the last byte of each gram costs, or NaN if the counters do not cover all its contexts."""
         found = self._entries.take(self._slots(grams))
         missed = np.flatnonzero(found["gram"] != grams)
         new, which = np.unique(grams[missed], return_inverse=True)
-        predicted = np.rec.fromarrays([new, self._mixer.code_lengths(new, self._counters)], self._entries.dtype)
+        # A shorter context is at least as frequent as a longer one, so it is covered if the longest is.
+        is_covered, bits = self._counters.covers(keys_of(new)[-1]), np.full(len(new), np.nan)
+        bits[is_covered] = self._mixer.code_lengths(new[is_covered], self._counters)
+        predicted = np.rec.fromarrays([new, bits], self._entries.dtype)
         self._entries.put(self._slots(new), predicted)
         found["bits"][missed] = predicted["bits"][which]
         return found["bits"]

@@ -1,8 +1,8 @@
 """Scoring texts by how well a context-mixing model of the corpus predicts them.
 
 All that the model sees of a byte is its gram, so the corpus is first reduced to a table of gram counts. The bit
-counters are exact sums over that table. The mixer then learns online from all of it, in shards side by side whose
-results are averaged. Nothing depends on how the documents are partitioned.
+counters are exact sums over that table, and every context has its own. The mixer then learns online from all of it, in
+shards side by side whose results are averaged. Nothing depends on how the documents are partitioned.
 """
 
 from __future__ import annotations
@@ -17,10 +17,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.llm.batches import bounds_of, materialize_in_small_batches, text_chunks
-from weirflow.llm.context_mixing import CodeLengthCache, Mixer, count_bits, gram_blocks
-from weirflow.llm.dense_sums import sum_over_partitions
+from weirflow.llm.batches import bounds_of, list_array, materialize_in_small_batches, text_chunks
+from weirflow.llm.context_mixing import CodeLengthCache, Mixer, gram_blocks
+from weirflow.llm.contexts import count_contexts, counters_for, with_rare_counters
 from weirflow.llm.unigrams import PARTIAL_SCORES, Unigrams, count_unigrams, partial_scores
+from weirflow.operators.lookup import lookup
 from weirflow.session import parallelism
 
 _SHARD_GRAMS = 250_000
@@ -33,28 +34,28 @@ _FIXED_POINT = 1 << 24
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The broadcast bit ``counters``, the ``mixer`` that reads them, and the unigram ``baseline``."""
+    """Broadcast bit ``counters``, any ``rare_contexts`` beyond them, their ``mixer``, and a unigram ``baseline``."""
 
     counters: Broadcast
+    rare_contexts: DataFrame | None
     mixer: Mixer
     baseline: Unigrams
 
 
 def train_language_model(docs: DataFrame, table_bits: int = 22, max_frequent_words: int = 1 << 19) -> LanguageModel:
-    """Learn from every whole ``text``. The counters take ``2 ** table_bits`` times eight bytes on each executor."""
+    """Learn from every whole ``text``.
+
+    The counters of at most ``2 ** table_bits`` pairs of a context and a byte are broadcast, at 44 bytes a pair. All
+    others are joined, so the scores do not depend on that bound.
+    """
     partial = docs.select("text").mapInArrow(_count_grams, "gram bigint, count bigint")
     grams = materialize_in_small_batches(partial.groupBy("gram").agg(F.sum("count").alias("count")), "grams")
     distinct, total = grams.agg(F.count("*"), F.sum("count")).first()
     shards = max(1, math.ceil(distinct / _SHARD_GRAMS))
-
-    def add_bits(batches: Iterable[pa.RecordBatch], sums: np.ndarray) -> None:
-        for batch in batches:
-            count_bits(batch["gram"].to_numpy().view(np.uint64), batch["count"].to_numpy(), sums.reshape(-1, 2))
-
-    sums = sum_over_partitions(grams.repartition(shards), add_bits, 2 << table_bits)
-    counters = docs.sparkSession.sparkContext.broadcast(sums.reshape(-1, 2).astype(np.float32))
-    mixer = _learn_mixer(grams, counters, total / distinct, shards) if distinct else Mixer.from_parameters()
-    return LanguageModel(counters, mixer, count_unigrams(docs, max_frequent_words))
+    counters, rare = count_contexts(grams, 1 << table_bits)
+    counted = with_rare_counters(grams, counters, rare)
+    mixer = _learn_mixer(counted, counters, total / distinct, shards) if distinct else Mixer.from_parameters()
+    return LanguageModel(counters, rare, mixer, count_unigrams(docs, max_frequent_words))
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -73,15 +74,15 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         cache = None
         for chunk in text_chunks(batches):
             cache = cache or CodeLengthCache(mixer, counters.value)
-            bits, n_bytes = _total_bits(chunk["text"], cache)
+            costs = _partial_bits(chunk["text"], cache)
             baseline = partial_scores(chunk["text"], frequent.value)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "bits": bits, "n_bytes": n_bytes, **baseline})
+            yield pa.record_batch({"doc_id": chunk["doc_id"], **costs, **baseline})
 
     partial = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        score, f"doc_id bigint, bits double, n_bytes bigint, {PARTIAL_SCORES}"
+        score, f"doc_id bigint, bits double, n_bytes bigint, rare_grams array<bigint>, {PARTIAL_SCORES}"
     )
     derived = {"score": -F.col("bits") * math.log10(2), "bits_per_byte": F.col("bits") / F.col("n_bytes")}
-    return model.baseline.completed(partial).withColumns(derived).drop("bits")
+    return model.baseline.completed(_with_rare_bits(partial, model)).withColumns(derived).drop("bits")
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,14 +97,16 @@ def _learn_mixer(grams: DataFrame, counters: Broadcast, mean_count: float, shard
 
     def learn(shard: pa.Table) -> pa.Table:
         shard, mixer = shard.sort_by("draw"), Mixer.from_parameters()
-        mixer.learn(shard["gram"].to_numpy().view(np.uint64), shard["share"].to_numpy(), counters.value)
+        of_shard = counters_for(shard, counters.value)
+        mixer.learn(shard["gram"].to_numpy().view(np.uint64), shard["share"].to_numpy(), of_shard)
         values = np.rint(mixer.parameters() * _FIXED_POINT).astype(np.int64)
         return pa.table({"parameter": np.arange(len(values)), "value": values})
 
     visits = F.least(F.ceil(F.col("count") / mean_count), F.lit(_MAX_VISITS))
     averages = (
-        grams.select("gram", (F.col("count") / visits).alias("share"), F.explode(F.sequence(F.lit(1), visits)))
-        .select("gram", "share", F.xxhash64("gram", "col").alias("draw"))
+        grams.select("*", (F.col("count") / visits).alias("share"), F.explode(F.sequence(F.lit(1), visits)))
+        .withColumn("draw", F.xxhash64("gram", "col"))
+        .drop("count", "col")
         .withColumn("shard", F.pmod("draw", F.lit(shards)))
         .repartition(parallelism(grams.sparkSession), "shard")
         .groupBy("shard")
@@ -114,11 +117,36 @@ def _learn_mixer(grams: DataFrame, counters: Broadcast, mean_count: float, shard
     return Mixer.from_parameters(averages.toArrow().sort_by("parameter")["value"].to_numpy())
 
 
-def _total_bits(texts: pa.Array, cache: CodeLengthCache) -> tuple[np.ndarray, np.ndarray]:
-    """The bits and bytes of each text."""
-    bits, n_bytes = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+def _partial_bits(texts: pa.Array, cache: CodeLengthCache) -> dict[str, pa.Array | np.ndarray]:
+    """Each text's ``n_bytes``, the ``bits`` of those in frequent contexts, and the ``rare_grams`` still to look up."""
+    bits, n_bytes, n_rare = np.zeros(len(texts)), np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
+    rare = []
     for grams, counts in gram_blocks(texts, _SCORED_AT_ONCE):
-        present = np.flatnonzero(counts)
-        bits[present] += np.add.reduceat(cache.code_lengths(grams), bounds_of(counts)[present])
+        present, lengths = np.flatnonzero(counts), cache.code_lengths(grams)
+        starts, places = bounds_of(counts)[present], np.flatnonzero(np.isnan(lengths))
+        lengths[places] = 0
+        bits[present] += np.add.reduceat(lengths, starts)
         n_bytes += counts
-    return bits, n_bytes
+        n_rare += np.diff(np.searchsorted(places, bounds_of(counts)))
+        rare.append(grams[places].view(np.int64))
+    return {"bits": bits, "n_bytes": n_bytes, "rare_grams": list_array(np.concatenate(rare), bounds_of(n_rare))}
+
+
+def _with_rare_bits(partial: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add the cost of each row's ``rare_grams`` to its ``bits``. Every distinct gram is predicted once."""
+    if model.rare_contexts is None:
+        return partial.drop("rare_grams")
+    counters, mixer = model.counters, model.mixer
+
+    def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = mixer.code_lengths(batch["gram"].to_numpy().view(np.uint64), counters_for(batch, counters.value))
+            yield pa.record_batch({"gram": batch["gram"], "rare_bits": bits})
+
+    stored = materialize_in_small_batches(partial.withColumn("row", F.monotonically_increasing_id()), "partial-bits")
+    uses = stored.select("row", F.explode("rare_grams").alias("gram"))
+    counted = with_rare_counters(uses.select("gram").distinct(), counters, model.rare_contexts)
+    costs = materialize_in_small_batches(counted.mapInArrow(predict, "gram bigint, rare_bits double"), "rare-bits")
+    rare = lookup(uses, costs, ["gram"]).groupBy("row").agg(F.sum("rare_bits").alias("rare_bits"))
+    joined = stored.drop("rare_grams").join(rare, "row", "left")
+    return joined.withColumn("bits", F.col("bits") + F.zeroifnull("rare_bits")).drop(*rare.columns)
