@@ -49,6 +49,32 @@ def test_a_poor_search_is_widened_until_the_audit_passes(spark, planted, monkeyp
         near_duplicate_vectors(embeddings, search)
 
 
+def test_a_poor_search_is_widened_even_if_no_sampled_vector_has_a_link(spark):
+    rng = np.random.default_rng(2)
+    base = rng.normal(size=(1000, 64))
+    vectors = np.vstack([base, base[:40] + rng.normal(0, 0.16, (40, 64))]).astype(np.float32).astype(float)
+    embeddings = frame_of(spark, SCHEMA, [(key, vector, 1) for key, vector in enumerate(vectors.tolist())])
+    search = GraphSearch(cell_vectors=50, overlap=1, audit_vectors=128)
+    drawn = embeddings.selectExpr("xxhash64(vec_id, CAST(embedding AS array<double>))", "vec_id")
+    sampled = [key for _, key in sorted(drawn.collect())[: 2 * search.audit_vectors]]
+    left_out = [key for key in sampled if key % 1000 < 40]
+    keys, unit = np.setdiff1d(range(len(vectors)), left_out), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    pairs = keys[np.argwhere(np.triu(unit[keys] @ unit[keys].T >= 0.98, 1))].tolist()
+
+    found = near_duplicate_vectors(embeddings.where(~embeddings.vec_id.isin(left_out)), search)
+
+    assert sum(row.n_links for row in found.collect()) // 2 == len(pairs) > 0
+    assert rows_of(found.select("vec_id", "n_links", "component_id")) == classes_of(keys.tolist(), pairs)
+    assert found.first().audited_recall >= search.target_recall
+
+
+def test_the_recall_is_null_if_nothing_can_be_measured(spark):
+    found = near_duplicate_vectors(frame_of(spark, SCHEMA, [(1, None, 1), (2, [1.0], 1)]))
+
+    assert rows_of(found.select("vec_id", "audited_recall")) == [(1, None), (2, None)]
+    assert dict(found.dtypes)["audited_recall"] == "double"
+
+
 def test_a_tight_clump_is_not_searched_within_and_keeps_its_links_with_stragglers(spark, monkeypatch):
     rng = np.random.default_rng(1)
     centre = rng.normal(size=64)

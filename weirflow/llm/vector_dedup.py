@@ -2,9 +2,10 @@
 
 Exact copies are reduced to one. Every other vector joins its few nearest clusters, each cluster shard gets a graph,
 and a vector's adjacency lists from all its shards are united. Every vector is then searched for in each of its
-clusters, and what is found is verified in double precision. A sample is compared with brute force over all vectors;
-if too many of its links were missed, the search is repeated with more overlap and a wider beam. A clump of near copies
-that overfills its clusters is settled as a clique, so its members need not be searched for among each other.
+clusters, and what is found is verified in double precision. A sample is compared with brute force over all vectors.
+Where links are too rare for that sample to tell, a trial search also has to find decoys planted at the threshold. If
+too many links were missed, the search is repeated with more overlap and a wider beam. A clump of near copies that
+overfills its clusters is settled as a clique, so its members need not be searched for among each other.
 """
 
 from __future__ import annotations
@@ -30,12 +31,14 @@ from weirflow.llm.vector_cells import fit_codebooks, nearest_cells, resized
 from weirflow.llm.vector_graph import ProximityGraph, pair_similarities
 from weirflow.operators.lookup import broadcast_if_small, lookup
 from weirflow.session import parallelism
-from weirflow.workspace import materialize
+from weirflow.workspace import materialize, working_scope
 
 _ATTEMPTS = 4
 _SINGLE_PRECISION_SLACK = 1e-4
 _DOUBLE_PRECISION_SLACK = 1e-9
 _CELL = ("group", "cell")
+# Decoys are numbered beyond all real items. Negative numbers would clash with those of cliques.
+_DECOY_ITEMS = 1 << 62
 
 
 class LowRecallError(RuntimeError):
@@ -48,7 +51,8 @@ class GraphSearch:
 
     There is a cluster for every ``cell_vectors``, and each vector is in ``overlap`` of them. A cluster beyond
     ``shard_vectors`` is cut into shards, in all of which its vectors are searched for. The clusters are fitted to
-    ``sample_vectors``, and the first ``audit_vectors`` of those are audited.
+    ``sample_vectors``, and the first ``audit_vectors`` of those are audited. If fewer than ``min_linked_probes`` of
+    them have a link, ``audit_vectors`` decoys are audited as well.
     """
 
     min_cosine: float = 0.98
@@ -61,6 +65,7 @@ class GraphSearch:
     alpha: float = 1.2
     sample_vectors: int = 4096
     audit_vectors: int = 2048
+    min_linked_probes: int = 200
 
     @property
     def reach(self) -> float:
@@ -74,7 +79,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSea
     Rows are linked only if their ``label`` is equal, their ``embedding`` equally long and the cosine at least the
     minimum. ``component_id`` is the smallest id that links lead to. A row with a null id or label, or whose vector is
     null, empty, zero or has a null or non-finite component, links with nothing and is kept. Repeated rows count as
-    copies of each other. Other columns are ignored. The recall is 1 if the audited vectors have no links to find.
+    copies of each other. Other columns are ignored. The recall is that of the sampled vectors or of the decoys,
+    whichever is lower, and null if neither has a link to find.
     """
     rows = _comparable(embeddings)
     items = distinct_items(rows, "kind", "vector")
@@ -86,13 +92,23 @@ def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSea
     probes = sample.slice(0, search.audit_vectors)
     true_links = _brute_force_links(points, probes, search.min_cosine)
     codebooks = _fit_codebooks(sample, search.reach)
+    with_decoys, decoy_links = points, {}
+    if len(true_links) < search.min_linked_probes:
+        decoys = _decoys(points, search)
+        with_decoys = points.unionByName(decoys)
+        decoy_links = _brute_force_links(with_decoys, decoys.toArrow(), search.min_cosine)
     for _ in range(_ATTEMPTS):
         links = materialize(_search(points, codebooks, search), "links")
-        recall = _recall(links, true_links)
-        if recall >= search.target_recall:
+        recalls = [_recall(links, true_links)] if true_links else []
+        if decoy_links:
+            # Decoys get a search of their own, because they could join components that no real link joins.
+            with working_scope():
+                recalls.append(_recall(_search(with_decoys, codebooks, search), decoy_links))
+        recall = min(recalls, default=None)
+        if recall is None or recall >= search.target_recall:
             classes = duplicate_classes(rows, items, links).toDF("vec_id", "n_links", "component_id")
             is_first = F.col("vec_id").eqNullSafe(F.col("component_id"))
-            return classes.withColumns({"kept": is_first, "audited_recall": F.lit(recall)})
+            return classes.withColumns({"kept": is_first, "audited_recall": F.lit(recall).cast("double")})
         search = replace(search, overlap=2 * search.overlap, beam=2 * search.beam, degree=search.degree + 4)
     raise LowRecallError(f"The audit found a recall of {recall:.3f}, below the target of {search.target_recall}.")
 
@@ -229,6 +245,26 @@ def _search_tile(tile: pa.Table, search: GraphSearch) -> pa.Table:
     return pa.Table.from_batches([summarize_links(tile, left[is_link], right[is_link])])
 
 
+def _decoys(points: DataFrame, search: GraphSearch) -> DataFrame:
+    """Copies of sampled points under new item numbers, each turned in a random direction until barely linked."""
+    cosine = search.min_cosine + _DOUBLE_PRECISION_SLACK
+    if cosine >= 1:
+        return points.limit(0)
+
+    def turn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, part in (grouped for batch in batches for grouped in _by_group(batch)):
+            vectors, seeds = _unit_vectors(part), part["id"].to_numpy().view(np.uint64)
+            aside = np.array([np.random.default_rng(seed).normal(size=vectors.shape[1]) for seed in seeds])
+            aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+            turned = cosine * vectors + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+            yield part.drop_columns("vector").append_column("vector", rows_as_lists(turned))
+
+    # Drawn apart from the sample that the clusters are fitted to, whose vectors lie unduly far from the borders.
+    originals = hash_sample(points.where(F.size("vector") > 1), search.audit_vectors, "vector", "id")
+    renamed = originals.withColumns({"item": F.col("item") + _DECOY_ITEMS, "id": F.xxhash64("id")})
+    return materialize(renamed.mapInArrow(turn, points.schema), "decoys")
+
+
 def _brute_force_links(points: DataFrame, probes: pa.Table, min_cosine: float) -> dict[int, int]:
     """For each probe that has any, the number of linked rows among all ``points``, its exact copies aside."""
     by_group = {group: (part["item"].to_numpy(), _unit_vectors(part)) for group, part in _by_group(probes)}
@@ -249,8 +285,6 @@ def _brute_force_links(points: DataFrame, probes: pa.Table, min_cosine: float) -
 
 def _recall(links: DataFrame, true_links: dict[int, int]) -> float:
     """The mean share of a probe's links that was found, so that large clumps cannot hide missed pairs."""
-    if not true_links:
-        return 1.0
     of_probes = links.where(f"item IN ({', '.join(map(str, true_links))})")
     found = dict(of_probes.groupBy("item").sum("linked_rows").collect())
     return math.fsum(found.get(item, 0) / count for item, count in true_links.items()) / len(true_links)
