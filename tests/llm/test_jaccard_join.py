@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import pytest
 
@@ -60,6 +61,23 @@ def test_thousands_of_near_copies_are_all_linked_without_comparing_their_pairs(s
     assert tiles[0].count() < size * paths.runs / 2
 
 
+def twins_and_a_crowd():
+    """Pairs of near copies that all share a passage, and one large group of near copies."""
+    twins = [prose(1, 30) + edited(prose(10 + seed // 2, 70), 1, seed) for seed in range(60)]
+    return dict(enumerate(twins + [edited(prose(2, 100), 1, seed) for seed in range(60)]))
+
+
+def test_a_path_in_a_crowded_bucket_stays_one_row_at_every_step(spark, monkeypatch):
+    texts, stored = twins_and_a_crowd(), Mock(wraps=jaccard_join.materialize)
+    monkeypatch.setattr(jaccard_join, "materialize", stored)
+
+    found = classes_found(spark, texts, ChosenPaths(small_bucket=4))
+
+    assert found == classes_of(texts, similar_pairs(texts))
+    steps = [call.args[0] for call in stored.call_args_list if call.args[1] == "paths"]
+    assert {count for step in steps for *_, count in rows_of(step.groupBy("item", "run").count())} == {1}
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_cliques_keep_their_links_with_copies_stragglers_and_each_other(spark):
     one = prose(1, 200)

@@ -120,21 +120,23 @@ def drop_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) ->
 
 
 def _path_ends(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """The buckets at which a set's path may end in each run: those with company that are small, or deepest.
+    """The bucket at which a set's path ends in each run, if it has company there: its first small one, or its deepest.
 
-    Most paths end after one split. The few that go on have all their deeper buckets counted in one shuffle.
+    Only the paths in crowded buckets are split again, so no step has more than one row per set and run. Texts that
+    merely share a common passage part after a split or two, and cost nothing from then on.
     """
     walking = sets.select("item", "size", F.posexplode("tokens").alias("run", "tokens"))
-    is_end = (F.col("members") <= paths.small_bucket) | (F.col("depth") == paths.max_depth)
     blocks = F.greatest(F.col("members") / paths.block_sets, F.col("shingles") / paths.block_shingles)
     ends = []
-    for depths in filter(None, ([1], list(range(2, paths.max_depth + 1)))):
-        steps = walking.withColumn("depth", F.explode(F.lit(depths)))
-        steps = steps.withColumn("bucket", F.xxhash64("run", F.slice("tokens", 1, "depth")))
+    for depth in range(1, paths.max_depth + 1):
+        is_end = (F.col("members") <= paths.small_bucket) | F.lit(depth == paths.max_depth)
+        steps = walking.withColumn("bucket", F.xxhash64("run", F.slice("tokens", 1, depth)))
         sizes = steps.groupBy("bucket").agg(F.count("*").alias("members"), F.sum("size").alias("shingles"))
-        placed = lookup(steps, materialize(sizes.where("members > 1"), "buckets"), ["bucket"])
-        placed = materialize(placed.where("members IS NOT NULL"), "paths")
+        sizes = materialize(sizes.where("members > 1"), "buckets")
+        placed = materialize(lookup(steps, sizes, ["bucket"]).where("members IS NOT NULL"), "paths")
         ends.append(placed.where(is_end).withColumn("blocks", F.least(F.ceil(blocks), "members")))
+        if sizes.where(~is_end).isEmpty():
+            break
         walking = placed.where(~is_end).select(walking.columns)
     return reduce(DataFrame.unionByName, ends)
 
