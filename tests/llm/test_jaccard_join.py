@@ -78,6 +78,17 @@ def test_a_path_in_a_crowded_bucket_stays_one_row_at_every_step(spark, monkeypat
     assert {count for step in steps for *_, count in rows_of(step.groupBy("item", "run").count())} == {1}
 
 
+def test_only_oversized_buckets_are_joined_with_the_cliques(spark, monkeypatch):
+    texts, paths = twins_and_a_crowd(), ChosenPaths(small_bucket=4, block_sets=16)
+    joined = Mock(wraps=jaccard_join.with_block)
+    monkeypatch.setattr(jaccard_join, "with_block", joined)
+
+    found = classes_found(spark, texts, paths)
+
+    assert found == classes_of(texts, similar_pairs(texts))
+    assert min(rows_of(joined.call_args.args[0].select("members"))) > (paths.block_sets,)
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_cliques_keep_their_links_with_copies_stragglers_and_each_other(spark):
     one = prose(1, 200)

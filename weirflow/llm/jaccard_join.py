@@ -172,18 +172,21 @@ def _is_close(paths: ChosenPaths, rows: pa.RecordBatch) -> np.ndarray:
 
 
 def _tile_members(sets: DataFrame, ends: DataFrame, cliques: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """Each set in the tiles of its first end in every run, with the buckets that it had in the ``earlier`` runs."""
+    """Each set in the tiles of its end in every run, with the buckets that it had in the ``earlier`` runs.
+
+    A bucket that fits one block is one tile as it stands. Only the others are joined with the cliques: every member
+    of a clique is in one of those, and passes its negative clique number on to its other buckets.
+    """
     load = F.least(F.greatest(F.lit(1 / paths.block_sets), F.col("size") / paths.block_shingles), F.lit(1.0))
-    in_order = F.col("ends")
-    firsts = F.filter(in_order, lambda end, index: ~F.get(in_order, index - 1)["run"].eqNullSafe(end["run"]))
+    one_tile = {"block": F.lit(0), "partners": F.lit(1), "clique": F.col("item")}
     routes = (
-        with_block(ends, ["bucket"], cliques, "item", load)
+        with_block(ends.where("blocks > 1"), ["bucket"], cliques, "item", load)
+        .unionByName(ends.where("blocks = 1").drop("blocks").withColumns(one_tile))
         .groupBy("item")
         .agg(
-            F.max("clique").alias("clique"),
-            F.sort_array(F.collect_list(F.struct("run", "depth", "bucket", "block", "partners"))).alias("ends"),
+            F.min("clique").alias("clique"),
+            F.collect_list(F.struct("run", "bucket", "block", "partners")).alias("ends"),
         )
-        .withColumn("ends", firsts)
         .join(sets.select("item", "id", "text_hash", "copies", "sketch"), "item")
         .withColumn("bucket_of_run", F.map_from_arrays("ends.run", "ends.bucket"))
         .select("*", F.inline("ends"))
@@ -193,7 +196,7 @@ def _tile_members(sets: DataFrame, ends: DataFrame, cliques: DataFrame, paths: C
         F.sequence(F.lit(0), F.lit(paths.runs - 1)),
         lambda run: F.coalesce(F.when(run < F.col("run"), F.try_element_at("bucket_of_run", run)), "item"),
     )
-    return into_tiles(routes.withColumn("earlier", earlier).drop("ends", "bucket_of_run", "run", "depth"))
+    return into_tiles(routes.withColumn("earlier", earlier).drop("ends", "bucket_of_run", "run"))
 
 
 def _sets_of(paths: ChosenPaths, rows: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
