@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import Feed, at, frame_of, rows_of, sql_rows
 from weirflow.operators.expectations import Expectation
 from weirflow.plans.ledger import audits, layers, queries, sql
-from weirflow.plans.ledger.jobs import LedgerJob, add_to_summary, start_dedup, summary_table
+from weirflow.plans.ledger.jobs import EvolvingRawTable, LedgerJob, add_to_summary, start_dedup, summary_table
 from weirflow.session import overriding
 from weirflow.sources import json_lines
 from weirflow.sources.inputs import load
@@ -191,6 +191,19 @@ def test_the_evolving_table_holds_every_value_with_the_type_of_its_first_week(sp
         assert row[5:] == tuple(expected.values())
 
 
+def test_a_run_of_one_large_file_is_parsed_and_stored_by_all_cores(spark, tmp_path, once):
+    feed, count = Feed(spark, tmp_path / "in", "erp_landing"), 6000
+    feed.add(*((number, "a.json", at(0), json.dumps({"number": number})) for number in range(count)))
+    raw = EvolvingRawTable(spark, f"{tmp_path}/raw", f"{tmp_path}/schema")
+
+    finish(raw.follow(feed.table.stream(), once))
+
+    assert rows_of(raw.read().select("line_id", "number")) == [(number, number) for number in range(count)]
+    cores = spark.sparkContext.defaultParallelism
+    per_task = [rows for _, rows in rows_of(raw.read().groupBy(F.input_file_name()).count())]
+    assert per_task == pytest.approx([count / cores] * cores, rel=0.1)
+
+
 def test_strict_mode_fails_on_unreadable_but_not_on_missing_values(spark):
     missing, unreadable = landed(spark, line(1, 1, None)), landed(spark, line(1, 1, "12,75"))
 

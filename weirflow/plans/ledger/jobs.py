@@ -20,7 +20,7 @@ from weirflow.plans.ledger import layers
 from weirflow.sources import json_lines
 from weirflow.sources.landed_schema import Fields, LandedSchema
 from weirflow.sources.micro_batches import CHECKPOINT, MICRO_BATCH, BatchId, append_batch
-from weirflow.sources.tables import Table, no_rows
+from weirflow.sources.tables import Table, dealt_evenly, no_rows
 from weirflow.streaming.runner import RunReport, StreamOptions, finish, finish_all
 from weirflow.streaming.sinks import aggregate_sink, append_sink, batch_sink
 from weirflow.workspace import materialize
@@ -154,7 +154,8 @@ class EvolvingRawTable:
         """For each micro-batch, first extend the stored schema and then append the lines that are JSON objects."""
 
         def append(batch: DataFrame, batch_id: BatchId) -> None:
-            first_day = batch.agg(F.min(utc_date("landed_at"))).first()[0]
+            first_day, line_count = batch.agg(F.min(utc_date("landed_at")), F.count("*")).first()
+            batch = dealt_evenly(batch, "line_id", line_count)
             append_batch(Table(self.spark, self.location), self._schema.extend(batch, first_day).parse(batch), batch_id)
 
         return batch_sink(lines.to(StructType.fromDDL(_LINE_SCHEMA)), append, name, options)

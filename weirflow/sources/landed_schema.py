@@ -182,18 +182,18 @@ class LandedSchema:
 
         The lines are read once per level of nesting, and only the distinct paths and types come back.
         """
-        fields = self.fields()
+        fields, is_stored = self.fields(), self.location.exists()
         known = len(fields.all)
         objects = with_json_object(lines, "members", F.col("body"), ALL_MEMBERS)
         values = objects.select(F.explode("members")).select(F.array("key").alias("path"), "value")
-        seen = top_level = _json_types(values)
+        seen = top_level = _json_types(_unsettled(values, fields) if is_stored else values)
         while seen:
             fields = Fields([*fields.all, *self._new_fields(fields, seen, today)])
             if not any(one.stored_type in _CONTAINERS and one.path in seen for one in fields.all):
                 break
-            values = _one_level_down(values)
+            values = _one_level_down(_unsettled(values, fields))
             seen = _json_types(values)
-        if len(fields.all) > known or (top_level and not self.location.exists()):
+        if len(fields.all) > known or (top_level and not is_stored):
             added = [one._asdict() for one in fields.all[known:]]
             rows = pa.Table.from_pylist(added, to_arrow_schema(self._stored.schema))
             self._stored.append(lines.sparkSession.createDataFrame(rows).coalesce(1))
@@ -218,6 +218,12 @@ class LandedSchema:
                 yield Field(path, column_name, "string" if is_too_deep else stored_type, today)
 
 
+def _unsettled(values: DataFrame, fields: Fields) -> DataFrame:
+    """The values that can still bring a new field. Those of a top-level field that is not nested cannot."""
+    settled = [one.path[0] for one in fields.children(()) if one.stored_type not in _CONTAINERS]
+    return values.where(~F.col("path")[0].isin(settled))
+
+
 def _json_types(values: DataFrame) -> dict[Path, list[str]]:
     present = values.where(~F.is_variant_null("value"))
     types = present.groupBy("path").agg(F.collect_set(json_type(F.col("value"))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -15,6 +16,7 @@ from weirflow.sources.filesystem import SharedPath
 # Spark does not cut files into splits smaller than this, so a smaller table leaves cores idle.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _BYTES_WORTH_A_TASK = 128 << 10
+_ROWS_WORTH_A_TASK = 2000
 
 
 @dataclass(frozen=True)
@@ -142,3 +144,13 @@ def use_all_cores(rows: DataFrame, varied_column: str, stored: DataFrame | None
     if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
         return rows
     return rows.repartition(tasks, varied_column)
+
+
+def dealt_evenly(rows: DataFrame, varied_column: str, row_count: int) -> DataFrame:
+    """Deal a scan of any size over full waves of tasks, for per-row work that costs far more than a shuffle.
+
+    Many splits do not make a scan even: a Parquet row group goes to one of them whole, and leaves the others empty.
+    """
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    tasks = min(math.ceil(splits / cores) * cores, row_count // _ROWS_WORTH_A_TASK)
+    return rows.repartition(tasks, varied_column) if tasks >= max(splits, 2) else rows
